@@ -1,0 +1,21 @@
+"""Calendar periods, by which stored tables are laid out in folders."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PERIODS = ("day", "week", "month")
+DEFAULT_PERIOD = "week"
+UNDATED = "undated"
+
+
+def period_name(day: str, period: str) -> Column:
+    """The first day of the period that holds ``day``, as text; ``undated`` for a null day."""
+    if period not in PERIODS:
+        raise ValueError(f"Unknown period {period!r}; expected one of {', '.join(PERIODS)}")
+    start = f"date({day})" if period == "day" else f"trunc(date({day}), '{period}')"
+    return F.expr(f"coalesce(string({start}), '{UNDATED}')")
+
+
+def periods_of(rows: DataFrame, name: Column) -> list[str]:
+    """The distinct period names among ``rows``. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(name).distinct().collect())
