@@ -26,10 +26,10 @@ def cluster_disks(raw: DataFrame, profiles: int = PROFILES) -> DataFrame:
     Most disks share their point with many others, so the fit runs over weighted distinct points.
     """
     disks = materialize(peak_readings(raw, ERROR_COUNTERS).drop("failed").fillna(0))
-    if disks.isEmpty():
-        return disks.withColumn("cluster", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, ERROR_COUNTERS)))
     points = materialize(disks.groupBy(*ERROR_COUNTERS).count()).withColumn("features", point)
+    if points.count() < 2:
+        return disks.withColumn("cluster", F.lit(0))
     learner = KMeans(
         k=profiles, weightCol="count", predictionCol="cluster", maxIter=MAX_ITERATIONS, seed=0
     )

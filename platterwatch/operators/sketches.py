@@ -9,7 +9,7 @@ from platterwatch.operators.corrections import HAS_DISK_AND_DAY
 from platterwatch.operators.sensors import readings
 
 DISK_SKETCH = "model string, month date, reports bigint, sketch binary"
-# A HyperLogLog of 2^14 registers takes about 8 KiB and has a standard error of 0.8%.
+# A HyperLogLog of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
 QUANTILE_SENSORS = ("power_on_hours", "temperature_c", "read_error_rate")

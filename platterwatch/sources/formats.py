@@ -2,6 +2,7 @@
 
 from pathlib import PurePosixPath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ def _find_source(spark: SparkSession, file_format: str) -> str | None:
     for source in _AVRO_SOURCES:
         try:
             spark.read.format(source).schema("probe int").load([])
-        except AnalysisException:
+        except (AnalysisException, Py4JJavaError):
             continue
         return source
     return None

@@ -78,6 +78,25 @@ def moment(number: int, hours: float = 0) -> datetime.datetime:
     return datetime.datetime.combine(day(number), datetime.time()) + datetime.timedelta(hours=hours)
 
 
+# A small delivery with the usual faults, made up for the tests, and its clean rows.
+DELIVERY = '''\
+date,serial_number,model,failure,vault_id,temperature_c
+2023-04-01T00:00:00.000000,S1,A,1,7,30
+2023-04-01,S2,"B, 3.5""", 1,007,31,surplus
+"date",serial_number,model,failure,vault_id,temperature_c
+2023-04-01,S3,"cut off in a quo
+
+# collector restarted
+2023-04-02,S4,A,1,-1,30
+31/04/2023, s5 ,"",true,8
+'''
+DELIVERY_ROWS = [
+    (day(1), "S1", "A", 1, 7),
+    (day(1), "S2", 'B, 3.5"', 1, 7),
+    (None, " s5 ", None, None, 8),
+]
+
+
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of one of the fleet's tables; columns that a row leaves out at its end are null."""
     schema = TABLES[name]
