@@ -1,170 +1,123 @@
 """The command line. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
 
-import argparse
 import logging
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
+from platterwatch import commands
 from platterwatch.functions.periods import DEFAULT_PERIOD, PERIODS
-from platterwatch.plans import analysis, check, flow, ingest, save
+from platterwatch.models.features import SENSORS
+from platterwatch.operators.dashboards import PANELS
+from platterwatch.plans.save import MODES
 from platterwatch.queries.catalog import QUERIES
-from platterwatch.session import get_session
-from platterwatch.sources.formats import format_of, store
-from platterwatch.sources.result_stores import LOCATIONS, FolderStore, open_store
-from platterwatch.streaming import fleet, incidents, rankings
-from platterwatch.streaming.ingest import CsvIngestion, FeedMerge, ReportRouting
-
-STREAM_JOBS = {
-    "ingest": CsvIngestion,
-    "merge": FeedMerge,
-    "routes": ReportRouting,
-    "bursts": rankings.LiveBursts,
-    "top-models": rankings.CorrectedTopModels,
-    "top-vaults": rankings.LiveTopVaults,
-    "sliding-ranking": rankings.SlidingVaultRanking,
-    "alerts": incidents.VaultAlerts,
-    "sessions": incidents.FailureSessions,
-    "disk-status": fleet.DiskStatus,
-    "moved-disks": fleet.NewAndMovedDisks,
-    "temperatures": fleet.VaultTemperatures,
-}
-
-_FOLDER_HELP = {
-    "input": "folder in which files arrive",
-    "data": "folder of the clean table and the raw copy",
-    "results": "folder of the CSV results",
-    "state": "folder of the job's progress and tables",
-    "tables": "folder of the fleet's Parquet tables",
+from platterwatch.sources.result_stores import LOCATIONS
+
+# The arguments that several commands take.
+_SHARED = {
+    "--input": {"required": True, "help": "folder in which files arrive"},
+    "--data": {"required": True, "help": "folder of the clean table and the raw copy"},
+    "--state": {"required": True, "help": "folder of the job's progress and tables"},
+    "--readings": {"required": True, "help": "Parquet table of raw or typed sensor readings"},
+    "--model": {"required": True, "help": "path of the saved model"},
+    "--multiline": {"action": "store_true", "help": "values of the raw CSV may span lines"},
+    "--output": {"help": "store all rows at this new path, whose extension names the format"},
+    "location": {"choices": LOCATIONS, "help": "hdfs is CSV on any file system"},
+    "target": {"help": "the results folder, or host:port for mongo"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option of the database connector",
+    },
 }
+_RESULT_STORE = ("location", "target", "--option")
 
-
-def _spark(args: argparse.Namespace) -> SparkSession:
-    return get_session(f"platterwatch {args.command}")
+# Takes a command's name, its function and the names of its shared arguments.
+AddCommand = Callable[..., ArgumentParser]
 
 
-def _ingest(args: argparse.Namespace) -> None:
-    """Clean the delivered CSV files and store the clean table in every format."""
-    ingest.ingest(_spark(args), args.input, args.data)
+def _add_batch_commands(add: AddCommand) -> None:
+    add("ingest", commands.ingest_files, "--input", "--data")
 
+    sensors = add("sensors", commands.ingest_sensors, "--input", "--data")
+    sensors.add_argument("--sensors", nargs="+", default=SENSORS, metavar="COLUMN")
 
-def _save(args: argparse.Namespace) -> None:
-    """Compute the three published results and save them."""
-    if args.export and (args.location, args.mode) != ("hdfs", "overwrite"):
-        raise ValueError("--export needs the location hdfs and the mode overwrite")
-    target = open_store(args.location, args.target, dict(args.option))
-    spark = _spark(args)
-    save.save(ingest.load_clean(spark, args.data), target, args.mode)
-    if args.export:
-        save.export(spark, args.target, args.export)
+    add("quarantine", commands.quarantine_rows, "--data", "--multiline")
 
+    save = add("save", commands.save_results, *_RESULT_STORE, "--data")
+    save.add_argument("--mode", choices=MODES, default="overwrite")
+    save.add_argument("--export", metavar="FOLDER", help="also write two single CSV files here")
 
-def _run(args: argparse.Namespace) -> None:
-    """Go from delivered CSV files to saved CSV results, resuming after any stop."""
-    flow.run_flow(_spark(args), args.input, args.data, args.results)
+    run = add("run", commands.run_flow, "--input", "--data")
+    run.add_argument("--results", required=True, help="folder of the CSV results")
 
+    add("check", commands.check_policies, "--data", "--multiline")
+    add("compare", commands.compare_results).add_argument("folders", nargs=2, metavar="RESULTS")
 
-def _exit_status(outcomes: DataFrame) -> int:
-    return 0 if outcomes.where("NOT ok").isEmpty() else 1
+    analysis = add("analysis", commands.analyze_formats, "--data", "--multiline")
+    analysis.add_argument("--source", action="append", help="a name in the data folder")
 
 
-def _check(args: argparse.Namespace) -> int:
-    """Compare the results under strict and permissive cleaning; exit with 1 if they differ."""
-    return _exit_status(check.check(ingest.load_raw(_spark(args), args.data, args.multiline)))
+def _add_dashboard_commands(add: AddCommand) -> None:
+    menus = add("menus", commands.fill_menus, *_RESULT_STORE, "--output")
+    menus.add_argument("entries", choices=("vaults", "models"))
 
+    panel = add("panel", commands.fill_panel, *_RESULT_STORE, "--output")
+    panel.add_argument("dashboard", choices=PANELS)
+    panel.add_argument("--vault", action="append", type=int)
+    panel.add_argument("--model", action="append")
+    panel.add_argument("--since", type=datetime.fromisoformat, metavar="TIME")
+    panel.add_argument("--until", type=datetime.fromisoformat, metavar="TIME")
 
-def _compare(args: argparse.Namespace) -> int:
-    """Compare two folders of saved CSV results; exit with 1 if they differ."""
-    left, right = (FolderStore(folder, "csv") for folder in args.folders)
-    return _exit_status(check.check_saved(_spark(args), left, right))
 
+def _add_stream_commands(add: AddCommand) -> None:
+    stream = add("stream", commands.run_stream, "--input", "--state", "--output")
+    stream.add_argument("job", choices=commands.STREAM_JOBS)
+    stream.add_argument("--data", help=_SHARED["--data"]["help"])
+    stream.add_argument("--period", choices=PERIODS, help=f"for a new job; default {DEFAULT_PERIOD}")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
 
-def _analysis(args: argparse.Namespace) -> None:
-    """Run the queries on every stored format, and print their timings as CSV."""
-    spark = _spark(args)
-    sources = args.source or ingest.stored_sources(spark, args.data)
-    print(analysis.analyze(spark, args.data, sources, args.multiline).timings_csv(), end="")
+    unused = add("unused", commands.list_unused, "--state")
+    unused.add_argument("--keep", type=int, default=2, help="number of versions that stay in use")
 
 
-def _stream(args: argparse.Namespace) -> None:
-    """Run a streaming job until it has caught up, or with --every for good."""
-    job_type = STREAM_JOBS[args.job]
-    if hasattr(job_type, "begin_with") != bool(args.data):
-        raise ValueError("--data is needed by the jobs merge and moved-disks, and by no other")
-    job = job_type(_spark(args), args.state, args.period)
-    if args.data:
-        job.begin_with(ingest.load_clean(job.spark, args.data))
-    if args.every:
-        job.start(args.input, processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up(args.input)
-        job.result().show(truncate=40)
+def _add_model_commands(add: AddCommand) -> None:
+    day = {"required": True, "type": date.fromisoformat, "metavar": "DAY"}
+    add("train", commands.train_risk, "--readings", "--model").add_argument("--before", **day)
 
+    score = add("score", commands.score_risk, "--readings", "--model", "--output")
+    score.add_argument("--since", **day)
+    score.add_argument("--explain", action="store_true")
 
-def _query(args: argparse.Namespace) -> None:
-    """Run a ready-made query, and show its first rows or store all of them."""
-    file_format = args.output and format_of(args.output)
-    result = QUERIES[args.name].run(_spark(args), args.tables)
-    if args.output:
-        store(result, args.output, "errorifexists", file_format)
-    else:
-        result.show(truncate=40)
 
+def _add_query_commands(add: AddCommand) -> None:
+    query = add("query", commands.run_query, "--output")
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--tables", required=True, help="folder of the fleet's Parquet tables")
 
-def _queries(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:30}{query.purpose}")
+    add("queries", commands.list_queries)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("platterwatch", description="Disk failure analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. It leaves the chosen command's function in ``run``."""
+    parser = ArgumentParser("platterwatch", description="Disk failure analytics on Spark.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(run: Callable, *folders: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *shared: str) -> ArgumentParser:
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in folders:
-            command.add_argument(f"--{name}", required=True, help=_FOLDER_HELP[name])
+        for argument in shared:
+            command.add_argument(argument, **_SHARED[argument])
         return command
 
-    add(_ingest, "input", "data")
-
-    saving = add(_save, "data")
-    saving.add_argument("location", choices=LOCATIONS, help="hdfs is CSV on any file system")
-    saving.add_argument("target", help="the results folder, or host:port for mongo")
-    saving.add_argument("--mode", choices=save.MODES, default="overwrite")
-    saving.add_argument("--export", metavar="FOLDER", help="also write two single CSV files here")
-    saving.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option of the database connector",
-    )
-
-    add(_run, "input", "data", "results")
-
-    checking, analyzing = add(_check, "data"), add(_analysis, "data")
-    analyzing.add_argument("--source", action="append", help="a name in the data folder")
-    for command in (checking, analyzing):
-        command.add_argument("--multiline", action="store_true", help="raw values span lines")
-
-    add(_compare).add_argument("folders", nargs=2, metavar="RESULTS")
-
-    streaming = add(_stream, "input", "state")
-    streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("--data", help=_FOLDER_HELP["data"])
-    streaming.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD)
-    streaming.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
-
-    querying = add(_query, "tables")
-    querying.add_argument("name", choices=QUERIES, metavar="NAME")
-    querying.add_argument("--output", help="a new path, whose extension names the format")
-
-    add(_queries)
+    _add_batch_commands(add)
+    _add_dashboard_commands(add)
+    _add_stream_commands(add)
+    _add_model_commands(add)
+    _add_query_commands(add)
     return parser
 
 

@@ -7,25 +7,24 @@ model name, and such lines have to be told from sound ones, so delivered files a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Captures the inside of a quoted field, or else a bare field. Possessive quantifiers keep matching
+# linear and off the stack, however long the line.
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if the line is wrongly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+def split_fields(line: Column, limit: int = -1) -> Column:
+    """The line's fields without their quotes; null if any part of the line is wrongly quoted.
 
-
-def unquote(field: Column) -> Column:
-    """The value of a field from :func:`split_fields`; null if it is empty, quoted or not."""
-    without_quotes = F.regexp_replace(field, r'\A"|"\z|"(")', "$1")
-    return F.when(
-        ~field.isin("", '""'), F.when(field.startswith('"'), without_quotes).otherwise(field)
-    )
+    A positive ``limit`` stops the splitting early, and leaves the rest in the last element.
+    """
+    # A line holds no line break, so one can stand in for each comma that separates two fields.
+    field_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unescaped = F.replace(F.substr(field_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    without_quotes, with_quotes = F.split(line, ",", limit), F.split(unescaped, "\n", limit)
+    return F.when(~line.contains('"'), without_quotes).when(line.rlike(_RECORD), with_quotes)
 
 
 def field_value(fields: Column | str, position: Column | int) -> Column:
-    """The value at a zero-based position; null if the line has no such field."""
-    return unquote(F.get(fields, position))
+    """The field at a zero-based position; null if it is empty or the line is too short."""
+    return F.nullif(F.get(fields, position), F.lit(""))

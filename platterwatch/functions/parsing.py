@@ -11,6 +11,7 @@ DATE_PREFIX = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DIGITS = r"\A[0-9]+\z"
 READING = r"\A[0-9]{1,9}\z"
+BYTE_COUNT = r"\A[0-9]{1,15}\z"
 
 
 def _column(text: Column | str) -> Column:
@@ -19,7 +20,18 @@ def _column(text: Column | str) -> Column:
 
 def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
     text = _column(text)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    # Nearly all failure flags and error counters are a plain 0, which needs no pattern.
+    zero = F.lit(0).cast(data_type)
+    return F.when(text == "0", zero).when(text.rlike(pattern), text.try_cast(data_type))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select``, in a form that later filters read instead of computing it again.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, which
+    parses the same text several times. It does not do that with a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def parse_date(text: Column | str) -> Column:
@@ -43,6 +55,11 @@ def parse_reading(text: Column | str) -> Column:
     return _cast_matching(text, READING, "bigint")
 
 
+def parse_bytes(text: Column | str) -> Column:
+    """A disk's size in bytes: one to fifteen ASCII digits. ``-1`` and the like give null."""
+    return _cast_matching(text, BYTE_COUNT, "bigint")
+
+
 def parse_flag(text: Column | str) -> Column:
     """True for ``1`` and false for ``0``, with any spaces around them; else null."""
     flag = F.trim(text)

@@ -1,21 +1,31 @@
-"""Calendar periods, by which stored tables are laid out in folders."""
+"""Calendar periods, by which stored tables are laid out in folders.
+
+A period is known by its first day: as a date in a column, and as ``yyyy-MM-dd`` everywhere else.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIODS = ("day", "week", "month")
 DEFAULT_PERIOD = "week"
-UNDATED = "undated"
+# The period of rows without a date.
+UNDATED = "0001-01-01"
 
 
-def period_name(day: str, period: str) -> Column:
-    """The first day of the period that holds ``day``, as text; ``undated`` for a null day."""
+def checked_period(period: str) -> str:
+    """``period``, provided that it is one of ``PERIODS``."""
     if period not in PERIODS:
         raise ValueError(f"Unknown period {period!r}; expected one of {', '.join(PERIODS)}")
-    start = f"date({day})" if period == "day" else f"trunc(date({day}), '{period}')"
-    return F.expr(f"coalesce(string({start}), '{UNDATED}')")
+    return period
+
+
+def period_start(day: str, period: str) -> Column:
+    """The first day of the period that holds the date or time in the column ``day``."""
+    date = F.col(day).cast("date")
+    start = date if checked_period(period) == "day" else F.trunc(date, period)
+    return F.coalesce(start, F.lit(UNDATED).cast("date"))
 
 
-def periods_of(rows: DataFrame, name: Column) -> list[str]:
-    """The distinct period names among ``rows``. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(name).distinct().collect())
+def periods_of(rows: DataFrame, start: Column) -> list[str]:
+    """The distinct periods among ``rows``, in order. The calendar bounds their number."""
+    return sorted(row[0].isoformat() for row in rows.select(start).distinct().collect())

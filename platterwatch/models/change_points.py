@@ -22,21 +22,27 @@ def _period_starts(reports: str, failures: str, penalty: float) -> Column:
     """For each day of a series, the index of the first day of its period."""
 
     def divide(reports: np.ndarray, failures: np.ndarray) -> np.ndarray:
-        days = len(reports)
-        price = penalty * np.log(days)
-        reports_before, failures_before = np.r_[0, reports.cumsum()], np.r_[0, failures.cumsum()]
-        best, last_start = np.zeros(days + 1), np.zeros(days + 1, dtype=np.int32)
+        price = penalty * np.log(len(reports))
+        # It never pays to cut between two days without failures, which rules out most places.
+        cuts = np.flatnonzero(np.r_[True, failures[:-1] + failures[1:] > 0, True])
+        reports_before = np.r_[0, reports.cumsum()][cuts]
+        failures_before = np.r_[0, failures.cumsum()][cuts]
+
+        # For each cut: the least cost of the days before it, and where their last period starts.
+        best, last_start = np.zeros(len(cuts)), np.zeros(len(cuts), dtype=int)
         starts = np.array([0])
-        for end in range(1, days + 1):
+        for end in range(1, len(cuts)):
             failed = failures_before[end] - failures_before[starts]
             rate = np.maximum(failed, 1) / (reports_before[end] - reports_before[starts])
             costs = best[starts] - 2 * failed * np.log(rate)
             best[end], last_start[end] = costs.min() + price, starts[costs.argmin()]
             starts = np.append(starts[costs <= best[end]], end)
-        period_start, end = np.zeros(days, dtype=np.int32), days
+
+        period_start, end = np.zeros(len(reports), dtype=np.int32), len(cuts) - 1
         while end > 0:
-            period_start[last_start[end] : end] = last_start[end]
-            end = last_start[end]
+            start = last_start[end]
+            period_start[cuts[start] : cuts[end]] = cuts[start]
+            end = start
         return period_start
 
     @F.pandas_udf("array<int>")

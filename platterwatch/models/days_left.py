@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.models import features
-from platterwatch.operators.corrections import HAS_DISK_AND_DAY
 from platterwatch.operators.joins import lookup_join
-from platterwatch.operators.sensors import readings
+from platterwatch.operators.sensors import dated_readings
 from platterwatch.schemas import CORE_COLUMNS
 from platterwatch.scratch import materialize
 
@@ -18,7 +17,7 @@ REGULARIZATION = 0.01
 
 
 def _first_failures(raw: DataFrame) -> DataFrame:
-    failing = readings(raw, []).where(f"failed AND {HAS_DISK_AND_DAY}")
+    failing = dated_readings(raw, []).where("failed")
     return failing.groupBy("serial_number").agg(F.min("date").alias("failure_date"))
 
 

@@ -19,7 +19,7 @@ def _fails_within_week() -> Column:
 
 
 def train(raw: DataFrame, cutoff: datetime.date, model_path: str) -> None:
-    """Fit the model to the days before ``cutoff`` and save it.
+    """Fit the model to the days before ``cutoff`` and save it under a path that is still unused.
 
     The last days before the cut-off are no examples, because their week is not over by then.
     """
@@ -29,7 +29,7 @@ def train(raw: DataFrame, cutoff: datetime.date, model_path: str) -> None:
         .where(F.date_add("date", WARNING_DAYS) <= cutoff)
     )
     learner = LogisticRegression(weightCol="weight", regParam=REGULARIZATION)
-    learner.fit(features.training_set(examples, 1)).write().overwrite().save(model_path)
+    learner.fit(features.training_set(examples, 1)).save(model_path)
 
 
 def _with_risk(raw: DataFrame, cutoff: datetime.date, model: LogisticRegressionModel) -> DataFrame:

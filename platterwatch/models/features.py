@@ -3,7 +3,7 @@
 import datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platterwatch.operators.sensors import MAX_TEMPERATURE_C, daily_readings
@@ -27,30 +27,49 @@ def disk_calendar() -> WindowSpec:
     return Window.partitionBy("serial_number").orderBy("day")
 
 
-def _with_features(daily: DataFrame) -> DataFrame:
+def _baseline(value: Column) -> Column:
+    """The mean of ``value`` over a disk's baseline days.
+
+    Spark adds up a sliding frame afresh for every row, so this subtracts two running totals.
+    """
+    until_today = disk_calendar().rangeBetween(Window.unboundedPreceding, 0)
+    too_old = disk_calendar().rangeBetween(Window.unboundedPreceding, -BASELINE_DAYS - 1)
+    total = F.sum(value).over(until_today) - F.zeroifnull(F.sum(value).over(too_old))
+    return F.try_divide(total, F.count(value).over(until_today) - F.count(value).over(too_old))
+
+
+def _with_features(raw: DataFrame) -> DataFrame:
     recent = disk_calendar().rangeBetween(-RECENT_DAYS, 0)
-    baseline = disk_calendar().rangeBetween(-BASELINE_DAYS, 0)
-    features = {}
-    for name in ERROR_COUNTERS:
-        level = F.max(name).over(recent)
-        features |= {f"{name}_level": level, f"{name}_rise": level - F.min(name).over(recent)}
-    warmth = F.expr(f"avg(if(temperature_c <= {MAX_TEMPERATURE_C}, temperature_c, null))")
-    features["temperature_c_level"] = warmth.over(recent)
+    plausible = F.expr(f"if(temperature_c <= {MAX_TEMPERATURE_C}, temperature_c, null)")
+    windows = {
+        **{f"{name}_level": F.max(name).over(recent) for name in ERROR_COUNTERS},
+        **{f"{name}_base": F.min(name).over(recent) for name in ERROR_COUNTERS},
+        "temperature_c_level": F.avg("temperature_c").over(recent),
+        "temperature_c_base": _baseline(F.col("temperature_c")),
+    }
+    rises = {f"{name}_rise": F.expr(f"{name}_level - {name}_base") for name in SENSORS}
     # Half degrees are as fine as the sensor justifies, and make healthy days alike.
-    features["temperature_c_rise"] = F.rint(2 * (warmth.over(recent) - warmth.over(baseline))) / 2
-    numbered = daily.withColumn("day", F.unix_date("date"))
-    return numbered.withColumns(features).fillna(0, list(features))
+    rises["temperature_c_rise"] = F.rint(2 * rises["temperature_c_rise"]) / 2
+    return (
+        daily_readings(raw, SENSORS)
+        .withColumns({"day": F.unix_date("date"), "temperature_c": plausible})
+        .withColumns(windows)
+        .withColumns(rises)
+        .fillna(0, [*windows, *rises])
+    )
 
 
 def features_before(raw: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each sensor's recent level and rise for the disk-days before ``cutoff``."""
-    return _with_features(daily_readings(raw, SENSORS).where(F.col("date") < cutoff))
+    # A valid date sorts as its text does, and a filter on the text reaches the scan.
+    return _with_features(raw.where(F.col("date") < cutoff.isoformat()))
 
 
 def features_from(raw: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Like :func:`features_before`, for the disk-days from ``cutoff`` on."""
-    needed = F.col("date") >= cutoff - datetime.timedelta(days=BASELINE_DAYS)
-    return _with_features(daily_readings(raw, SENSORS).where(needed)).where(F.col("date") >= cutoff)
+    first_needed = cutoff - datetime.timedelta(days=BASELINE_DAYS)
+    needed = raw.where(F.col("date") >= first_needed.isoformat())
+    return _with_features(needed).where(F.col("date") >= cutoff)
 
 
 def training_set(examples: DataFrame, greatest_label: float) -> DataFrame:

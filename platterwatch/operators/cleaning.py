@@ -5,6 +5,9 @@ and junk. *Permissive* cleaning keeps every row. *Validation* tests all five cor
 what is wrong with each row.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,21 +46,33 @@ def clean_strict(raw: DataFrame, *extra: Column | str) -> DataFrame:
     return _typed(raw.where(passes_strict()), F.expr("try_cast(vault_id AS bigint)"), extra)
 
 
-def _reasons() -> Column:
-    defects = {
+def empty_as_null(raw: DataFrame) -> DataFrame:
+    """The core columns of raw rows with null for empty text, as in a delivered CSV file."""
+    return raw.selectExpr(*(f"nullif({name}, '') AS {name}" for name in CORE_COLUMNS))
+
+
+def _defects() -> dict[str, Column]:
+    """The tests of validation, by the reason that each gives. None of them is ever null."""
+    return {
         "bad_date": parse_date("date").isNull(),
         "no_serial": F.expr("coalesce(trim(serial_number), '') = ''"),
         "no_model": F.expr("coalesce(trim(model), '') = ''"),
         "bad_failure": parse_flag("failure").isNull(),
         "bad_vault": ~passes_strict(),
     }
-    found = F.concat_ws(",", *(F.when(test, reason) for reason, test in defects.items()))
-    return F.when(is_header(), "header").otherwise(found)
 
 
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into the sound ones, typed, and the others, as text with their ``reasons``."""
-    judged = raw.select(*CORE_COLUMNS, _reasons().alias("reasons"))
-    sound = clean_permissive(judged.where("reasons = ''"))
-    rejected = judged.where("reasons != ''").withColumn("reasons", F.split("reasons", ","))
-    return sound, rejected
+    defects = _defects()
+    is_defective = reduce(operator.or_, defects.values())
+    sound = raw.where(~is_defective).selectExpr(
+        "try_cast(left(date, 10) AS date) AS date",
+        "serial_number",
+        "model",
+        "try_cast(failure AS int) AS failure",
+        "try_cast(vault_id AS bigint) AS vault_id",
+    )
+    found = F.array_compact(F.array(*(F.when(test, reason) for reason, test in defects.items())))
+    reasons = F.when(is_header(), F.lit(["header"])).otherwise(found)
+    return sound, raw.where(is_defective).select(*CORE_COLUMNS, reasons.alias("reasons"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.parsing import READING, parse_date
+from platterwatch.functions.parsing import parse_date
 from platterwatch.operators.cleaning import is_header
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -21,13 +21,15 @@ _NARROWEST_TYPE = """CASE
 def _kind_of(value: Column) -> Column:
     number = value.try_cast("bigint")
     whole = (
-        F.when(number.between(*_INT_RANGE), "int")
+        F.when((F.octet_length(value) <= 9) | number.between(*_INT_RANGE), "int")
         .when(number.isNotNull(), "bigint")
         .otherwise("decimal")
     )
     return (
         F.when(value.isNull() | (value == ""), "null")
-        .when(value.rlike(READING), "int")
+        # Two shortcuts for most values. Signs and digits sort before the colon, letters after it.
+        .when(value == "0", "int")
+        .when(value >= ":", "other")
         .when(value.rlike(_INTEGER), whole)
         .when(value.rlike(_DECIMAL), "decimal")
         .when(parse_date(value).isNotNull(), "date")
@@ -43,6 +45,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
     names = F.lit(raw.columns)
     values = raw.where(~is_header()).selectExpr("posexplode(array(*)) AS (position, value)")
     kinds = values.groupBy("position", _kind_of(F.col("value")).alias("kind")).count()
+    # Gives each column its row even if the table is empty.
     every_column = raw.sparkSession.range(len(raw.columns), numPartitions=1).toDF("position")
 
     def total(*counted: str) -> Column:

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISK_DAY_KEY = ["date", "serial_number"]
+from platterwatch.schemas import CORE_COLUMNS
+
+# Spark sorts fastest when the first key tells most rows apart.
+DISK_DAY_KEY = ["serial_number", "date"]
 HAS_DISK_AND_DAY = "date IS NOT NULL AND serial_number IS NOT NULL"
 
 
@@ -26,9 +29,8 @@ def dedupe_disk_days(disk_days: DataFrame) -> DataFrame:
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_versions"),
         )
-        .select(
-            *DISK_DAY_KEY, "best.model", "best.failure", "best.vault_id", "n_rows", "n_versions"
-        )
+        .withColumns({name: F.col("best")[name] for name in ("model", "failure", "vault_id")})
+        .select(*CORE_COLUMNS, "n_rows", "n_versions")
     )
 
 
@@ -59,3 +61,27 @@ def as_unreported(disk_days: DataFrame) -> DataFrame:
     return disk_days.selectExpr(
         "CAST(null AS bigint) AS report_id", "CAST(null AS timestamp_ntz) AS received_at", "*"
     )
+
+
+def correction_summary(feed: DataFrame) -> DataFrame:
+    """Per reported day, how the latest report of each disk differs from its first.
+
+    ``resent`` counts the disks with more than one report, and ``corrected`` those among them whose
+    latest report says something else. The last two columns count the failures that this changed.
+    """
+    report = "struct(received_at, report_id, struct(model, failure, vault_id) AS says)"
+    return (
+        feed.where(HAS_DISK_AND_DAY)
+        .groupBy(*DISK_DAY_KEY)
+        .agg(F.expr(f"min({report}) AS first"), F.expr(f"max({report}) AS latest"))
+        .withColumn("failed_first", F.expr("coalesce(first.says.failure, 0) > 0"))
+        .withColumn("failed_latest", F.expr("coalesce(latest.says.failure, 0) > 0"))
+        .groupBy("date")
+        .agg(
+            F.expr("count(*) AS disks"),
+            F.expr("count_if(first.report_id != latest.report_id) AS resent"),
+            F.expr("count_if(first.says != latest.says) AS corrected"),
+            F.expr("count_if(failed_latest AND NOT failed_first) AS failures_added"),
+            F.expr("count_if(failed_first AND NOT failed_latest) AS failures_withdrawn"),
+        )
+    )

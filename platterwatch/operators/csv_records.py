@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.csv_fields import field_value, split_fields, unquote
-from platterwatch.functions.parsing import parse_date, parse_reading
+from platterwatch.functions.csv_fields import field_value, split_fields
+from platterwatch.functions.parsing import computed_once, parse_date, parse_reading
 from platterwatch.operators.cleaning import clean_strict, is_header, passes_strict
 from platterwatch.operators.joins import lookup_join, salted_join
 from platterwatch.operators.ordering import with_running_total
@@ -18,10 +18,13 @@ _DIGEST_WORDS = 4
 _HEX_DIGITS_PER_WORD = 15
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and its five core values as text; all null if wrongly quoted."""
-    # Behind a generator a line is split once. A plain projection would be copied into each filter.
-    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+def parse_lines(lines: DataFrame, all_fields: bool = False) -> DataFrame:
+    """Add each line's ``fields`` and its five core values as text; all null if wrongly quoted.
+
+    The many sensor fields after the core ones are split only with ``all_fields``.
+    """
+    limit = -1 if all_fields else len(CORE_COLUMNS) + 1
+    split = lines.withColumn("fields", computed_once(split_fields(F.col("line"), limit)))
     return split.withColumns(
         {name: field_value("fields", position) for position, name in enumerate(CORE_COLUMNS)}
     )
@@ -38,8 +41,7 @@ def _header_positions(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("file_id")
         .agg(F.expr("min_by(line, struct(split, row)) AS line"))
     )
-    header = F.transform(split_fields(F.col("line")), unquote)
-    return first_lines.withColumn("header", header).select(
+    return first_lines.withColumn("header", split_fields(F.col("line"))).select(
         "file_id",
         *(
             (F.nullifzero(F.array_position("header", name)) - 1).cast("int").alias(f"{name}_at")
@@ -58,7 +60,7 @@ def read_sensors_by_header(lines: DataFrame, sensors: Sequence[str]) -> DataFram
     readings = (
         parse_reading(field_value("fields", F.col(f"{name}_at"))).alias(name) for name in sensors
     )
-    reports = clean_strict(parse_lines(located), "file_id", *readings)
+    reports = clean_strict(parse_lines(located, all_fields=True), "file_id", *readings)
     return reports.select("file_id", *CORE_COLUMNS, *sensors)
 
 

@@ -112,6 +112,10 @@ def vault_bars(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:
     )
 
 
+# Each dashboard is named after the saved result that it shows.
+PANELS = {VAULT_DAYS: vault_series, TOP_MODELS: model_bars, TOP_VAULTS: vault_bars}
+
+
 def live_model_ranking(disk_days: DataFrame, views: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     """Rank models within each view's vaults, models and time, which a saved top ten cannot do."""
     failures = (

@@ -51,6 +51,34 @@ def top_models_per_vault(disk_days: DataFrame, k: int = 3) -> DataFrame:
     return ranking.select("vault_id", "position", "model", "failures_count", "share")
 
 
+def top_models_merged_spellings(disk_days: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The model ranking if names that differ only in case or white space are one model.
+
+    A model goes by its most reported spelling. ``misspelled_failures`` are those under its other
+    spellings, which the published ranking does not count for it.
+    """
+    plain_name = F.lower(F.trim(F.regexp_replace("model", r"[\t\n\r\p{Z}]+", " ")))
+    return (
+        disk_days.where("model IS NOT NULL")
+        .groupBy("model")
+        .agg(F.count("*").alias("reports"), F.expr("sum(coalesce(failure, 0)) AS failures"))
+        .groupBy(plain_name)
+        .agg(
+            F.expr("min(struct(-reports, model, failures)) AS usual"),
+            F.sum("failures").alias("failures_count"),
+            F.count("*").alias("spellings"),
+        )
+        .selectExpr(
+            "usual.model",
+            "failures_count",
+            "spellings",
+            "failures_count - usual.failures AS misspelled_failures",
+        )
+        .orderBy(*worst_first("model"))
+        .limit(k)
+    )
+
+
 def weekly_model_ranking(disk_days: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     """Each week's ``k`` most failing models, with their place among all models a week before."""
     within_week = Window.partitionBy("week_start").orderBy(*worst_first("model"))

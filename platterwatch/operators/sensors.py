@@ -1,13 +1,12 @@
 """What the disks' health readings say: age, temperature and error counters."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.functions.parsing import parse_date, parse_reading, parse_vault_id
-from platterwatch.operators.corrections import HAS_DISK_AND_DAY
+from platterwatch.functions.parsing import computed_once, parse_date, parse_reading, parse_vault_id
+from platterwatch.operators.corrections import DISK_DAY_KEY, HAS_DISK_AND_DAY
 from platterwatch.operators.joins import lookup_join
 from platterwatch.operators.ordering import rows_before, with_running_total
 from platterwatch.schemas import ERROR_COUNTERS
@@ -17,33 +16,36 @@ from platterwatch.scratch import materialize
 MAX_TEMPERATURE_C = 100
 OVERHEATING_MARGIN_C = 10
 WARNING_DAYS = 7
-CORRELATED_COLUMNS = ("failure", "power_on_hours", "temperature_c", *ERROR_COUNTERS)
 
 _QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
 # Readings have at most nine digits, so this bounds both a block's size and the number of blocks.
 _HOURS_PER_BLOCK = 1 << 15
 
 
-def readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """Every raw row with its date, vault and ``sensors`` typed, and whether it ``failed``."""
+def readings(raw: DataFrame, sensors: Sequence[str], *extra: Column) -> DataFrame:
+    """Every raw row's disk, model and typed ``sensors``, whether it ``failed``, and ``extra``."""
     return raw.select(
-        parse_date("date").alias("date"),
+        *extra,
         "serial_number",
         "model",
-        parse_vault_id("vault_id").alias("vault_id"),
         F.expr("trim(failure) <=> '1' AS failed"),
         *(parse_reading(name).alias(name) for name in sensors),
     )
 
 
+def dated_readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The :func:`readings` of the rows that name a disk and a day, with that ``date``."""
+    date = computed_once(parse_date("date")).alias("date")
+    return readings(raw, sensors, date).where(HAS_DISK_AND_DAY)
+
+
 def _greatest(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("failed", *sensors)))
 
 
 def daily_readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Per disk and day: the greatest reading of each sensor, and whether the disk ``failed``."""
-    dated = readings(raw, sensors).where(HAS_DISK_AND_DAY)
-    return _greatest(dated, ["serial_number", "date"], sensors)
+    return _greatest(dated_readings(raw, sensors), DISK_DAY_KEY, sensors)
 
 
 def peak_readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -54,12 +56,12 @@ def peak_readings(raw: DataFrame, sensors: Sequence[str]) -> DataFrame:
 
 def temperatures(raw: DataFrame) -> DataFrame:
     """The rows with a date, a vault and a plausible ``temperature_c``."""
-    return (
-        readings(raw, ["temperature_c"])
-        .where("date IS NOT NULL AND vault_id IS NOT NULL")
-        .where(f"temperature_c <= {MAX_TEMPERATURE_C}")
-        .selectExpr("date", "vault_id", "serial_number", "int(temperature_c) AS temperature_c")
-    )
+    return raw.select(
+        computed_once(parse_date("date")).alias("date"),
+        computed_once(parse_vault_id("vault_id")).alias("vault_id"),
+        "serial_number",
+        computed_once(parse_reading("temperature_c").cast("int")).alias("temperature_c"),
+    ).where(f"date IS NOT NULL AND vault_id IS NOT NULL AND temperature_c <= {MAX_TEMPERATURE_C}")
 
 
 def power_on_hours_quartiles(raw: DataFrame) -> DataFrame:
@@ -143,8 +145,7 @@ def warning_signs(raw: DataFrame, days: int = WARNING_DAYS) -> DataFrame:
     """
     # A failing row also marks the days before it. That spares a second shuffle for a look ahead.
     marked = (
-        readings(raw, ERROR_COUNTERS)
-        .where(HAS_DISK_AND_DAY)
+        dated_readings(raw, ERROR_COUNTERS)
         .withColumn("back", F.expr(f"explode(if(failed, sequence(0, {days - 1}), array(0)))"))
         .groupBy("serial_number", F.expr("date_sub(date, back) AS date"))
         .agg(
@@ -174,24 +175,3 @@ def warning_signs(raw: DataFrame, days: int = WARNING_DAYS) -> DataFrame:
     return outcomes.selectExpr(f"inline(array({scores}))").selectExpr(
         "*", "try_divide(hits, warned) AS hit_rate", "try_divide(hits, doomed) AS recall"
     )
-
-
-def sensor_correlations(raw: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
-    """Pearson's correlation of each pair of ``columns``, over the rows where both are readable."""
-    pairs = list(combinations(sorted(columns), 2))
-    values = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs)
-    # A row of nulls adds to no pair, but makes every pair appear even for an empty table.
-    numbers = raw.select(*(parse_reading(name).alias(name) for name in columns)).unionByName(
-        raw.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True
-    )
-    # The ends tell a constant column exactly, where a computed variance may be off by rounding.
-    correlation = """if(min(a) < max(a) AND min(b) < max(b),
-                        try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), null)"""
-    names = F.get(F.lit([list(pair) for pair in pairs]), "pair")
-    return (
-        numbers.selectExpr(f"posexplode(array({values})) AS (pair, both)")
-        .selectExpr("pair", "nvl2(both.b, both.a, null) AS a", "nvl2(both.a, both.b, null) AS b")
-        .groupBy("pair")
-        .agg(F.count("a").alias("n"), F.expr(correlation).alias("correlation"))
-        .select(names[0].alias("column_a"), names[1].alias("column_b"), "n", "correlation")
-    )

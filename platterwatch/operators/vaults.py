@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platterwatch.functions import day_sets
+from platterwatch.functions.parsing import computed_once, parse_bytes
+from platterwatch.operators.cleaning import clean_strict
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.disks import calendars
 from platterwatch.operators.joins import salted_join
 
 WEEK_DAYS = 7
+BYTES_PER_TB = 10**12
 
 
 def _vault_calendar() -> WindowSpec:
@@ -78,6 +81,30 @@ def failure_streaks(disk_days: DataFrame) -> DataFrame:
     )
 
 
+def capacity_losses(raw: DataFrame) -> DataFrame:
+    """Per vault and month: its disks and their terabytes, and the part of both that failed.
+
+    A disk counts once, with the greatest size it reported there in that month. ``unsized_disks``
+    reported none, and are missing from the terabytes.
+    """
+    clean = clean_strict(raw, parse_bytes("capacity_bytes").alias("bytes"))
+    return (
+        clean.withColumn("month", computed_once(F.trunc("date", "month")))
+        .where("month IS NOT NULL AND serial_number IS NOT NULL")
+        .groupBy("vault_id", "month", "serial_number")
+        .agg(F.expr(f"max(bytes) / {BYTES_PER_TB} AS tb"), F.expr("max(failure) > 0 AS failed"))
+        .groupBy("vault_id", "month")
+        .agg(
+            F.expr("count(*) AS disks"),
+            F.expr("count_if(tb IS NULL) AS unsized_disks"),
+            F.expr("count_if(failed) AS failed_disks"),
+            F.expr("zeroifnull(sum(tb)) AS installed_tb"),
+            F.expr("zeroifnull(sum(tb) FILTER (WHERE failed)) AS lost_tb"),
+        )
+        .withColumn("lost_share", F.try_divide("lost_tb", "installed_tb"))
+    )
+
+
 def _moves(disk_days: DataFrame) -> DataFrame:
     """Links ``a, b`` that tie every vault a disk sat in to the least of them."""
     stays = disk_days.select("serial_number", "vault_id").dropna().distinct()

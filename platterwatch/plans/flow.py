@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from platterwatch.operators.cleaning import clean_strict
 from platterwatch.operators.csv_records import parse_lines
-from platterwatch.plans.ingest import CLEAN_TABLE, load_clean
+from platterwatch.plans.ingest import CLEAN_TABLE, load_clean, require_apart
 from platterwatch.plans.save import save
 from platterwatch.sources.csv_files import listing_digest, read_lines
 from platterwatch.sources.files import Files
@@ -24,6 +24,7 @@ def run_flow(spark: SparkSession, input_dir: str, data_dir: str, results_dir: st
 
     Ingestion is skipped if the clean table was completed from exactly the files that are there now.
     """
+    require_apart(spark, input_dir, data_dir, results_dir)
     files = Files(spark)
     clean_table = f"{data_dir}/{CLEAN_TABLE}"
     marker = f"{clean_table}/{COMPLETION_MARKER}"
@@ -32,5 +33,5 @@ def run_flow(spark: SparkSession, input_dir: str, data_dir: str, results_dir: st
         log.info("The clean table is up to date with %s", input_dir)
     else:
         store(clean_strict(parse_lines(read_lines(spark, input_dir))), clean_table)
-        files.publish_text(clean_table, COMPLETION_MARKER, delivered)
+        files.publish_text(marker, delivered)
     save(load_clean(spark, data_dir), FolderStore(results_dir, "csv"))

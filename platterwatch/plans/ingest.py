@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.operators.cleaning import clean_strict, is_header, validate
+from platterwatch.operators.cleaning import clean_strict, empty_as_null, is_header, validate
 from platterwatch.operators.csv_records import parse_lines, read_sensors_by_header
 from platterwatch.session import run_together
 from platterwatch.sources.csv_files import read_lines
@@ -29,6 +29,13 @@ COPY_FORMATS = ("csv", "avro")
 DEFAULT_SENSORS = ("power_on_hours", "temperature_c", "pending_sectors")
 
 
+def require_apart(spark: SparkSession, input_dir: str, *output_dirs: str) -> None:
+    """Refuse folders in which a job would overwrite its input, or read its output as input."""
+    for folder in output_dirs:
+        if Files(spark).overlap(input_dir, folder):
+            raise ValueError(f"The input {input_dir} and the output {folder} must lie apart")
+
+
 def load_clean(spark: SparkSession, data_dir: str, name: str = CLEAN_TABLE) -> DataFrame:
     """The clean table of a data folder, or one of its copies."""
     return load(spark, f"{data_dir}/{name}", schemas.DISK_DAY)
@@ -41,14 +48,14 @@ def stored_sources(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
-    """The core values of the raw CSV of a data folder, as text.
+    """The core values of the raw CSV of a data folder, as text; empty fields are null.
 
     By default each line is a record, so that a huge file is read in parallel and an unclosed quote
     spoils one line only. ``multiline`` is for well-formed files whose values may hold line breaks.
     """
     path = f"{data_dir}/{RAW_CSV}"
     if multiline:
-        return load(spark, path, schemas.RAW_CORE)
+        return empty_as_null(load(spark, path, schemas.RAW_CORE))
     records = parse_lines(read_lines(spark, path)).where("line != '' AND fields IS NOT NULL")
     return records.where(~is_header()).select(*schemas.CORE_COLUMNS)
 
@@ -74,6 +81,7 @@ def ingest(
     spark: SparkSession, input_dir: str, data_dir: str, copy_formats: Sequence[str] = COPY_FORMATS
 ) -> None:
     """Replace the data folder's clean table, its copies and its unchanged copy of the raw lines."""
+    require_apart(spark, input_dir, data_dir)
     lines = read_lines(spark, input_dir)
     keep_raw = partial(lines.select("line").write.mode("overwrite").text, f"{data_dir}/{RAW_CSV}")
     keep_clean = partial(store_clean, clean_strict(parse_lines(lines)), data_dir, copy_formats)
@@ -84,6 +92,7 @@ def ingest_sensors(
     spark: SparkSession, input_dir: str, data_dir: str, sensors: Sequence[str] = DEFAULT_SENSORS
 ) -> DataFrame:
     """Store and return one typed table of sensor readings from files of differing layouts."""
+    require_apart(spark, input_dir, data_dir)
     path = f"{data_dir}/{SENSOR_TABLE}"
     table = read_sensors_by_header(read_lines(spark, input_dir), sensors)
     store(table, path)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterwatch.functions.periods import period_name
+from platterwatch.functions.periods import period_start
 from platterwatch.operators import reports
 from platterwatch.operators.compare import match_rows
-from platterwatch.operators.corrections import as_unreported, merge_reports
+from platterwatch.operators.corrections import DISK_DAY_KEY, as_unreported, merge_reports
+from platterwatch.operators.joins import lookup_join
 from platterwatch.scratch import materialize
 from platterwatch.sources.versioned_table import VersionedTable
 
@@ -14,15 +15,18 @@ BURSTS = reports.LAYOUTS[reports.VAULT_DAYS]
 
 def burst_table(spark: SparkSession, path: str) -> VersionedTable:
     """The saved bursts, laid out by month so that a change rewrites only its own."""
-    return VersionedTable(spark, path, BURSTS.schema, period_name("date", "month"))
+    return VersionedTable(spark, path, BURSTS.schema, period_start("date", "month"))
 
 
 def burst_changes(saved: DataFrame, disk_days: DataFrame, feed: DataFrame) -> DataFrame:
     """Every saved or new burst with its ``change`` once ``feed`` is merged into ``disk_days``.
 
-    Healthy stored rows count for nothing whether they are replaced or not, so they are never read.
+    A disk-day matters only if some stored row or report gives it a failure, so only those few are
+    merged.
     """
-    merged = merge_reports(as_unreported(disk_days.where("failure != 0")), feed)
+    stored, reported = disk_days.where("failure != 0"), feed.where("failure != 0")
+    in_question = stored.select(*DISK_DAY_KEY).union(reported.select(*DISK_DAY_KEY)).distinct()
+    merged = merge_reports(as_unreported(stored), lookup_join(feed, in_question, DISK_DAY_KEY))
     return match_rows(saved, reports.bursts(merged), BURSTS.keys).selectExpr(
         *BURSTS.keys,
         "left.count AS old_count",

@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.operators import cleaning, policy_diffs
-from platterwatch.plans import analysis, check, ingest
+from platterwatch.plans import analysis, check, ingest, save
 from platterwatch.queries import sql_parts as sql
+from platterwatch.schemas import CORE_COLUMNS
 from platterwatch.scratch import new_folder
 from platterwatch.session import run_together
 from platterwatch.sources import tables
 from platterwatch.sources.files import Files
 from platterwatch.sources.formats import store
+from platterwatch.sources.result_stores import open_store
 
 
 def _both_sides_sql(strict: str, permissive: str, *keys: str) -> str:
@@ -24,11 +26,18 @@ def _both_sides_sql(strict: str, permissive: str, *keys: str) -> str:
 _BURSTS = _both_sides_sql(sql.bursts(sql.STRICT), sql.bursts(sql.PERMISSIVE), "date", "vault_id")
 _FAILING = "max(failure) > 0"
 
+# In a raw CSV file an empty model is a missing one.
+_STRICT_CSV, _PERMISSIVE_CSV = (
+    f"(SELECT * REPLACE (nullif(model, '') AS model) FROM {rows})"
+    for rows in (sql.STRICT, sql.PERMISSIVE)
+)
+
 
 def check_results(spark: SparkSession, folder: str) -> DataFrame:
     """Run the check job on the raw rows as CSV: do strict and permissive cleaning agree?"""
     data_dir = new_folder(spark, "data")
-    store(tables.raw_telemetry(spark, folder), f"{data_dir}/{ingest.RAW_CSV}")
+    raw = tables.raw_telemetry(spark, folder).select(*CORE_COLUMNS)
+    store(raw, f"{data_dir}/{ingest.RAW_CSV}")
     return check.check(ingest.load_raw(spark, data_dir, multiline=True)).drop("first_mismatch")
 
 
@@ -39,17 +48,38 @@ CHECK_RESULTS_SQL = " UNION ALL ".join(
     for name, sides in {
         "query_1": _BURSTS,
         "query_2_1": _both_sides_sql(
-            sql.top_models(sql.STRICT), sql.top_models(sql.PERMISSIVE), "model"
+            sql.top_models(_STRICT_CSV), sql.top_models(_PERMISSIVE_CSV), "model"
         ),
         "query_2_2": _both_sides_sql(
-            sql.top_vault_arrays(sql.STRICT, _FAILING),
-            sql.top_vault_arrays(sql.PERMISSIVE),
+            sql.top_vault_arrays(_STRICT_CSV, _FAILING),
+            sql.top_vault_arrays(_PERMISSIVE_CSV),
             "vault_id",
         ),
     }.items()
 )
 
 
+def check_saved_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the results as CSV and as documents, and check that both places hold the same."""
+    results = save.compute_results(tables.disk_days(spark, folder))
+    stores = [open_store(location, new_folder(spark, "results")) for location in ("hdfs", "json")]
+    for target in stores:
+        save.write_results(results, target, "overwrite")
+    return check.check_saved(spark, *stores).drop("first_mismatch")
+
+
+CHECK_SAVED_RESULTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS "check", count(*) AS n_left, count(*) AS n_right,
+               0::BIGINT AS n_mismatch, true AS ok
+        FROM ({result("disk_days")})"""
+    for name, result in {
+        "query_1": sql.bursts,
+        "query_2_1": sql.top_models,
+        "query_2_2": sql.top_vaults,
+    }.items()
+)
+
+
 def analyze_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw rows as CSV and the clean rows in every format, and query each of them.
 
@@ -57,8 +87,9 @@ def analyze_formats(spark: SparkSession, folder: str) -> DataFrame:
     """
     data_dir = new_folder(spark, "data")
     raw = tables.raw_telemetry(spark, folder)
+    clean = cleaning.clean_strict(cleaning.empty_as_null(raw))
     keep_raw = partial(store, raw, f"{data_dir}/{ingest.RAW_CSV}")
-    keep_clean = partial(ingest.store_clean, cleaning.clean_strict(raw), data_dir)
+    keep_clean = partial(ingest.store_clean, clean, data_dir)
     _, copies = run_together(spark, [keep_raw, keep_clean])
     outcome = analysis.analyze(spark, data_dir, [*copies, ingest.RAW_CSV], multiline=True)
     Files(spark).write_text(f"{data_dir}/timings.csv", outcome.timings_csv())
@@ -68,9 +99,9 @@ def analyze_formats(spark: SparkSession, folder: str) -> DataFrame:
 ANALYZE_FORMATS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS source, * EXCLUDE (position) FROM ({sql.stacked_results(rows)})"
     for name, rows in {
-        "dataset.csv": sql.PERMISSIVE,
-        "filtered.csv": sql.STRICT,
-        "filtered.parquet": sql.STRICT,
+        "dataset.csv": _PERMISSIVE_CSV,
+        "filtered.csv": _STRICT_CSV,
+        "filtered.parquet": _STRICT_CSV,
     }.items()
 )
 

@@ -35,6 +35,24 @@ TOP_MODELS_PER_VAULT_SQL = f"""
     QUALIFY position <= 3"""
 
 
+def top_models_merged_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten models if names that differ only in case or white space are merged."""
+    return drilldowns.top_models_merged_spellings(tables.disk_days(spark, folder))
+
+
+TOP_MODELS_MERGED_SPELLINGS_SQL = r"""
+    WITH named AS (
+        SELECT *, first_value(spelling) OVER (
+            PARTITION BY lower(trim(regexp_replace(spelling, '[\t\n\r\pZ]+', ' ', 'g'), ' '))
+            ORDER BY reports DESC, spelling) AS model
+        FROM (SELECT model AS spelling, coalesce(failure, 0) AS failure,
+                     count(*) OVER (PARTITION BY model) AS reports
+              FROM disk_days WHERE model IS NOT NULL))
+    SELECT model, sum(failure)::BIGINT AS failures_count, count(DISTINCT spelling) AS spellings,
+           sum(if(spelling = model, 0, failure))::BIGINT AS misspelled_failures
+    FROM named GROUP BY model ORDER BY failures_count DESC, model LIMIT 10"""
+
+
 def weekly_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's top ten models, with their place in the week before."""
     return drilldowns.weekly_model_ranking(tables.disk_days(spark, folder))

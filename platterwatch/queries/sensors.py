@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterwatch.operators import sensors
+from platterwatch.operators import correlations, sensors
 from platterwatch.queries import sql_parts as sql
 from platterwatch.sources import tables
 
@@ -79,7 +79,7 @@ WARNING_SIGNS_BEFORE_FAILURE_SQL = f"""
 
 def sensor_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Which health readings move together, and with failure, across the whole fleet."""
-    return sensors.sensor_correlations(tables.raw_telemetry(spark, folder))
+    return correlations.sensor_correlations(tables.raw_telemetry(spark, folder))
 
 
 SENSOR_CORRELATIONS_SQL = f"WITH numbers AS MATERIALIZED {sql.READINGS} " + " UNION ALL ".join(
@@ -87,7 +87,7 @@ SENSOR_CORRELATIONS_SQL = f"WITH numbers AS MATERIALIZED {sql.READINGS} " + " UN
                if(count(DISTINCT {a}) > 1 AND count(DISTINCT {b}) > 1, corr({a}, {b}), NULL)
                AS correlation
         FROM numbers WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
-    for a in sensors.CORRELATED_COLUMNS
-    for b in sensors.CORRELATED_COLUMNS
+    for a in correlations.CORRELATED_COLUMNS
+    for b in correlations.CORRELATED_COLUMNS
     if a < b
 )

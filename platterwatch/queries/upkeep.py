@@ -33,12 +33,28 @@ def upsert_feed_into_disk_days(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, batch by batch, into a stored copy of the clean table, and return that."""
     job = FeedMerge(spark, new_folder(spark, "merge"))
     job.begin_with(tables.disk_days(spark, folder))
-    return replay_rows(job, tables.disk_feed(spark, folder))
+    return replay_rows(job, tables.disk_feed(spark, folder), deliveries=3)
 
 
 UPSERT_FEED_INTO_DISK_DAYS_SQL = f"SELECT * FROM {sql.MERGED}"
 
 
+def feed_correction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many first reports were later corrected, and how many failures that changed."""
+    return corrections.correction_summary(tables.disk_feed(spark, folder))
+
+
+FEED_CORRECTION_SUMMARY_SQL = f"""
+    WITH firsts AS (
+        SELECT DISTINCT ON (date, serial_number) * FROM disk_feed ORDER BY received_at, report_id)
+    SELECT date, count(*) AS disks, count(*) FILTER (a.report_id != z.report_id) AS resent,
+           count(*) FILTER (a.model IS DISTINCT FROM z.model OR a.failure IS DISTINCT FROM z.failure
+                            OR a.vault_id IS DISTINCT FROM z.vault_id) AS corrected,
+           count(*) FILTER (z.failure > 0 AND (a.failure > 0) IS NOT TRUE) AS failures_added,
+           count(*) FILTER (a.failure > 0 AND (z.failure > 0) IS NOT TRUE) AS failures_withdrawn
+    FROM firsts AS a JOIN {sql.WINNERS} AS z USING (date, serial_number) GROUP BY date"""
+
+
 def refresh_vault_day_results(spark: SparkSession, folder: str) -> DataFrame:
     """Save the bursts, bring them up to date with the feed, and list what that changed."""
     disk_days = tables.disk_days(spark, folder)

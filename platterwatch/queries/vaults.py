@@ -57,6 +57,25 @@ VAULT_FAILURE_STREAKS_SQL = """
     GROUP BY vault_id, streak"""
 
 
+def vault_capacity_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The terabytes that each vault lost to failures per month, and so had to rebuild."""
+    return vaults.capacity_losses(tables.raw_telemetry(spark, folder))
+
+
+VAULT_CAPACITY_LOSSES_SQL = f"""
+    WITH disks AS (
+        SELECT {sql.vault_of()} AS vault_id, date_trunc('month', {sql.date_of()})::DATE AS month,
+               serial_number, max({sql.integer_of("failure", "INTEGER")}) > 0 AS failed,
+               max(try_cast(regexp_extract(capacity_bytes, '^[0-9]{{1,15}}$') AS BIGINT)) AS bytes
+        FROM raw_telemetry GROUP BY ALL)
+    SELECT vault_id, month, count(*) AS disks, count(*) - count(bytes) AS unsized_disks,
+           count(*) FILTER (failed) AS failed_disks, coalesce(sum(bytes), 0) / 1e12 AS installed_tb,
+           coalesce(sum(bytes) FILTER (failed), 0) / 1e12 AS lost_tb,
+           lost_tb / nullif(installed_tb, 0) AS lost_share
+    FROM disks WHERE vault_id IS NOT NULL AND month IS NOT NULL AND serial_number IS NOT NULL
+    GROUP BY vault_id, month"""
+
+
 def vault_exchange_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vaults linked by disks that moved between them, with each group's failures."""
     return vaults.exchange_groups(tables.disk_days(spark, folder))

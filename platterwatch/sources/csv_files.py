@@ -5,8 +5,6 @@ Any file below the input folder is a delivery. One below a folder named ``file_i
 the folders ``file_id=N/piece=0``, ``file_id=N/piece=1`` and so on.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,18 +44,12 @@ def listing_digest(spark: SparkSession, folder: str) -> str:
     return listing.selectExpr(digest).first()[0]
 
 
-def restore_files(
-    lines: DataFrame,
-    folder: str,
-    grouped_by: Sequence[str] = (),
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> None:
+def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived ``file_id, line_no, line`` rows back as files into a new folder.
 
-    Each file id gives one file, cut into pieces only if it is too long for one task. The columns
-    in ``grouped_by`` become outer folders.
+    Each file id gives one file, cut into pieces only if it is too long for one task.
     """
-    layout = [*grouped_by, "file_id", "piece"]
+    layout = ["file_id", "piece"]
     line = F.col("line")
     opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
     # Readers drop one mark at the start of a file, so a line's own mark needs another before it.
@@ -65,7 +57,7 @@ def restore_files(
         opens_piece & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
     )
     (
-        lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
+        lines.withColumn("piece", F.expr(f"line_no div {LINES_PER_PIECE}"))
         .withColumn("line", signed.otherwise(line))
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line")

@@ -1,5 +1,6 @@
 """Small operations on files and folders, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -25,6 +26,14 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def overlap(self, first: str, second: str) -> bool:
+        """Whether two paths are the same, or one lies inside the other."""
+        one, other = (
+            system.makeQualified(location).toString().rstrip("/") + "/"
+            for system, location in map(self._locate, (first, second))
+        )
+        return one.startswith(other) or other.startswith(one)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without markers and hidden files; none if it is missing."""
         system, location = self._locate(folder)
@@ -55,11 +64,11 @@ class Files:
         with closing(system.create(location, True)) as stream:
             stream.write(text.encode())
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        self.move(draft, f"{folder}/{name}")
+        self.move(draft, path)
 
     def concatenate(self, parts: Iterable[tuple[str, int]], target: str) -> None:
         """Stream files into ``target``; each part is a path and the number of bytes to skip."""

@@ -12,15 +12,17 @@ FORMATS = ("parquet", "csv", "avro", "json")
 _AVRO_SOURCES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 # RFC 4180 quoting, with white space left as it is.
-_CSV_WRITE_OPTIONS = {
+_CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Values may hold line breaks, so a file cannot be split among tasks and must not grow too long.
+_CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "maxRecordsPerFile": "2000000"}
 _CSV_READ_OPTIONS = {
-    **_CSV_WRITE_OPTIONS,
+    **_CSV_DIALECT,
     "multiLine": "true",
     # Two Unicode noncharacters. With a null marker that no text holds, an empty field still reads
     # as null while "" stays empty text.

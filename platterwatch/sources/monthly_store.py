@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_name
 
 
 def write_months(disk_days: DataFrame, path: str) -> None:
@@ -16,7 +15,7 @@ def write_months(disk_days: DataFrame, path: str) -> None:
     task writes to few months and no shuffle is needed.
     """
     (
-        disk_days.withColumn("month", period_name("date", "month"))
+        disk_days.withColumn("month", F.trunc("date", "month"))
         .write.partitionBy("month")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
@@ -27,9 +26,9 @@ def read_days(
     spark: SparkSession, path: str, first: datetime.date, last: datetime.date
 ) -> DataFrame:
     """The rows from ``first`` to ``last``, inclusive."""
-    months = F.col("month").between(first.replace(day=1).isoformat(), last.isoformat())
+    months = F.col("month").between(first.replace(day=1), last)
     return (
-        spark.read.schema(f"{schemas.DISK_DAY}, month string")
+        spark.read.schema(f"{schemas.DISK_DAY}, month date")
         .parquet(path)
         .where(months & F.col("date").between(first, last))
         .drop("month")

@@ -1,12 +1,17 @@
 """An append-only Parquet table that holds each report once, however often it is delivered."""
 
-from collections.abc import Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.sources.files import Files
 
+# Hadoop gathers a write's finished tasks in a folder named by this number. If every write had the
+# same number, one that follows a crash would also publish what the crashed one left there.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 class ReportLog:
     """The log at ``path``, in folders by the columns in ``split_by`` and then by ``period``.
@@ -25,40 +30,48 @@ class ReportLog:
     ):
         self._spark = spark
         self._path = path
-        self._schema = f"{schema}, period string"
+        self._schema = f"{schema}, period date"
         self._period = period
-        self._folders = [*split_by, "period"]
-        Files(spark).make_folder(path)
+        self._layout = [*split_by, "period"]
+        self._files = Files(spark)
+        self._files.make_folder(path)
 
-    def _read(self, wanted: Column) -> DataFrame:
-        stored = self._spark.read.schema(self._schema).parquet(self._path)
-        return stored.where(wanted).drop("period")
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        # Given the whole log, Spark would list the files of all periods before it skips any.
+        folders = [self._path]
+        for _ in self._layout:
+            folders = [f"{outer}/{name}" for outer in folders for name in self._files.names(outer)]
+        wanted = [folder for folder in folders if is_wanted(folder.rpartition("=")[2])]
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*wanted).drop("period")
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The reports of some periods, or of all."""
-        return self._read(F.lit(True) if periods is None else F.col("period").isin(*periods))
+        return self._read(lambda period: periods is None or period in periods)
 
     def read_from(self, first_period: str) -> DataFrame:
         """The reports of one period and all later ones."""
-        return self._read(F.col("period") >= first_period)
+        return self._read(lambda period: period >= first_period)
 
     def append(self, reports: DataFrame) -> list[str]:
         """Add the reports that the log lacks, and return the periods of all given reports.
 
         An append that was cut short is completed by making it again.
         """
-        reports = reports.withColumn("period", self._period)
-        spans = reports.groupBy("period").agg(F.min("report_id"), F.max("report_id")).collect()
+        spans = reports.groupBy(self._period).agg(F.min("report_id"), F.max("report_id")).collect()
         if not spans:
             return []
-        periods, lowest, highest = zip(*spans)
+        starts, lowest, highest = zip(*spans)
+        periods = sorted(start.isoformat() for start in starts)
         # Ids follow time roughly, so their range lets the scan skip most files of a period.
         known = self.read(periods).where(F.col("report_id").between(min(lowest), max(highest)))
         (
-            reports.distinct()
+            reports.dropDuplicates(["report_id"])
             .join(known.select("report_id"), "report_id", "left_anti")
-            .hint("rebalance", *self._folders)
-            .write.partitionBy(*self._folders)
+            .withColumn("period", self._period)
+            .hint("rebalance", *self._layout)
+            .write.partitionBy(*self._layout)
+            .option(_ATTEMPT_OPTION, secrets.randbits(31))
             .parquet(self._path, mode="append")
         )
-        return sorted(periods)
+        return periods

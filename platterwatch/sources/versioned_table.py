@@ -1,51 +1,96 @@
 """A Parquet table that a job can update again and again, and stop updating at any moment.
 
-An update writes the periods that it changes into a fresh folder. It then publishes a numbered index
-file that names the current folder of every period. Readers follow the newest index, so they see an
-update whole or not at all, and an update costs only as much as the periods it touches.
+Spark cannot overwrite a folder that it is reading, and a stop in the middle of an overwrite loses
+the folder. So an update writes the periods that it changes into a fresh folder, and then publishes
+a numbered index file that names the current folder of every period. Readers follow the newest
+index and see an update whole or not at all.
 
-A table has one writer at a time. Nothing is ever deleted here; see ``unused_folders``.
+A table has one writer at a time. Nothing is ever deleted here; see ``TableIndex.unused_folders``.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platterwatch.functions.periods import periods_of
+from platterwatch.functions.periods import UNDATED, periods_of
 from platterwatch.operators.joins import join_on
 from platterwatch.sources.files import Files
 
 
+class TableIndex:
+    """Which folders make up each version of the table at ``path``. Versions count from 1."""
+
+    def __init__(self, files: Files, path: str):
+        self._files = files
+        self._path = path
+        self._version = 0
+
+    def _file(self, version: int) -> str:
+        return f"{self._path}/index/{version:010d}.json"
+
+    def latest_version(self) -> int:
+        """The number of updates so far. Probes for it, as a listing grows with the table's age."""
+        step = 1
+        while step:
+            if self._files.exists(self._file(self._version + step)):
+                self._version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._version
+
+    def folders(self, version: int) -> dict[str, str]:
+        """Each period's folder in one version, relative to the table."""
+        return json.loads(self._files.read_text(self._file(version))) if version > 0 else {}
+
+    def new_folder(self, version: int) -> str:
+        """A fresh folder, relative to the table, for one attempt at writing a version."""
+        return f"data/{version:010d}-{uuid.uuid4().hex}"
+
+    def publish(self, version: int, folders: Mapping[str, str]) -> None:
+        """Make a version visible. Fails if it exists already."""
+        self._files.publish_text(self._file(version), json.dumps(folders, indent=1, sort_keys=True))
+
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The folders of older versions and of failed attempts, for a retention job to remove.
+
+        The folders of an update that is still under way are never among them.
+        """
+        latest = self.latest_version()
+        recent = range(latest, latest - max(versions_kept, 1), -1)
+        in_use = {folder for version in recent for folder in self.folders(version).values()}
+        written = {
+            f"data/{update}/{period}"
+            for update in self._files.names(f"{self._path}/data")
+            if int(update.partition("-")[0]) <= latest
+            for period in self._files.names(f"{self._path}/data/{update}")
+        }
+        return sorted(f"{self._path}/{folder}" for folder in written - in_use)
+
+
 class VersionedTable:
-    """The table at ``path``. ``period`` names each row's period; without it there is just one."""
+    """The table at ``path``. ``period`` gives each row's period; without it there is just one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._period = F.lit("all") if period is None else period
+        self._period = F.lit(UNDATED).cast("date") if period is None else period
         self._has_periods = period is not None
         self._files = Files(spark)
-        self._version = len(self._files.names(f"{path}/index"))
-
-    def version(self) -> int:
-        """The number of updates so far."""
-        while self._files.exists(f"{self._path}/index/{_index_name(self._version + 1)}"):
-            self._version += 1
-        return self._version
+        self.index = TableIndex(self._files, path)
 
-    def _folders(self, version: int) -> dict[str, str]:
-        if version == 0:
-            return {}
-        return json.loads(self._files.read_text(f"{self._path}/index/{_index_name(version)}"))
+    def exists(self) -> bool:
+        """Whether any update has been completed."""
+        return self.index.latest_version() > 0
 
     def periods(self) -> list[str]:
         """The periods that have rows."""
-        return sorted(self._folders(self.version()))
+        return sorted(self.index.folders(self.index.latest_version()))
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into."""
@@ -55,34 +100,39 @@ class VersionedTable:
         """The current rows of some periods, or of all. Later updates do not affect the result."""
         paths = [
             f"{self._path}/{folder}"
-            for period, folder in self._folders(self.version()).items()
+            for period, folder in self.index.folders(self.index.latest_version()).items()
             if periods is None or period in periods
         ]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of some periods, or of all. Other columns are dropped."""
+    def replace(
+        self, rows: DataFrame, periods: Collection[str] | None = None, in_order: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of some periods, or of all. Other columns are dropped.
+
+        Rows are shuffled into files of a sensible size, unless they come roughly ``in_order`` of
+        their periods anyway.
+        """
         if periods is not None and not periods:
             return
-        version = self.version()
-        written = self._write(rows)
+        version = self.index.latest_version()
+        rows = rows.select(*self._schema.names, self._period.alias("period"))
+        if self._has_periods and not in_order:
+            # Gathers a small period into one file and splits a large one among tasks.
+            rows = rows.hint("rebalance", "period")
+        written = self._write(rows, self.index.new_folder(version + 1))
         kept = {}
         if periods is not None:
             if strays := sorted(set(written) - set(periods)):
                 raise ValueError(f"Rows fall outside the periods to replace: {', '.join(strays)}")
-            kept = {name: at for name, at in self._folders(version).items() if name not in periods}
-        index = json.dumps(kept | written, indent=1, sort_keys=True)
-        self._files.publish_text(f"{self._path}/index", _index_name(version + 1), index)
+            earlier = self.index.folders(version)
+            kept = {period: folder for period, folder in earlier.items() if period not in periods}
+        self.index.publish(version + 1, kept | written)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        update = f"data/{uuid.uuid4().hex}"
-        rows = rows.select(*self._schema.names, self._period.alias("period"))
-        if self._has_periods:
-            # Gathers a small period into one file and splits a large one among tasks.
-            rows = rows.hint("rebalance", "period")
-        rows.write.partitionBy("period").parquet(f"{self._path}/{update}")
-        names = self._files.names(f"{self._path}/{update}")
-        return {name.removeprefix("period="): f"{update}/{name}" for name in names}
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        rows.write.partitionBy("period").parquet(f"{self._path}/{folder}")
+        names = self._files.names(f"{self._path}/{folder}")
+        return {name.removeprefix("period="): f"{folder}/{name}" for name in names}
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | str = "true") -> None:
         """Replace the rows with the keys of ``changes``; a change that fails ``keep`` only deletes.
@@ -92,14 +142,3 @@ class VersionedTable:
         periods = self.periods_of(changes)
         untouched = join_on(self.read(periods), changes.select(*keys), keys, "left_anti")
         self.replace(untouched.union(changes.where(keep).select(*self._schema.names)), periods)
-
-    def unused_folders(self, versions_kept: int = 2) -> list[str]:
-        """The folders that only older versions refer to, for a retention job to remove."""
-        indexes = [self._folders(version) for version in range(self.version(), 0, -1)]
-        recent = {folder for index in indexes[: max(versions_kept, 1)] for folder in index.values()}
-        known = {folder for index in indexes for folder in index.values()}
-        return sorted(f"{self._path}/{folder}" for folder in known - recent)
-
-
-def _index_name(version: int) -> str:
-    return f"{version:010d}.json"

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_name
+from platterwatch.functions.periods import period_start
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY
-from platterwatch.operators.joins import salted_join
+from platterwatch.operators.joins import join_on
 from platterwatch.operators.sensors import temperatures
+from platterwatch.scratch import materialize
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
-from platterwatch.streaming.job import MergingJob
+from platterwatch.streaming.job import JobWithHistory, MergingJob
 
 SILENT_AFTER_DAYS = 3
 _LOCATED = f"{HAS_DISK_AND_DAY} AND vault_id IS NOT NULL"
@@ -25,6 +26,8 @@ class DiskStatus(MergingJob):
     status table is therefore the job's only state.
     """
 
+    caches_batch = False
+
     @cached_property
     def status(self) -> VersionedTable:
         return self._table("status", f"{schemas.FEED_REPORT}, status string")
@@ -53,9 +56,14 @@ class DiskStatus(MergingJob):
         return disks.select("serial_number", "last_date", "model", "vault_id", "status")
 
 
-class NewAndMovedDisks(MergingJob):
-    """Finds the disks that report from another vault than the stored history has them in."""
+class NewAndMovedDisks(JobWithHistory):
+    """Finds the disks that report from another vault than the stored history has them in.
+
+    Their reports are logged, so that a replayed one counts once. A batch counts again the periods
+    that it touches, and the findings are the sum over all periods' subtotals.
+    """
 
+    caches_batch = False
     pair = ("serial_number", "vault_id", "known_vault")
     pair_schema = "serial_number string, vault_id bigint, known_vault bigint"
 
@@ -80,7 +88,7 @@ class NewAndMovedDisks(MergingJob):
 
     def begin_with(self, disk_days: DataFrame) -> None:
         """Reduce the history to each disk's last vault, unless an earlier run has done so."""
-        if self.known.version() == 0:
+        if not self.known.exists():
             last_vault = F.expr("min(struct(-unix_date(date), vault_id)).vault_id AS known_vault")
             self.known.replace(disk_days.where(_LOCATED).groupBy("serial_number").agg(last_vault))
 
@@ -88,17 +96,13 @@ class NewAndMovedDisks(MergingJob):
         return arriving.where(_LOCATED).select("serial_number", "vault_id", "report_id", "date")
 
     def absorb(self, batch: DataFrame) -> None:
-        place = ["serial_number", "vault_id"]
-        unexpected = (
-            batch.select(*place)
-            .distinct()
-            .join(self.known.read(), "serial_number", "left")
-            .where("NOT known_vault <=> vault_id")
-        )
-        periods = self.sightings.append(salted_join(batch, unexpected, place))
+        # The history has a row per disk, too many to copy for salting. Adaptive execution splits
+        # the partition of a serial number that floods the batch.
+        compared = join_on(batch, self.known.read(), ["serial_number"], "left")
+        periods = self.sightings.append(materialize(compared.where("NOT known_vault <=> vault_id")))
         subtotals = (
             self.sightings.read(periods)
-            .groupBy(*self.pair, period_name("date", self.period))
+            .groupBy(*self.pair, period_start("date", self.period))
             .agg(F.min("date").alias("first_date"), F.count("*").alias("reports"))
         )
         self.subtotals.replace(subtotals, periods)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_name, periods_of
+from platterwatch.functions.periods import period_start, periods_of
 from platterwatch.operators import incidents
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY
 from platterwatch.operators.joins import salted_join
+from platterwatch.scratch import materialize
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming.job import MergingJob
@@ -87,8 +88,8 @@ class FailureSessions(MergingJob):
         arrival_periods = self.failures.append(batch)
         if not arrival_periods:
             return
-        reopened = self._reopened(batch)
-        first = periods_of(reopened, period_name("since", self.period))[0]
+        reopened = materialize(self._reopened(batch))
+        first = periods_of(reopened, period_start("since", self.period))[0]
         periods = {*arrival_periods, *(name for name in self.sessions.periods() if name >= first)}
         stored = self.sessions.read(periods).join(reopened, "vault_id", "left")
         settled = stored.where("since IS NULL OR first_at < since").drop("since")

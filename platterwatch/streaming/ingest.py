@@ -14,7 +14,7 @@ from platterwatch.sources.csv_files import file_id
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
-from platterwatch.streaming.job import MergingJob, StreamJob
+from platterwatch.streaming.job import JobWithHistory, MergingJob, StreamJob
 
 TIMELY_WITHIN_DAYS = 1
 
@@ -38,31 +38,30 @@ class CsvIngestion(StreamJob):
         return self.spark.read.schema(f"file_id bigint, {schemas.DISK_DAY}").parquet(*paths)
 
 
-def merge_into(table: VersionedTable, feed: DataFrame) -> list[str]:
-    """Merge reports into a table of disk-days in one update, and return the periods it rewrote."""
-    periods = table.periods_of(feed.where(HAS_DISK_AND_DAY))
-    table.replace(merge_reports(table.read(periods), feed), periods)
-    return periods
-
-
-class FeedMerge(MergingJob):
+class FeedMerge(JobWithHistory):
     """Merges new, late and corrected reports into the stored table of disk-days.
 
     The latest report of a disk and day replaces all stored rows for it. ``report_id`` is that
     report's, and null on rows that no report has touched.
     """
 
+    caches_batch = False
+
     @cached_property
     def table(self) -> VersionedTable:
         return self._table("disk_days", schemas.FEED_REPORT, by="date")
 
     def begin_with(self, disk_days: DataFrame) -> None:
         """Store the rows to merge into, unless an earlier run has done so."""
-        if self.table.version() == 0:
-            self.table.replace(as_unreported(disk_days))
+        if not self.table.exists():
+            self.table.replace(as_unreported(disk_days), in_order=True)
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return arriving.where(HAS_DISK_AND_DAY)
 
     def absorb(self, batch: DataFrame) -> None:
-        merge_into(self.table, batch)
+        periods = self.table.periods_of(batch)
+        self.table.replace(merge_reports(self.table.read(periods), batch), periods)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*schemas.CORE_COLUMNS, "report_id")
@@ -71,6 +70,8 @@ class FeedMerge(MergingJob):
 class ReportRouting(MergingJob):
     """Appends each report once to the table of its route: timely, late, early or undated."""
 
+    caches_batch = False
+
     @cached_property
     def routes(self) -> ReportLog:
         schema = f"{schemas.FEED_REPORT}, delay_days int, route string"

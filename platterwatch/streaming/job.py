@@ -1,4 +1,9 @@
-"""What all streaming jobs share: a watched inbox, saved progress and a stored result."""
+"""What all streaming jobs share: a watched inbox, saved progress and a stored result.
+
+Reports can be weeks late and still have to count, so no job uses a watermark. Whatever would
+otherwise pile up as stream state for every report is kept in Parquet tables instead, laid out by
+period, and a batch reads only the periods that it touches.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -7,35 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platterwatch import schemas
-from platterwatch.functions.periods import DEFAULT_PERIOD, period_name
+from platterwatch.functions.periods import DEFAULT_PERIOD, checked_period, period_start
+from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
-from platterwatch.sources.versioned_table import VersionedTable
+from platterwatch.sources.versioned_table import TableIndex, VersionedTable
 
 # A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
 MAX_BATCH_BYTES = 64 << 30
 
 
+def _settled_period(files: Files, folder: str, wanted: str | None) -> str:
+    """The period of a job's first run. With any other, it would overlook the rows it has stored."""
+    record = f"{folder}/_PERIOD"
+    if not files.exists(record):
+        files.publish_text(record, checked_period(wanted or DEFAULT_PERIOD))
+    period = files.read_text(record)
+    if wanted not in (None, period):
+        raise ValueError(f"The tables in {folder} are laid out by {period}, not by {wanted}")
+    return period
+
+
+def unused_folders(spark: SparkSession, folder: str, versions_kept: int = 2) -> list[str]:
+    """What a retention job may remove from the tables of the job in ``folder``."""
+    files = Files(spark)
+    tables = (f"{folder}/{name}" for name in files.names(folder))
+    indexes = (TableIndex(files, table) for table in tables if files.exists(f"{table}/index"))
+    return [unused for index in indexes for unused in index.unused_folders(versions_kept)]
+
+
 class StreamJob(ABC):
     """Watches an inbox, and keeps its progress and all its tables below ``folder``.
 
     A job started on the folder of a stopped one resumes it. ``period`` is the span of time that one
-    folder of a stored table covers; a large fleet should choose ``day``, and must then keep to it.
+    folder of a stored table covers. It is fixed on first use; a large fleet should choose ``day``.
     """
 
     input_format = "parquet"
     input_schema = schemas.FEED_REPORT
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD):
+    def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.period = period
+        self.period = _settled_period(Files(spark), folder, period)
 
     def _table(self, name: str, schema: str, by: str | None = None) -> VersionedTable:
-        period = period_name(by, self.period) if by else None
+        period = period_start(by, self.period) if by else None
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, period)
 
     def _log(self, name: str, schema: str, by: str, split_by: Sequence[str] = ()) -> ReportLog:
-        period = period_name(by, self.period)
+        period = period_start(by, self.period)
         return ReportLog(self.spark, f"{self.folder}/{name}", schema, period, split_by)
 
     @abstractmethod
@@ -73,6 +98,8 @@ class MergingJob(StreamJob):
     """
 
     output_mode = "append"
+    # Caching pays where ``prepare`` leaves few rows. A whole delivery is quicker to read again.
+    caches_batch = True
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         """The streaming part of the job: filters, and aggregates that Spark keeps as state."""
@@ -83,12 +110,21 @@ class MergingJob(StreamJob):
         """Bring the stored tables up to date with one batch of :meth:`prepare`'s output."""
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        def absorb_cached(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
+        def take_in(batch: DataFrame, _batch_id: int) -> None:
+            if self.caches_batch:
+                batch.persist()
             try:
                 self.absorb(batch)
             finally:
                 batch.unpersist()
 
         writer = self.prepare(arriving).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(absorb_cached)
+        return writer.foreachBatch(take_in)
+
+
+class JobWithHistory(MergingJob):
+    """A job that needs the stored clean table before its first batch."""
+
+    @abstractmethod
+    def begin_with(self, disk_days: DataFrame) -> None:
+        """Store what the job needs of ``disk_days``, unless an earlier run has done so."""

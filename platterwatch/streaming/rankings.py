@@ -1,17 +1,19 @@
 """Jobs that keep the published results, and variants of them, current."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_name
+from platterwatch.functions.periods import period_start
 from platterwatch.operators import reports
+from platterwatch.operators.corrections import HAS_DISK_AND_DAY, latest_reports
 from platterwatch.operators.ordering import top_per_group
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
-from platterwatch.streaming.ingest import merge_into
 from platterwatch.streaming.job import MergingJob
 
 WINDOW_DAYS = 3
@@ -19,7 +21,15 @@ WINDOW_DAYS = 3
 
 def _failures_once(arriving: DataFrame) -> DataFrame:
     """The reports that change a sum, without their copies. Only these few ids are kept as state."""
-    return arriving.where("failure != 0").dropDuplicates(["report_id"])
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    # On a stream, Spark drops no duplicates before its shuffle. Without the first step, a report
+    # that some collector replays endlessly would reach one task with all its copies.
+    failures = arriving.where("failure != 0").drop("received_at", "serial_number")
+    return failures.mapInArrow(distinct_per_batch, failures.schema).dropDuplicates(["report_id"])
 
 
 class LiveBursts(MergingJob):
@@ -58,7 +68,7 @@ class LiveTopVaults(MergingJob):
         healthy = arriving.where("failure = 0 OR failure IS NULL")
         return (
             _failures_once(arriving)
-            .unionByName(healthy)
+            .unionByName(healthy, allowMissingColumns=True)
             .groupBy("vault_id", reports.listed_model().alias("model"))
             .agg(F.sum("failure").alias("failure"))
         )
@@ -77,6 +87,8 @@ class CorrectedTopModels(MergingJob):
     stream state. A batch sums up again only the periods that it touches.
     """
 
+    caches_batch = False
+
     @cached_property
     def counting(self) -> VersionedTable:
         return self._table("counting", schemas.FEED_REPORT, by="date")
@@ -91,8 +103,13 @@ class CorrectedTopModels(MergingJob):
         schema = "position int, model string, failures_count bigint"
         return self._table("ranking", schema)
 
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return arriving.where(HAS_DISK_AND_DAY)
+
     def absorb(self, batch: DataFrame) -> None:
-        periods = merge_into(self.counting, batch)
+        periods = self.counting.periods_of(batch)
+        contenders = self.counting.read(periods).unionByName(batch)
+        self.counting.replace(latest_reports(contenders), periods)
         model_days = self.counting.read(periods).groupBy("date", "model")
         self.daily.replace(model_days.agg(F.expr("sum(coalesce(failure, 0)) AS failure")), periods)
         self.ranking.replace(reports.model_positions(self.daily.read()))
@@ -129,7 +146,7 @@ class SlidingVaultRanking(MergingJob):
             return
         totals = (
             _in_windows(self.failures.read_from(revised[0]))
-            .where(period_name("window_start", self.period).isin(revised))
+            .where(period_start("window_start", self.period).cast("string").isin(revised))
             .groupBy("window_start", "vault_id")
             .agg(
                 F.sum("failure").alias("failures"), F.count_distinct("serial_number").alias("disks")

@@ -4,39 +4,37 @@ The rows reach the job's inbox in several deliveries and in no particular order.
 each delivery and resumes from its saved progress for the next, as it does when run on a schedule.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from platterwatch.scratch import new_folder
 from platterwatch.sources.csv_files import restore_files
-from platterwatch.sources.files import Files
 from platterwatch.streaming.job import StreamJob
 
 DELIVERIES = 2
 
 
-def _deliver(job: StreamJob, staged: str) -> DataFrame:
-    files = Files(job.spark)
+def _replay(
+    job: StreamJob,
+    rows: DataFrame,
+    dealt_by: str,
+    deliveries: int,
+    write: Callable[[DataFrame, str], None],
+) -> DataFrame:
     inbox = f"{job.folder}/inbox"
-    files.make_folder(inbox)
-    earlier = len(files.names(inbox))
-    for number, delivery in enumerate(files.names(staged), start=earlier):
-        files.move(f"{staged}/{delivery}", f"{inbox}/delivery-{number}")
+    for number in range(deliveries):
+        delivery = rows.where(f"pmod({dealt_by}, {deliveries}) = {number}")
+        write(delivery, f"{inbox}/{uuid.uuid4().hex}")
         job.catch_up(inbox)
     return job.result()
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver ``rows`` to a job as Parquet files, and return its result."""
-    staged = new_folder(job.spark, "deliveries")
-    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(staged)
-    return _deliver(job, staged)
+    """Deliver all ``rows`` to a job as Parquet files, and return its result."""
+    return _replay(job, rows, "hash(*)", deliveries, lambda part, path: part.write.parquet(path))
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver archived CSV lines to a job as the files they came from, and return its result."""
-    staged = new_folder(job.spark, "deliveries")
-    dealt = lines.withColumn("delivery", F.pmod("file_id", F.lit(deliveries)))
-    restore_files(dealt, staged, grouped_by=["delivery"])
-    return _deliver(job, staged)
+    return _replay(job, lines, "file_id", deliveries, restore_files)

@@ -74,6 +74,7 @@ def _raw_row(dice: random.Random) -> tuple:
         disk * 700 + number * 24,
         dice.randint(20, 45),
         *(dice.choice([0, 0, 0, 1, 30]) for _ in range(4)),
+        dice.choice([4, 18]) * 10**12,
     )
     return (
         _sometimes(dice, BAD_DATES, f"{day(number)}{dice.choice(DATE_ENDINGS)}"),

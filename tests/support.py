@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch import schemas
 
-SENSOR_COLUMNS = ("power_on_hours", "temperature_c", *schemas.ERROR_COUNTERS, "read_error_rate")
+SENSOR_COLUMNS = (
+    "power_on_hours",
+    "temperature_c",
+    *schemas.ERROR_COUNTERS,
+    "read_error_rate",
+    "capacity_bytes",
+)
 
 _DISK_DAY = [
     ("date", pa.date32()),

@@ -41,6 +41,21 @@ def test_ingesting_twice_leaves_the_same_rows_in_every_format(spark, input_dir,
     assert_same_rows(spark.read.text(f"{data_dir}/{raw}"), zip(DELIVERY.splitlines()))
 
 
+@pytest.mark.parametrize("data", ["input", "input/data", "input/../input/", "."])
+def test_ingestion_refuses_to_write_over_its_input(spark, tmp_path, input_dir, data):
+    with pytest.raises(ValueError, match="must lie apart"):
+        ingest.ingest(spark, input_dir, f"file://{tmp_path}/{data}")
+    assert Path(input_dir, "first.csv").read_text() == DELIVERY
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_empty_raw_field_is_null_however_the_file_is_read(spark, tmp_path, multiline):
+    header = DELIVERY.splitlines()[0]
+    (tmp_path / ingest.RAW_CSV).write_text(f'{header}\n2023-04-01,,"", 1,7,30\n')
+    raw = ingest.load_raw(spark, str(tmp_path), multiline)
+    assert rows_of(raw) == [("2023-04-01", None, None, " 1", "7")]
+
+
 def test_missing_avro_support_is_reported(spark, input_dir, data_dir, monkeypatch, caplog):
     monkeypatch.setattr(formats, "_AVRO_SOURCES", ("no.such.Format",))
     ingest.ingest(spark, input_dir, data_dir)

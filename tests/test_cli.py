@@ -1,12 +1,14 @@
 """The commands, from a delivered file to the exported results."""
 
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from platterwatch import cli
+from platterwatch import cli, commands
 from platterwatch.queries.catalog import QUERIES
-from tests.support import DELIVERY
+from tests.support import DELIVERY, arrow_table, day, moment
 
 
 @pytest.fixture
@@ -14,7 +16,7 @@ def command(spark, tmp_path, monkeypatch):
     """Runs a command line in which ``~`` is a folder with one delivery in ``~/in``."""
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "first.csv").write_text(DELIVERY)
-    monkeypatch.setattr(cli, "get_session", lambda _: spark)
+    monkeypatch.setattr(commands, "get_session", lambda _: spark)
     return lambda line: cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
 
 
@@ -65,6 +67,47 @@ def test_run_saves_all_results(command, tmp_path):
     assert saved == ["query_1", "query_2_1", "query_2_2"]
 
 
+def test_menus_and_panels_answer_from_the_saved_results(command, tmp_path):
+    def documents(name):
+        parts = (tmp_path / name).glob("part-*")
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+    command("run --input ~/in --data ~/data --results ~/results")
+    assert command("menus hdfs ~/results vaults --output ~/menu.json") == 0
+    assert {"dashboard": "query_1", "_id": 7} in documents("menu.json")
+    assert command("panel hdfs ~/results query_2_1 --model A --output ~/bars.json") == 0
+    assert documents("bars.json") == [{"model": "A", "failures_count": 1}]
+    assert command("panel hdfs ~/results query_1 --since 2023-04-02 --output ~/late.json") == 0
+    assert documents("late.json") == []
+
+
+def test_quarantine_reports_its_reasons(command, caplog):
+    command("ingest --input ~/in --data ~/data")
+    assert command("quarantine --data ~/data") == 0
+    assert "Quarantined for bad_vault: 2 rows" in caplog.messages
+
+
+def test_model_is_trained_and_applied_on_ingested_sensors(command, capsys):
+    assert command("sensors --input ~/in --data ~/data") == 0
+    shared = "--readings ~/data/sensors.parquet --model ~/model"
+    assert command(f"train {shared} --before 2023-05-01") == 0
+    assert command(f"score {shared} --since 2023-04-01") == 0
+    assert "S2|2023-04-01" in capsys.readouterr().out
+
+
+def test_outdated_folders_of_a_stream_are_listed(command, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    for number in (1, 2):
+        report = (number, moment(number), day(number), "S1", "M", 0, 1)
+        pq.write_table(arrow_table("disk_feed", [report]), tmp_path / f"feed/{number}.parquet")
+        assert command("stream disk-status --input ~/feed --state ~/state") == 0
+    capsys.readouterr()
+
+    assert command("unused --state ~/state --keep 1") == 0
+    (outdated,) = capsys.readouterr().out.splitlines()
+    assert outdated.startswith(f"{tmp_path}/state/status/data/0000000001-")
+
+
 def test_stream_catches_up_and_shows_its_table(command, capsys):
     assert command("stream ingest --input ~/in --state ~/state") == 0
     assert 'B, 3.5"' in capsys.readouterr().out

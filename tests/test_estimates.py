@@ -1,8 +1,9 @@
 """Estimates stay within their stated error of the exact figures."""
 
 import numpy as np
+import pytest
 
-from platterwatch.operators import sketches
+from platterwatch.operators import correlations, sketches
 from platterwatch.queries import estimates
 from platterwatch.queries import sql_parts as sql
 from tests.support import rows_of, run_sql
@@ -53,3 +54,18 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, any_tables):
             assert estimate in values
             assert (values < estimate).sum() <= (level + 0.005) * n + 1
             assert (values <= estimate).sum() >= (level - 0.005) * n - 1
+
+
+def test_correlation_stays_accurate_for_large_readings_across_batches_and_tasks(spark):
+    raw = spark.range(90_000, numPartitions=3).selectExpr(
+        "string(999000000 + id div 1000) AS drifting",
+        "string(999000000 + id div 9000 + id % 7) AS noisy",
+        "'999999999' AS stuck",
+    )
+    row = np.arange(90_000)
+    expected = np.corrcoef(row // 1000, row // 9000 + row % 7)[0, 1]
+    assert sorted(rows_of(correlations.sensor_correlations(raw, raw.columns))) == [
+        ("drifting", "noisy", 90_000, pytest.approx(expected, abs=1e-7)),
+        ("drifting", "stuck", 90_000, None),
+        ("noisy", "stuck", 90_000, None),
+    ]

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platterwatch.functions import day_sets, parsing
-from platterwatch.functions.csv_fields import split_fields, unquote
-from platterwatch.functions.periods import period_name
+from platterwatch.functions.csv_fields import split_fields
+from platterwatch.functions.periods import UNDATED, period_start
 from tests.support import day, rows_of
 
 
@@ -64,13 +64,15 @@ def fields_by_hand(line):
     ]
     if line not in map(",".join, itertools.product(*spellings)):
         return None
-    return [value or None for value in values]
+    return values
 
 
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(line) for size in range(8) for line in itertools.product('a ",', repeat=size)]
-    found = applied(spark, lambda line: F.transform(split_fields(line), unquote), lines)
-    assert found == {line: fields_by_hand(line) for line in lines}
+    expected = {line: fields_by_hand(line) for line in lines}
+    assert applied(spark, split_fields, lines) == expected
+    first_two = applied(spark, lambda line: F.slice(split_fields(line, limit=3), 1, 2), lines)
+    assert first_two == {line: fields and fields[:2] for line, fields in expected.items()}
 
 
 def test_very_long_lines_split(spark):
@@ -101,5 +103,6 @@ def test_day_set_gives_back_its_days_and_stretches(spark, scattered):
     ("period", "name"), [("day", "2023-04-16"), ("week", "2023-04-10"), ("month", "2023-04-01")]
 )
 def test_period_is_named_by_its_first_day(spark, period, name):
-    names = applied(spark, lambda _: period_name("value", period), [day(16), None], "date32")
-    assert names == {day(16): name, None: "undated"}
+    start = period_start("value", period).cast("string")
+    names = applied(spark, lambda _: start, [day(16), None], "date32")
+    assert names == {day(16): name, None: UNDATED}

@@ -13,6 +13,7 @@ from platterwatch.sources import tables
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming import fleet, incidents, ingest, rankings
+from platterwatch.streaming.job import JobWithHistory
 from tests.support import (
     DELIVERY,
     DELIVERY_ROWS,
@@ -138,6 +139,29 @@ def test_replayed_and_older_reports_do_not_change_the_merged_table(spark, inbox)
     assert_same_rows(inbox.feed(ingest.FeedMerge, report(2, "a")), expected)
 
 
+def test_job_keeps_the_period_of_its_first_run(spark, inbox):
+    ingest.FeedMerge(spark, inbox.state, "day")
+    assert ingest.FeedMerge(spark, inbox.state).period == "day"
+    with pytest.raises(ValueError, match="laid out by day"):
+        ingest.FeedMerge(spark, inbox.state, "month")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "count"),
+    [
+        (ingest.ReportRouting, "reports"),
+        (rankings.LiveTopVaults, "failures_count"),
+        (rankings.SlidingVaultRanking, "failures"),
+        (incidents.FailureSessions, "reports"),
+        (fleet.NewAndMovedDisks, "reports"),
+    ],
+)
+def test_report_replayed_in_a_later_batch_counts_once(inbox, job_type, count):
+    inbox.feed(job_type, report(1, "a"))
+    result = inbox.feed(job_type, report(1, "a"), report(2, "a"))
+    assert {row[count] for row in result.collect()} == {2}
+
+
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [
@@ -164,7 +188,7 @@ def test_stop_within_a_batch_loses_and_doubles_nothing(
 
         return write_and_stop
 
-    if hasattr(job_type, "begin_with"):
+    if issubclass(job_type, JobWithHistory):
         inbox.job(job_type).begin_with(tables.disk_days(spark, awkward_tables))
     source = "raw_telemetry" if job_type is fleet.VaultTemperatures else "disk_feed"
     inbox.deliver(pq.read_table(f"{awkward_tables}/{source}.parquet"))
