@@ -77,7 +77,7 @@ def _add_stream_commands(add: AddCommand) -> None:
     stream = add("stream", commands.run_stream, "--input", "--state", "--output")
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--data", help=_SHARED["--data"]["help"])
-    stream.add_argument("--period", choices=PERIODS, help=f"for a new job; default {DEFAULT_PERIOD}")
+    stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {DEFAULT_PERIOD}")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
 
     unused = add("unused", commands.list_unused, "--state")

@@ -39,7 +39,7 @@ def cluster_disks(raw: DataFrame, profiles: int = PROFILES) -> DataFrame:
 def anomaly_scores(raw: DataFrame) -> DataFrame:
     """Each disk's distance from the fleet's average disk, in standard deviations over all traits.
 
-    A missing trait counts as average. ``failed`` is only there to judge the scores by.
+    A missing trait counts as average. ``failed`` is only there to test the scores against.
     """
     disks = materialize(
         readings(raw, list(TRAITS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platterwatch.operators.joins import lookup_join
 from platterwatch.schemas import CORE_COLUMNS
 
 # Spark sorts fastest when the first key tells most rows apart.
@@ -49,11 +50,15 @@ def merge_reports(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
     ``stored`` has the feed's columns, with a null ``report_id`` on rows that no report has replaced
     yet. Earlier winners compete again, so batches can be merged in any order and more than once.
+
+    Most reports are new and replace nothing. The few keys that both sides have are found first, so
+    the stored rows need not be gathered by key, however often one of them is repeated.
     """
     original = stored.where("report_id IS NULL")
-    reported = feed.where(HAS_DISK_AND_DAY).select(*DISK_DAY_KEY).distinct()
+    stored_keys, feed_keys = (rows.select(*DISK_DAY_KEY).distinct() for rows in (original, feed))
+    replaced = stored_keys.join(feed_keys, DISK_DAY_KEY)
     winners = latest_reports(stored.where("report_id IS NOT NULL").unionByName(feed))
-    return original.join(reported, DISK_DAY_KEY, "left_anti").unionByName(winners)
+    return lookup_join(original, replaced, DISK_DAY_KEY, "left_anti").unionByName(winners)
 
 
 def as_unreported(disk_days: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ def salted_join(
 ) -> DataFrame:
     """Like :func:`join_on`, with each key's rows spread over several tasks.
 
-    The salt is a hash of the row, so a task that runs again sends every row to the same place.
-    Both sides are shuffled afresh, which lets adaptive execution split whatever is still too big.
+    The salt comes from the partition that a row is in. That spreads even exact copies of one row,
+    and a task that runs again sends every row to the same place. Both sides are shuffled afresh,
+    which lets adaptive execution split whatever is still too big. ``lookup`` is copied per salt.
     """
-    salted = rows.withColumn("salt", F.expr(f"int(pmod(xxhash64(*), {SALTS}))"))
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return join_on(salted, copies, [*keys, "salt"], how).drop("salt")
 

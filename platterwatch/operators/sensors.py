@@ -94,27 +94,30 @@ def power_on_hours_quartiles(raw: DataFrame) -> DataFrame:
 def overheating_disks(raw: DataFrame, margin_c: int = OVERHEATING_MARGIN_C) -> DataFrame:
     """The disks that ran ``margin_c`` or more above their vault's exact median of that day.
 
-    Medians come from a histogram of whole degrees, which is small however large the vault.
+    Medians come from a histogram of whole degrees, which is small however large the vault. Only
+    its few bars that are too hot are then looked up among the rows.
     """
     vault_day = ["date", "vault_id"]
+    bar = [*vault_day, "temperature_c"]
 
     def per_disk(rows: DataFrame, *keys: str) -> DataFrame:
         hottest = F.max("temperature_c").alias("temperature_c")
         return rows.groupBy(*vault_day, "serial_number", *keys).agg(hottest)
 
     measured = temperatures(raw).where("serial_number IS NOT NULL")
-    degrees = Window.partitionBy(*vault_day)
-    no_hotter = F.sum("count").over(degrees.orderBy("temperature_c"))
-    medians = (
+    up_to_here = Window.partitionBy(*vault_day).orderBy("temperature_c")
+    all_bars = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    disks = F.sum("count")
+    too_hot = (
         per_disk(measured)
-        .groupBy(*vault_day, "temperature_c")
+        .groupBy(*bar)
         .count()
-        .withColumn("reaches_half", 2 * no_hotter >= F.sum("count").over(degrees))
-        .groupBy(*vault_day)
-        .agg(F.expr("min(temperature_c) FILTER (WHERE reaches_half) AS vault_median"))
+        .withColumn("reaches_half", 2 * disks.over(up_to_here) >= disks.over(all_bars))
+        .where("reaches_half")
+        .select(*bar, F.min("temperature_c").over(all_bars).alias("vault_median"))
+        .where(f"temperature_c >= vault_median + {margin_c}")
     )
-    compared = lookup_join(measured, medians, vault_day)
-    hot = per_disk(compared.where(f"temperature_c >= vault_median + {margin_c}"), "vault_median")
+    hot = per_disk(lookup_join(measured, too_hot, bar), "vault_median")
     return hot.select(*vault_day, "serial_number", "temperature_c", "vault_median")
 
 

@@ -1,11 +1,12 @@
 """Bringing the saved list of bursts up to date after new and corrected reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platterwatch.functions.periods import period_start
 from platterwatch.operators import reports
 from platterwatch.operators.compare import match_rows
-from platterwatch.operators.corrections import DISK_DAY_KEY, as_unreported, merge_reports
+from platterwatch.operators.corrections import DISK_DAY_KEY, latest_reports
 from platterwatch.operators.joins import lookup_join
 from platterwatch.scratch import materialize
 from platterwatch.sources.versioned_table import VersionedTable
@@ -24,9 +25,16 @@ def burst_changes(saved: DataFrame, disk_days: DataFrame, feed: DataFrame) -> Da
     A disk-day matters only if some stored row or report gives it a failure, so only those few are
     merged.
     """
-    stored, reported = disk_days.where("failure != 0"), feed.where("failure != 0")
+    stored = materialize(
+        disk_days.where("failure != 0")
+        .groupBy(*DISK_DAY_KEY, "vault_id")
+        .agg(F.sum("failure").alias("failure"))
+    )
+    reported = feed.where("failure != 0")
     in_question = stored.select(*DISK_DAY_KEY).union(reported.select(*DISK_DAY_KEY)).distinct()
-    merged = merge_reports(as_unreported(stored), lookup_join(feed, in_question, DISK_DAY_KEY))
+    winners = materialize(latest_reports(lookup_join(feed, in_question, DISK_DAY_KEY)))
+    untouched = stored.join(winners, DISK_DAY_KEY, "left_anti")
+    merged = untouched.unionByName(winners.select(*stored.columns))
     return match_rows(saved, reports.bursts(merged), BURSTS.keys).selectExpr(
         *BURSTS.keys,
         "left.count AS old_count",

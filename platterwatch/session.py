@@ -18,7 +18,12 @@ DEFAULT_SETTINGS = {
 
 def get_session(app_name: str) -> SparkSession:
     """Return the session, with the library's defaults wherever the deployment chose nothing."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        # Streaming jobs checkpoint small tables in every batch; Spark clears those it is done with.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     chosen = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
         if key not in chosen:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from platterwatch import schemas
 from platterwatch.functions.periods import period_start
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY
-from platterwatch.operators.joins import join_on
+from platterwatch.operators.joins import lookup_join
 from platterwatch.operators.sensors import temperatures
-from platterwatch.scratch import materialize
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming.job import JobWithHistory, MergingJob
@@ -96,10 +95,14 @@ class NewAndMovedDisks(JobWithHistory):
         return arriving.where(_LOCATED).select("serial_number", "vault_id", "report_id", "date")
 
     def absorb(self, batch: DataFrame) -> None:
-        # The history has a row per disk, too many to copy for salting. Adaptive execution splits
-        # the partition of a serial number that floods the batch.
-        compared = join_on(batch, self.known.read(), ["serial_number"], "left")
-        periods = self.sightings.append(materialize(compared.where("NOT known_vault <=> vault_id")))
+        place = ["serial_number", "vault_id"]
+        unexpected = (
+            batch.select(*place)
+            .distinct()
+            .join(self.known.read(), "serial_number", "left")
+            .where("NOT known_vault <=> vault_id")
+        )
+        periods = self.sightings.append(lookup_join(batch, unexpected, place))
         subtotals = (
             self.sightings.read(periods)
             .groupBy(*self.pair, period_start("date", self.period))

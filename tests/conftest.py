@@ -26,7 +26,7 @@ def empty_tables(tmp_path_factory):
     return support.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=support.DATA_SETS)
 def any_tables(request):
     """The folder of each data set in turn."""
     return request.getfixturevalue(f"{request.param}_tables")

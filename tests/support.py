@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch import schemas
 
+# Each has a fixture named ``NAME_tables``.
+DATA_SETS = ("sample", "awkward", "empty")
+
 SENSOR_COLUMNS = (
     "power_on_hours",
     "temperature_c",

@@ -34,8 +34,8 @@ def without_broadcasts(configure, monkeypatch):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_salted_join_spreads_a_hot_null_key_and_keeps_all_rows(spark):
-    rows = spark.range(10_000).selectExpr("id", "if(id < 3, id, null) AS key")
+def test_salted_join_spreads_copies_with_a_null_key_and_keeps_all_rows(spark):
+    rows = spark.range(10_000, numPartitions=32).selectExpr("if(id < 3, id, null) AS key")
     lookup = spark.sql("VALUES (null, 'hot'), (1L, 'one') AS lookup(key, label)")
     joined = joins.salted_join(rows, lookup, ["key"], "left")
 
@@ -59,6 +59,9 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
         "dashboard_live_model_ranking",
         "overheating_disks",
         "read_csv_by_header",
+        "refresh_vault_day_results",
+        "stream_new_and_moved_disks",
+        "upsert_feed_into_disk_days",
     ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables, name):

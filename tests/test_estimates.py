@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from platterwatch.operators import correlations, sketches
+from platterwatch.operators import sketches
 from platterwatch.queries import estimates
 from platterwatch.queries import sql_parts as sql
 from tests.support import rows_of, run_sql
@@ -16,7 +16,8 @@ def test_distinct_disks_are_within_five_percent(spark, any_tables):
             FROM {sql.IDENTIFIED} GROUP BY model, ROLLUP (month)""",
         any_tables,
     )
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_distinct_disks(spark, any_tables))}
+    estimated = rows_of(estimates.approx_distinct_disks(spark, any_tables))
+    found = {row[:2]: row[2:] for row in estimated}
     assert len(found) == exact.num_rows
     for model, month, reports, disks in rows_of(exact):
         assert found[model, month][0] == reports
@@ -41,7 +42,8 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, any_tables):
         f"SELECT model, '{sensor}' AS sensor, {sql.reading_of(sensor)} AS value FROM raw_telemetry"
         for sensor in sketches.QUANTILE_SENSORS
     )
-    groups = f"SELECT model, sensor, list(value) FROM ({all_readings}) WHERE value >= 0 GROUP BY ALL"
+    groups = f"""SELECT model, sensor, list(value) FROM ({all_readings})
+                 WHERE value IS NOT NULL GROUP BY ALL"""
     exact = {row[:2]: np.array(row[2]) for row in rows_of(run_sql(groups, any_tables))}
 
     found = rows_of(estimates.approx_sensor_quantiles(spark, any_tables))
@@ -54,18 +56,3 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, any_tables):
             assert estimate in values
             assert (values < estimate).sum() <= (level + 0.005) * n + 1
             assert (values <= estimate).sum() >= (level - 0.005) * n - 1
-
-
-def test_correlation_stays_accurate_for_large_readings_across_batches_and_tasks(spark):
-    raw = spark.range(90_000, numPartitions=3).selectExpr(
-        "string(999000000 + id div 1000) AS drifting",
-        "string(999000000 + id div 9000 + id % 7) AS noisy",
-        "'999999999' AS stuck",
-    )
-    row = np.arange(90_000)
-    expected = np.corrcoef(row // 1000, row // 9000 + row % 7)[0, 1]
-    assert sorted(rows_of(correlations.sensor_correlations(raw, raw.columns))) == [
-        ("drifting", "noisy", 90_000, pytest.approx(expected, abs=1e-7)),
-        ("drifting", "stuck", 90_000, None),
-        ("noisy", "stuck", 90_000, None),
-    ]

@@ -94,7 +94,7 @@ def test_ranking_shares_agree_with_weighting_every_row(spark, any_tables):
 
 
 def periods_of_vault(spark, daily_failures, disks=40):
-    """The ``(first day, last day)`` of the periods of each vault with the given failures per day."""
+    """The ``(first day, last day)`` of each vault's periods, given its failures per day."""
     rows = [
         (day(number), None, None, int(disk < failures), vault)
         for vault, series in enumerate(daily_failures)

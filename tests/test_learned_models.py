@@ -87,9 +87,9 @@ def test_explanation_names_the_sensor_that_went_wrong(spark, risk_model):
 
     rows = days("ailing", [0, 100, 900, 5000]) + days("healthy", [0] * 4)
     rows += days("recovered", [0, 5000, 0, 0, 0, 0, 0])
-    explained = failure_risk.explain(frame(spark, "raw_telemetry", rows), TRAINING_CUTOFF, risk_model)
+    fleet = frame(spark, "raw_telemetry", rows)
 
-    (cause,) = explained.collect()
+    (cause,) = failure_risk.explain(fleet, TRAINING_CUTOFF, risk_model).collect()
     assert (cause.serial_number, cause.sensor) == ("ailing", "reallocated_sectors")
     assert (cause.position, cause.level, cause.rise) == (1, 5000, 5000)
     healthy_odds = math.exp(LogisticRegressionModel.load(risk_model).intercept)

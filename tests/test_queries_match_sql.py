@@ -1,15 +1,34 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from platterwatch.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import DATA_SETS, assert_matches_sql, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons. On small tables, one alone would leave most cores idle."""
 
+    def compare(query, folder):
+        assert_matches_sql(query.run(spark, folder), query.sql, folder)
 
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for test in request.session.items:
+        if request.fixturename in test.fixturenames:
+            name, data_set = (test.callspec.params[key] for key in ("name", "data_set"))
+            folder = request.getfixturevalue(f"{data_set}_tables")
+            started[name, data_set] = pool.submit(compare, QUERIES[name], folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, any_tables, name):
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, any_tables), query.sql, any_tables)
+def test_query_matches_its_sql(comparisons, name, data_set):
+    comparisons[name, data_set].result()
 
 
 @pytest.mark.parametrize(

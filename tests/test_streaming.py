@@ -123,7 +123,8 @@ def test_late_report_joins_two_sessions(inbox):
 
 def test_disk_falls_silent_without_a_report_of_its_own(inbox):
     job = fleet.DiskStatus
-    assert_same_rows(inbox.feed(job, report(1, "a", 0, date=5)), [("a", day(5), "M", 1, "reporting")])
+    at_first = inbox.feed(job, report(1, "a", 0, date=5))
+    assert_same_rows(at_first, [("a", day(5), "M", 1, "reporting")])
     later = inbox.feed(job, report(2, "b", date=8), report(3, "b", 0, date=7))
     assert_same_rows(later, [("a", day(5), "M", 1, "silent"), ("b", day(8), "M", 1, "failed")])
 
