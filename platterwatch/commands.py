@@ -53,7 +53,7 @@ def _sink(args: Namespace) -> Callable[[DataFrame], None]:
     """Stores a result under ``--output``, or shows its first rows. A wrong format fails at once."""
     if args.output is None:
         return _show
-    return partial(store, path=args.output, mode="error", file_format=format_of(args.output))
+    return partial(store, path=args.output, file_format=format_of(args.output))
 
 
 def _telemetry(args: Namespace) -> DataFrame:

@@ -27,12 +27,14 @@ def collect_days(date: str, condition: str = "true") -> Column:
 
 def first_day(days: str) -> Column:
     """The earliest day of a set; null if the set is empty."""
-    return F.expr(f"if({days} = 0, null, date_add(block, bit_count(({days} & -{days}) - 1)))")
+    trailing_zeros = f"bit_count(({days} & -{days}) - 1)"
+    return F.expr(f"if({days} = 0, null, date_add(block, {trailing_zeros}))")
 
 
 def last_day(days: str) -> Column:
     """The latest day of a set; null if the set is empty."""
-    return F.expr(f"if({days} = 0, null, date_add(block, length(bin({days})) - 1))")
+    highest_bit = f"length(bin({days})) - 1"
+    return F.expr(f"if({days} = 0, null, date_add(block, {highest_bit}))")
 
 
 def _each_bit(sets: DataFrame, bits: str) -> DataFrame:
@@ -47,14 +49,15 @@ def each_day(sets: DataFrame, days: str) -> DataFrame:
 
 def each_stretch(sets: DataFrame, days: str) -> DataFrame:
     """Repeat each row for every run of consecutive days, from ``first_day`` to ``last_day``."""
+    without_day_before = f"{days} & ~shiftleft({days}, 1)"
     rest = f"shiftright({days}, bit)"
-    length = f"bit_count({rest} & ~({rest} + 1))"
+    trailing_ones = f"bit_count({rest} & ~({rest} + 1))"
     return (
-        _each_bit(sets, f"{days} & ~shiftleft({days}, 1)")
+        _each_bit(sets, without_day_before)
         .selectExpr(
             "*",
             "date_add(block, bit) AS first_day",
-            f"date_add(block, bit + {length} - 1) AS last_day",
+            f"date_add(block, bit + {trailing_ones} - 1) AS last_day",
         )
         .drop("bit")
     )

@@ -1,7 +1,7 @@
 """The life of each disk: when it reported, where it sat and how it ended.
 
-A disk is an exact serial number. Each operator starts from :func:`calendars`, which is its only
-shuffle of daily rows; the windows per disk then see a few rows per year of service.
+A disk is an exact serial number. Each operator reads and shuffles the daily rows once, mostly in
+:func:`calendars`; the windows per disk then see a few rows per year of service.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from platterwatch.functions import day_sets
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY
 from platterwatch.operators.joins import salted_join
 from platterwatch.operators.ordering import rows_before
+from platterwatch.scratch import materialize
 
 ACTIVE_WITHIN_DAYS = 7
 
@@ -94,14 +95,15 @@ def register(disk_days: DataFrame) -> DataFrame:
 
 def lifetimes(disk_days: DataFrame) -> DataFrame:
     """The :func:`register` with each disk's ``status`` as of the latest day in the data."""
-    latest_date = disk_days.where(HAS_DISK_AND_DAY).agg(F.max("date")).scalar()
+    disks = materialize(register(disk_days))
+    latest_date = disks.agg(F.max("last_date")).scalar()
     status = (
         F.when(F.expr("failure_date = last_date"), "failed")
         .when(F.expr("failure_date < last_date"), "reported_after_failure")
         .when(F.datediff(latest_date, "last_date") <= ACTIVE_WITHIN_DAYS, "active")
         .otherwise("retired")
     )
-    return register(disk_days).withColumn("status", status)
+    return disks.withColumn("status", status)
 
 
 def daily_fleet_summary(disk_days: DataFrame) -> DataFrame:
@@ -141,22 +143,23 @@ def replacement_waits(disk_days: DataFrame) -> DataFrame:
     The search runs over each vault's calendar, one row per day with an arrival or a failure, and
     not over its disks.
     """
-    located = disk_days.where(f"{HAS_DISK_AND_DAY} AND vault_id IS NOT NULL")
-
-    def first_dates(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("vault_id", "serial_number").agg(F.min("date").alias("date"))
-
-    failures = first_dates(located.where("failure > 0"))
+    stays = materialize(
+        disk_days.where(f"{HAS_DISK_AND_DAY} AND vault_id IS NOT NULL")
+        .groupBy("vault_id", "serial_number")
+        .agg(
+            F.min("date").alias("arrival_date"),
+            F.expr("min(date) FILTER (WHERE failure > 0) AS failure_date"),
+        )
+    )
+    arrivals = stays.selectExpr("vault_id", "arrival_date AS date", "serial_number AS arriving")
+    failures = stays.selectExpr("vault_id", "failure_date AS date", "serial_number").dropna()
+    failure_days = failures.selectExpr("vault_id", "date", "true AS failing")
     later_days = rows_before(["vault_id"], F.desc("date"))
     arrival = F.expr("if(arriving IS NULL, null, struct(date, arriving))")
     next_arrivals = (
-        first_dates(located)
-        .unionByName(failures.drop("serial_number"), allowMissingColumns=True)
+        arrivals.unionByName(failure_days, allowMissingColumns=True)
         .groupBy("vault_id", "date")
-        .agg(
-            F.min("serial_number").alias("arriving"),
-            F.expr("any(serial_number IS NULL) AS failing"),
-        )
+        .agg(F.min("arriving").alias("arriving"), F.bool_or("failing").alias("failing"))
         .withColumn("next", F.min(arrival).over(later_days))
         .where("failing")
         .select("vault_id", "date", "next")

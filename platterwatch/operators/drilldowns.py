@@ -23,17 +23,17 @@ def burst_day_disks(disk_days: DataFrame) -> DataFrame:
 
     ``failing_reports`` shows where a burst is only one disk reported twice.
     """
+    failures = materialize(
+        disk_days.where("failure != 0")
+        .groupBy(*VAULT_DAY, "serial_number", "model")
+        .agg(F.sum("failure").alias("failure"), F.expr("count_if(failure > 0) AS failing_reports"))
+    )
     sized_bursts = (
-        lookup_join(disk_days.select(*VAULT_DAY, "serial_number"), bursts(disk_days), VAULT_DAY)
+        lookup_join(disk_days.select(*VAULT_DAY, "serial_number"), bursts(failures), VAULT_DAY)
         .groupBy(*VAULT_DAY, "count")
         .agg(F.count_distinct("serial_number").alias("vault_disks"))
     )
-    failed_disks = (
-        disk_days.where("failure > 0")
-        .groupBy(*VAULT_DAY, "serial_number", "model")
-        .agg(F.count("*").alias("failing_reports"))
-    )
-    return salted_join(failed_disks, sized_bursts, VAULT_DAY).select(
+    return salted_join(failures.where("failing_reports > 0"), sized_bursts, VAULT_DAY).select(
         *VAULT_DAY, "serial_number", "model", "count", "failing_reports", "vault_disks"
     )
 
@@ -130,7 +130,7 @@ def model_cofailure_pairs(disk_days: DataFrame) -> DataFrame:
     """Pairs of models that failed in one vault on one day, and their ``lift`` over chance.
 
     Reports are never paired. Incidents are reduced to their sets of models and equal sets are
-    merged, so each pair that is formed is a row of the answer. A set's members are dealt out among
+    merged, so only pairs that belong in the answer are formed. A set's members are dealt out among
     tasks before they are paired, so that a large set does not hold up one of them.
     """
     model_sets = materialize(

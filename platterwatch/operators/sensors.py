@@ -122,7 +122,12 @@ def overheating_disks(raw: DataFrame, margin_c: int = OVERHEATING_MARGIN_C) -> D
 
 
 def error_counter_increases(raw: DataFrame) -> DataFrame:
-    """Every rise of an error counter since the disk's previous reading of it."""
+    """Every rise of an error counter since the disk's previous reading of it.
+
+    Most disks never report anything but zeros, and are left out before any days are put in order.
+    """
+    reports_errors = " OR ".join(f"{name} != '0'" for name in ERROR_COUNTERS)
+    ailing = raw.where(reports_errors).select("serial_number").distinct()
     earlier_days = rows_before(["serial_number"], "date")
     previous = {}
     for name in ERROR_COUNTERS:
@@ -133,7 +138,7 @@ def error_counter_increases(raw: DataFrame) -> DataFrame:
     )
     columns = "counter, date, reading, previous_date, previous_reading"
     return (
-        daily_readings(raw, ERROR_COUNTERS)
+        daily_readings(lookup_join(raw, ailing, ["serial_number"]), ERROR_COUNTERS)
         .withColumns(previous)
         .where(" OR ".join(f"{name} > {name}_before" for name in ERROR_COUNTERS))
         .selectExpr("serial_number", f"stack({len(ERROR_COUNTERS)}, {per_counter}) AS ({columns})")

@@ -9,6 +9,7 @@ from platterwatch.operators.cleaning import clean_strict
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.disks import calendars
 from platterwatch.operators.joins import salted_join
+from platterwatch.scratch import materialize
 
 WEEK_DAYS = 7
 BYTES_PER_TB = 10**12
@@ -58,7 +59,7 @@ def rolling_failures(disk_days: DataFrame) -> DataFrame:
 
 def failure_streaks(disk_days: DataFrame) -> DataFrame:
     """Each vault's runs of consecutive days with failures, with the disks and models involved."""
-    failures = (
+    failures = materialize(
         disk_days.where("failure > 0 AND vault_id IS NOT NULL AND date IS NOT NULL")
         .groupBy("vault_id", "date", "serial_number", "model")
         .agg(F.sum("failure").alias("failures"))
@@ -105,9 +106,8 @@ def capacity_losses(raw: DataFrame) -> DataFrame:
     )
 
 
-def _moves(disk_days: DataFrame) -> DataFrame:
-    """Links ``a, b`` that tie every vault a disk sat in to the least of them."""
-    stays = disk_days.select("serial_number", "vault_id").dropna().distinct()
+def _moves(stays: DataFrame) -> DataFrame:
+    """Links ``a, b`` that tie every vault a disk sat in to the least of them, and not to each."""
     movers = (
         stays.groupBy("serial_number")
         .agg(F.min("vault_id").alias("b"), F.count("*").alias("vaults"))
@@ -118,11 +118,16 @@ def _moves(disk_days: DataFrame) -> DataFrame:
 
 def exchange_groups(disk_days: DataFrame) -> DataFrame:
     """Each vault's group of vaults linked by moved disks, with the group's size and failures."""
-    vaults = (
+    stays = materialize(
         disk_days.where("vault_id IS NOT NULL")
-        .groupBy("vault_id")
+        .groupBy("serial_number", "vault_id")
         .agg(F.expr("sum(coalesce(failure, 0)) AS failures"))
-        .join(connected_components(_moves(disk_days)).toDF("vault_id", "root"), "vault_id", "left")
+    )
+    roots = connected_components(_moves(stays.where("serial_number IS NOT NULL")))
+    vaults = (
+        stays.groupBy("vault_id")
+        .agg(F.sum("failures").alias("failures"))
+        .join(roots.toDF("vault_id", "root"), "vault_id", "left")
         .selectExpr("vault_id", "coalesce(root, vault_id) AS group_id", "failures")
     )
     groups = vaults.groupBy("group_id").agg(

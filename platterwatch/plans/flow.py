@@ -6,11 +6,10 @@ from pyspark.sql import SparkSession
 
 from platterwatch.operators.cleaning import clean_strict
 from platterwatch.operators.csv_records import parse_lines
-from platterwatch.plans.ingest import CLEAN_TABLE, load_clean, require_apart
+from platterwatch.plans.ingest import CLEAN_TABLE, load_clean, require_apart, store_clean
 from platterwatch.plans.save import save
 from platterwatch.sources.csv_files import listing_digest, read_lines
 from platterwatch.sources.files import Files
-from platterwatch.sources.formats import store
 from platterwatch.sources.result_stores import FolderStore
 
 log = logging.getLogger(__name__)
@@ -32,6 +31,7 @@ def run_flow(spark: SparkSession, input_dir: str, data_dir: str, results_dir: st
     if files.exists(marker) and files.read_text(marker) == delivered:
         log.info("The clean table is up to date with %s", input_dir)
     else:
-        store(clean_strict(parse_lines(read_lines(spark, input_dir))), clean_table)
+        clean = clean_strict(parse_lines(read_lines(spark, input_dir)))
+        store_clean(clean, data_dir, copy_formats=())
         files.publish_text(marker, delivered)
     save(load_clean(spark, data_dir), FolderStore(results_dir, "csv"))

@@ -60,12 +60,16 @@ def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> Dat
     return records.where(~is_header()).select(*schemas.CORE_COLUMNS)
 
 
+def _replace(rows: DataFrame, data_dir: str, name: str) -> None:
+    store(rows, f"{data_dir}/{name}", "overwrite")
+
+
 def store_clean(
     clean: DataFrame, data_dir: str, copy_formats: Sequence[str] = COPY_FORMATS
 ) -> list[str]:
     """Store the clean table as Parquet, copy that into other formats and return all their names."""
     spark = clean.sparkSession
-    store(clean, f"{data_dir}/{CLEAN_TABLE}")
+    _replace(clean, data_dir, CLEAN_TABLE)
     copies = []
     for file_format in copy_formats:
         if is_available(spark, file_format):
@@ -73,7 +77,7 @@ def store_clean(
         else:
             log.warning("Skipped the %s copy: this Spark lacks the format", file_format)
     stored = load_clean(spark, data_dir)
-    run_together(spark, (partial(store, stored, f"{data_dir}/{name}") for name in copies))
+    run_together(spark, (partial(_replace, stored, data_dir, name) for name in copies))
     return [CLEAN_TABLE, *copies]
 
 
@@ -93,10 +97,9 @@ def ingest_sensors(
 ) -> DataFrame:
     """Store and return one typed table of sensor readings from files of differing layouts."""
     require_apart(spark, input_dir, data_dir)
-    path = f"{data_dir}/{SENSOR_TABLE}"
     table = read_sensors_by_header(read_lines(spark, input_dir), sensors)
-    store(table, path)
-    return load(spark, path, table.schema.toDDL())
+    _replace(table, data_dir, SENSOR_TABLE)
+    return load(spark, f"{data_dir}/{SENSOR_TABLE}", table.schema.toDDL())
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def quarantine(raw: DataFrame, data_dir: str) -> dict[str, int]:
     """Store sound rows typed and set the others aside; return the number of rows per reason."""
     spark = raw.sparkSession
     tables = zip(validate(raw), (SOUND_TABLE, QUARANTINE_TABLE))
-    run_together(spark, (partial(store, rows, f"{data_dir}/{name}") for rows, name in tables))
+    run_together(spark, (partial(_replace, rows, data_dir, name) for rows, name in tables))
     reasons = load_quarantine(spark, data_dir).select(F.explode("reasons").alias("reason"))
     counts = dict(sorted(reasons.groupBy("reason").count().collect()))
     for reason, rows in counts.items():

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Sketches are kept per model. Beyond 128 of them, a task would by default sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # No report is too late to count, so stream state never expires and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -62,10 +62,11 @@ def is_available(spark: SparkSession, file_format: str) -> bool:
     return _find_source(spark, file_format) is not None
 
 
-def store(
-    rows: DataFrame, path: str, mode: str = "overwrite", file_format: str | None = None
-) -> None:
-    """Write ``rows`` as a folder of files from which :func:`load` gets every value back."""
+def store(rows: DataFrame, path: str, mode: str = "error", file_format: str | None = None) -> None:
+    """Write ``rows`` as a folder of files from which :func:`load` gets every value back.
+
+    ``mode`` is Spark's save mode. By default a path that exists is an error.
+    """
     file_format = file_format or format_of(path)
     options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
     rows.write.save(path, _source(rows.sparkSession, file_format), mode, **options)

@@ -57,6 +57,7 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
         "audit_csv_files",
         "burst_day_disks",
         "dashboard_live_model_ranking",
+        "error_counter_increases",
         "overheating_disks",
         "read_csv_by_header",
         "refresh_vault_day_results",
@@ -109,6 +110,12 @@ def test_cleaning_needs_no_shuffle_and_no_python(plan_of, name):
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_salting_does_not_make_a_scan_read_unused_columns(plan_of):
+    plan = plan_of("error_counter_increases")
+    assert "salt" in plan and "temperature_c" not in plan
+
+
 def test_views_are_matched_by_an_equi_join(plan_of):
     plan = plan_of("dashboard_live_model_ranking")
     assert "Cartesian" not in plan and "NestedLoop" not in plan
