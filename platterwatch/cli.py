@@ -6,6 +6,8 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from platterwatch import commands
 from platterwatch.functions.periods import DEFAULT_PERIOD, PERIODS
 from platterwatch.models.features import SENSORS
@@ -35,6 +37,9 @@ _SHARED = {
 }
 _RESULT_STORE = ("location", "target", "--option")
 
+# Spark's errors that mean a wrong argument.
+_PATH_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 # Takes a command's name, its function and the names of its shared arguments.
 AddCommand = Callable[..., ArgumentParser]
 
@@ -79,6 +84,7 @@ def _add_stream_commands(add: AddCommand) -> None:
     stream.add_argument("--data", help=_SHARED["--data"]["help"])
     stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {DEFAULT_PERIOD}")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
+    stream.add_argument("--max-batch-bytes", type=int, help="work off a backlog in such batches")
 
     unused = add("unused", commands.list_unused, "--state")
     unused.add_argument("--keep", type=int, default=2, help="number of versions that stay in use")
@@ -122,12 +128,14 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. Returns 0 for success, 1 for a failed check and 2 for wrong arguments."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("platterwatch").setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_MISTAKES:
+            raise
         print(f"platterwatch {args.command}: {error}", file=sys.stderr)
         return 2

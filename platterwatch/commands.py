@@ -46,7 +46,7 @@ def _result_store(args: Namespace) -> ResultStore:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=40)
+    rows.show(50, truncate=100)
 
 
 def _sink(args: Namespace) -> Callable[[DataFrame], None]:
@@ -142,11 +142,8 @@ def run_stream(args: Namespace) -> None:
     job = job_type(_spark(args), args.state, args.period)
     if args.data:
         job.begin_with(ingest.load_clean(job.spark, args.data))
-    if args.every:
-        job.start(args.input, processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up(args.input)
-        sink(job.result())
+    job.start(args.input, args.every, args.max_batch_bytes).awaitTermination()
+    sink(job.result())
 
 
 def list_unused(args: Namespace) -> None:

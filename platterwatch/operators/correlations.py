@@ -1,80 +1,79 @@
 """Correlations between all pairs of readings, each over the rows where both are readable.
 
-Spark's ``corr`` keeps six running figures per pair and fails on a constant column. Here each task
-sums up whole batches of rows with NumPy instead, and Spark merges the tasks' summaries. Merging
-follows Chan et al., "Updating Formulae and a Pairwise Algorithm for Computing Sample Variances"
-(1979), which stays accurate where readings are large and close together.
+Spark's ``corr`` fails on a constant column, and would work out a column's variance again for every
+pair. Here each reading is split into whole millions and a rest, and rows are grouped by their
+millions, which are null for an unreadable value. All pairs share a group's means and variances, and
+large readings cost no precision. The groups are then merged by the law of total covariance.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.parsing import parse_reading
 from platterwatch.schemas import ERROR_COUNTERS
+from platterwatch.scratch import materialize
 
 CORRELATED_COLUMNS = ("failure", "power_on_hours", "temperature_c", *ERROR_COUNTERS)
 
-# For the columns a and b of a pair: their means, and the sums of products of their deviations.
-_MOMENTS = ("n", "mean_a", "mean_b", "aa", "ab", "bb")
-
-
-def _moments_per_task(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row of ``_MOMENTS`` for each task and pair of columns."""
+_PAIR = ["column_a", "column_b"]
+_MILLION = 1_000_000
+# The squared deviations of whole numbers add up to 0 or to at least 1/2. Anything less than this is
+# the rounding error of a constant column.
+_LEAST_SPREAD = 0.25
+
+
+def _moments(a: str, b: str) -> Column:
+    """Aggregate: one pair's figures within a group, whose ``n`` is 0 if either is unreadable."""
+    covariance = F.covar_pop(f"{a}_rest", f"{b}_rest")
+    return F.struct(
+        F.lit(a).alias("column_a"),
+        F.lit(b).alias("column_b"),
+        F.when(covariance.isNull(), 0).otherwise(F.count("*")).alias("n"),
+        F.expr(f"{a}_millions * {_MILLION} + avg({a}_rest) AS mean_a"),
+        F.expr(f"{b}_millions * {_MILLION} + avg({b}_rest) AS mean_b"),
+        F.var_pop(f"{a}_rest").alias("variance_a"),
+        F.var_pop(f"{b}_rest").alias("variance_b"),
+        covariance.alias("covariance"),
+    )
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = dict.fromkeys(pairs, (0.0, np.zeros(2), np.zeros((2, 2))))
-        for batch in batches:
-            for pair, (n, means, products) in moments.items():
-                values = np.array(batch.select(pair).drop_null().columns, dtype=float)
-                if added := values.shape[1]:
-                    batch_means = values.mean(axis=1)
-                    deviations, shift = values - batch_means[:, None], batch_means - means
-                    share = added / (n + added)
-                    between = np.outer(shift, shift) * n * share
-                    within = np.einsum("in,jn->ij", deviations, deviations)
-                    moments[pair] = (n + added, means + shift * share, products + within + between)
-        rows = [
-            (*pair, n, *means, products[0, 0], products[0, 1], products[1, 1])
-            for pair, (n, means, products) in moments.items()
-        ]
-        yield pa.record_batch(list(zip(*rows)), names=["column_a", "column_b", *_MOMENTS])
 
-    figures = ", ".join(f"{name} double" for name in _MOMENTS)
-    return numbers.mapInArrow(summarize, f"column_a string, column_b string, {figures}")
+def _groups(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`_moments` of every group and pair."""
+    # A row of nulls adds to no pair, but makes every pair appear even for an empty table.
+    null_row = raw.sparkSession.range(1, numPartitions=1).select()
+    return (
+        raw.select(*(parse_reading(name).alias(name) for name in columns))
+        .selectExpr(
+            *(f"{name} div {_MILLION} AS {name}_millions" for name in columns),
+            *(f"double({name} % {_MILLION}) AS {name}_rest" for name in columns),
+        )
+        .unionByName(null_row, allowMissingColumns=True)
+        .groupBy(*(f"{name}_millions" for name in columns))
+        .agg(F.inline(F.array(*(_moments(a, b) for a, b in combinations(sorted(columns), 2)))))
+    )
 
 
 def sensor_correlations(raw: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson's correlation of each pair of ``columns``; null where either of them is constant."""
-    # A row of nulls adds to no pair, but makes every pair appear even for an empty table.
-    numbers = raw.select(*(parse_reading(name).alias(name) for name in columns)).unionByName(
-        raw.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True
+    groups = materialize(_groups(raw, columns))
+    # One row per pair of columns, however large the table.
+    centres = groups.groupBy(*_PAIR).agg(
+        F.expr("try_divide(sum(n * mean_a), sum(n)) AS centre_a"),
+        F.expr("try_divide(sum(n * mean_b), sum(n)) AS centre_b"),
     )
-
-    def shift(side: str) -> str:
-        pair = "OVER (PARTITION BY column_a, column_b)"
-        overall = f"try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair})"
-        return f"mean_{side} - {overall} AS shift_{side}"
-
-    def merged(x: str, y: str) -> str:
-        return f"sum({x}{y} + n * shift_{x} * shift_{y})"
-
-    def varies(side: str) -> str:
-        # Tells a constant column exactly, whereas its merged variance may be off by rounding.
-        mean = f"if(n > 0, mean_{side}, null)"
-        return f"(max({side}{side}) > 0 OR min({mean}) < max({mean}))"
-
-    pearson = f"{merged('a', 'b')} / sqrt({merged('a', 'a')} * {merged('b', 'b')})"
+    both_vary = f"spread_a > {_LEAST_SPREAD} AND spread_b > {_LEAST_SPREAD}"
+    correlation = f"if({both_vary}, joint / sqrt(spread_a * spread_b), null) AS correlation"
     return (
-        _moments_per_task(numbers, list(combinations(sorted(columns), 2)))
-        .selectExpr("*", shift("a"), shift("b"))
-        .groupBy("column_a", "column_b")
+        groups.join(F.broadcast(centres), _PAIR)
+        .groupBy(*_PAIR)
         .agg(
-            F.expr("sum(bigint(n)) AS n"),
-            F.expr(f"if({varies('a')} AND {varies('b')}, {pearson}, null) AS correlation"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * (variance_a + pow(mean_a - centre_a, 2))) AS spread_a"),
+            F.expr("sum(n * (variance_b + pow(mean_b - centre_b, 2))) AS spread_b"),
+            F.expr("sum(n * (covariance + (mean_a - centre_a) * (mean_b - centre_b))) AS joint"),
         )
+        .selectExpr(*_PAIR, "n", correlation)
     )

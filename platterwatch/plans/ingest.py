@@ -51,7 +51,8 @@ def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> Dat
     """The core values of the raw CSV of a data folder, as text; empty fields are null.
 
     By default each line is a record, so that a huge file is read in parallel and an unclosed quote
-    spoils one line only. ``multiline`` is for well-formed files whose values may hold line breaks.
+    spoils one line only. ``multiline`` is for files as ``formats.store`` writes them: well-formed,
+    with Unix line ends, and with values that may hold line breaks.
     """
     path = f"{data_dir}/{RAW_CSV}"
     if multiline:

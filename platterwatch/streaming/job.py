@@ -17,9 +17,6 @@ from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import TableIndex, VersionedTable
 
-# A backlog is worked off in batches of this size, so that a failure repeats a bounded amount.
-MAX_BATCH_BYTES = 64 << 30
-
 
 def _settled_period(files: Files, folder: str, wanted: str | None) -> str:
     """The period of a job's first run. With any other, it would overlook the rows it has stored."""
@@ -71,23 +68,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, inbox: str, **trigger: bool | str) -> StreamingQuery:
-        """Start on the files in ``inbox``; ``trigger`` goes to ``DataStreamWriter.trigger``."""
+    def start(
+        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Look for new files in ``inbox`` at an interval such as ``5 minutes``, or else just once.
+
+        A batch takes all waiting files, up to ``max_batch_bytes``. Small batches make a stop
+        cheaper, but rewrite a backlog's periods more often.
+        """
         arriving = self.spark.readStream.load(
             inbox,
             self.input_format,
             self.input_schema,
             recursiveFileLookup=True,
-            maxBytesPerTrigger=MAX_BATCH_BYTES,
             # By default Spark ignores a file that is a week older than the newest it has seen.
             maxFileAge="36500d",
+            **({"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}),
         )
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
         """Take in the files that have arrived since the last run, then stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        self.start(inbox).awaitTermination()
 
 
 class MergingJob(StreamJob):

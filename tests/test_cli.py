@@ -137,6 +137,7 @@ def test_unknown_location_is_rejected(command):
         ("stream merge --input ~/in --state ~/state", "--data is needed"),
         ("query top_models --tables ~ --output ~/top.xlsx", "Unknown format"),
         ("analysis --data ~/nothing", "Nothing to analyze"),
+        ("check --data ~/nothing", "Path does not exist"),
     ],
 )
 def test_mistake_is_explained_before_any_work(command, capsys, monkeypatch, line, message):

@@ -38,7 +38,9 @@ class Inbox:
         return job_type(self.spark, self.state)
 
     def deliver(self, table):
-        pq.write_table(table, self.path / f"{next(self.numbers)}.parquet")
+        draft = self.path / "_draft"
+        pq.write_table(table, draft)
+        draft.rename(self.path / f"{next(self.numbers)}.parquet")
 
     def catch_up(self, job_type):
         job = self.job(job_type)
@@ -140,6 +142,21 @@ def test_replayed_and_older_reports_do_not_change_the_merged_table(spark, inbox)
     assert_same_rows(inbox.feed(ingest.FeedMerge, report(2, "a")), expected)
 
 
+def test_running_job_works_off_a_backlog_in_bounded_batches_and_keeps_watching(inbox):
+    job = inbox.job(rankings.LiveBursts)
+    for number in (1, 2):
+        inbox.deliver(arrow_table("disk_feed", [report(number, "a")]))
+    running = job.start(str(inbox.path), every="100 milliseconds", max_batch_bytes=1)
+    try:
+        running.processAllAvailable()
+        inbox.deliver(arrow_table("disk_feed", [report(3, "a")]))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), [(day(1), 1, 3)])
+    assert job.bursts.index.latest_version() == 3
+
+
 def test_job_keeps_the_period_of_its_first_run(spark, inbox):
     ingest.FeedMerge(spark, inbox.state, "day")
     assert ingest.FeedMerge(spark, inbox.state).period == "day"

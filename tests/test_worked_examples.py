@@ -72,7 +72,7 @@ def test_silence_is_a_gap_but_does_not_end_a_stay(spark):
     assert_same_rows(disks.vault_history(disk_days).drop("serial_number"), stays)
 
 
-def test_correlation_stays_accurate_for_large_readings_across_batches_and_tasks(spark):
+def test_correlation_stays_accurate_for_large_readings_across_tasks(spark):
     raw = spark.range(90_000, numPartitions=3).selectExpr(
         "string(999000000 + id div 1000) AS drifting",
         "string(999000000 + id div 9000 + id % 7) AS noisy",
