@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platterwatch.functions.parsing import computed_once
 from platterwatch.operators.sensors import readings
 
 MIN_FAILED_DISKS = 5
@@ -29,13 +30,15 @@ _BISECTIONS = 60
 
 
 def _power_sums(raw: DataFrame) -> DataFrame:
+    """Per model and grid point: the powers of the offsets, exits added and entries subtracted."""
     disks = (
         readings(raw, ["power_on_hours"])
-        .where("model IS NOT NULL AND serial_number IS NOT NULL AND power_on_hours IS NOT NULL")
+        .withColumn("hours", computed_once(F.col("power_on_hours")))
+        .where("model IS NOT NULL AND serial_number IS NOT NULL AND hours IS NOT NULL")
         .groupBy("model", "serial_number")
         .agg(
-            F.expr("ln(min(power_on_hours) + 1) AS entry"),
-            F.expr("ln(max(power_on_hours) + 24) AS exit"),
+            F.expr("ln(min(hours) + 1) AS entry"),
+            F.expr("ln(max(hours) + 24) AS exit"),
             F.max("failed").alias("failed"),
         )
     )

@@ -6,6 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# For streaming jobs, which run the same plans and checkpoint small tables in every batch.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Sketches are kept per model. Beyond 128 of them, a task would by default sort its input.
@@ -19,13 +25,8 @@ DEFAULT_SETTINGS = {
 
 
 def get_session(app_name: str) -> SparkSession:
-    """Return the session, with the library's defaults wherever the deployment chose nothing."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        # Streaming jobs checkpoint small tables in every batch; Spark clears those it is done with.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """Return the session, with ``DEFAULT_SETTINGS`` wherever the deployment chose nothing."""
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
         if key not in chosen:

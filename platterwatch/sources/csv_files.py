@@ -13,8 +13,10 @@ LINES_PER_PIECE = 1_000_000
 
 
 def _number_in_path(name: str) -> Column:
-    digits = F.regexp_extract("_metadata.file_path", f"/{name}=(-?[0-9]+)/", 1)
-    return F.nullif(digits, F.lit("")).try_cast("bigint")
+    """The ``N`` of the innermost folder ``name=N`` above a row's file; null if there is none."""
+    path, prefix = F.col("_metadata.file_path"), f"/{name}="
+    digits = F.substring_index(F.substring_index(path, prefix, -1), "/", 1)
+    return F.when(path.contains(prefix), digits.try_cast("bigint"))
 
 
 def file_id() -> Column:
