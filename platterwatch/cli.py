@@ -104,7 +104,8 @@ def _add_query_commands(add: AddCommand) -> None:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of the fleet's Parquet tables")
 
-    add("queries", commands.list_queries)
+    queries = add("queries", commands.describe_queries)
+    queries.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
 
 
 def build_parser() -> ArgumentParser:

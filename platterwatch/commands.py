@@ -170,7 +170,10 @@ def run_query(args: Namespace) -> None:
     sink(QUERIES[args.name].run(_spark(args), args.tables))
 
 
-def list_queries(_: Namespace) -> None:
-    """List the ready-made queries."""
+def describe_queries(args: Namespace) -> None:
+    """List the ready-made queries, or describe one of them."""
+    if args.name:
+        print(QUERIES[args.name].description)
+        return
     for name, query in QUERIES.items():
-        print(f"{name:30}{query.purpose}")
+        print(f"{name:30}{query.description.splitlines()[0]}")

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +41,26 @@ TOPICS = (
 
 
 class Query(NamedTuple):
-    """A query's function, its purpose in one line, and its DuckDB SQL if it has any."""
+    """A query's function, and its DuckDB SQL if it has any."""
 
     run: Callable[[SparkSession, str], DataFrame]
-    purpose: str
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        """What the query returns, what that is good for, and its columns."""
+        return inspect.getdoc(self.run)
 
-QUERIES = {
-    name: Query(member, member.__doc__.splitlines()[0], getattr(topic, f"{name.upper()}_SQL", None))
-    for topic in TOPICS
-    for name, member in vars(topic).items()
-    if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
-}
+
+def _queries_of(topic: ModuleType) -> dict[str, Query]:
+    """Every public function that a module defines is a query."""
+    return {
+        name: Query(member, getattr(topic, f"{name.upper()}_SQL", None))
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member)
+        and member.__module__ == topic.__name__
+        and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for topic in TOPICS for name, query in _queries_of(topic).items()}

@@ -34,7 +34,13 @@ _STRICT_CSV, _PERMISSIVE_CSV = (
 
 
 def check_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the check job on the raw rows as CSV: do strict and permissive cleaning agree?"""
+    """Run the check job on the raw rows as CSV: do strict and permissive cleaning agree?
+
+    If they do not, dirty rows are changing what gets published; the ``diff_`` queries show where.
+    Left is strict and right is permissive.
+
+    Columns: check, n_left, n_right, n_mismatch, ok
+    """
     data_dir = new_folder(spark, "data")
     raw = tables.raw_telemetry(spark, folder).select(*CORE_COLUMNS)
     store(raw, f"{data_dir}/{ingest.RAW_CSV}")
@@ -60,7 +66,13 @@ CHECK_RESULTS_SQL = " UNION ALL ".join(
 
 
 def check_saved_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the results as CSV and as documents, and check that both places hold the same."""
+    """Save the results as CSV and as documents, and check that both places hold the same.
+
+    People read the one and dashboards the other, so neither may change a value. Left is CSV and
+    right is documents.
+
+    Columns: check, n_left, n_right, n_mismatch, ok
+    """
     results = save.compute_results(tables.disk_days(spark, folder))
     stores = [open_store(location, new_folder(spark, "results")) for location in ("hdfs", "json")]
     for target in stores:
@@ -84,6 +96,8 @@ def analyze_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw rows as CSV and the clean rows in every format, and query each of them.
 
     The Avro copy is confirmed to agree but not returned, since not every Spark can write it.
+
+    Columns: source, result, date, vault_id, model, failures, list_of_models
     """
     data_dir = new_folder(spark, "data")
     raw = tables.raw_telemetry(spark, folder)
@@ -107,7 +121,13 @@ ANALYZE_FORMATS_SQL = " UNION ALL ".join(
 
 
 def diff_vault_day_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vault-day on which the strict and the permissive list of bursts disagree."""
+    """Every vault-day on which the strict and the permissive list of bursts disagree.
+
+    These are the bursts that malformed vault ids create, hide or resize. Left is strict and right
+    is permissive.
+
+    Columns: date, vault_id, left_count, right_count, kind
+    """
     return policy_diffs.diff_bursts(tables.raw_telemetry(spark, folder))
 
 
@@ -120,7 +140,13 @@ DIFF_VAULT_DAY_RESULTS_SQL = f"""
 
 
 def diff_model_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict and the permissive model ranking, place by place."""
+    """The strict and the permissive model ranking, place by place.
+
+    Shows whether the rows that ingestion drops would change the order. Left is strict and right is
+    permissive.
+
+    Columns: position, left_model, left_count, right_model, right_count, same
+    """
     return policy_diffs.diff_model_rankings(tables.raw_telemetry(spark, folder))
 
 
@@ -138,7 +164,13 @@ DIFF_MODEL_RANKINGS_SQL = f"""
 
 
 def diff_vault_model_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """All vaults whose strict and permissive totals or sets of failed models differ."""
+    """All vaults whose strict and permissive totals or sets of failed models differ.
+
+    It is not cut at ten, so it also finds failures that ingestion loses further down. Left is
+    strict and right is permissive.
+
+    Columns: vault_id, kind, left_count, right_count, extra_models
+    """
     return policy_diffs.diff_vault_model_sets(tables.raw_telemetry(spark, folder))
 
 

@@ -22,7 +22,12 @@ def _collections(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def dashboard_vault_menus(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct vaults of the saved results, per dashboard."""
+    """The distinct vaults of the saved results, per dashboard.
+
+    A menu should offer only vaults for which its panel has something to show.
+
+    Columns: dashboard, _id
+    """
     return dashboards.vault_menus(_collections(spark, folder))
 
 
@@ -32,7 +37,13 @@ DASHBOARD_VAULT_MENUS_SQL = f"""
 
 
 def dashboard_model_menus(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranked models, and every entry of the top vaults' lists of models."""
+    """The ranked models, and every entry of the top vaults' lists of models.
+
+    Lists are split at every comma, just as the vault panel splits them, so each entry can be
+    matched there.
+
+    Columns: dashboard, _id
+    """
     return dashboards.model_menus(_collections(spark, folder))
 
 
@@ -43,7 +54,13 @@ DASHBOARD_MODEL_MENUS_SQL = f"""
 
 
 def dashboard_vault_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved bursts within each view's vaults and time window."""
+    """The saved bursts within each view's vaults and time window.
+
+    These are the points of the time series. Two vaults with equal bursts on one day give two equal
+    rows.
+
+    Columns: view_id, date, count
+    """
     views = tables.dashboard_views(spark, folder)
     return dashboards.vault_series(_collections(spark, folder), views)
 
@@ -55,7 +72,12 @@ DASHBOARD_VAULT_SERIES_SQL = f"""
 
 
 def dashboard_model_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved top ten models, narrowed to each view's models."""
+    """The saved top ten models, narrowed to each view's models.
+
+    These are the bars of the model chart. The choice narrows the ten and brings in no other model.
+
+    Columns: view_id, model, failures_count
+    """
     return dashboards.model_bars(_collections(spark, folder), tables.dashboard_views(spark, folder))
 
 
@@ -66,7 +88,12 @@ DASHBOARD_MODEL_BARS_SQL = f"""
 
 
 def dashboard_vault_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved top ten vaults that each view chose and in which any of its models failed."""
+    """The saved top ten vaults that each view chose and in which any of its models failed.
+
+    These are the bars of the vault chart. Each keeps its whole list of models.
+
+    Columns: view_id, vault_id, failures_count, list_of_models
+    """
     return dashboards.vault_bars(_collections(spark, folder), tables.dashboard_views(spark, folder))
 
 
@@ -81,7 +108,13 @@ DASHBOARD_VAULT_BARS_SQL = f"""
 
 
 def dashboard_live_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """A fresh model ranking for each view, within its vaults, models and time window."""
+    """A fresh model ranking for each view, within its vaults, models and time window.
+
+    The worst model of a few vaults or days may be absent from the saved top ten, so this reads the
+    reports themselves.
+
+    Columns: view_id, position, model, failures_count
+    """
     views = tables.dashboard_views(spark, folder)
     return dashboards.live_model_ranking(tables.disk_days(spark, folder), views)
 

@@ -8,7 +8,13 @@ from platterwatch.sources import tables
 
 
 def disk_vault_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Which vault each disk sat in, with periods of validity."""
+    """Which vault each disk sat in, with periods of validity.
+
+    Lets an event be tied to the vault of its day. ``valid_to`` is exclusive, and null for the
+    latest stay.
+
+    Columns: serial_number, valid_from, valid_to, vault_id, days_reported
+    """
     return disks.vault_history(tables.disk_days(spark, folder))
 
 
@@ -29,7 +35,12 @@ DISK_VAULT_HISTORY_SQL = f"""
 
 
 def disk_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches in which a disk sent no report before it came back."""
+    """The stretches in which a disk sent no report before it came back.
+
+    Gaps hide service time, and a disk that comes back only to fail may have failed earlier.
+
+    Columns: serial_number, gap_start, gap_end, missing_days, failed_on_return
+    """
     return disks.reporting_gaps(tables.disk_days(spark, folder))
 
 
@@ -43,7 +54,14 @@ DISK_REPORTING_GAPS_SQL = f"""
 
 
 def disk_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    """The disk register: each disk's model, period of service and fate."""
+    """The disk register: each disk's model, period of service and fate.
+
+    It also exposes doubtful records: disks with several models, and disks that report on after
+    failing.
+
+    Columns: serial_number, model, n_models, first_date, last_date, days_reported, failure_date,
+    status
+    """
     return disks.lifetimes(tables.disk_days(spark, folder))
 
 
@@ -56,7 +74,12 @@ DISK_LIFETIMES_SQL = f"""
 
 
 def daily_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Day by day: the disks reporting, added, failed and retired."""
+    """Day by day: the disks reporting, added, failed and retired.
+
+    Puts failure counts in proportion to a fleet that grows and shrinks.
+
+    Columns: date, disks, new_disks, failed_disks, retired_disks, failed_to_date
+    """
     return disks.daily_fleet_summary(tables.disk_days(spark, folder))
 
 
@@ -73,7 +96,12 @@ DAILY_FLEET_SUMMARY_SQL = f"""
 
 
 def replacement_waits(spark: SparkSession, folder: str) -> DataFrame:
-    """How long a vault waited after each failure until another disk arrived."""
+    """How long a vault waited after each failure until another disk arrived.
+
+    A vault has less redundancy while it waits. The wait is null if no disk has arrived yet.
+
+    Columns: vault_id, serial_number, failure_date, next_serial, wait_days
+    """
     return disks.replacement_waits(tables.disk_days(spark, folder))
 
 

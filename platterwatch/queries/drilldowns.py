@@ -8,7 +8,13 @@ from platterwatch.sources import tables
 
 
 def burst_day_disks(spark: SparkSession, folder: str) -> DataFrame:
-    """The disks that failed on each vault-day with 2 to 4 failures."""
+    """The disks that failed on each vault-day with 2 to 4 failures.
+
+    Tells a real burst from one disk that was reported twice, and sets it against the size of the
+    vault.
+
+    Columns: date, vault_id, serial_number, model, count, failing_reports, vault_disks
+    """
     return drilldowns.burst_day_disks(tables.disk_days(spark, folder))
 
 
@@ -21,7 +27,12 @@ BURST_DAY_DISKS_SQL = """
 
 
 def top_models_per_vault(spark: SparkSession, folder: str) -> DataFrame:
-    """The three models behind most of each vault's failures, with their shares."""
+    """The three models behind most of each vault's failures, with their shares.
+
+    One model with a large share points to that model; even shares point to the vault.
+
+    Columns: vault_id, position, model, failures_count, share
+    """
     return drilldowns.top_models_per_vault(tables.disk_days(spark, folder))
 
 
@@ -36,7 +47,13 @@ TOP_MODELS_PER_VAULT_SQL = f"""
 
 
 def top_models_merged_spellings(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten models if names that differ only in case or white space are merged."""
+    """The top ten models if names that differ only in case or white space are merged.
+
+    Shows how many failures the published ranking misses because collectors spell a name
+    differently.
+
+    Columns: model, failures_count, spellings, misspelled_failures
+    """
     return drilldowns.top_models_merged_spellings(tables.disk_days(spark, folder))
 
 
@@ -54,7 +71,13 @@ TOP_MODELS_MERGED_SPELLINGS_SQL = r"""
 
 
 def weekly_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Each week's top ten models, with their place in the week before."""
+    """Each week's top ten models, with their place in the week before.
+
+    A model that climbs stands out here long before it does in the all-time ranking. Weeks start on
+    Monday.
+
+    Columns: week_start, position, model, failures_count, previous_position, previous_failures
+    """
     return drilldowns.weekly_model_ranking(tables.disk_days(spark, folder))
 
 
@@ -75,7 +98,13 @@ WEEKLY_MODEL_RANKING_SQL = f"""
 
 
 def failure_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Reports, disks and failures by month, vault and model, with all subtotals."""
+    """Reports, disks and failures by month, vault and model, with all subtotals.
+
+    Distinct disks cannot be added up from finer groups, so a pivot table needs every subtotal
+    ready. The flags say what a row is grouped by.
+
+    Columns: by_month, by_vault, by_model, month, vault_id, model, reports, disks, failures
+    """
     return drilldowns.failure_cube(tables.disk_days(spark, folder))
 
 
@@ -88,7 +117,12 @@ FAILURE_CUBE_SQL = """
 
 
 def model_cofailure_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Models that fail in the same vault on the same day, and how that compares with chance."""
+    """Models that fail in the same vault on the same day, and how that compares with chance.
+
+    A ``lift`` well above 1 suggests a shared cause, such as heat or power.
+
+    Columns: model_a, model_b, together, incidents_a, incidents_b, lift
+    """
     return drilldowns.model_cofailure_pairs(tables.disk_days(spark, folder))
 
 

@@ -9,19 +9,35 @@ from platterwatch.sources.formats import load, store
 
 
 def approx_distinct_disks(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many disks of each model ran per month and overall, from stored sketches."""
+    """About how many disks of each model ran per month and overall, from stored sketches.
+
+    Sketches can be merged over any months without reading the reports again. A null month means all
+    months.
+
+    Columns: model, month, reports, approx_disks
+    """
     path = f"{new_folder(spark, 'sketches')}/disks.parquet"
     store(sketches.disk_sketches(tables.disk_days(spark, folder)), path)
     return sketches.estimate_disks(load(spark, path, sketches.DISK_SKETCH))
 
 
 def approx_sensor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and upper tail of each model's readings, as a basis for alert thresholds."""
+    """The median and upper tail of each model's readings, as a basis for alert thresholds.
+
+    Normal readings differ from model to model, so one threshold does not fit all.
+
+    Columns: model, sensor, readings, p50, p90, p99
+    """
     return sketches.sensor_quantiles(tables.raw_telemetry(spark, folder))
 
 
 def approx_failure_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """The combinations of vault and model behind a notable share of all failures."""
+    """The combinations of vault and model behind a notable share of all failures.
+
+    Notable means at least 0.2%. These are the places where one repair campaign achieves most.
+
+    Columns: vault_id, model, approx_failures, total_failures
+    """
     return sketches.failure_hot_spots(tables.disk_days(spark, folder))
 
 

@@ -21,7 +21,13 @@ def _restored_input(spark: SparkSession, folder: str) -> str:
 
 
 def ingest_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the delivered CSV files into every stored format, and return the Parquet table."""
+    """Ingest the delivered CSV files into every stored format, and return the Parquet table.
+
+    All reports start from this table. Headers, junk and wrongly quoted lines are left out of it,
+    but stay in the raw copy.
+
+    Columns: date, serial_number, model, failure, vault_id
+    """
     data_dir = new_folder(spark, "data")
     ingest.ingest(spark, _restored_input(spark, folder), data_dir)
     return ingest.load_clean(spark, data_dir)
@@ -31,7 +37,12 @@ INGEST_CSV_FILES_SQL = f"SELECT * EXCLUDE (file_id) FROM {sql.INGESTED}"
 
 
 def ingest_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the CSV files as they land, across a stop and restart, and return the stored table."""
+    """Clean the CSV files as they land, across a stop and restart, and return the stored table.
+
+    Each file is taken in once, so the table stays current without reading old files again.
+
+    Columns: file_id, date, serial_number, model, failure, vault_id
+    """
     job = CsvIngestion(spark, new_folder(spark, "ingestion"))
     return replay_files(job, tables.csv_lines(spark, folder))
 
@@ -40,7 +51,12 @@ INGEST_CSV_STREAM_SQL = f"SELECT * FROM {sql.INGESTED}"
 
 
 def csv_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole flow from CSV files to saved results, and read those back."""
+    """Run the whole flow from CSV files to saved results, and read those back.
+
+    This is the job to schedule where nothing else is needed: one run, which is safe to repeat.
+
+    Columns: result, date, vault_id, model, failures, list_of_models
+    """
     work = new_folder(spark, "flow")
     flow.run_flow(spark, _restored_input(spark, folder), f"{work}/data", f"{work}/results")
     return reports.stack_results(save.load_saved(spark, FolderStore(f"{work}/results", "csv")))
@@ -50,7 +66,13 @@ CSV_FILES_TO_REPORTS_SQL = f"SELECT * EXCLUDE (position) FROM ({sql.stacked_resu
 
 
 def read_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
-    """Load three sensors into one table from CSV files whose columns differ in set and order."""
+    """Load three sensors into one table from CSV files whose columns differ in set and order.
+
+    Collectors do not agree on a layout, so each file's first line decides. A sensor that a file
+    lacks is null.
+
+    Columns: file_id, date, serial_number, vault_id, power_on_hours, temperature_c, pending_sectors
+    """
     table = ingest.ingest_sensors(spark, _restored_input(spark, folder), new_folder(spark, "data"))
     return table.drop("model", "failure")
 
@@ -66,7 +88,13 @@ READ_CSV_BY_HEADER_SQL = f"""
 
 
 def audit_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every line of every delivered file, and spot files that were delivered again."""
+    """Account for every line of every delivered file, and spot files that were delivered again.
+
+    Ingestion drops lines silently and counts a repeated file twice; this shows which collector is
+    to blame. ``copy_of`` is the least id with the same lines.
+
+    Columns: file_id, n_lines, n_headers, n_kept, n_dropped, first_date, last_date, copy_of
+    """
     return csv_records.audit_files(tables.csv_lines(spark, folder))
 
 
@@ -86,7 +114,12 @@ AUDIT_CSV_FILES_SQL = f"""
 
 
 def clean_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw rows whose vault id is plain digits, typed."""
+    """The raw rows whose vault id is plain digits, typed.
+
+    This is the policy of ingestion: the vault id alone tells reports from headers and junk.
+
+    Columns: date, serial_number, model, failure, vault_id
+    """
     return cleaning.clean_strict(tables.raw_telemetry(spark, folder))
 
 
@@ -94,7 +127,12 @@ CLEAN_STRICT_SQL = f"SELECT * FROM {sql.STRICT}"
 
 
 def clean_permissive(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw rows, typed, with nulls for whatever is unreadable."""
+    """All raw rows, typed, with nulls for whatever is unreadable.
+
+    Use it where no failure may be lost, even one that cannot be placed in a vault.
+
+    Columns: date, serial_number, model, failure, vault_id
+    """
     return cleaning.clean_permissive(tables.raw_telemetry(spark, folder))
 
 
@@ -102,7 +140,12 @@ CLEAN_PERMISSIVE_SQL = f"SELECT * FROM {sql.PERMISSIVE}"
 
 
 def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the sound raw rows, and return the stored others with every reason."""
+    """Store the sound raw rows, and return the stored others with every reason.
+
+    The rejected rows keep their text, so that they can be traced and repaired.
+
+    Columns: date, serial_number, model, failure, vault_id, reasons
+    """
     data_dir = new_folder(spark, "data")
     ingest.quarantine(tables.raw_telemetry(spark, folder), data_dir)
     return ingest.load_quarantine(spark, data_dir)
@@ -121,7 +164,13 @@ QUARANTINE_RAW_ROWS_SQL = f"""
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw column's narrowest type, and how many values stand in the way of a narrower one."""
+    """Each raw column's narrowest type, and how many values stand in the way of a narrower one.
+
+    A single ``n/a`` makes a column text. The counts tell a few such faults from a column that
+    really is text.
+
+    Columns: column_name, n_null, n_integer, n_decimal, n_date, n_other, inferred_type
+    """
     return column_types.infer_column_types(tables.raw_telemetry(spark, folder))
 
 

@@ -17,7 +17,12 @@ def _over_feed(job_type: type[StreamJob], spark: SparkSession, folder: str) -> D
 
 
 def stream_vault_day_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """The vault-days with 2, 3 or 4 failures, kept current while reports arrive."""
+    """The vault-days with 2, 3 or 4 failures, kept current while reports arrive.
+
+    A late report can make a burst, or take a day beyond four failures and off the list.
+
+    Columns: date, vault_id, count
+    """
     return _over_feed(rankings.LiveBursts, spark, folder)
 
 
@@ -25,7 +30,13 @@ STREAM_VAULT_DAY_FAILURES_SQL = sql.bursts(sql.REPORTS)
 
 
 def stream_top_models_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten models, on a feed in which later reports correct earlier ones."""
+    """The top ten models, on a feed in which later reports correct earlier ones.
+
+    Only the latest report of a disk and day counts, so a failure that was withdrawn leaves the
+    ranking.
+
+    Columns: position, model, failures_count
+    """
     return _over_feed(rankings.CorrectedTopModels, spark, folder)
 
 
@@ -36,7 +47,12 @@ STREAM_TOP_MODELS_CORRECTED_SQL = f"""
 
 
 def stream_top_vaults(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten vaults and their failed models, kept current while reports arrive."""
+    """The top ten vaults and their failed models, kept current while reports arrive.
+
+    The dashboard then need not wait for the next batch run. A replayed report counts once.
+
+    Columns: vault_id, failures_count, list_of_models
+    """
     return _over_feed(rankings.LiveTopVaults, spark, folder)
 
 
@@ -44,7 +60,12 @@ STREAM_TOP_VAULTS_SQL = sql.top_vaults(sql.REPORTS)
 
 
 def stream_sliding_vault_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten vaults of every three-day window."""
+    """The top ten vaults of every three-day window.
+
+    Shows where trouble is now, which an all-time ranking hides. Late reports revise their windows.
+
+    Columns: window_start, position, vault_id, failures, disks
+    """
     return _over_feed(rankings.SlidingVaultRanking, spark, folder)
 
 
@@ -59,7 +80,13 @@ STREAM_SLIDING_VAULT_RANKING_SQL = f"""
 
 
 def stream_vault_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert per vault and day, once a second disk has failed there."""
+    """One alert per vault and day, once a second disk has failed there.
+
+    One failure is routine, and a second calls for someone to look. The report and time are the
+    second disk's.
+
+    Columns: date, vault_id, first_serial, second_serial, report_id, alert_at
+    """
     return _over_feed(incidents.VaultAlerts, spark, folder)
 
 
@@ -74,7 +101,12 @@ STREAM_VAULT_ALERTS_SQL = f"""
 
 
 def stream_failure_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vault's failure reports, grouped into incidents that end after 36 quiet hours."""
+    """Each vault's failure reports, grouped into incidents that end after 36 quiet hours.
+
+    Gives one ticket per incident in place of one per report.
+
+    Columns: vault_id, first_at, last_at, reports, disks
+    """
     return _over_feed(incidents.FailureSessions, spark, folder)
 
 
@@ -91,7 +123,12 @@ STREAM_FAILURE_SESSIONS_SQL = f"""
 
 
 def stream_disk_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Every disk's latest state: failed, silent or reporting."""
+    """Every disk's latest state: failed, silent or reporting.
+
+    A dead disk may never report its failure, so three days without a report mark it as silent.
+
+    Columns: serial_number, last_date, model, vault_id, status
+    """
     return _over_feed(fleet.DiskStatus, spark, folder)
 
 
@@ -103,7 +140,12 @@ STREAM_DISK_STATUS_SQL = f"""
 
 
 def stream_route_late_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The timely, late, early and undated reports of each day of arrival."""
+    """The timely, late, early and undated reports of each day of arrival.
+
+    Shows how long to wait before a day's figures are complete, and exposes wrong clocks.
+
+    Columns: arrival_date, route, reports, failures, max_delay_days
+    """
     return _over_feed(ingest.ReportRouting, spark, folder)
 
 
@@ -117,7 +159,12 @@ STREAM_ROUTE_LATE_REPORTS_SQL = f"""
 
 
 def stream_new_and_moved_disks(spark: SparkSession, folder: str) -> DataFrame:
-    """The disks of the feed that the stored history lacks or has in another vault."""
+    """The disks of the feed that the stored history lacks or has in another vault.
+
+    These are the entries that the inventory has to catch up with.
+
+    Columns: serial_number, vault_id, known_vault, kind, first_date, reports
+    """
     job = fleet.NewAndMovedDisks(spark, new_folder(spark, "job"))
     job.begin_with(tables.disk_days(spark, folder))
     return replay_rows(job, tables.disk_feed(spark, folder))
@@ -136,7 +183,12 @@ STREAM_NEW_AND_MOVED_DISKS_SQL = f"""
 
 
 def stream_vault_temperatures(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily temperature statistics per vault, straight from the raw stream."""
+    """Daily temperature statistics per vault, straight from the raw stream.
+
+    Failing cooling shows here before disks start to fail.
+
+    Columns: date, vault_id, readings, min_c, max_c, mean_c, stddev_c
+    """
     job = fleet.VaultTemperatures(spark, new_folder(spark, "job"))
     raw = tables.raw_telemetry(spark, folder)
     return replay_rows(job, raw.select("date", "vault_id", "temperature_c"))

@@ -23,22 +23,44 @@ FORECAST_START = datetime.date(2023, 4, 1)
 
 
 def model_ranking_stability(spark: SparkSession, folder: str) -> DataFrame:
-    """How sure each model's place in the top ten is."""
+    """How sure each model's place in the top ten is.
+
+    Failures are few, so neighbouring places may differ only by chance.
+
+    Columns: model, failures, top_ten_share, first_share
+    """
     return ranking_stability.model_ranking_stability(tables.disk_days(spark, folder))
 
 
 def model_vault_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of the failure risk is due to the model, and how much to the vault."""
+    """How much of the failure risk is due to the model, and how much to the vault.
+
+    A good model in a bad vault looks bad on its own. A model's factor is its failures per report,
+    and a vault's multiplies that.
+
+    Columns: kind, model, vault_id, reports, failures, factor
+    """
     return risk_factors.model_vault_risk_factors(tables.disk_days(spark, folder))
 
 
 def model_weibull_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """A lifetime curve per model, to tell early failures from wear-out."""
+    """A lifetime curve per model, to tell early failures from wear-out.
+
+    A ``shape`` below 1 calls for burn-in tests, and one above 1 for replacement by age.
+
+    Columns: model, disks, failed_disks, shape, scale_hours
+    """
     return weibull.model_weibull_fit(tables.raw_telemetry(spark, folder))
 
 
 def failure_rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's and vault's periods of steady failure rate."""
+    """Each model's and vault's periods of steady failure rate.
+
+    The day on which a rate changed can be set against firmware updates, moves and repairs.
+
+    Columns: kind, model, vault_id, start_date, end_date, reports, failures, afr_pct,
+    previous_afr_pct
+    """
     return change_points.failure_rate_change_points(tables.disk_days(spark, folder))
 
 
@@ -51,7 +73,13 @@ def _trained_risk_model(raw: DataFrame, cutoff: datetime.date) -> str:
 def predict_disk_failure(
     spark: SparkSession, folder: str, cutoff: datetime.date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The risk of failing within a week, for every disk-day from the cut-off on."""
+    """The risk of failing within a week, for every disk-day from the cut-off on.
+
+    Data can be moved off a risky disk before it fails. The outcome is given beside the risk, to
+    test it against.
+
+    Columns: serial_number, date, fails_within_week, risk
+    """
     raw = tables.raw_telemetry(spark, folder)
     return failure_risk.score(raw, cutoff, _trained_risk_model(raw, cutoff))
 
@@ -59,7 +87,13 @@ def predict_disk_failure(
 def explain_failure_risk(
     spark: SparkSession, folder: str, cutoff: datetime.date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """For each disk at high risk, the readings behind the prediction."""
+    """For each disk at high risk, the readings behind the prediction.
+
+    An operator can confirm them on the disk before replacing it. There is one row per disk and
+    sensor, the weightiest first.
+
+    Columns: serial_number, date, risk, failed, sensor, level, rise, odds_factor, position
+    """
     raw = tables.raw_telemetry(spark, folder)
     return failure_risk.explain(raw, cutoff, _trained_risk_model(raw, cutoff))
 
@@ -67,7 +101,12 @@ def explain_failure_risk(
 def predict_days_to_failure(
     spark: SparkSession, folder: str, cutoff: datetime.date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The predicted and the true days left, for the last days of disks that failed later."""
+    """The predicted and the true days left, for the last days of disks that failed later.
+
+    Among disks known to be ailing, this tells which to replace first.
+
+    Columns: serial_number, date, days_left, predicted_days
+    """
     _, tested = days_left.backtest(tables.raw_telemetry(spark, folder), cutoff)
     return tested
 
@@ -75,15 +114,31 @@ def predict_days_to_failure(
 def forecast_vault_failures(
     spark: SparkSession, folder: str, start: datetime.date = FORECAST_START
 ) -> DataFrame:
-    """Each vault's forecast and true failures for the period from ``start`` on."""
+    """Each vault's forecast and true failures for the period from ``start`` on.
+
+    The forecast tells how many spares to stock at each vault.
+
+    Columns: vault_id, reports, failures, forecast
+    """
     return forecast.forecast_vault_failures(tables.disk_days(spark, folder), start)
 
 
 def cluster_disk_health(spark: SparkSession, folder: str) -> DataFrame:
-    """All disks, sorted into four health profiles by their error counters."""
+    """All disks, sorted into four health profiles by their error counters.
+
+    A few profiles are easier to set policies for than three counters. The numbering means nothing.
+
+    Columns: serial_number, reallocated_sectors, pending_sectors, uncorrectable_errors, cluster
+    """
     return health_profiles.cluster_disks(tables.raw_telemetry(spark, folder))
 
 
 def disk_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each disk's readings are."""
+    """How unusual each disk's readings are.
+
+    It needs no past failures, so it also works for new models. ``failed`` is there only to test the
+    score against.
+
+    Columns: serial_number, failed, score
+    """
     return health_profiles.anomaly_scores(tables.raw_telemetry(spark, folder))

@@ -12,7 +12,12 @@ from platterwatch.sources.result_stores import open_store
 
 
 def vault_day_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a vault had exactly 4, 3 or 2 failures."""
+    """The days on which a vault had exactly 4, 3 or 2 failures.
+
+    Several failures at once eat into a vault's redundancy. The largest bursts come first.
+
+    Columns: date, vault_id, count
+    """
     return reports.vault_day_failures(tables.disk_days(spark, folder))
 
 
@@ -21,7 +26,13 @@ VAULT_DAY_FAILURES_SQL = f"""
 
 
 def top_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten models with the most failures."""
+    """The ten models with the most failures.
+
+    Shows which models cause the most replacements. A common model ranks high by its numbers alone,
+    which ``model_failure_rates`` allows for.
+
+    Columns: model, failures_count
+    """
     return reports.top_models(tables.disk_days(spark, folder))
 
 
@@ -29,7 +40,13 @@ TOP_MODELS_SQL = sql.top_models("disk_days")
 
 
 def top_vaults(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten vaults with the most failures, each with the models that failed there."""
+    """The ten vaults with the most failures, each with the models that failed there.
+
+    Shows where to send technicians, and which spares they should bring. The models are sorted and
+    joined by commas.
+
+    Columns: vault_id, failures_count, list_of_models
+    """
     return reports.top_vaults(tables.disk_days(spark, folder))
 
 
@@ -37,7 +54,13 @@ TOP_VAULTS_SQL = sql.top_vaults("disk_days")
 
 
 def top_failing_vaults_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The vault ranking straight from raw rows: failing vaults only, their models as an array."""
+    """The vault ranking straight from raw rows: failing vaults only, their models as an array.
+
+    Gives an answer before ingestion has run, and keeps a model with a comma in its name in one
+    piece.
+
+    Columns: vault_id, failures_count, list_of_models
+    """
     clean = cleaning.clean_strict(tables.raw_telemetry(spark, folder))
     return reports.top_vaults(clean, failing_only=True, as_array=True)
 
@@ -46,7 +69,13 @@ TOP_FAILING_VAULTS_FROM_RAW_SQL = sql.top_vault_arrays(sql.STRICT, having="max(f
 
 
 def save_results_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the results as CSV folders, export them as two files, and read the folders back."""
+    """Save the results as CSV folders, export them as two files, and read the folders back.
+
+    This is how the results reach people. ``position`` is a row's place in its saved result, and
+    columns that a result lacks are null.
+
+    Columns: result, position, date, vault_id, model, failures, list_of_models
+    """
     work = new_folder(spark, "save")
     save.save(tables.disk_days(spark, folder), open_store("hdfs", f"{work}/results"))
     save.export(spark, f"{work}/results", f"{work}/export")
@@ -57,7 +86,13 @@ SAVE_RESULTS_CSV_SQL = sql.stacked_results("disk_days")
 
 
 def save_results_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the results as documents by overwriting twice and appending once; count the copies."""
+    """Save the results as documents by overwriting twice and appending once; count the copies.
+
+    This is how the results reach the dashboards. Every document is stored exactly twice if both
+    modes work as they should.
+
+    Columns: collection, date, vault_id, model, failures, list_of_models, copies
+    """
     store = open_store("json", new_folder(spark, "documents"))
     results = save.compute_results(tables.disk_days(spark, folder))
     for mode in ("overwrite", "overwrite", "append"):

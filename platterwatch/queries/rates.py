@@ -8,7 +8,13 @@ from platterwatch.sources import tables
 
 
 def model_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's annualized failure rate, with 95% bounds."""
+    """Each model's annualized failure rate, with 95% bounds.
+
+    Common models fail often because they are common. A rate per year of service is what a buyer
+    should compare.
+
+    Columns: model, disks, n_disk_days, failures, afr_pct, afr_low, afr_high
+    """
     return rates.model_failure_rates(tables.disk_days(spark, folder))
 
 
@@ -23,7 +29,12 @@ MODEL_FAILURE_RATES_SQL = f"""
 
 
 def vault_excess_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vault's failures against what its mix of models predicts."""
+    """Each vault's failures against what its mix of models predicts.
+
+    A ``ratio`` well above 1 means that the vault itself is at fault, and not its disks.
+
+    Columns: vault_id, reports, failures, expected, ratio
+    """
     return rates.vault_excess_failures(tables.disk_days(spark, folder))
 
 
@@ -36,7 +47,13 @@ VAULT_EXCESS_FAILURES_SQL = """
 
 
 def model_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each model's disks that survive a given number of observed days."""
+    """The share of each model's disks that survive a given number of observed days.
+
+    A disk that retires or is still running counts for as long as it was seen, so young models are
+    not flattered.
+
+    Columns: model, days, at_risk, failed, censored, survival
+    """
     return rates.model_survival_curves(tables.disk_days(spark, folder))
 
 
@@ -54,7 +71,12 @@ MODEL_SURVIVAL_CURVES_SQL = f"""
 
 
 def failure_rate_by_age(spark: SparkSession, folder: str) -> DataFrame:
-    """How each model's failure rate changes with the years its disks have been powered on."""
+    """How each model's failure rate changes with the years its disks have been powered on.
+
+    Shows at what age a model is better replaced than kept.
+
+    Columns: model, age_years, reports, failures, afr_pct
+    """
     return rates.failure_rate_by_age(tables.raw_telemetry(spark, folder))
 
 

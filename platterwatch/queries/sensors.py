@@ -15,7 +15,12 @@ _COUNTER_DAYS = f"""(
 
 
 def power_on_hours_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact distribution of operating hours, for disks that failed and for the others."""
+    """The exact distribution of operating hours, for disks that failed and for the others.
+
+    Shows at a glance whether it is the old disks that fail.
+
+    Columns: failed, disks, min_hours, p25, p50, p75, max_hours
+    """
     return sensors.power_on_hours_quartiles(tables.raw_telemetry(spark, folder))
 
 
@@ -31,7 +36,13 @@ POWER_ON_HOURS_QUARTILES_SQL = f"""
 
 
 def overheating_disks(spark: SparkSession, folder: str) -> DataFrame:
-    """The disks that ran much hotter than the others of their vault on the same day."""
+    """The disks that ran much hotter than the others of their vault on the same day.
+
+    A warm room heats all disks alike, so comparing with the vault's median singles out a bad disk
+    or slot.
+
+    Columns: date, vault_id, serial_number, temperature_c, vault_median
+    """
     return sensors.overheating_disks(tables.raw_telemetry(spark, folder))
 
 
@@ -48,7 +59,12 @@ OVERHEATING_DISKS_SQL = f"""
 
 
 def error_counter_increases(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rise of a disk's error counters since its previous reading."""
+    """Every rise of a disk's error counters since its previous reading.
+
+    A counter that rises is a fresher warning than one that has long been high.
+
+    Columns: serial_number, counter, date, reading, previous_date, previous_reading
+    """
     return sensors.error_counter_increases(tables.raw_telemetry(spark, folder))
 
 
@@ -59,7 +75,13 @@ ERROR_COUNTER_INCREASES_SQL = f"""
 
 
 def warning_signs_before_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a non-zero error counter warns of a failure within a week."""
+    """How well a non-zero error counter warns of a failure within a week.
+
+    Tells whether to replace on a counter alone: ``hit_rate`` is the share of warnings that come
+    true, and ``recall`` that of doomed days with a warning.
+
+    Columns: counter, n_disk_days, warned, doomed, hits, hit_rate, recall
+    """
     return sensors.warning_signs(tables.raw_telemetry(spark, folder))
 
 
@@ -78,7 +100,12 @@ WARNING_SIGNS_BEFORE_FAILURE_SQL = f"""
 
 
 def sensor_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Which health readings move together, and with failure, across the whole fleet."""
+    """Which health readings move together, and with failure, across the whole fleet.
+
+    Helps to choose which readings to watch, and which add nothing to others.
+
+    Columns: column_a, column_b, n, correlation
+    """
     return correlations.sensor_correlations(tables.raw_telemetry(spark, folder))
 
 

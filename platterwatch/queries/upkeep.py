@@ -17,7 +17,13 @@ DEFAULT_WINDOW = (datetime.date(2023, 4, 4), datetime.date(2023, 4, 20))
 
 
 def dedupe_disk_days(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per disk and day, with conflicts settled so that no failure is lost."""
+    """One row per disk and day, with conflicts settled so that no failure is lost.
+
+    Repeated reports inflate the published counts. ``n_versions`` above 1 marks reports that
+    contradict each other.
+
+    Columns: date, serial_number, model, failure, vault_id, n_rows, n_versions
+    """
     return corrections.dedupe_disk_days(tables.disk_days(spark, folder))
 
 
@@ -30,7 +36,13 @@ DEDUPE_DISK_DAYS_SQL = f"""
 
 
 def upsert_feed_into_disk_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed, batch by batch, into a stored copy of the clean table, and return that."""
+    """Merge the feed, batch by batch, into a stored copy of the clean table, and return that.
+
+    Late and corrected reports then count without a full reload. ``report_id`` is null on rows that
+    no report replaced.
+
+    Columns: date, serial_number, model, failure, vault_id, report_id
+    """
     job = FeedMerge(spark, new_folder(spark, "merge"))
     job.begin_with(tables.disk_days(spark, folder))
     return replay_rows(job, tables.disk_feed(spark, folder), deliveries=3)
@@ -40,7 +52,12 @@ UPSERT_FEED_INTO_DISK_DAYS_SQL = f"SELECT * FROM {sql.MERGED}"
 
 
 def feed_correction_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, how many first reports were later corrected, and how many failures that changed."""
+    """Per day, how many first reports were later corrected, and how many failures that changed.
+
+    Tells how far a day's first figures can be trusted.
+
+    Columns: date, disks, resent, corrected, failures_added, failures_withdrawn
+    """
     return corrections.correction_summary(tables.disk_feed(spark, folder))
 
 
@@ -56,7 +73,12 @@ FEED_CORRECTION_SUMMARY_SQL = f"""
 
 
 def refresh_vault_day_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the bursts, bring them up to date with the feed, and list what that changed."""
+    """Save the bursts, bring them up to date with the feed, and list what that changed.
+
+    Whoever acted on the old list needs to know what is new, gone or different in size.
+
+    Columns: date, vault_id, old_count, new_count, change
+    """
     disk_days = tables.disk_days(spark, folder)
     saved = refresh.burst_table(spark, new_folder(spark, "bursts"))
     saved.replace(reports.bursts(disk_days))
@@ -74,7 +96,12 @@ REFRESH_VAULT_DAY_RESULTS_SQL = f"""
 
 
 def monthly_store_window_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the clean table by month, and total the default window from the months it needs."""
+    """Store the clean table by month, and total the default window from the months it needs.
+
+    Questions about recent days then stay cheap however long the history grows.
+
+    Columns: date, vault_id, reports, failures
+    """
     path = new_folder(spark, "months")
     monthly_store.write_months(tables.disk_days(spark, folder), path)
     return drilldowns.vault_day_totals(monthly_store.read_days(spark, path, *DEFAULT_WINDOW))

@@ -8,7 +8,12 @@ from platterwatch.sources import tables
 
 
 def vault_reporting_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """The vault-days whose telemetry is mostly or wholly missing."""
+    """The vault-days whose telemetry is mostly or wholly missing.
+
+    A vault that does not report looks healthy, so its failure counts mean nothing on these days.
+
+    Columns: vault_id, date, disks, usual_disks
+    """
     return vaults.reporting_outages(tables.disk_days(spark, folder))
 
 
@@ -26,7 +31,12 @@ VAULT_REPORTING_OUTAGES_SQL = f"""
 
 
 def vault_rolling_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vault's failures over the trailing seven days."""
+    """Each vault's failures over the trailing seven days.
+
+    One failure a day never makes a burst, but adds up here.
+
+    Columns: vault_id, date, failures, failures_7d, reports_7d, failures_to_date
+    """
     return vaults.rolling_failures(tables.disk_days(spark, folder))
 
 
@@ -43,7 +53,12 @@ VAULT_ROLLING_FAILURES_SQL = """
 
 
 def vault_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vault's consecutive days with failures, joined into incidents."""
+    """Each vault's consecutive days with failures, joined into incidents.
+
+    Failures on adjacent days often share a cause and are best looked into together.
+
+    Columns: vault_id, start_date, end_date, days, failures, disks, models
+    """
     return vaults.failure_streaks(tables.disk_days(spark, folder))
 
 
@@ -58,7 +73,12 @@ VAULT_FAILURE_STREAKS_SQL = """
 
 
 def vault_capacity_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """The terabytes that each vault lost to failures per month, and so had to rebuild."""
+    """The terabytes that each vault lost to failures per month, and so had to rebuild.
+
+    A large disk takes longer to rebuild than a small one, which a count of failures does not show.
+
+    Columns: vault_id, month, disks, unsized_disks, failed_disks, installed_tb, lost_tb, lost_share
+    """
     return vaults.capacity_losses(tables.raw_telemetry(spark, folder))
 
 
@@ -77,7 +97,13 @@ VAULT_CAPACITY_LOSSES_SQL = f"""
 
 
 def vault_exchange_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of vaults linked by disks that moved between them, with each group's failures."""
+    """Groups of vaults linked by disks that moved between them, with each group's failures.
+
+    Worn disks take their risk with them, so linked vaults are not independent. A group is named by
+    its least vault.
+
+    Columns: vault_id, group_id, group_vaults, group_failures
+    """
     return vaults.exchange_groups(tables.disk_days(spark, folder))
 
 

@@ -20,6 +20,9 @@ from platterwatch.functions.periods import UNDATED, periods_of
 from platterwatch.operators.joins import join_on
 from platterwatch.sources.files import Files
 
+# Repeated rows take up almost no space, so a file of modest size could hold any number of them.
+MAX_ROWS_PER_FILE = 5_000_000
+
 
 class TableIndex:
     """Which folders make up each version of the table at ``path``. Versions count from 1."""
@@ -130,7 +133,8 @@ class VersionedTable:
         self.index.publish(version + 1, kept | written)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        rows.write.partitionBy("period").parquet(f"{self._path}/{folder}")
+        writer = rows.write.partitionBy("period").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.parquet(f"{self._path}/{folder}")
         names = self._files.names(f"{self._path}/{folder}")
         return {name.removeprefix("period="): f"{folder}/{name}" for name in names}
 

@@ -3,6 +3,7 @@
 import datetime
 import math
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -161,6 +162,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def documented_columns(description: str) -> list[str]:
+    """The columns that a query's description lists."""
+    return re.findall(r"\w+", description.partition("Columns:")[2])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, folder)

@@ -122,6 +122,8 @@ def test_query_stores_its_result(command, tmp_path, sample_tables):
 def test_queries_are_listed(command, capsys):
     assert command("queries") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert command("queries top_models") == 0
+    assert "Columns: model, failures_count" in capsys.readouterr().out
 
 
 def test_unknown_location_is_rejected(command):

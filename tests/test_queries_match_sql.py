@@ -1,11 +1,11 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that result, with its documented columns."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from platterwatch.queries.catalog import QUERIES
-from tests.support import DATA_SETS, assert_matches_sql, rows_of, run_sql
+from tests.support import DATA_SETS, assert_matches_sql, documented_columns, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -13,7 +13,9 @@ def comparisons(request, spark):
     """Starts all selected comparisons. On small tables, one alone would leave most cores idle."""
 
     def compare(query, folder):
-        assert_matches_sql(query.run(spark, folder), query.sql, folder)
+        result = query.run(spark, folder)
+        assert result.columns == documented_columns(query.description)
+        assert_matches_sql(result, query.sql, folder)
 
     pool, started = ThreadPoolExecutor(max_workers=6), {}
     for test in request.session.items:
@@ -37,3 +39,9 @@ def test_query_matches_its_sql(comparisons, name, data_set):
 def test_published_result_comes_in_order(spark, awkward_tables, name):
     query = QUERIES[name]
     assert rows_of(query.run(spark, awkward_tables)) == rows_of(run_sql(query.sql, awkward_tables))
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+def test_query_without_sql_has_its_documented_columns(spark, empty_tables, name):
+    query = QUERIES[name]
+    assert query.run(spark, empty_tables).columns == documented_columns(query.description)
