@@ -85,6 +85,7 @@ def _add_stream_commands(add: AddCommand) -> None:
     stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {DEFAULT_PERIOD}")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
     stream.add_argument("--max-batch-bytes", type=int, help="work off a backlog in such batches")
+    stream.add_argument("--state-partitions", type=int, help="of a new job; about one per core")
 
     unused = add("unused", commands.list_unused, "--state")
     unused.add_argument("--keep", type=int, default=2, help="number of versions that stay in use")

@@ -142,7 +142,8 @@ def run_stream(args: Namespace) -> None:
     job = job_type(_spark(args), args.state, args.period)
     if args.data:
         job.begin_with(ingest.load_clean(job.spark, args.data))
-    job.start(args.input, args.every, args.max_batch_bytes).awaitTermination()
+    running = job.start(args.input, args.every, args.max_batch_bytes, args.state_partitions)
+    running.awaitTermination()
     sink(job.result())
 
 

@@ -9,6 +9,7 @@ from platterwatch.scratch import materialize
 
 ITERATIONS = 20
 ITERATIONS_PER_CHECKPOINT = 5
+CELLS_PER_TASK = 100_000
 
 
 def _vault_factor(failures: Column, expected: Column) -> Column:
@@ -64,7 +65,9 @@ def model_vault_risk_factors(disk_days: DataFrame, iterations: int = ITERATIONS)
     them moves nothing but the models' factors.
     """
     placed = disk_days.where("model IS NOT NULL AND vault_id IS NOT NULL")
-    cells = materialize(exposure(placed, "vault_id", "model")).repartition("vault_id").persist()
+    cells = materialize(exposure(placed, "vault_id", "model"))
+    # Spark does not merge the small partitions of a cached table, so their number is set here.
+    cells = cells.repartition(cells.count() // CELLS_PER_TASK + 1, "vault_id").persist()
     try:
         return materialize(_list_factors(_with_model_factors(cells, iterations)))
     finally:

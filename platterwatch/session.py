@@ -1,7 +1,9 @@
-"""Starting a Spark session, and keeping it busy with several jobs at once."""
+"""The Spark session: its settings, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
 
 def get_session(app_name: str) -> SparkSession:
     """Return the session, with ``DEFAULT_SETTINGS`` wherever the deployment chose nothing."""
@@ -34,6 +39,18 @@ def get_session(app_name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use ``count`` shuffle partitions within the block, or without it the session's own number."""
+    with _changing_partitions:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

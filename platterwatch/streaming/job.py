@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platterwatch import schemas
 from platterwatch.functions.periods import DEFAULT_PERIOD, checked_period, period_start
+from platterwatch.session import shuffle_partitions
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import TableIndex, VersionedTable
@@ -46,12 +47,18 @@ class StreamJob(ABC):
 
     input_format = "parquet"
     input_schema = schemas.FEED_REPORT
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
         self.spark = spark
         self.folder = folder
         self.period = _settled_period(Files(spark), folder, period)
 
+    @property
+    def has_state(self) -> bool:
+        """Whether Spark keeps aggregates for this job from one batch to the next."""
+        return self.output_mode != "append"
+
     def _table(self, name: str, schema: str, by: str | None = None) -> VersionedTable:
         period = period_start(by, self.period) if by else None
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, period)
@@ -69,12 +76,19 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_batch_bytes: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Look for new files in ``inbox`` at an interval such as ``5 minutes``, or else just once.
 
         A batch takes all waiting files, up to ``max_batch_bytes``. Small batches make a stop
         cheaper, but rewrite a backlog's periods more often.
+
+        A job with stream state saves each partition of it in every batch. ``state_partitions``
+        replaces the session's number of shuffle partitions for that, and counts on the first run.
         """
         arriving = self.spark.readStream.load(
             inbox,
@@ -87,11 +101,13 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        # A stream takes a copy of the session's settings when it starts.
+        with shuffle_partitions(self.spark, state_partitions if self.has_state else None):
+            return writer.trigger(**trigger).start()
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, state_partitions: int | None = None) -> None:
         """Take in the files that have arrived since the last run, then stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, state_partitions=state_partitions).awaitTermination()
 
 
 class MergingJob(StreamJob):
@@ -101,7 +117,6 @@ class MergingJob(StreamJob):
     taking in a batch twice, wholly or in part, is the same as taking it in once.
     """
 
-    output_mode = "append"
     # Caching pays where ``prepare`` leaves few rows. A whole delivery is quicker to read again.
     caches_batch = True
 

@@ -26,7 +26,7 @@ def _replay(
     for number in range(deliveries):
         delivery = rows.where(f"pmod({dealt_by}, {deliveries}) = {number}")
         write(delivery, f"{inbox}/{uuid.uuid4().hex}")
-        job.catch_up(inbox)
+        job.catch_up(inbox, state_partitions=job.spark.sparkContext.defaultParallelism)
     return job.result()
 
 

@@ -139,7 +139,8 @@ def test_check_reports_every_outcome(spark, caplog):
 
 def test_analysis_notices_a_stale_copy(spark, data_dir):
     names = ingest.store_clean(frame(spark, "disk_days", DELIVERY_ROWS), data_dir, ["avro"])
-    formats.store(frame(spark, "disk_days", DELIVERY_ROWS[1:]), f"{data_dir}/filtered.avro")
+    stale = frame(spark, "disk_days", DELIVERY_ROWS[1:])
+    formats.store(stale, f"{data_dir}/filtered.avro", "overwrite")
     with pytest.raises(analysis.FormatsDisagree):
         analysis.analyze(spark, data_dir, names)
 

@@ -44,6 +44,20 @@ def test_salted_join_spreads_copies_with_a_null_key_and_keeps_all_rows(spark):
     assert per_task.agg(F.max("count")).first()[0] < 10_000 / 3
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_adaptive_execution_can_split_a_salted_join_further(spark, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "100")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    rows = spark.range(100_000, numPartitions=32).selectExpr("id", "least(id, 50) AS key")
+    joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key", "count").sum("id")
+
+    assert len(totals.collect()) == 51
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(spark.range(5).selectExpr("id", "'short' AS text"))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from platterwatch.queries.catalog import QUERIES
 from platterwatch.session import DEFAULT_SETTINGS
 from platterwatch.sources import tables
+from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming import fleet, incidents, ingest, rankings
@@ -157,6 +158,16 @@ def test_running_job_works_off_a_backlog_in_bounded_batches_and_keeps_watching(i
     assert job.bursts.index.latest_version() == 3
 
 
+def test_state_keeps_its_own_number_of_partitions(spark, inbox):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    inbox.deliver(arrow_table("disk_feed", [report(1, "a")]))
+    inbox.job(rankings.LiveBursts).catch_up(str(inbox.path), state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+    assert_same_rows(inbox.feed(rankings.LiveBursts, report(2, "a")), [(day(1), 1, 2)])
+    assert Files(spark).names(f"{inbox.state}/progress/state/0") == ["0", "1", "2"]
+
+
 def test_job_keeps_the_period_of_its_first_run(spark, inbox):
     ingest.FeedMerge(spark, inbox.state, "day")
     assert ingest.FeedMerge(spark, inbox.state).period == "day"
