@@ -121,6 +121,19 @@ def overheating_disks(raw: DataFrame, margin_c: int = OVERHEATING_MARGIN_C) -> D
     return hot.select(*vault_day, "serial_number", "temperature_c", "vault_median")
 
 
+def _beside_previous(counter: str) -> Column:
+    """A disk-day's reading of a counter, beside the disk's latest earlier reading of it."""
+    reading, earlier_days = F.col(counter), rows_before(["serial_number"], "date")
+    date_if_read = F.when(reading.isNotNull(), F.col("date"))
+    return F.struct(
+        F.lit(counter).alias("counter"),
+        "date",
+        reading.alias("reading"),
+        F.max(date_if_read).over(earlier_days).alias("previous_date"),
+        F.last(reading, ignorenulls=True).over(earlier_days).alias("previous_reading"),
+    )
+
+
 def error_counter_increases(raw: DataFrame) -> DataFrame:
     """Every rise of an error counter since the disk's previous reading of it.
 
@@ -128,24 +141,30 @@ def error_counter_increases(raw: DataFrame) -> DataFrame:
     """
     reports_errors = " OR ".join(f"{name} != '0'" for name in ERROR_COUNTERS)
     ailing = raw.where(reports_errors).select("serial_number").distinct()
-    earlier_days = rows_before(["serial_number"], "date")
-    previous = {}
-    for name in ERROR_COUNTERS:
-        previous[f"{name}_date"] = F.expr(f"max(nvl2({name}, date, null))").over(earlier_days)
-        previous[f"{name}_before"] = F.last(name, ignorenulls=True).over(earlier_days)
-    per_counter = ", ".join(
-        f"'{name}', date, {name}, {name}_date, {name}_before" for name in ERROR_COUNTERS
-    )
-    columns = "counter, date, reading, previous_date, previous_reading"
     return (
         daily_readings(lookup_join(raw, ailing, ["serial_number"]), ERROR_COUNTERS)
-        .withColumns(previous)
-        .where(" OR ".join(f"{name} > {name}_before" for name in ERROR_COUNTERS))
-        .selectExpr("serial_number", f"stack({len(ERROR_COUNTERS)}, {per_counter}) AS ({columns})")
+        .withColumn("counters", F.array(*map(_beside_previous, ERROR_COUNTERS)))
+        .select("serial_number", F.inline("counters"))
         .where("reading > previous_reading")
     )
 
 
+def _warning_counts(counter: str) -> Column:
+    """Aggregate: a counter's disk-days of each kind, from rows that stand for ``count`` of them."""
+
+    def disk_days(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    warned, doomed = F.col(counter), F.col("doomed")
+    return F.struct(
+        F.lit(counter).alias("counter"),
+        disk_days(warned.isNotNull()).alias("n_disk_days"),
+        disk_days(warned).alias("warned"),
+        disk_days(doomed & warned.isNotNull()).alias("doomed"),
+        disk_days(doomed & warned).alias("hits"),
+    )
+
+
 def warning_signs(raw: DataFrame, days: int = WARNING_DAYS) -> DataFrame:
     """How well each non-zero error counter warns that a disk is doomed to fail within ``days``.
 
@@ -162,24 +181,12 @@ def warning_signs(raw: DataFrame, days: int = WARNING_DAYS) -> DataFrame:
         )
     )
     # A few dozen rows per calendar day are left, so one task can find the latest day.
-    outcomes = (
+    return (
         marked.groupBy("date", "doomed", *ERROR_COUNTERS)
         .count()
         .withColumn("days_known", F.expr("datediff(max(date) OVER (), date) + 1"))
         .where(f"days_known >= {days}")
-    )
-
-    def disk_days(condition: str) -> str:
-        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
-
-    scores = ", ".join(
-        f"""struct('{name}' AS counter,
-                   {disk_days(f"{name} IS NOT NULL")} AS n_disk_days,
-                   {disk_days(name)} AS warned,
-                   {disk_days(f"doomed AND {name} IS NOT NULL")} AS doomed,
-                   {disk_days(f"doomed AND {name}")} AS hits)"""
-        for name in ERROR_COUNTERS
-    )
-    return outcomes.selectExpr(f"inline(array({scores}))").selectExpr(
-        "*", "try_divide(hits, warned) AS hit_rate", "try_divide(hits, doomed) AS recall"
+        .agg(F.inline(F.array(*map(_warning_counts, ERROR_COUNTERS))))
+        .withColumn("hit_rate", F.try_divide("hits", "warned"))
+        .withColumn("recall", F.try_divide("hits", "doomed"))
     )

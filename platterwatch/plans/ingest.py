@@ -36,9 +36,16 @@ def require_apart(spark: SparkSession, input_dir: str, *output_dirs: str) -> Non
             raise ValueError(f"The input {input_dir} and the output {folder} must lie apart")
 
 
+def _finished(spark: SparkSession, path: str) -> str:
+    """``path``, unless a write to it is under way or was cut short; it would pass for empty."""
+    if Files(spark).exists(f"{path}/_temporary"):
+        raise ValueError(f"{path} is only partly written; let ingestion finish or run it again")
+    return path
+
+
 def load_clean(spark: SparkSession, data_dir: str, name: str = CLEAN_TABLE) -> DataFrame:
     """The clean table of a data folder, or one of its copies."""
-    return load(spark, f"{data_dir}/{name}", schemas.DISK_DAY)
+    return load(spark, _finished(spark, f"{data_dir}/{name}"), schemas.DISK_DAY)
 
 
 def stored_sources(spark: SparkSession, data_dir: str) -> list[str]:
@@ -51,10 +58,11 @@ def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> Dat
     """The core values of the raw CSV of a data folder, as text; empty fields are null.
 
     By default each line is a record, so that a huge file is read in parallel and an unclosed quote
-    spoils one line only. ``multiline`` is for files as ``formats.store`` writes them: well-formed,
-    with Unix line ends, and with values that may hold line breaks.
+    spoils one line only; such lines are left out, as are headers and blank lines. ``multiline`` is
+    for files as ``formats.store`` writes them: well-formed, with Unix line ends, and with values
+    that may hold line breaks.
     """
-    path = f"{data_dir}/{RAW_CSV}"
+    path = _finished(spark, f"{data_dir}/{RAW_CSV}")
     if multiline:
         return empty_as_null(load(spark, path, schemas.RAW_CORE))
     records = parse_lines(read_lines(spark, path)).where("line != '' AND fields IS NOT NULL")

@@ -1,21 +1,29 @@
-"""Pieces of DuckDB SQL that several queries' SQL statements share."""
+"""Pieces of DuckDB SQL that several queries' SQL statements share.
+
+No job runs any of this. It states results a second time, for the tests to compare with, and so
+shares no code with the operators. A ``source`` is a table's name or a query in parentheses.
+"""
 
 
 def date_of(text: str = "date") -> str:
+    """The valid date that a text starts with, or null."""
     return f"""CASE WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
         AND {text} NOT LIKE '0000%' THEN try_cast(left({text}, 10) AS DATE) END"""
 
 
 def integer_of(text: str, data_type: str) -> str:
+    """A whole number with an optional sign and surrounding spaces, or null."""
     return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *')
         THEN try_cast({text} AS {data_type}) END"""
 
 
 def vault_of(text: str = "vault_id") -> str:
+    """A vault id in plain digits, or null."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]+') THEN try_cast({text} AS BIGINT) END"
 
 
 def reading_of(text: str) -> str:
+    """A reading of one to nine digits, or null."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,9}}')
         THEN try_cast({text} AS BIGINT) END"""
 
@@ -31,6 +39,7 @@ def _cleaned(source: str, condition: str, extra: str = "") -> str:
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _HAS_VAULT = f"{vault_of('raw.vault_id')} IS NOT NULL"
 
+# The archived lines with their fields, which are null if a line is wrongly quoted.
 CSV_RECORDS = f"""(
     SELECT *, fields[1] AS date, fields[2] AS serial_number, fields[3] AS model,
            fields[4] AS failure, fields[5] AS vault_id
@@ -39,10 +48,12 @@ CSV_RECORDS = f"""(
                FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
           FROM csv_lines))"""
 
+# Typed reports: from the raw rows under either policy, and from the archived lines.
 PERMISSIVE = _cleaned("raw_telemetry", "true")
 STRICT = _cleaned("raw_telemetry", _HAS_VAULT)
 INGESTED = _cleaned(CSV_RECORDS, _HAS_VAULT, "file_id,")
 
+# The raw rows with their sensors typed.
 READINGS = f"""(
     SELECT {date_of()} AS date, serial_number, model, {vault_of()} AS vault_id,
            coalesce(trim(failure, ' ') = '1', false) AS failed,
@@ -54,14 +65,17 @@ READINGS = f"""(
            {reading_of("uncorrectable_errors")} AS uncorrectable_errors
     FROM raw_telemetry)"""
 
+# The stored rows that name a disk and a day, and the feed without its replayed rows.
 IDENTIFIED = "(SELECT * FROM disk_days WHERE date IS NOT NULL AND serial_number IS NOT NULL)"
 REPORTS = "(SELECT DISTINCT * FROM disk_feed)"
 
+# The feed's latest report per disk and day.
 WINNERS = """(
     SELECT * FROM disk_feed WHERE date IS NOT NULL AND serial_number IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY date, serial_number ORDER BY received_at DESC, report_id DESC) = 1)"""
 
+# The stored rows after the winners have replaced theirs.
 MERGED = f"""(
     SELECT date, serial_number, model, failure, vault_id, report_id FROM {WINNERS}
     UNION ALL
@@ -70,22 +84,26 @@ MERGED = f"""(
 
 
 def worst_first(key: str) -> str:
+    """The order of every ranking."""
     return f"ORDER BY failures_count DESC NULLS LAST, {key} NULLS FIRST"
 
 
 def bursts(source: str) -> str:
+    """The vault-days with 2, 3 or 4 failures."""
     return f"""
         SELECT date, vault_id, sum(failure)::BIGINT AS count FROM {source}
         GROUP BY ALL HAVING sum(failure) IN (2, 3, 4)"""
 
 
 def top_models(source: str) -> str:
+    """The ten models with the most failures."""
     return f"""
         SELECT model, sum(failure)::BIGINT AS failures_count FROM {source}
         GROUP BY ALL {worst_first("model")} LIMIT 10"""
 
 
 def vaults(source: str, having: str = "true") -> str:
+    """Every vault's failures and the array of its failed models."""
     return f"""
         SELECT vault_id, sum(failure)::BIGINT AS failures_count,
                coalesce(list(DISTINCT model ORDER BY model) FILTER (
@@ -95,10 +113,12 @@ def vaults(source: str, having: str = "true") -> str:
 
 
 def top_vault_arrays(source: str, having: str = "true") -> str:
+    """The first ten rows of :func:`vaults`."""
     return f"{vaults(source, having)} {worst_first('vault_id')} LIMIT 10"
 
 
 def top_vaults(source: str) -> str:
+    """The ten vaults with the most failures, their models joined by commas."""
     return f"""
         SELECT vault_id, failures_count,
                coalesce(array_to_string(list_of_models, ','), '') AS list_of_models
@@ -106,6 +126,7 @@ def top_vaults(source: str) -> str:
 
 
 def stacked_results(source: str) -> str:
+    """The three published results as one table, with each row's position in its result."""
     return f"""
         SELECT 'query_1' AS result,
                row_number() OVER (
@@ -123,6 +144,7 @@ def stacked_results(source: str) -> str:
 
 
 def register(source: str) -> str:
+    """One row per disk: its usual model, its period of service and its first failure."""
     return f"""
         SELECT serial_number,
                first(model ORDER BY seen DESC, model) FILTER (model IS NOT NULL) AS model,

@@ -43,6 +43,17 @@ def test_ingest_save_check_and_analysis(command, tmp_path, capsys):
     assert len({tuple(line.split(",")[:2]) for line in timings}) == 4 * 3
 
 
+def test_unfinished_ingestion_does_not_wipe_the_saved_results(command, tmp_path, capsys):
+    command("run --input ~/in --data ~/data --results ~/results")
+    saved = sorted((tmp_path / "results").rglob("part-*"))
+    # All that a write leaves behind if it is killed before its end.
+    (tmp_path / "crashed/filtered.parquet/_temporary").mkdir(parents=True)
+
+    assert command("save hdfs ~/results --data ~/crashed") == 2
+    assert "only partly written" in capsys.readouterr().err
+    assert sorted((tmp_path / "results").rglob("part-*")) == saved
+
+
 def test_compare_ignores_the_order_of_listed_models(command, tmp_path):
     def save_by_hand(name, models):
         saved = {
