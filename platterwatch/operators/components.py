@@ -9,7 +9,7 @@ the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.operators.joins import salted_join
+from platterwatch.operators.joins import hot_keys, salted_join
 from platterwatch.scratch import materialize
 
 
@@ -17,17 +17,17 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: dict[int, int]) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = _least_neighbours(links).toDF("low", "least")
-    handed_over = salted_join(links, least, ["low"], "left")
+    handed_over = salted_join(links, least, ["low"], "left", hubs)
     return handed_over.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: dict[int, int]) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     return (
-        salted_join(links, _least_neighbours(links), ["high"])
+        salted_join(links, _least_neighbours(links), ["high"], hot=hubs)
         .selectExpr("if(low = least, high, low) AS high", "least AS low")
         .distinct()
     )
@@ -49,5 +49,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(links.distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        hubs = hot_keys(links.selectExpr("explode(array(high, low)) AS node"), ["node"])
+        links = materialize(_small_star(materialize(_large_star(links, hubs)), hubs))
     return links.toDF("node", "root")

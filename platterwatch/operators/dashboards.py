@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.operators.joins import SALTS
 from platterwatch.operators.ordering import top_per_group
 from platterwatch.operators.reports import (
     MODEL_SEPARATOR,
@@ -61,8 +60,10 @@ def _chosen(rows: DataFrame, column: str, views: DataFrame, choices: str) -> Dat
     """Pair each row with the views whose list ``choices`` holds its ``column`` or is "All".
 
     This is an equi-join, so its work follows the size of the answer. A row offers two keys: its
-    value, and one of several lanes that stand for "All". A view asks for its values or all lanes.
+    value, and one of the lanes that stand for "All", of which there is one per shuffle partition.
+    A view asks for its values or all lanes.
     """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nothing = F.lit(None).cast(rows.schema[column].dataType)
 
     def value_key(value: Column) -> Column:
@@ -71,10 +72,10 @@ def _chosen(rows: DataFrame, column: str, views: DataFrame, choices: str) -> Dat
     def lane_key(lane: Column) -> Column:
         return F.struct(lane.alias("lane"), nothing.alias("value"))
 
-    offered = F.array(value_key(F.col(column)), lane_key(F.expr(f"pmod(hash(*), {SALTS})")))
+    offered = F.array(value_key(F.col(column)), lane_key(F.expr(f"pmod(hash(*), {lanes})")))
     asked = F.coalesce(
         F.transform(F.array_distinct(F.array_compact(choices)), value_key),
-        F.transform(F.expr(f"sequence(0, {SALTS - 1})"), lane_key),
+        F.transform(F.expr(f"sequence(0, {lanes - 1})"), lane_key),
     )
     return (
         rows.withColumn("choice", F.explode(offered))

@@ -1,39 +1,80 @@
 """Joins of many rows to a lookup table that stay even when one key holds most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.scratch import materialize
 
-SALTS = 16
 MAX_BROADCAST_BYTES = 64 << 20
+# Below this, a key is not worth spreading however large its share.
+MIN_HOT_ROWS = 200
 _BYTES_PER_FIELD = 16
 
 
+def unused_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which a null key matches a null key."""
-    renamed = {key: f"other_{key}" for key in keys}
+    """An inner, left, semi or anti equi-join in which a null key matches a null key.
+
+    Both sides are shuffled afresh, which lets adaptive execution split an oversized partition.
+    """
+    renamed = {key: unused_name(f"other_{key}", rows, other) for key in keys}
     matches = " AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items())
     joined = rows.join(other.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Count the rows per key; return the hash of each key that overloads a task, and its salts.
+
+    A key is hot if it has twice the rows of an average task, and gets a salt for every task's
+    worth of rows. So there are fewer hot keys than shuffle partitions.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(_key_hash(keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").limit(tasks).collect())
+    per_task = max(largest.pop(None, 0) / tasks, MIN_HOT_ROWS / 2)
+    return {key: math.ceil(n / per_task) for key, n in largest.items() if n >= 2 * per_task}
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Like :func:`join_on`, with each key's rows spread over several tasks.
+    """Like :func:`join_on`, with the rows of each hot key spread in proportion to their number.
 
-    The salt comes from the partition that a row is in. That spreads even exact copies of one row,
-    and a task that runs again sends every row to the same place. Both sides are shuffled afresh,
-    which lets adaptive execution split whatever is still too big. ``lookup`` is copied per salt.
+    Unless ``hot`` is given, the key columns of ``rows`` are read once more for :func:`hot_keys`.
+    Only the lookup rows of hot keys are copied. The salt comes from the partition that a row is
+    in. That spreads even exact copies of one row, and a task that runs again sends every row to
+    the same place.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return join_on(salted, copies, [*keys, "salt"], how).drop("salt")
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return join_on(rows, lookup, keys, how)
+    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _key_hash(keys)), F.lit(1))
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, salt], how).drop(salt)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
