@@ -5,11 +5,25 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.llm import decontamination, mixing, quality, simhash, tables
+from platterwatch.llm import (
+    decontamination,
+    mixing,
+    prefix_forest,
+    pseudonyms,
+    quality,
+    secret_scan,
+    simhash,
+    tables,
+)
 from platterwatch.llm.token_shards import TokenStore
 from platterwatch.operators.joins import join_on
 from platterwatch.scratch import new_folder, small_table
 
+KEY_SETTING = "spark.platterwatch.pseudonyms.secret"
+# Anyone can undo what was done with this key. It is for trying the query out.
+TRIAL_KEY = "not a secret"
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 END_ID = 2
 # Sources in order weigh 3, 1, 2, 3 and so on.
 RECIPE = mixing.Recipe(
@@ -87,3 +101,53 @@ def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = tables.documents(spark, folder)
     return TokenStore.write(docs, new_folder(spark, "tokens"), END_ID).checksums()
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    texts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+    return F.array_join(texts, ",")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets, and count and digest those that the rules found.
+
+    Columns: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_random
+    """
+
+    def count(kind: str) -> Column:
+        own = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    ruled = F.filter("secrets", lambda secret: secret["kind"] != secret_scan.RANDOM)
+    return secret_scan.find_secrets(tables.documents(spark, folder)).select(
+        "doc_id",
+        *(count(rule.kind) for rule in secret_scan.RULES),
+        F.sha2(_listed(ruled), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        count(secret_scan.RANDOM),
+    )
+
+
+def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the personal data in every document, under the key in :data:`KEY_SETTING`.
+
+    Columns: doc_id, text, n_replaced, spans
+    """
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY).encode()
+    return pseudonyms.pseudonymize(tables.documents(spark, folder), key).select(
+        "doc_id",
+        "text",
+        F.size("pseudonyms").cast("bigint").alias("n_replaced"),
+        _listed(F.col("pseudonyms")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 20, find the 20 largest inner products.
+
+    Columns: query_id, rank, vec_id, score
+    """
+    vectors = tables.embeddings(spark, folder)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return prefix_forest.nearest_neighbours(vectors, asking, NEIGHBOURS)
