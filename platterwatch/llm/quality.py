@@ -1,9 +1,10 @@
 """A text classifier on learned subword embeddings (Joulin et al. 2017; Bojanowski et al. 2017).
 
 Words, pairs of words and the character n-grams inside words are hashed to rows of an embedding
-table. A document is the mean of its rows, and a softmax layer turns that into class probabilities.
-Both are learned by stochastic gradient descent on a bounded sample of the labelled documents.
-Scoring reads each whole text once, in the task that scans it, and shuffles nothing.
+table. A word is the mean of its rows, a document is the mean of its words and pairs, and a softmax
+layer turns that into class probabilities. Table and layer are learned by stochastic gradient descent
+on a bounded sample of the labelled documents. Scoring reads each whole text once, in the task that
+scans it, and shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +22,7 @@ THRESHOLD = 0.7
 _N_CLASSES = 2
 _CHARACTER_NGRAMS = (3, 4, 5)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The row of a marker that every text holds once. Its share of the mean tells how short a text is.
+# The row that pairs any last word with the end. Its share of the mean tells how short a text is.
 _END_OF_TEXT = 1
 
 
@@ -33,7 +34,9 @@ class Training(NamedTuple):
     hash_bits: int = 19
     dimensions: int = 8
     epochs: int = 5
-    learning_rate: float = 0.2
+    output_rate: float = 0.05
+    # Far higher, since a row has only a small share in the mean of a text.
+    embedding_rate: float = 40.0
     seed: int = 0
 
 
@@ -78,12 +81,8 @@ def _features(texts: pa.Array, hash_bits: int) -> _Features:
     hashes = word_hashes[words.values]
     pairs = _table_rows(hashes - np.roll(hashes, -1), hash_bits)
     pairs[words.offsets[1:][words.lengths > 0] - 1] = _END_OF_TEXT
-    pairs = np.insert(pairs, words.offsets[1:][words.lengths == 0], _END_OF_TEXT)
-    return _Features(
-        words,
-        _subwords(vocabulary.to_pylist(), word_hashes, hash_bits),
-        Ragged(pairs, offsets_of(np.maximum(words.lengths, 1))),
-    )
+    subwords = _subwords(vocabulary.to_pylist(), word_hashes, hash_bits)
+    return _Features(words, subwords, Ragged(pairs, words.offsets))
 
 
 def _row_sums(rows: Ragged, amounts: np.ndarray) -> np.ndarray:
@@ -99,9 +98,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _probabilities(texts: pa.Array, row_logits: np.ndarray, hash_bits: int) -> np.ndarray:
     """One line per class, from each table row's logits relative to those of class 0."""
     words, subwords, pairs = _features(texts, hash_bits)
-    counts = _row_sums(words, subwords.lengths) + pairs.lengths
+    counts = np.maximum(words.lengths + pairs.lengths, 1)
     sums = [
-        _row_sums(words, _row_sums(subwords, logits)) + _row_sums(pairs, logits)
+        _row_sums(words, _row_sums(subwords, logits) / subwords.lengths) + _row_sums(pairs, logits)
         for logits in row_logits
     ]
     return _softmax(np.array([np.zeros(len(texts)), *sums]) / counts)
@@ -116,7 +115,7 @@ class SubwordClassifier(NamedTuple):
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the whole text and nothing else.
 
-        Null, empty and blank texts are all scored by the end marker alone. Equal texts tie exactly.
+        Null, empty and blank texts give no evidence and score 0.5. Equal texts tie exactly.
         """
         # The mean and the output layer are linear, so tasks need only the product of both tables.
         row_logits = (self.output[1:] - self.output[0]) @ self.embeddings.T
@@ -160,13 +159,15 @@ def _examples(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.
     for part in text_chunks(texts):
         words, subwords, pairs = _features(part, hash_bits)
         for text in range(len(part)):
-            rows = np.append(subwords.take(words.row(text)).values, pairs.row(text))
-            distinct, counts = np.unique(rows, return_counts=True)
-            yield distinct, (counts / len(rows)).astype(np.float32)
+            codes, counts = np.unique(words.row(text), return_counts=True)
+            own, paired = subwords.take(codes), pairs.row(text)
+            weights = np.append((counts / own.lengths)[own.owners], np.ones(len(paired)))
+            rows, places = np.unique(np.append(own.values, paired), return_inverse=True)
+            yield rows, (np.bincount(places, weights) / weights.sum()).astype(np.float32)
 
 
 def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training()) -> SubwordClassifier:
-    """Descend the cross-entropy one text at a time, with a rate that falls linearly to zero."""
+    """Descend the cross-entropy one text at a time, with rates that fall linearly to zero."""
     random = np.random.default_rng(training.seed)
     examples = list(_examples(texts, training.hash_bits))
     embeddings = np.zeros((1 << training.hash_bits, training.dimensions), np.float32)
@@ -179,10 +180,9 @@ def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training())
         mean = shares @ vectors
         error = _softmax(output @ mean)
         error[labels[turn]] -= 1
-        error *= training.learning_rate * (1 - step / len(order))
-        # Scaled so that the mean of a long text moves as far as that of a short one.
-        embeddings[rows] = vectors - np.outer(shares / (shares @ shares), error @ output)
-        output -= np.outer(error, mean)
+        error *= 1 - step / len(order)
+        embeddings[rows] = vectors - np.outer(shares, training.embedding_rate * (error @ output))
+        output -= training.output_rate * np.outer(error, mean)
     return SubwordClassifier(embeddings, output)
 
 
