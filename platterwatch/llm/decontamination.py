@@ -2,7 +2,9 @@
 
 1. A window of each item's size slides over a document word by word, and gets the SimHash of its
    weighted words from running sums. Sizes are rounded down, by less than a fifth, so that a few
-   serve all items. Every stretch of an item that has the rounded size is fingerprinted.
+   serve all items, and each stretch of an item that has the rounded size is fingerprinted. An
+   item of more than 128 words is covered by overlapping stretches of that size, because common
+   words would give all longer windows much the same fingerprint.
 2. Multi-index blocks return every such fingerprint within the Hamming radius of a window. A copy
    with the same words is at distance zero and is always found; an edited one is found most times.
 3. The passage that the item would cover there is compared with the item exactly. Their similarity
@@ -44,8 +46,8 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}\n]+"
 # Kana and Han characters.
 _UNSPACED = "[぀-ヿ㐀-鿿]"
 _MAX_WEIGHT = 3
-# The votes of a window, at most twice the greatest weight per word, have to fit 16 bits.
-_MAX_WINDOW = 4096
+_MAX_WINDOW = 128
+_LONG_ITEM_STRIDE = 16
 _WINDOWS_AT_ONCE = 4096
 _CHUNK_BYTES = 4 << 20
 
@@ -146,12 +148,18 @@ class _Benchmark:
         for size, first, fingerprints in self._items.windows(np.unique(sizes[sizes > 0]).tolist()):
             starts = first + np.arange(len(fingerprints))
             rows = self._items.rows_of(starts)
-            own = (sizes[rows] == size) & (starts + size <= words.offsets[rows + 1])
-            stretches[size].append((fingerprints[own], rows[own], (starts - words.offsets[rows])[own]))
+            shifts = starts - words.offsets[rows]
+            spare = self._lengths[rows] - size - shifts
+            on_stride = (size < _MAX_WINDOW) | (shifts % _LONG_ITEM_STRIDE == 0) | (spare == 0)
+            own = (sizes[rows] == size) & (spare >= 0) & on_stride
+            stretches[size].append([fingerprints[own].view(np.int64), rows[own], shifts[own]])
         self._classes = {}
         for size, parts in stretches.items():
-            fingerprints, rows, shifts = map(np.concatenate, zip(*parts))
-            self._classes[size] = _SizeClass(BlockIndex(fingerprints, matching.radius), rows, shifts)
+            lines = np.concatenate(parts, axis=1)
+            _, distinct = np.unique(lines[:2], axis=1, return_index=True)
+            fingerprints, rows, shifts = lines.take(distinct, axis=1)
+            index = BlockIndex(fingerprints.view(np.uint64), matching.radius)
+            self._classes[size] = _SizeClass(index, rows, shifts)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The verified passages of each text."""
@@ -180,21 +188,23 @@ class _Benchmark:
         return np.unique(np.concatenate(found, axis=1).T, axis=0).tolist()
 
     def _verify(self, docs: _Texts, row: int, item: int, starts: list[int]) -> Iterator[tuple]:
-        """The item's copies in a text, as word spans. Nearer candidates come first and win."""
-        length = int(self._lengths[item])
+        """The item's copies in a text, as word spans. Of overlapping ones the most similar wins."""
+        length, opening = int(self._lengths[item]), int(self._items.words.offsets[item])
         size = min(self._matching.shingle_words, length)
-        wanted = _shingle_weights(self._items.spell(*self._items.words.offsets[item : item + 2]), size)
+        wanted = _shingle_weights(self._items.spell(opening, opening + length), size)
         first, end = docs.words.offsets[row : row + 2].tolist()
-        taken = set()
+        passages, settled = [], set()
         for start in dict.fromkeys(starts):
-            if start + length // 2 in taken:
-                continue
-            start, stop = max(start, first), min(start + length, end)
-            shared = wanted & _shingle_weights(docs.spell(start, stop), size)
-            similarity = shared.total() / wanted.total()
-            if similarity >= self._matching.min_similarity:
-                taken.update(range(start, stop))
-                yield start - first, stop - first, self._ids[item], similarity
+            if start + length // 2 not in settled:
+                span = range(max(start, first), min(start + length, end))
+                shared = wanted & _shingle_weights(docs.spell(span.start, span.stop), size)
+                passages.append((shared.total() / wanted.total(), span))
+                settled.update(span if shared == wanted else ())
+        taken = set()
+        for similarity, span in sorted(passages, key=lambda one: (-one[0], one[1].start)):
+            if similarity >= self._matching.min_similarity and span[len(span) // 2] not in taken:
+                taken.update(span)
+                yield span.start - first, span.stop - first, self._ids[item], similarity
 
 
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
