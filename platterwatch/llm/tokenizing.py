@@ -14,7 +14,7 @@ from platterwatch.llm.batches import Ragged, offsets_of, text_chunks, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_REMEMBERED_BYTES = 8 << 20
-_ENCODED_BYTES_AT_ONCE = 1 << 13
+_ENCODED_BYTES_AT_ONCE = 1 << 11
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -48,15 +48,18 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.vocabulary_size = tokenizer.get_vocab_size()
         self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        splitter = tokenizer.pre_tokenizer
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._cuts_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and not any(" " in special for special in self._specials)
         )
+        # A byte-level token is spelled with one character per byte.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -78,25 +81,43 @@ class Encoder:
         cut = np.zeros(len(data.values) + 1, bool)
         if self._cuts_words:
             before, after = data.values[:-1], data.values[1:]
-            cut[1:-1] = _ALPHANUMERIC[before] & _OTHER_ASCII[after]
-            cut[:-2] |= (before == ord(" ")) & ~_MAY_START_SPACE[after]
-            for special in self._specials:
-                for row in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                    cut[data.offsets[row] : data.offsets[row + 1]] = False
+            cut[1:-1] = _ALPHANUMERIC.take(before) & _OTHER_ASCII.take(after)
+            cut[:-2] |= (before == ord(" ")) & ~_MAY_START_SPACE.take(after)
+            for row in np.flatnonzero(self._spell_specials(texts)):
+                cut[data.offsets[row] : data.offsets[row + 1]] = False
         cut[data.offsets] = True
         return np.flatnonzero(cut)
 
+    def _spell_specials(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self._specials:
+            found |= np.asarray(pc.match_substring(texts, special))
+        return found
+
     def _learn(self, pieces: pa.Array) -> None:
-        ids, lengths = [], [self._ids.lengths]
-        for chunk in text_chunks(pieces, _ENCODED_BYTES_AT_ONCE):
-            encoded = self._tokenizer.encode(
-                chunk.to_pylist(), is_pretokenized=True, add_special_tokens=False
-            )
-            ids.append(encoded.ids)
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunk)))
-        values = np.append(self._ids.values, np.fromiter(chain.from_iterable(ids), np.uint32))
-        self._known = pa.concat_arrays([self._known, pieces])
-        self._ids = Ragged(values, offsets_of(np.concatenate(lengths)))
+        values, offsets = data = utf8_bytes(pieces)
+        first, second = (values.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
+        is_word = (data.lengths > 1) & (first == ord(" ")) & ~_MAY_START_SPACE[second]
+        is_word &= self._cuts_words & ~self._spell_specials(pieces)
+        words = text_chunks(pieces.filter(is_word), _ENCODED_BYTES_AT_ONCE)
+        others = text_chunks(pieces.filter(~is_word), _ENCODED_BYTES_AT_ONCE)
+        if parts := [*map(self._encode_words, words), *map(self._encode_each, others)]:
+            places = np.argsort(np.argsort(~is_word, kind="stable"))
+            self._ids = Ragged.stack([self._ids, Ragged.stack(parts).take(places)])
+            self._known = pa.concat_arrays([self._known, pieces])
+
+    def _encode_each(self, pieces: pa.Array) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encoded), np.uint32)
+        return Ragged(ids, offsets_of(list(map(len, encoded))))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Words that each start with their space are encoded as one text, which is twice as fast."""
+        data = utf8_bytes(words)
+        text = data.values.tobytes().decode()
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
