@@ -63,7 +63,10 @@ def _defects() -> dict[str, Column]:
 
 
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into the sound ones, typed, and the others, as text with their ``reasons``."""
+    """Split raw rows into the sound ones, typed, and the others, as text with their ``reasons``.
+
+    The others also have ``unparsed``: the line, if the rows came from a file and it had no fields.
+    """
     defects = _defects()
     is_defective = reduce(operator.or_, defects.values())
     sound = raw.where(~is_defective).selectExpr(
@@ -75,4 +78,6 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     found = F.array_compact(F.array(*(F.when(test, reason) for reason, test in defects.items())))
     reasons = F.when(is_header(), F.lit(["header"])).otherwise(found)
-    return sound, raw.where(is_defective).select(*CORE_COLUMNS, reasons.alias("reasons"))
+    unparsed = F.col("unparsed") if "unparsed" in raw.columns else F.lit(None).cast("string")
+    rejected = raw.where(is_defective)
+    return sound, rejected.select(*CORE_COLUMNS, reasons.alias("reasons"), unparsed.alias("unparsed"))

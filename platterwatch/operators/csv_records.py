@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.csv_fields import field_value, split_fields
@@ -30,6 +30,37 @@ def parse_lines(lines: DataFrame, all_fields: bool = False) -> DataFrame:
     )
 
 
+def _later_headers(lines: DataFrame) -> DataFrame:
+    """The ``line`` of every header that is not the first line of its file."""
+    # Other lines are blanked, so they are neither parsed nor told apart.
+    suspects = lines.withColumns(
+        {
+            "row": F.monotonically_increasing_id(),
+            "line": F.when(F.col("line").contains("vault_id"), F.col("line")),
+        }
+    )
+    opens_file = F.row_number().over(Window.partitionBy("file_id").orderBy("split", "row")) == 1
+    return (
+        parse_lines(suspects)
+        .groupBy("file_id", "split", F.when(is_header(), F.col("line")).alias("line"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("times"))
+        .withColumn("times", F.col("times") - opens_file.cast("int"))
+        .where("line IS NOT NULL")
+        .selectExpr("explode(array_repeat(line, int(times))) AS line")
+    )
+
+
+def records_of(lines: DataFrame) -> DataFrame:
+    """One record for every line of ``csv_files.read_lines`` but a header that opens its file.
+
+    A blank line gives a row of nulls. So does a wrongly quoted one, whose text is in ``unparsed``.
+    """
+    records = parse_lines(lines.select("line")).where(~is_header())
+    return records.union(parse_lines(materialize(_later_headers(lines)))).selectExpr(
+        *CORE_COLUMNS, "if(fields IS NULL, line, null) AS unparsed"
+    )
+
+
 def _header_positions(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each file, ``NAME_at``: where its first line first has each name, or null."""
     # Only a line that mentions a name can matter. Blanking the others leaves a few groups per file.
@@ -93,6 +124,12 @@ def _find_copies(lines: DataFrame, files: DataFrame) -> DataFrame:
     return salted_join(digests, originals, ["digest"]).where("copy_of < file_id").drop("digest")
 
 
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """``file_id, copy_of`` for each file whose lines, in order, are those of one with a lesser id."""
+    checksum = F.expr("xxhash64(count(*), bit_xor(xxhash64(line))) AS checksum")
+    return _find_copies(lines, materialize(lines.groupBy("file_id").agg(checksum)))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its headers, kept and dropped lines, its dates, and the file it is a copy of."""
     verdicts = parse_lines(lines).select(

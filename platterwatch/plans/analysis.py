@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,16 @@ from platterwatch.operators import reports
 from platterwatch.operators.cleaning import clean_permissive
 from platterwatch.plans.ingest import RAW_CSV, load_clean, load_raw
 from platterwatch.scratch import materialize
+from platterwatch.sources.formats import format_of
 
 log = logging.getLogger(__name__)
 
 
 class Timing(NamedTuple):
-    """One query on one source. Loading is the whole scan, which the source's queries share."""
+    """One query on one source.
+
+    Loading lasts until the source's first row is there. A run is the whole query with its scan.
+    """
 
     filename: str
     query: str
@@ -41,10 +45,18 @@ class FormatsDisagree(RuntimeError):
     """The stored copies of the clean table do not give the same results."""
 
 
-def _timed(rows: DataFrame) -> tuple[DataFrame, float]:
+def _timed(step: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
     started = time.perf_counter()
-    computed = materialize(rows)
-    return computed, round(time.perf_counter() - started, 3)
+    return step(), round(time.perf_counter() - started, 3)
+
+
+def _opened(spark: SparkSession, data_dir: str, name: str, multiline: bool) -> DataFrame:
+    if name == RAW_CSV:
+        table = clean_permissive(load_raw(spark, data_dir, multiline))
+    else:
+        table = load_clean(spark, data_dir, name)
+    table.isEmpty()
+    return table
 
 
 def _confirm_agreement(results: DataFrame, copies: Sequence[str]) -> None:
@@ -68,22 +80,18 @@ def analyze(
     """
     if not sources:
         raise ValueError(f"Nothing to analyze in {data_dir}")
-    tables = {
-        name: clean_permissive(load_raw(spark, data_dir, multiline))
-        if name == RAW_CSV
-        else load_clean(spark, data_dir, name)
-        for name in sources
-    }
+    for name in sources:
+        format_of(name)
     workers = spark.sparkContext.defaultParallelism
     answers, timings = [], []
-    for name, table in tables.items():
-        loaded, load_seconds = _timed(reports.condense(table))
+    for name in sources:
+        table, load_seconds = _timed(partial(_opened, spark, data_dir, name, multiline))
         computed = {}
-        for query, rows in reports.published_results(loaded).items():
-            computed[query], run_seconds = _timed(rows)
+        for query, rows in reports.published_results(table).items():
+            computed[query], run_seconds = _timed(partial(materialize, rows))
             timings.append(Timing(name, query, workers, load_seconds, run_seconds))
             log.info("%s", timings[-1])
         answers.append(reports.stack_results(computed).select(F.lit(name).alias("source"), "*"))
     results = reduce(DataFrame.union, answers)
-    _confirm_agreement(results, [name for name in tables if name != RAW_CSV])
+    _confirm_agreement(results, [name for name in sources if name != RAW_CSV])
     return Analysis(results, timings)

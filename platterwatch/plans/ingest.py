@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.operators.cleaning import clean_strict, empty_as_null, is_header, validate
-from platterwatch.operators.csv_records import parse_lines, read_sensors_by_header
+from platterwatch.operators.cleaning import clean_strict, empty_as_null, validate
+from platterwatch.operators.csv_records import parse_lines, read_sensors_by_header, records_of
 from platterwatch.session import run_together
-from platterwatch.sources.csv_files import read_lines
+from platterwatch.sources.csv_files import copy_lines, read_lines
 from platterwatch.sources.files import Files
-from platterwatch.sources.formats import is_available, load, store
+from platterwatch.sources.formats import is_available, load, spans_lines, store
+from platterwatch.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 RAW_CSV = "dataset.csv"
 CLEAN_NAME = "filtered"
 CLEAN_TABLE = f"{CLEAN_NAME}.parquet"
+# Takes the clean table's place where reports are corrected or taken back.
+CORRECTED_TABLE = "disk_days"
 SENSOR_TABLE = "sensors.parquet"
 SOUND_TABLE = "sound.parquet"
 QUARANTINE_TABLE = "quarantine.parquet"
@@ -44,8 +47,15 @@ def _finished(spark: SparkSession, path: str) -> str:
 
 
 def load_clean(spark: SparkSession, data_dir: str, name: str = CLEAN_TABLE) -> DataFrame:
-    """The clean table of a data folder, or one of its copies."""
-    return load(spark, _finished(spark, f"{data_dir}/{name}"), schemas.DISK_DAY)
+    """The clean table of a data folder, or one of its copies.
+
+    The folder of a streaming job that ingests or merges reports is a data folder too.
+    """
+    corrected = VersionedTable(spark, f"{data_dir}/{CORRECTED_TABLE}", schemas.DISK_DAY)
+    if name == CLEAN_TABLE and corrected.exists():
+        return corrected.read()
+    table = load(spark, _finished(spark, f"{data_dir}/{name}"), schemas.DISK_DAY)
+    return table.select(*schemas.CORE_COLUMNS)
 
 
 def stored_sources(spark: SparkSession, data_dir: str) -> list[str]:
@@ -54,19 +64,22 @@ def stored_sources(spark: SparkSession, data_dir: str) -> list[str]:
     return [name for name in names if name == RAW_CSV or name.startswith(f"{CLEAN_NAME}.")]
 
 
-def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
-    """The core values of the raw CSV of a data folder, as text; empty fields are null.
+def load_records(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
+    """The raw CSV of a data folder as text, without each file's opening header; empty is null.
 
-    By default each line is a record, so that a huge file is read in parallel and an unclosed quote
-    spoils one line only; such lines are left out, as are headers and blank lines. ``multiline`` is
-    for files as ``formats.store`` writes them: well-formed, with Unix line ends, and with values
-    that may hold line breaks.
+    By default each line is a record, as ``csv_records.records_of`` gives it, so that a huge file is
+    read in parallel and an unclosed quote spoils one line only. ``multiline`` is for well-formed
+    files whose values may hold line breaks.
     """
     path = _finished(spark, f"{data_dir}/{RAW_CSV}")
-    if multiline:
-        return empty_as_null(load(spark, path, schemas.RAW_CORE))
-    records = parse_lines(read_lines(spark, path)).where("line != '' AND fields IS NOT NULL")
-    return records.where(~is_header()).select(*schemas.CORE_COLUMNS)
+    if multiline or spans_lines(spark, path):
+        return empty_as_null(load(spark, path, schemas.RAW_CORE, multiline=True))
+    return records_of(read_lines(spark, path))
+
+
+def load_raw(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
+    """The five core values of :func:`load_records`."""
+    return load_records(spark, data_dir, multiline).select(*schemas.CORE_COLUMNS)
 
 
 def _replace(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -96,7 +109,7 @@ def ingest(
     """Replace the data folder's clean table, its copies and its unchanged copy of the raw lines."""
     require_apart(spark, input_dir, data_dir)
     lines = read_lines(spark, input_dir)
-    keep_raw = partial(lines.select("line").write.mode("overwrite").text, f"{data_dir}/{RAW_CSV}")
+    keep_raw = partial(copy_lines, lines, f"{data_dir}/{RAW_CSV}")
     keep_clean = partial(store_clean, clean_strict(parse_lines(lines)), data_dir, copy_formats)
     run_together(spark, [keep_clean, keep_raw])
 
@@ -113,7 +126,7 @@ def ingest_sensors(
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that :func:`quarantine` set aside, with their reasons."""
-    schema = f"{schemas.RAW_CORE}, reasons array<string>"
+    schema = f"{schemas.RAW_CORE}, reasons array<string>, unparsed string"
     return load(spark, f"{data_dir}/{QUARANTINE_TABLE}", schema)
 
 

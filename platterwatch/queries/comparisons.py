@@ -44,7 +44,7 @@ def check_results(spark: SparkSession, folder: str) -> DataFrame:
     data_dir = new_folder(spark, "data")
     raw = tables.raw_telemetry(spark, folder).select(*CORE_COLUMNS)
     store(raw, f"{data_dir}/{ingest.RAW_CSV}")
-    return check.check(ingest.load_raw(spark, data_dir, multiline=True)).drop("first_mismatch")
+    return check.check(ingest.load_raw(spark, data_dir)).drop("first_mismatch")
 
 
 CHECK_RESULTS_SQL = " UNION ALL ".join(
@@ -105,7 +105,7 @@ def analyze_formats(spark: SparkSession, folder: str) -> DataFrame:
     keep_raw = partial(store, raw, f"{data_dir}/{ingest.RAW_CSV}")
     keep_clean = partial(ingest.store_clean, clean, data_dir)
     _, copies = run_together(spark, [keep_raw, keep_clean])
-    outcome = analysis.analyze(spark, data_dir, [*copies, ingest.RAW_CSV], multiline=True)
+    outcome = analysis.analyze(spark, data_dir, [*copies, ingest.RAW_CSV])
     Files(spark).write_text(f"{data_dir}/timings.csv", outcome.timings_csv())
     return outcome.results.where("NOT endswith(source, '.avro')")
 

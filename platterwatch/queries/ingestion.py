@@ -148,7 +148,7 @@ def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     data_dir = new_folder(spark, "data")
     ingest.quarantine(tables.raw_telemetry(spark, folder), data_dir)
-    return ingest.load_quarantine(spark, data_dir)
+    return ingest.load_quarantine(spark, data_dir).drop("unparsed")
 
 
 QUARANTINE_RAW_ROWS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_PIECE = 1_000_000
+_LAYOUT = ("file_id", "piece")
 
 
 def _number_in_path(name: str) -> Column:
@@ -26,7 +27,8 @@ def file_id() -> Column:
 
 def place_of_split() -> Column:
     """Orders the splits in which Spark reads one delivery."""
-    return F.struct(_number_in_path("piece").alias("piece"), "_metadata.file_block_start")
+    piece = F.zeroifnull(_number_in_path("piece")).alias("piece")
+    return F.struct(piece, "_metadata.file_name", "_metadata.file_block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,6 +41,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def copy_lines(lines: DataFrame, folder: str) -> None:
+    """Replace a folder by what :func:`read_lines` gave, each delivery apart and in its order."""
+    (
+        lines.select("*", "split.piece", F.monotonically_increasing_id().alias("row"))
+        .sortWithinPartitions(*_LAYOUT, "row")
+        .select(*_LAYOUT, "line")
+        .write.partitionBy(*_LAYOUT)
+        .mode("overwrite")
+        .text(folder)
+    )
+
+
 def listing_digest(spark: SparkSession, folder: str) -> str:
     """A text that changes when a file below ``folder`` comes, goes or changes. Reads no content."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
@@ -49,11 +63,11 @@ def listing_digest(spark: SparkSession, folder: str) -> str:
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived ``file_id, line_no, line`` rows back as files into a new folder.
 
-    Each file id gives one file, cut into pieces only if it is too long for one task.
+    Each file id gives one file. So that no task has to sort a huge one, it continues in a further
+    piece at every multiple of ``LINES_PER_PIECE`` in its line numbers. Readers join the pieces.
     """
-    layout = ["file_id", "piece"]
     line = F.col("line")
-    opens_piece = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
+    opens_piece = F.row_number().over(Window.partitionBy(*_LAYOUT).orderBy("line_no")) == 1
     # Readers drop one mark at the start of a file, so a line's own mark needs another before it.
     signed = F.when(
         opens_piece & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
@@ -61,8 +75,8 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     (
         lines.withColumn("piece", F.expr(f"line_no div {LINES_PER_PIECE}"))
         .withColumn("line", signed.otherwise(line))
-        .sortWithinPartitions(*layout, "line_no")
-        .select(*layout, "line")
-        .write.partitionBy(*layout)
+        .sortWithinPartitions(*_LAYOUT, "line_no")
+        .select(*_LAYOUT, "line")
+        .write.partitionBy(*_LAYOUT)
         .text(folder)
     )

@@ -59,6 +59,11 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, path: str, n_bytes: int) -> bytes:
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def write_text(self, path: str, text: str) -> None:
         system, location = self._locate(path)
         with closing(system.create(location, True)) as stream:

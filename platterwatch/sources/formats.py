@@ -1,10 +1,15 @@
 """Loading and storing tables in the format that their path's extension names."""
 
+import re
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from platterwatch.sources.files import Files
 
 FORMATS = ("parquet", "csv", "avro", "json")
 
@@ -15,19 +20,21 @@ _AVRO_SOURCES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Values may hold line breaks, so a file cannot be split among tasks and must not grow too long.
-_CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "maxRecordsPerFile": "2000000"}
+# If values hold line breaks, a file cannot be split among tasks, so it must not grow too long.
+_CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "2000000"}
 _CSV_READ_OPTIONS = {
     **_CSV_DIALECT,
-    "multiLine": "true",
     # Two Unicode noncharacters. With a null marker that no text holds, an empty field still reads
     # as null while "" stays empty text.
     "nullValue": "\uffff\ufffe",
 }
+# Lies in a CSV folder in which some value holds a line break.
+_MULTILINE_MARKER = "_MULTILINE"
+_CRLF_HEADER = re.compile(rb"[^\x00-\x1f]+\r\n")
+_MAX_HEADER_BYTES = 1 << 16
 
 
 def format_of(path: str) -> str:
@@ -68,14 +75,46 @@ def store(rows: DataFrame, path: str, mode: str = "error", file_format: str | No
     ``mode`` is Spark's save mode. By default a path that exists is an error.
     """
     file_format = file_format or format_of(path)
-    options = _CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    rows.write.save(path, _source(rows.sparkSession, file_format), mode, **options)
+    if file_format != "csv":
+        rows.write.save(path, _source(rows.sparkSession, file_format), mode)
+        return
+    seen = Observation()
+    text = F.concat_ws("", *(rows[name] for name, kind in rows.dtypes if kind == "string"))
+    broken = F.count_if(text.contains("\n") | text.contains("\r"))
+    rows.observe(seen, broken.alias("broken")).write.save(path, "csv", mode, **_CSV_WRITE_OPTIONS)
+    if seen.get["broken"]:
+        Files(rows.sparkSession).write_text(f"{path}/{_MULTILINE_MARKER}", "")
+
+
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`store` has written a value with a line break into this CSV folder."""
+    return Files(spark).exists(f"{path}/{_MULTILINE_MARKER}")
+
+
+def _has_crlf_files(table: DataFrame) -> bool:
+    files = Files(table.sparkSession)
+    starts = (files.read_start(unquote(path), _MAX_HEADER_BYTES) for path in table.inputFiles())
+    return all(map(_CRLF_HEADER.match, starts))
 
 
 def load(
-    spark: SparkSession, path: str, schema: str | None = None, file_format: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    file_format: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read a stored table. Without a schema, CSV and JSON cost an extra pass to infer one."""
+    """Read a stored table. Without a schema, CSV and JSON cost an extra pass to infer one.
+
+    CSV lines may end in LF or CRLF. A large file is split among tasks, unless its values hold line
+    breaks. :func:`store` records that; for files from elsewhere, say so with ``multiline``.
+    """
     file_format = file_format or format_of(path)
-    options = {**_CSV_READ_OPTIONS, "inferSchema": schema is None} if file_format == "csv" else {}
-    return spark.read.load(path, _source(spark, file_format), schema, **options)
+    if file_format != "csv":
+        return spark.read.load(path, _source(spark, file_format), schema)
+    multiline = multiline or spans_lines(spark, path)
+    options = {**_CSV_READ_OPTIONS, "inferSchema": schema is None, "multiLine": multiline}
+    # Left to find the line end itself, Spark turns a CRLF inside a value into an LF.
+    if multiline and _has_crlf_files(spark.read.text(path)):
+        options["lineSep"] = "\r\n"
+    return spark.read.load(path, "csv", schema, **options)

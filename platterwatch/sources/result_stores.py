@@ -39,7 +39,7 @@ class FolderStore:
         store(rows, self.path(name), mode, self.file_format)
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        return load(spark, self.path(name), schema, self.file_format)
+        return load(spark, self.path(name), schema, self.file_format, multiline=True)
 
 
 @dataclass(frozen=True)
