@@ -41,12 +41,31 @@ def differences(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def summarize(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: both sizes, the number of mismatches, ``ok`` and the mismatch with the least key."""
-    mismatch = f"if(kind = 'same', null, struct({', '.join(keys)}, left, right))"
-    return match_rows(left, right, keys).selectExpr(
-        "count(left) AS n_left",
-        "count(right) AS n_right",
-        "count_if(kind != 'same') AS n_mismatch",
-        "count_if(kind != 'same') = 0 AS ok",
-        f"to_json(min({mismatch}), map('ignoreNullFields', 'false')) AS first_mismatch",
+    """One row: both sizes, the number of mismatched keys, ``ok`` and the least such key.
+
+    Keys may repeat. One matches only if both sides have each of its rows equally often, and a
+    mismatch shows for each side a row that it has more often than the other.
+    """
+    values = F.struct(*(name for name in left.columns if name not in keys)).alias("values")
+    mismatched = "left IS NOT NULL OR right IS NOT NULL"
+    mismatch = f"if({mismatched}, struct({', '.join(keys)}, left, right), null)"
+    return (
+        left.select(*keys, values, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, values, F.lit(False)))
+        .groupBy(*keys, "values")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("max(if(n_left > n_right, values, null)) AS left"),
+            F.expr("max(if(n_right > n_left, values, null)) AS right"),
+            F.sum("n_left").alias("n_left"),
+            F.sum("n_right").alias("n_right"),
+        )
+        .selectExpr(
+            "zeroifnull(sum(n_left)) AS n_left",
+            "zeroifnull(sum(n_right)) AS n_right",
+            f"count_if({mismatched}) AS n_mismatch",
+            f"count_if({mismatched}) = 0 AS ok",
+            f"to_json(min({mismatch}), map('ignoreNullFields', 'false')) AS first_mismatch",
+        )
     )

@@ -1,7 +1,7 @@
 """The check job: do two ways of getting the published results agree?"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from platterwatch.operators import reports
 from platterwatch.operators.compare import as_model_set, summarize
 from platterwatch.operators.policy_diffs import condense_both_ways
-from platterwatch.plans.save import load_saved
+from platterwatch.plans.save import load_saved, load_saved_in_order
 from platterwatch.scratch import materialize
 from platterwatch.sources.result_stores import ResultStore
 
@@ -27,9 +27,12 @@ def describe(outcome: Row) -> str:
     return f"Check {outcome.check}: {finding}"
 
 
-def _run_checks(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame]) -> DataFrame:
+def _run_checks(
+    left: Mapping[str, DataFrame], right: Mapping[str, DataFrame], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Compare each result by ``keys``, or else by its own."""
     checks = (
-        summarize(left[name], right[name], layout.keys).selectExpr(f"'{name}' AS check", "*")
+        summarize(left[name], right[name], keys or layout.keys).selectExpr(f"'{name}' AS check", "*")
         for name, layout in reports.LAYOUTS.items()
     )
     outcomes = materialize(reduce(DataFrame.union, checks))
@@ -61,3 +64,20 @@ def check_saved(spark: SparkSession, left: ResultStore, right: ResultStore) -> D
         return saved | {reports.TOP_VAULTS: vaults}
 
     return _run_checks(comparable(left), comparable(right))
+
+
+def check_order(spark: SparkSession, left_dir: str, right_dir: str) -> DataFrame:
+    """Like :func:`check_saved`, for two folders of CSV results compared ``place`` by place from 0.
+
+    People read these files from the top, so rows in another order are a mismatch too.
+    """
+
+    def comparable(results_dir: str) -> dict[str, DataFrame]:
+        rows = materialize(
+            load_saved_in_order(spark, results_dir)
+            .withColumn("list_of_models", as_model_set("list_of_models"))
+            .selectExpr("position - 1 AS place", "* EXCEPT (position)")
+        )
+        return {name: rows.where(rows["result"] == name).drop("result") for name in reports.LAYOUTS}
+
+    return _run_checks(comparable(left_dir), comparable(right_dir), ["place"])
