@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.models import features
-from platterwatch.operators.joins import lookup_join
+from platterwatch.operators.joins import prune
 from platterwatch.operators.sensors import dated_readings
-from platterwatch.schemas import CORE_COLUMNS
 from platterwatch.scratch import materialize
 
 HORIZON_DAYS = 30
@@ -48,11 +47,10 @@ def predict(raw: DataFrame, cutoff: datetime.date, model: LinearRegressionModel)
 def backtest(raw: DataFrame, cutoff: datetime.date) -> tuple[LinearRegressionModel, DataFrame]:
     """Fit to the failures before ``cutoff``, and set its predictions beside the later ones.
 
-    Only disks that failed take part in either step, so the others are dropped before any shuffle.
+    Only disks that failed take part in either step, so the others are pruned before any shuffle.
     """
     failures = materialize(_first_failures(raw))
-    used = raw.select(*CORE_COLUMNS, *features.SENSORS)
-    of_failed_disks = lookup_join(used, failures.select("serial_number"), ["serial_number"])
+    of_failed_disks = prune(raw, failures, ["serial_number"])
     model = _fit(of_failed_disks, failures, cutoff)
     tested = _last_days(predict(of_failed_disks, cutoff, model), failures, "days_left")
     return model, tested.select("serial_number", "date", "days_left", "predicted_days")

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.models import features
+from platterwatch.operators.disks import SILENT_AFTER_DAYS
 from platterwatch.operators.ordering import top_per_group
 from platterwatch.operators.sensors import WARNING_DAYS
+from platterwatch.scratch import materialize
 
 HIGH_RISK = 0.25
 REGULARIZATION = 1e-4
@@ -50,8 +52,13 @@ def explain(
 ) -> DataFrame:
     """For each disk at high risk on its latest day, the sensors that raise the risk, worst first.
 
-    ``level`` and ``rise`` are what an operator can check on the disk. ``odds_factor`` is the factor
-    by which the sensor multiplies the odds of failure, compared with no errors and no warming.
+    Disks that are still ``in_service`` on the latest day of the data come first, by falling risk.
+    The ``status`` of the others is ``failed`` or, after three days without a report, ``silent``.
+
+    ``level`` is not one day's reading: over the last four days, it is a counter's greatest reading
+    or the mean temperature. ``rise`` is its gain in those days, or over the month's mean
+    temperature. ``odds_factor`` is the factor by which the sensor multiplies the odds of failure,
+    compared with no errors and no warming.
     """
     model = LogisticRegressionModel.load(model_path)
     parts = features.contributions(list(model.coefficients))
@@ -59,17 +66,25 @@ def explain(
         f"'{name}', double({name}_level), double({name}_rise), exp({part})"
         for name, part in parts.items()
     )
-    causes = (
+    last_days = materialize(
         _with_risk(raw, cutoff, model)
         .withColumn("next_day", F.lead("day").over(features.disk_calendar()))
-        .where(f"next_day IS NULL AND risk >= {min_risk}")
+        .where("next_day IS NULL")
+    )
+    days_behind = F.datediff(last_days.agg(F.max("date")).scalar(), "date")
+    status = F.when(F.col("failed"), "failed").when(days_behind >= SILENT_AFTER_DAYS, "silent")
+    causes = (
+        last_days.where(F.col("risk") >= min_risk)
+        .withColumn("status", status.otherwise("in_service"))
         .selectExpr(
             "serial_number",
             "date",
             "risk",
-            "failed",
+            "status",
             f"stack({len(parts)}, {per_sensor}) AS (sensor, level, rise, odds_factor)",
         )
         .where("odds_factor > 1")
     )
-    return top_per_group(causes, ["serial_number"], [F.desc("odds_factor"), "sensor"], len(parts))
+    ranked = top_per_group(causes, ["serial_number"], [F.desc("odds_factor"), "sensor"], len(parts))
+    out_of_service = F.col("status") != "in_service"
+    return ranked.orderBy(out_of_service, F.desc("risk"), "serial_number", "position")

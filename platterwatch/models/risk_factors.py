@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.operators.joins import fits_broadcast, salted_join
+from platterwatch.operators.joins import fits_broadcast, hot_keys, salted_join
 from platterwatch.operators.rates import exposure
 from platterwatch.scratch import materialize
 
@@ -23,11 +23,12 @@ def _with_model_factors(cells: DataFrame, iterations: int) -> DataFrame:
     models = materialize(cells.groupBy("model").agg(plain_rate))
     # The models stay the same throughout, so one measurement holds for every iteration.
     few_models = fits_broadcast(models)
+    common_models = {} if few_models else hot_keys(cells, ["model"])
 
     def attach(models: DataFrame) -> DataFrame:
         if few_models:
             return cells.join(F.broadcast(models), "model")
-        return salted_join(cells, models, ["model"])
+        return salted_join(cells, models, ["model"], hot=common_models)
 
     vault = Window.partitionBy("vault_id")
     vault_factor = _vault_factor(

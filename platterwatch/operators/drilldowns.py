@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.operators.joins import lookup_join, salted_join
+from platterwatch.operators.joins import join_on, prune, salted_join
 from platterwatch.operators.ordering import top_per_group
 from platterwatch.operators.reports import RANKING_SIZE, bursts, worst_first
 from platterwatch.scratch import materialize
@@ -28,11 +28,12 @@ def burst_day_disks(disk_days: DataFrame) -> DataFrame:
         .groupBy(*VAULT_DAY, "serial_number", "model")
         .agg(F.sum("failure").alias("failure"), F.expr("count_if(failure > 0) AS failing_reports"))
     )
-    sized_bursts = (
-        lookup_join(disk_days.select(*VAULT_DAY, "serial_number"), bursts(failures), VAULT_DAY)
-        .groupBy(*VAULT_DAY, "count")
+    sizes = (
+        prune(disk_days, bursts(failures), VAULT_DAY)
+        .groupBy(*VAULT_DAY)
         .agg(F.count_distinct("serial_number").alias("vault_disks"))
     )
+    sized_bursts = join_on(bursts(failures), sizes, VAULT_DAY)
     return salted_join(failures.where("failing_reports > 0"), sized_bursts, VAULT_DAY).select(
         *VAULT_DAY, "serial_number", "model", "count", "failing_reports", "vault_disks"
     )

@@ -12,6 +12,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Below this, a key is not worth spreading however large its share.
 MIN_HOT_ROWS = 200
 _BYTES_PER_FIELD = 16
+# A Bloom filter has up to 2^21 words of 64 bits, and a key sets four bits in one of them.
+_FILTER_WORD_BITS = 21
+_BITS_PER_KEY = 4
 
 
 def unused_name(wish: str, *tables: DataFrame) -> str:
@@ -77,6 +80,22 @@ def salted_join(
     return join_on(salted, copies, [*keys, salt], how).drop(salt)
 
 
+def prune(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and some others, without shuffling any of them.
+
+    The keys, which must have the same types on both sides, are broadcast as a Bloom filter with at
+    most 16 MiB of bits. It lets one in a hundred other rows pass at ten million keys, and more
+    beyond that. So use it only to lighten an aggregation that would be right without it.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
+    places = (f"int(shiftright({hashed}, {6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(materialize(bloom)), passes, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of numbers, dates and text is small enough for every executor."""
     fixed = _BYTES_PER_FIELD * (len(table.columns) + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.parsing import parse_flag, parse_reading
 from platterwatch.operators.disks import calendars, register
 from platterwatch.operators.joins import salted_join
+from platterwatch.scratch import materialize
 
 HOURS_PER_YEAR = 8760
 # Turns failures per disk-day into percent per year.
@@ -47,7 +48,7 @@ def exposure(disk_days: DataFrame, *keys: str) -> DataFrame:
 
 def vault_excess_failures(disk_days: DataFrame) -> DataFrame:
     """Each vault's failures against those that its mix of models has across the fleet."""
-    cells = exposure(disk_days.where("vault_id IS NOT NULL"), "vault_id", "model")
+    cells = materialize(exposure(disk_days.where("vault_id IS NOT NULL"), "vault_id", "model"))
     model_rates = cells.groupBy("model").agg(F.expr("sum(failures) / sum(reports) AS rate"))
     return (
         salted_join(cells, model_rates, ["model"])

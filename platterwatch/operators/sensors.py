@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.parsing import computed_once, parse_date, parse_reading, parse_vault_id
 from platterwatch.operators.corrections import DISK_DAY_KEY, HAS_DISK_AND_DAY
-from platterwatch.operators.joins import lookup_join
+from platterwatch.operators.joins import prune, salted_join
 from platterwatch.operators.ordering import rows_before, with_running_total
 from platterwatch.schemas import ERROR_COUNTERS
 from platterwatch.scratch import materialize
@@ -95,20 +95,20 @@ def overheating_disks(raw: DataFrame, margin_c: int = OVERHEATING_MARGIN_C) -> D
     """The disks that ran ``margin_c`` or more above their vault's exact median of that day.
 
     Medians come from a histogram of whole degrees, which is small however large the vault. Only
-    its few bars that are too hot are then looked up among the rows.
+    the rows in its few bars that are too hot are then gathered by disk a second time.
     """
     vault_day = ["date", "vault_id"]
     bar = [*vault_day, "temperature_c"]
 
-    def per_disk(rows: DataFrame, *keys: str) -> DataFrame:
+    def per_disk(rows: DataFrame) -> DataFrame:
         hottest = F.max("temperature_c").alias("temperature_c")
-        return rows.groupBy(*vault_day, "serial_number", *keys).agg(hottest)
+        return rows.groupBy(*vault_day, "serial_number").agg(hottest)
 
     measured = temperatures(raw).where("serial_number IS NOT NULL")
     up_to_here = Window.partitionBy(*vault_day).orderBy("temperature_c")
     all_bars = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     disks = F.sum("count")
-    too_hot = (
+    too_hot = materialize(
         per_disk(measured)
         .groupBy(*bar)
         .count()
@@ -117,7 +117,7 @@ def overheating_disks(raw: DataFrame, margin_c: int = OVERHEATING_MARGIN_C) -> D
         .select(*bar, F.min("temperature_c").over(all_bars).alias("vault_median"))
         .where(f"temperature_c >= vault_median + {margin_c}")
     )
-    hot = per_disk(lookup_join(measured, too_hot, bar), "vault_median")
+    hot = salted_join(materialize(per_disk(prune(measured, too_hot, bar))), too_hot, bar)
     return hot.select(*vault_day, "serial_number", "temperature_c", "vault_median")
 
 
@@ -140,9 +140,8 @@ def error_counter_increases(raw: DataFrame) -> DataFrame:
     Most disks never report anything but zeros, and are left out before any days are put in order.
     """
     reports_errors = " OR ".join(f"{name} != '0'" for name in ERROR_COUNTERS)
-    ailing = raw.where(reports_errors).select("serial_number").distinct()
     return (
-        daily_readings(lookup_join(raw, ailing, ["serial_number"]), ERROR_COUNTERS)
+        daily_readings(prune(raw, raw.where(reports_errors), ["serial_number"]), ERROR_COUNTERS)
         .withColumn("counters", F.array(*map(_beside_previous, ERROR_COUNTERS)))
         .select("serial_number", F.inline("counters"))
         .where("reading > previous_reading")

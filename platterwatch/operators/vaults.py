@@ -124,7 +124,7 @@ def exchange_groups(disk_days: DataFrame) -> DataFrame:
         .agg(F.expr("sum(coalesce(failure, 0)) AS failures"))
     )
     roots = connected_components(_moves(stays.where("serial_number IS NOT NULL")))
-    vaults = (
+    vaults = materialize(
         stays.groupBy("vault_id")
         .agg(F.sum("failures").alias("failures"))
         .join(roots.toDF("vault_id", "root"), "vault_id", "left")
