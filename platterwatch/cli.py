@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 
 from platterwatch import commands
-from platterwatch.functions.periods import DEFAULT_PERIOD, PERIODS
+from platterwatch.functions.parts import PERIODS, Layout
 from platterwatch.models.features import SENSORS
 from platterwatch.operators.dashboards import PANELS
 from platterwatch.plans.save import MODES
@@ -23,6 +23,8 @@ _SHARED = {
     "--state": {"required": True, "help": "folder of the job's progress and tables"},
     "--readings": {"required": True, "help": "Parquet table of raw or typed sensor readings"},
     "--model": {"required": True, "help": "path of the saved model"},
+    "--tables": {"required": True, "help": "folder of the fleet's Parquet tables"},
+    "--buckets": {"type": int, "help": f"of new tables; default {Layout().buckets}"},
     "--multiline": {"action": "store_true", "help": "values of the raw CSV may span lines"},
     "--output": {"help": "store all rows at this new path, whose extension names the format"},
     "location": {"choices": LOCATIONS, "help": "hdfs is CSV on any file system"},
@@ -59,6 +61,8 @@ def _add_batch_commands(add: AddCommand) -> None:
     run = add("run", commands.run_flow, "--input", "--data")
     run.add_argument("--results", required=True, help="folder of the CSV results")
 
+    add("retract", commands.retract_files, *_RESULT_STORE, "--tables", "--data", "--buckets", "--output")
+
     add("check", commands.check_policies, "--data", "--multiline")
     add("compare", commands.compare_results).add_argument("folders", nargs=2, metavar="RESULTS")
 
@@ -79,10 +83,11 @@ def _add_dashboard_commands(add: AddCommand) -> None:
 
 
 def _add_stream_commands(add: AddCommand) -> None:
-    stream = add("stream", commands.run_stream, "--input", "--state", "--output")
+    stream = add("stream", commands.run_stream, "--input", "--state", "--buckets", "--output", "--option")
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--data", help=_SHARED["--data"]["help"])
-    stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {DEFAULT_PERIOD}")
+    stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {Layout().period}")
+    stream.add_argument("--results", nargs=2, metavar=("LOCATION", "TARGET"), help="as for save")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
     stream.add_argument("--max-batch-bytes", type=int, help="work off a backlog in such batches")
     stream.add_argument("--state-partitions", type=int, help="of a new job; about one per core")
@@ -101,9 +106,8 @@ def _add_model_commands(add: AddCommand) -> None:
 
 
 def _add_query_commands(add: AddCommand) -> None:
-    query = add("query", commands.run_query, "--output")
+    query = add("query", commands.run_query, "--tables", "--output")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--tables", required=True, help="folder of the fleet's Parquet tables")
 
     queries = add("queries", commands.describe_queries)
     queries.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")

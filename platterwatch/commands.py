@@ -10,20 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterwatch.functions.parts import Layout
 from platterwatch.models import failure_risk
 from platterwatch.operators import dashboards
-from platterwatch.plans import analysis, check, flow, ingest, save
+from platterwatch.plans import analysis, check, flow, ingest, retract, save
 from platterwatch.queries.catalog import QUERIES
 from platterwatch.session import get_session
+from platterwatch.sources import tables
 from platterwatch.sources.formats import format_of, load, store
-from platterwatch.sources.result_stores import FolderStore, ResultStore, open_store
-from platterwatch.streaming import fleet, incidents, rankings
+from platterwatch.sources.result_stores import ResultStore, open_store
+from platterwatch.streaming import fleet, incidents, publishing, rankings
 from platterwatch.streaming.ingest import CsvIngestion, FeedMerge, ReportRouting
 from platterwatch.streaming.job import JobWithHistory, unused_folders
 
 STREAM_JOBS = {
     "ingest": CsvIngestion,
     "merge": FeedMerge,
+    "publish-files": publishing.FilePublishing,
+    "publish-feed": publishing.CorrectionPublishing,
     "routes": ReportRouting,
     "bursts": rankings.LiveBursts,
     "top-models": rankings.CorrectedTopModels,
@@ -62,6 +66,11 @@ def _telemetry(args: Namespace) -> DataFrame:
     return table.withColumns({name: table[name].cast("string") for name in table.columns})
 
 
+def _layout(args: Namespace) -> Layout | None:
+    chosen = {name: value for name in Layout._fields if (value := vars(args).get(name)) is not None}
+    return Layout(**chosen) if chosen else None
+
+
 def _exit_status(outcomes: DataFrame) -> int:
     return 0 if outcomes.where("NOT ok").isEmpty() else 1
 
@@ -78,7 +87,7 @@ def ingest_sensors(args: Namespace) -> None:
 
 def quarantine_rows(args: Namespace) -> None:
     """Split the raw rows into a sound and a quarantined table, and report the reasons."""
-    ingest.quarantine(ingest.load_raw(_spark(args), args.data, args.multiline), args.data)
+    ingest.quarantine(ingest.load_records(_spark(args), args.data, args.multiline), args.data)
 
 
 def save_results(args: Namespace) -> None:
@@ -103,9 +112,18 @@ def check_policies(args: Namespace) -> int:
 
 
 def compare_results(args: Namespace) -> int:
-    """Compare two folders of saved CSV results; exit with 1 if they differ."""
-    left, right = (FolderStore(folder, "csv") for folder in args.folders)
-    return _exit_status(check.check_saved(_spark(args), left, right))
+    """Compare two folders of saved CSV results row by row; exit with 1 if they differ."""
+    return _exit_status(check.check_order(_spark(args), *args.folders))
+
+
+def retract_files(args: Namespace) -> None:
+    """Take files that were delivered twice out of the clean table, and save the results."""
+    sink, target, spark = _sink(args), _result_store(args), _spark(args)
+    lines = tables.csv_lines(spark, args.tables)
+    deliveries = retract.Deliveries(spark, args.data, _layout(args))
+    if not deliveries.table.exists():
+        deliveries.store(lines)
+    sink(deliveries.retract(lines, target).where("change != 'none'"))
 
 
 def analyze_formats(args: Namespace) -> None:
@@ -135,11 +153,14 @@ def run_stream(args: Namespace) -> None:
     """Run a streaming job until it has caught up, or with --every for good."""
     job_type = STREAM_JOBS[args.job]
     if issubclass(job_type, JobWithHistory) != bool(args.data):
-        raise ValueError("--data is needed by the jobs merge and moved-disks, and by no other")
+        raise ValueError("--data is needed by merge, publish-feed and moved-disks, and by no other")
     if args.every and args.output:
         raise ValueError("--output needs a job that ends, so leave out --every")
+    if args.results and not issubclass(job_type, publishing.PublishingJob):
+        raise ValueError("--results is only for the jobs publish-files and publish-feed")
     sink = _sink(args)
-    job = job_type(_spark(args), args.state, args.period)
+    target = {"results": open_store(*args.results, dict(args.option))} if args.results else {}
+    job = job_type(_spark(args), args.state, _layout(args), **target)
     if args.data:
         job.begin_with(ingest.load_clean(job.spark, args.data))
     running = job.start(args.input, args.every, args.max_batch_bytes, args.state_partitions)

@@ -1,5 +1,8 @@
 """Settling several reports about the same disk and day."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +48,37 @@ def latest_reports(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_reports(stored: DataFrame, feed: DataFrame) -> DataFrame:
+class Merge(NamedTuple):
+    """The stored rows that a batch leaves alone, those that it competes with, and who wins."""
+
+    untouched: DataFrame
+    contested: DataFrame
+    winners: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.untouched.unionByName(self.winners)
+
+
+def merge_by_key(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> Merge:
+    """Let ``settle`` decide among a batch and the stored rows with its keys. No others are sorted."""
+    in_batch = batch.select(*keys).distinct().withColumn("in_batch", F.lit(True))
+    marked = lookup_join(stored, in_batch, keys, "left")
+    untouched, contested = (
+        marked.where(side).drop("in_batch") for side in ("in_batch IS NULL", "in_batch")
+    )
+    return Merge(untouched, contested, settle(contested.unionByName(batch)))
+
+
+def merge_reports(stored: DataFrame, feed: DataFrame) -> Merge:
     """Let the latest report of each disk and day replace all stored rows for it.
 
     ``stored`` has the feed's columns, with a null ``report_id`` on rows that no report has replaced
     yet. Earlier winners compete again, so batches can be merged in any order and more than once.
-
-    Most reports are new and replace nothing. The few keys that both sides have are found first, so
-    the stored rows need not be gathered by key, however often one of them is repeated.
     """
-    original = stored.where("report_id IS NULL")
-    stored_keys, feed_keys = (rows.select(*DISK_DAY_KEY).distinct() for rows in (original, feed))
-    replaced = stored_keys.join(feed_keys, DISK_DAY_KEY)
-    winners = latest_reports(stored.where("report_id IS NOT NULL").unionByName(feed))
-    return lookup_join(original, replaced, DISK_DAY_KEY, "left_anti").unionByName(winners)
+    return merge_by_key(stored, feed.where(HAS_DISK_AND_DAY), DISK_DAY_KEY, latest_reports)
 
 
 def as_unreported(disk_days: DataFrame) -> DataFrame:

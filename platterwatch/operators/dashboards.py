@@ -18,12 +18,19 @@ from platterwatch.operators.reports import (
     TOP_MODELS,
     TOP_VAULTS,
     VAULT_DAYS,
+    stack_results,
     worst_first,
 )
 
 # A day counts as its midnight. A null date passes only a window that is open at both ends.
 _IN_TIME_WINDOW = """(time_from IS NULL OR CAST(date AS timestamp_ntz) >= time_from)
                  AND (time_to IS NULL OR CAST(date AS timestamp_ntz) <= time_to)"""
+# What a row has to meet on each dashboard besides being among the chosen vaults or models.
+_CONDITIONS = {
+    VAULT_DAYS: _IN_TIME_WINDOW,
+    TOP_MODELS: "true",
+    TOP_VAULTS: f"models IS NULL OR arrays_overlap(models, split(list_of_models, '{MODEL_SEPARATOR}'))",
+}
 
 
 def single_view(
@@ -84,33 +91,34 @@ def _chosen(rows: DataFrame, column: str, views: DataFrame, choices: str) -> Dat
     )
 
 
-def _views_of(views: DataFrame, dashboard: str) -> DataFrame:
-    return views.where(F.col("dashboard") == dashboard)
+def _selected(saved: Mapping[str, DataFrame], views: DataFrame, dashboard: str) -> DataFrame:
+    """The saved rows that each view of one dashboard selects, with its ``view_id``."""
+    rows, views = saved[dashboard], views.where(F.col("dashboard") == dashboard)
+    choice = ("model", views, "models") if dashboard == TOP_MODELS else ("vault_id", views, "vaults")
+    return _chosen(rows, *choice).where(_CONDITIONS[dashboard]).select("view_id", *rows.columns)
 
 
 def vault_series(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:
     """The points of each view's time series. Its vaults share one series and are not added up."""
-    return (
-        _chosen(saved[VAULT_DAYS], "vault_id", _views_of(views, VAULT_DAYS), "vaults")
-        .where(_IN_TIME_WINDOW)
-        .selectExpr("view_id", "CAST(date AS timestamp_ntz) AS date", "count")
-    )
+    points = _selected(saved, views, VAULT_DAYS)
+    return points.selectExpr("view_id", "CAST(date AS timestamp_ntz) AS date", "count")
 
 
 def model_bars(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:
     """The saved model ranking, narrowed to each view's models."""
-    bars = _chosen(saved[TOP_MODELS], "model", _views_of(views, TOP_MODELS), "models")
-    return bars.select("view_id", "model", "failures_count")
+    return _selected(saved, views, TOP_MODELS)
 
 
 def vault_bars(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:
     """The ranked vaults that each view chose and in which any of its models failed."""
-    return (
-        _chosen(saved[TOP_VAULTS], "vault_id", _views_of(views, TOP_VAULTS), "vaults")
-        .withColumn("list_of_models", F.split("list_of_models", MODEL_SEPARATOR))
-        .where("models IS NULL OR arrays_overlap(models, list_of_models)")
-        .select("view_id", "vault_id", "failures_count", "list_of_models")
-    )
+    bars = _selected(saved, views, TOP_VAULTS)
+    return bars.withColumn("list_of_models", F.split("list_of_models", MODEL_SEPARATOR))
+
+
+def all_panels(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:
+    """What every view selects on its dashboard, as saved, in the form of ``stack_results``."""
+    stacked = stack_results({name: _selected(saved, views, name) for name in saved}, "view_id")
+    return stacked.selectExpr("view_id", "result AS dashboard", "* EXCEPT (view_id, result)")
 
 
 # Each dashboard is named after the saved result that it shows.

@@ -1,10 +1,12 @@
 """Incidents in the feed: a second failed disk in a vault, and runs of failure reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.operators.joins import salted_join
-from platterwatch.operators.ordering import top_per_group
+from platterwatch.operators.ordering import rows_before, top_per_group
 
 QUIET_HOURS = 36
 QUIET_TIME = f"INTERVAL {QUIET_HOURS} HOURS"
@@ -41,30 +43,59 @@ def alerts(first_two: DataFrame) -> DataFrame:
     )
 
 
-def sessions(failures: DataFrame) -> DataFrame:
-    """Each vault's runs of distinct reports with no more than 36 hours between one and the next.
+def _slotted(failures: DataFrame) -> DataFrame:
+    """Cut time into slots of 36 hours. No session can end inside one."""
+    slot = f"floor(timestampdiff(HOUR, TIMESTAMP_NTZ '-9999-01-01', received_at) / {QUIET_HOURS})"
+    return failures.withColumn("slot", F.expr(slot))
+
 
-    Time is cut into slots of 36 hours. No run can end inside a slot, so runs are found among a
-    vault's slots, and its reports never have to be put in order.
+def extend_sessions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Join new failure reports to stored ``vault_id, first_at, last_at, reports, disks``.
+
+    The reports are summed up by slot, and only slots and sessions are put in order. Each of these
+    gives a row with its ``slot``, if any, and the session that it now belongs to. There, ``joined``
+    counts the stored sessions within, and ``disks`` adds up theirs.
     """
-    slot = f"floor(timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', received_at) / {QUIET_HOURS})"
-    slotted = failures.selectExpr("vault_id", "serial_number", "received_at", f"{slot} AS slot")
-    in_time = Window.partitionBy("vault_id").orderBy("slot")
     slots = (
-        slotted.groupBy("vault_id", "slot")
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
-        .withColumn("previous_at", F.lag("last_at").over(in_time))
-        .withColumn("opens", F.expr(f"first_at > previous_at + {QUIET_TIME}"))
-        .select("vault_id", "slot", F.count_if("opens").over(in_time).alias("session"))
-    )
-    return (
-        salted_join(slotted, slots, ["vault_id", "slot"])
-        .groupBy("vault_id", "session")
+        _slotted(fresh)
+        .groupBy("vault_id", "slot")
         .agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("reports"),
-            F.count_distinct("serial_number").alias("disks"),
         )
-        .drop("session")
     )
+    whole = Window.partitionBy("vault_id", "session")
+    return (
+        stored.unionByName(slots, allowMissingColumns=True)
+        .withColumn("previous_at", F.max("last_at").over(rows_before(["vault_id"], "first_at")))
+        .withColumn("opens", F.expr(f"first_at > previous_at + {QUIET_TIME}"))
+        .withColumn("session", F.count_if("opens").over(Window.partitionBy("vault_id").orderBy("first_at")))
+        .select(
+            "vault_id",
+            "slot",
+            F.min("first_at").over(whole).alias("first_at"),
+            F.max("last_at").over(whole).alias("last_at"),
+            F.sum("reports").over(whole).alias("reports"),
+            F.count("disks").over(whole).alias("joined"),
+            F.zeroifnull(F.sum("disks").over(whole)).alias("disks"),
+        )
+    )
+
+
+def session_disks(fresh: DataFrame, extended: DataFrame) -> DataFrame:
+    """Per session of :func:`extend_sessions` and disk, the first of its new reports."""
+    sessions = extended.where("slot IS NOT NULL").select("vault_id", "slot", "first_at", "last_at")
+    return (
+        salted_join(_slotted(fresh.where("serial_number IS NOT NULL")), sessions, ["vault_id", "slot"])
+        .groupBy("vault_id", "first_at", "last_at", "serial_number")
+        .agg(F.min(F.struct("received_at", "report_id")).alias("first"))
+        .select("vault_id", "first_at", "last_at", "serial_number", "first.*")
+    )
+
+
+def during(sessions: DataFrame, reports: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join sessions to the reports that have their keys and were received in their time."""
+    same = " AND ".join(f"session.{key} = report.{key}" for key in keys)
+    inside = F.expr(f"{same} AND report.received_at BETWEEN first_at AND last_at")
+    return sessions.alias("session").join(reports.alias("report"), inside, how)

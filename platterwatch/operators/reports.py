@@ -117,15 +117,20 @@ def top_vaults(
     return rank_vaults(vault_failures(disk_days, failing_only), k, as_array)
 
 
+def condensed_keys() -> list[Column | str]:
+    """The keys of :func:`condense`."""
+    day = F.expr("if(failure != 0, date, null) AS date")
+    return [day, "vault_id", "model", F.expr("failure > 0 AS failing")]
+
+
 def condense(disk_days: DataFrame, *keys: str) -> DataFrame:
     """Shrink reports to a table that gives the same three results, so that one scan serves all.
 
     Failing rows are summed per day, vault and model. Healthy rows lose their date, which leaves one
     row per vault and model. Further ``keys`` are kept apart.
     """
-    day = F.expr("if(failure != 0, date, null) AS date")
     return (
-        disk_days.groupBy(*keys, day, "vault_id", "model", F.expr("failure > 0 AS failing"))
+        disk_days.groupBy(*keys, *condensed_keys())
         .agg(F.sum("failure").alias("failure"))
         .drop("failing")
     )

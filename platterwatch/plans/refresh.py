@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.functions.periods import period_start
+from platterwatch.functions.parts import Layout
 from platterwatch.operators import reports
 from platterwatch.operators.compare import match_rows
 from platterwatch.operators.corrections import DISK_DAY_KEY, latest_reports
@@ -16,7 +16,7 @@ BURSTS = reports.LAYOUTS[reports.VAULT_DAYS]
 
 def burst_table(spark: SparkSession, path: str) -> VersionedTable:
     """The saved bursts, laid out by month so that a change rewrites only its own."""
-    return VersionedTable(spark, path, BURSTS.schema, period_start("date", "month"))
+    return VersionedTable(spark, path, BURSTS.schema, Layout("month").part("date"))
 
 
 def burst_changes(saved: DataFrame, disk_days: DataFrame, feed: DataFrame) -> DataFrame:

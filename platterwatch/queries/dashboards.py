@@ -8,6 +8,8 @@ from platterwatch.queries import sql_parts as sql
 from platterwatch.scratch import new_folder
 from platterwatch.sources import tables
 from platterwatch.sources.result_stores import open_store
+from platterwatch.streaming.publishing import FilePublishing
+from platterwatch.streaming.replay import replay_files
 
 _CHOSEN_VAULT = "(vaults IS NULL OR list_contains(vaults, vault_id))"
 _CHOSEN_MODEL = "(models IS NULL OR list_contains(models, model))"
@@ -107,6 +109,28 @@ DASHBOARD_VAULT_BARS_SQL = f"""
     WHERE dashboard = 'query_2_2'"""
 
 
+def stream_csv_to_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole flow as a stream, from landing CSV files to what every view then shows.
+
+    Each batch of files updates the clean table and the saved results, and with them all panels.
+
+    Columns: view_id, dashboard, date, vault_id, model, failures, list_of_models
+    """
+    job = FilePublishing(spark, new_folder(spark, "job"))
+    replay_files(job, tables.csv_lines(spark, folder))
+    return dashboards.all_panels(job.saved(), tables.dashboard_views(spark, folder))
+
+
+STREAM_CSV_TO_DASHBOARDS_SQL = f"""
+    SELECT view_id, dashboard, date, vault_id, model, failures, list_of_models
+    FROM dashboard_views JOIN ({sql.stacked_results(sql.INGESTED)}) ON dashboard = result
+    WHERE CASE result
+        WHEN 'query_1' THEN {_CHOSEN_VAULT} AND {_CHOSEN_TIME}
+        WHEN 'query_2_1' THEN {_CHOSEN_MODEL}
+        ELSE {_CHOSEN_VAULT}
+             AND (models IS NULL OR list_has_any(models, string_split(list_of_models, ','))) END"""
+
+
 def dashboard_live_model_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh model ranking for each view, within its vaults, models and time window.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.queries import sql_parts as sql
 from platterwatch.scratch import new_folder
 from platterwatch.sources import tables
-from platterwatch.streaming import fleet, incidents, ingest, rankings
+from platterwatch.streaming import fleet, incidents, ingest, publishing, rankings
 from platterwatch.streaming.job import StreamJob
 from platterwatch.streaming.replay import replay_rows
 
@@ -59,6 +59,22 @@ def stream_top_vaults(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_TOP_VAULTS_SQL = sql.top_vaults(sql.REPORTS)
 
 
+def stream_corrections_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The three saved results, kept current while the feed is merged into the stored history.
+
+    A correction reaches the dashboards with its batch, also one that withdraws a published row.
+
+    Columns: result, date, vault_id, model, failures, list_of_models
+    """
+    job = publishing.CorrectionPublishing(spark, new_folder(spark, "job"))
+    job.begin_with(tables.disk_days(spark, folder))
+    return replay_rows(job, tables.disk_feed(spark, folder))
+
+
+STREAM_CORRECTIONS_TO_REPORTS_SQL = f"""
+    SELECT * EXCLUDE (position) FROM ({sql.stacked_results(sql.MERGED)})"""
+
+
 def stream_sliding_vault_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten vaults of every three-day window.
 

@@ -5,10 +5,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.operators import corrections, drilldowns, reports
-from platterwatch.plans import refresh
+from platterwatch.plans import refresh, retract
 from platterwatch.queries import sql_parts as sql
 from platterwatch.scratch import new_folder
 from platterwatch.sources import monthly_store, tables
+from platterwatch.sources.result_stores import FolderStore
 from platterwatch.streaming.ingest import FeedMerge
 from platterwatch.streaming.replay import replay_rows
 
@@ -51,6 +52,34 @@ def upsert_feed_into_disk_days(spark: SparkSession, folder: str) -> DataFrame:
 UPSERT_FEED_INTO_DISK_DAYS_SQL = f"SELECT * FROM {sql.MERGED}"
 
 
+def retract_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take files that were delivered twice out of the stored table, and correct the saved results.
+
+    ``change`` tells whether that deletes, inserts or updates the vault-day among the published ones.
+
+    Columns: date, vault_id, reports_before, reports_after, failures_before, failures_after, change
+    """
+    work, lines = new_folder(spark, "retraction"), tables.csv_lines(spark, folder)
+    deliveries = retract.Deliveries(spark, f"{work}/data")
+    deliveries.store(lines)
+    return deliveries.retract(lines, FolderStore(f"{work}/results", "csv"))
+
+
+RETRACT_REDELIVERED_FILES_SQL = f"""
+    WITH files AS (
+        SELECT file_id, file_id = min(file_id) OVER (
+                   PARTITION BY string_agg(line, chr(10) ORDER BY line_no)) AS stays
+        FROM csv_lines GROUP BY file_id)
+    SELECT date, vault_id, count(*) AS reports_before, count(*) FILTER (stays) AS reports_after,
+           sum(failure)::BIGINT AS failures_before,
+           (sum(failure) FILTER (stays))::BIGINT AS failures_after,
+           CASE WHEN failures_before IN (2, 3, 4) AND failures_after IN (2, 3, 4)
+                THEN if(failures_before = failures_after, 'none', 'update')
+                WHEN failures_before IN (2, 3, 4) THEN 'delete'
+                WHEN failures_after IN (2, 3, 4) THEN 'insert' ELSE 'none' END AS change
+    FROM {sql.INGESTED} JOIN files USING (file_id) GROUP BY date, vault_id"""
+
+
 def feed_correction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many first reports were later corrected, and how many failures that changed.
 

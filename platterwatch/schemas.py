@@ -12,6 +12,9 @@ DISK_DAY = "date date, serial_number string, model string, failure int, vault_id
 # A report as the running ingestion hands it on. Rows with the same report_id are copies.
 FEED_REPORT = f"report_id bigint, received_at timestamp_ntz, {DISK_DAY}"
 
+# A report with the number of the stream's batch in which it first came.
+BATCHED_REPORT = f"{FEED_REPORT}, batch_id bigint"
+
 # One unparsed line of a delivered CSV file.
 CSV_LINE = "file_id bigint, line_no bigint, line string"
 

@@ -1,11 +1,12 @@
 """An append-only Parquet table that holds each report once, however often it is delivered."""
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterwatch.functions.parts import parts_of
 from platterwatch.sources.files import Files
 
 # Hadoop gathers a write's finished tasks in a folder named by this number. If every write had the
@@ -14,64 +15,65 @@ _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 class ReportLog:
-    """The log at ``path``, in folders by the columns in ``split_by`` and then by ``period``.
+    """The log at ``path``, in folders by the columns in ``split_by`` and then by ``part``.
 
-    Copies of a report are equal in all columns and so share a period. New reports are therefore
-    checked against their own periods only, and no executor has to remember every id ever seen.
+    Copies of a report are equal in all columns and so share a part. New reports are therefore
+    checked against their own parts only, and no executor has to remember every id ever seen.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        period: Column,
-        split_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, part: Column, split_by: Sequence[str] = ()
     ):
         self._spark = spark
         self._path = path
-        self._schema = f"{schema}, period date"
-        self._period = period
-        self._layout = [*split_by, "period"]
+        self._schema = f"{schema}, part string"
+        self._part = part
+        self._layout = [*split_by, "part"]
         self._files = Files(spark)
         self._files.make_folder(path)
 
-    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        # Given the whole log, Spark would list the files of all periods before it skips any.
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall into."""
+        return parts_of(rows, self._part)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The reports of some parts, or of all."""
+        # Given the whole log, Spark would list the files of all parts before it skips any.
         folders = [self._path]
-        for _ in self._layout:
+        for _ in self._layout if parts is None else self._layout[:-1]:
             folders = [f"{outer}/{name}" for outer in folders for name in self._files.names(outer)]
-        wanted = [folder for folder in folders if is_wanted(folder.rpartition("=")[2])]
+        if parts is not None:
+            wanted = (f"{outer}/part={part}" for outer in folders for part in parts)
+            folders = list(filter(self._files.exists, wanted))
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*wanted).drop("period")
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The reports of some periods, or of all."""
-        return self._read(lambda period: periods is None or period in periods)
-
-    def read_from(self, first_period: str) -> DataFrame:
-        """The reports of one period and all later ones."""
-        return self._read(lambda period: period >= first_period)
+        return reader.parquet(*folders).drop("part")
 
     def append(self, reports: DataFrame) -> list[str]:
-        """Add the reports that the log lacks, and return the periods of all given reports.
+        """Add the reports that the log lacks, and return the parts of all given reports.
 
         An append that was cut short is completed by making it again.
         """
-        spans = reports.groupBy(self._period).agg(F.min("report_id"), F.max("report_id")).collect()
+        spans = reports.groupBy(self._part).agg(F.min("report_id"), F.max("report_id")).collect()
         if not spans:
             return []
-        starts, lowest, highest = zip(*spans)
-        periods = sorted(start.isoformat() for start in starts)
-        # Ids follow time roughly, so their range lets the scan skip most files of a period.
-        known = self.read(periods).where(F.col("report_id").between(min(lowest), max(highest)))
+        parts, lowest, highest = zip(*sorted(spans))
+        # Ids follow time roughly, so their range lets the scan skip most files of a part.
+        known = self.read(parts).where(F.col("report_id").between(min(lowest), max(highest)))
         (
             reports.dropDuplicates(["report_id"])
             .join(known.select("report_id"), "report_id", "left_anti")
-            .withColumn("period", self._period)
+            .withColumn("part", self._part)
             .hint("rebalance", *self._layout)
             .write.partitionBy(*self._layout)
             .option(_ATTEMPT_OPTION, secrets.randbits(31))
             .parquet(self._path, mode="append")
         )
-        return periods
+        return list(parts)
+
+    def first_seen(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """Append a batch, and return those of its reports that no earlier batch had.
+
+        They are the same however often the batch is given. The log needs a column ``batch_id``.
+        """
+        parts = self.append(reports.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return self.read(parts).where(F.col("batch_id") == batch_id)

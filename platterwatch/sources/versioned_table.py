@@ -1,8 +1,8 @@
 """A Parquet table that a job can update again and again, and stop updating at any moment.
 
 Spark cannot overwrite a folder that it is reading, and a stop in the middle of an overwrite loses
-the folder. So an update writes the periods that it changes into a fresh folder, and then publishes
-a numbered index file that names the current folder of every period. Readers follow the newest
+the folder. So an update writes the parts that it changes into a fresh folder, and then publishes
+a numbered index file that names the current folder of every part. Readers follow the newest
 index and see an update whole or not at all.
 
 A table has one writer at a time. Nothing is ever deleted here; see ``TableIndex.unused_folders``.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platterwatch.functions.periods import UNDATED, periods_of
+from platterwatch.functions.parts import Layout, parts_of
 from platterwatch.operators.joins import join_on
 from platterwatch.sources.files import Files
 
@@ -24,6 +24,17 @@ from platterwatch.sources.files import Files
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def settled_layout(spark: SparkSession, folder: str, wanted: Layout | None) -> Layout:
+    """The layout of a folder's first use. With any other, the stored rows would be overlooked."""
+    files, record = Files(spark), f"{folder}/_LAYOUT"
+    if not files.exists(record):
+        files.publish_text(record, json.dumps((wanted or Layout()).checked()._asdict()))
+    layout = Layout(**json.loads(files.read_text(record)))
+    if wanted not in (None, layout):
+        raise ValueError(f"{folder} is laid out by {layout.period} in {layout.buckets} buckets")
+    return layout
+
+
 class TableIndex:
     """Which folders make up each version of the table at ``path``. Versions count from 1."""
 
@@ -47,7 +58,7 @@ class TableIndex:
         return self._version
 
     def folders(self, version: int) -> dict[str, str]:
-        """Each period's folder in one version, relative to the table."""
+        """Each part's folder in one version, relative to the table."""
         return json.loads(self._files.read_text(self._file(version))) if version > 0 else {}
 
     def new_folder(self, version: int) -> str:
@@ -67,82 +78,82 @@ class TableIndex:
         recent = range(latest, latest - max(versions_kept, 1), -1)
         in_use = {folder for version in recent for folder in self.folders(version).values()}
         written = {
-            f"data/{update}/{period}"
+            f"data/{update}/{part}"
             for update in self._files.names(f"{self._path}/data")
             if int(update.partition("-")[0]) <= latest
-            for period in self._files.names(f"{self._path}/data/{update}")
+            for part in self._files.names(f"{self._path}/data/{update}")
         }
         return sorted(f"{self._path}/{folder}" for folder in written - in_use)
 
 
 class VersionedTable:
-    """The table at ``path``. ``period`` gives each row's period; without it there is just one."""
+    """The table at ``path``. ``part`` gives each row's part; without it there is just one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._period = F.lit(UNDATED).cast("date") if period is None else period
-        self._has_periods = period is not None
+        self._part = F.lit("all") if part is None else part
+        self._has_parts = part is not None
         self._files = Files(spark)
         self.index = TableIndex(self._files, path)
 
+    def updates(self) -> int:
+        """How often :meth:`replace` has been completed, also with nothing to replace."""
+        return self.index.latest_version()
+
     def exists(self) -> bool:
-        """Whether any update has been completed."""
-        return self.index.latest_version() > 0
+        return self.updates() > 0
 
-    def periods(self) -> list[str]:
-        """The periods that have rows."""
+    def parts(self) -> list[str]:
+        """The parts that have rows."""
         return sorted(self.index.folders(self.index.latest_version()))
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall into."""
-        return periods_of(rows, self._period)
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some periods, or of all. Later updates do not affect the result."""
-        paths = [
-            f"{self._path}/{folder}"
-            for period, folder in self.index.folders(self.index.latest_version()).items()
-            if periods is None or period in periods
-        ]
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall into."""
+        return parts_of(rows, self._part)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all. Later updates do not affect the result."""
+        folders = self.index.folders(self.index.latest_version())
+        wanted = sorted(folders if parts is None else folders.keys() & parts)
+        paths = [f"{self._path}/{folders[part]}" for part in wanted]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, in_order: bool = False
+        self, rows: DataFrame, parts: Collection[str] | None = None, in_order: bool = False
     ) -> None:
-        """Make ``rows`` the whole content of some periods, or of all. Other columns are dropped.
+        """Make ``rows`` the whole content of some parts, or of all. Other columns are dropped.
 
         Rows are shuffled into files of a sensible size, unless they come roughly ``in_order`` of
-        their periods anyway.
+        their parts anyway.
         """
-        if periods is not None and not periods:
-            return
         version = self.index.latest_version()
-        rows = rows.select(*self._schema.names, self._period.alias("period"))
-        if self._has_periods and not in_order:
-            # Gathers a small period into one file and splits a large one among tasks.
-            rows = rows.hint("rebalance", "period")
+        rows = rows.select(*self._schema.names, self._part.alias("part"))
+        if self._has_parts and not in_order:
+            # Gathers a small part into one file and splits a large one among tasks.
+            rows = rows.hint("rebalance", "part")
         written = self._write(rows, self.index.new_folder(version + 1))
         kept = {}
-        if periods is not None:
-            if strays := sorted(set(written) - set(periods)):
-                raise ValueError(f"Rows fall outside the periods to replace: {', '.join(strays)}")
+        if parts is not None:
+            if strays := sorted(set(written) - set(parts)):
+                raise ValueError(f"Rows fall outside the parts to replace: {', '.join(strays)}")
             earlier = self.index.folders(version)
-            kept = {period: folder for period, folder in earlier.items() if period not in periods}
+            kept = {part: earlier[part] for part in earlier.keys() - set(parts)}
         self.index.publish(version + 1, kept | written)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        writer = rows.write.partitionBy("period").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer = rows.write.partitionBy("part").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(f"{self._path}/{folder}")
         names = self._files.names(f"{self._path}/{folder}")
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | str = "true") -> None:
         """Replace the rows with the keys of ``changes``; a change that fails ``keep`` only deletes.
 
-        The keys must determine the period. Applying the same changes again alters nothing.
+        The keys must determine the part. Applying the same changes again alters nothing.
         """
-        periods = self.periods_of(changes)
-        untouched = join_on(self.read(periods), changes.select(*keys), keys, "left_anti")
-        self.replace(untouched.union(changes.where(keep).select(*self._schema.names)), periods)
+        if not (parts := self.parts_of(changes)):
+            return
+        untouched = join_on(self.read(parts), changes.select(*keys), keys, "left_anti")
+        self.replace(untouched.union(changes.where(keep).select(*self._schema.names)), parts)

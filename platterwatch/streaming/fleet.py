@@ -6,84 +6,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_start
-from platterwatch.operators.corrections import HAS_DISK_AND_DAY
+from platterwatch.operators.corrections import HAS_DISK_AND_DAY, merge_by_key
+from platterwatch.operators.disks import SILENT_AFTER_DAYS
 from platterwatch.operators.joins import lookup_join
 from platterwatch.operators.sensors import temperatures
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming.job import JobWithHistory, MergingJob
 
-SILENT_AFTER_DAYS = 3
 _LOCATED = f"{HAS_DISK_AND_DAY} AND vault_id IS NOT NULL"
 
 
+def _latest_per_disk(reports: DataFrame) -> DataFrame:
+    latest = F.expr("max(struct(date, received_at, report_id, model, vault_id, failure)) AS latest")
+    return reports.groupBy("serial_number").agg(latest).select("serial_number", "latest.*")
+
+
 class DiskStatus(MergingJob):
-    """Keeps every disk's latest report, and whether the disk is failed, silent or reporting.
+    """Keeps every disk's latest report, and tells whether the disk is failed, silent or reporting.
 
-    A disk falls silent without any report of its own, so each batch looks at all disks again. The
-    status table is therefore the job's only state.
+    A disk falls silent without any report of its own. So that a batch need not look at all disks,
+    the latest date of the fleet is stored apart, and the status follows from both tables.
     """
 
     caches_batch = False
 
     @cached_property
     def status(self) -> VersionedTable:
-        return self._table("status", f"{schemas.FEED_REPORT}, status string")
+        return self._table("status", schemas.FEED_REPORT, key="serial_number")
+
+    @cached_property
+    def today(self) -> VersionedTable:
+        return self._table("today", "date date")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(HAS_DISK_AND_DAY)
 
-    def absorb(self, batch: DataFrame) -> None:
-        reports = self.status.read().drop("status").unionByName(batch)
-        latest = F.expr("max(struct(date, received_at, report_id, model, vault_id, failure))")
-        days_behind = F.datediff(reports.agg(F.max("date")).scalar(), "date")
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        buckets = self.status.parts_of(batch)
+        merge = merge_by_key(self.status.read(buckets), batch, ["serial_number"], _latest_per_disk)
+        self.status.replace(merge.rows, buckets)
+        dates = self.today.read().union(batch.select("date"))
+        self.today.replace(dates.agg(F.max("date").alias("date")))
+
+    def result(self) -> DataFrame:
+        days_behind = F.datediff(self.today.read().scalar(), "last_date")
         status = (
             F.when(F.col("failure") > 0, "failed")
             .when(days_behind >= SILENT_AFTER_DAYS, "silent")
             .otherwise("reporting")
         )
-        self.status.replace(
-            reports.groupBy("serial_number")
-            .agg(latest.alias("latest"))
-            .select("serial_number", "latest.*")
-            .withColumn("status", status)
-        )
-
-    def result(self) -> DataFrame:
         disks = self.status.read().withColumnRenamed("date", "last_date")
-        return disks.select("serial_number", "last_date", "model", "vault_id", "status")
+        return disks.select("serial_number", "last_date", "model", "vault_id", status.alias("status"))
 
 
 class NewAndMovedDisks(JobWithHistory):
     """Finds the disks that report from another vault than the stored history has them in.
 
-    Their reports are logged, so that a replayed one counts once. A batch counts again the periods
-    that it touches, and the findings are the sum over all periods' subtotals.
+    Their reports are logged, so that a replayed one counts once. A batch reads the history and
+    updates the findings only in the buckets of its own disks.
     """
 
     caches_batch = False
-    pair = ("serial_number", "vault_id", "known_vault")
-    pair_schema = "serial_number string, vault_id bigint, known_vault bigint"
+    pair = ("serial_number", "vault_id")
+    pair_schema = "serial_number string, vault_id bigint, known_vault bigint, kind string"
 
     @cached_property
     def known(self) -> VersionedTable:
-        return self._table("known", "serial_number string, known_vault bigint")
+        return self._table("known", "serial_number string, known_vault bigint", key="serial_number")
 
     @cached_property
     def sightings(self) -> ReportLog:
-        schema = f"{self.pair_schema}, report_id bigint, date date"
-        return self._log("sightings", schema, by="date")
-
-    @cached_property
-    def subtotals(self) -> VersionedTable:
-        schema = f"{self.pair_schema}, first_date date, reports bigint"
-        return self._table("subtotals", schema, by="first_date")
+        schema = f"{self.pair_schema}, date date, report_id bigint, batch_id bigint"
+        return self._log("sightings", schema, day="date")
 
     @cached_property
     def findings(self) -> VersionedTable:
-        schema = f"{self.pair_schema}, kind string, first_date date, reports bigint"
-        return self._table("findings", schema)
+        schema = f"{self.pair_schema}, first_date date, reports bigint"
+        return self._table("findings", schema, key="serial_number")
 
     def begin_with(self, disk_days: DataFrame) -> None:
         """Reduce the history to each disk's last vault, unless an earlier run has done so."""
@@ -94,27 +94,26 @@ class NewAndMovedDisks(JobWithHistory):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(_LOCATED).select("serial_number", "vault_id", "report_id", "date")
 
-    def absorb(self, batch: DataFrame) -> None:
-        place = ["serial_number", "vault_id"]
+    def _summed(self, findings: DataFrame) -> DataFrame:
+        return findings.groupBy(*self.pair, "known_vault", "kind").agg(
+            F.min("first_date").alias("first_date"), F.sum("reports").alias("reports")
+        )
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.findings.updates() > batch_id:
+            return
         unexpected = (
-            batch.select(*place)
+            batch.select(*self.pair)
             .distinct()
-            .join(self.known.read(), "serial_number", "left")
+            .join(self.known.read(self.known.parts_of(batch)), "serial_number", "left")
             .where("NOT known_vault <=> vault_id")
-        )
-        periods = self.sightings.append(lookup_join(batch, unexpected, place))
-        subtotals = (
-            self.sightings.read(periods)
-            .groupBy(*self.pair, period_start("date", self.period))
-            .agg(F.min("date").alias("first_date"), F.count("*").alias("reports"))
-        )
-        self.subtotals.replace(subtotals, periods)
-        self.findings.replace(
-            self.subtotals.read()
-            .groupBy(*self.pair)
-            .agg(F.min("first_date").alias("first_date"), F.sum("reports").alias("reports"))
             .withColumn("kind", F.expr("if(known_vault IS NULL, 'new', 'moved')"))
         )
+        fresh = self.sightings.first_seen(lookup_join(batch, unexpected, self.pair), batch_id)
+        found = fresh.selectExpr(*self.pair, "known_vault", "kind", "date AS first_date", "1L AS reports")
+        buckets = self.findings.parts_of(found)
+        merge = merge_by_key(self.findings.read(buckets), found, self.pair, self._summed)
+        self.findings.replace(merge.rows, buckets)
 
     def result(self) -> DataFrame:
         return self.findings.read()
@@ -135,7 +134,7 @@ class VaultTemperatures(MergingJob):
             "date date, vault_id bigint, readings bigint, min_c int, max_c int, "
             "mean_c double, stddev_c double"
         )
-        return self._table("statistics", schema, by="date")
+        return self._table("statistics", schema, day="date")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return (
@@ -152,7 +151,7 @@ class VaultTemperatures(MergingJob):
             .withColumn("stddev_c", F.expr("sqrt(readings * squares - total * total) / readings"))
         )
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.statistics.upsert(batch, ["date", "vault_id"])
 
     def result(self) -> DataFrame:

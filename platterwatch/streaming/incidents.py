@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_start, periods_of
+from platterwatch.functions.parts import calendar_order
 from platterwatch.operators import incidents
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY
-from platterwatch.operators.joins import salted_join
+from platterwatch.operators.joins import join_on
 from platterwatch.scratch import materialize
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
@@ -28,7 +28,7 @@ class VaultAlerts(MergingJob):
             "date date, vault_id bigint, position int, serial_number string, "
             "received_at timestamp_ntz, report_id bigint"
         )
-        return self._table("first_two", schema, by="date")
+        return self._table("first_two", schema, day="date")
 
     @cached_property
     def alerts(self) -> VersionedTable:
@@ -36,13 +36,13 @@ class VaultAlerts(MergingJob):
             "date date, vault_id bigint, first_serial string, second_serial string, "
             "report_id bigint, alert_at timestamp_ntz"
         )
-        return self._table("alerts", schema, by="date")
+        return self._table("alerts", schema, day="date")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(f"failure > 0 AND vault_id IS NOT NULL AND {HAS_DISK_AND_DAY}")
 
-    def absorb(self, batch: DataFrame) -> None:
-        periods = self.first_two.periods_of(batch)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        periods = self.first_two.parts_of(batch)
         contenders = self.first_two.read(periods).unionByName(batch, allowMissingColumns=True)
         self.first_two.replace(incidents.first_two_disks(contenders), periods)
         self.alerts.replace(incidents.alerts(self.first_two.read(periods)), periods)
@@ -54,13 +54,25 @@ class VaultAlerts(MergingJob):
 class FailureSessions(MergingJob):
     """Groups each vault's failure reports into incidents that end after 36 quiet hours.
 
-    A batch reopens the sessions that its reports can reach and works them out again from the log of
-    failures, so a late report that bridges two sessions leaves just one.
+    A batch adds its new reports to the sessions that they can reach, and does not read those
+    sessions' earlier reports. To count each disk once, it looks its own disks up among ``members``,
+    which has a report per session and disk. Only when a late report bridges two sessions, which
+    leaves just one, are the disks of that one counted afresh.
     """
 
+    key = ("vault_id", "first_at")
+
     @cached_property
     def failures(self) -> ReportLog:
-        return self._log("failures", schemas.FEED_REPORT, by="received_at")
+        return self._log("failures", schemas.BATCHED_REPORT, day="received_at")
+
+    @cached_property
+    def members(self) -> ReportLog:
+        schema = (
+            "vault_id bigint, serial_number string, "
+            "received_at timestamp_ntz, report_id bigint, batch_id bigint"
+        )
+        return self._log("members", schema, key="serial_number")
 
     @cached_property
     def sessions(self) -> VersionedTable:
@@ -68,34 +80,44 @@ class FailureSessions(MergingJob):
             "vault_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
             "reports bigint, disks bigint"
         )
-        return self._table("sessions", schema, by="first_at")
+        return self._table("sessions", schema, day="last_at")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where("failure > 0 AND vault_id IS NOT NULL")
 
-    def _reopened(self, batch: DataFrame) -> DataFrame:
-        """Per vault of the batch, the time ``since`` which its sessions can have changed."""
-        arrivals = batch.groupBy("vault_id").agg(F.min("received_at").alias("arrived_at"))
-        within_reach = f"last_at + {incidents.QUIET_TIME} >= arrived_at"
-        reached = F.expr(f"min(first_at) FILTER (WHERE {within_reach})")
+    def _within_reach(self, batch: DataFrame) -> set[str]:
+        """The periods in which a session ends that a batch can extend, or will end after that."""
+        times = f"array(received_at, received_at - {incidents.QUIET_TIME})"
+        own = self.sessions.parts_of(batch.selectExpr(f"explode({times}) AS last_at"))
+        first = min(map(calendar_order, own), default=None)
+        return {*own, *(name for name in self.sessions.parts() if own and calendar_order(name) > first)}
+
+    def _admit(self, disks: DataFrame, batch_id: int) -> DataFrame:
+        """Record the disks that are new to their session, and count them per session."""
+        earlier = self.members.read(self.members.parts_of(disks)).where(F.col("batch_id") < batch_id)
+        new = materialize(incidents.during(disks, earlier, ["vault_id", "serial_number"], "left_anti"))
+        self.members.first_seen(new.drop("first_at", "last_at"), batch_id)
+        return new.groupBy(*self.key).agg(F.count("*").alias("admitted"))
+
+    def _recount(self, bridged: DataFrame) -> DataFrame:
+        members = self.members.read([] if bridged.isEmpty() else None)
         return (
-            arrivals.join(self.sessions.read(), "vault_id", "left")
-            .groupBy("vault_id")
-            .agg(F.least(F.min("arrived_at"), reached).alias("since"))
+            incidents.during(bridged, members, ["vault_id"], "inner")
+            .groupBy("session.vault_id", "first_at")
+            .agg(F.count_distinct("serial_number").alias("recounted"))
         )
 
-    def absorb(self, batch: DataFrame) -> None:
-        arrival_periods = self.failures.append(batch)
-        if not arrival_periods:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sessions.updates() > batch_id:
             return
-        reopened = materialize(self._reopened(batch))
-        first = periods_of(reopened, period_start("since", self.period))[0]
-        periods = {*arrival_periods, *(name for name in self.sessions.periods() if name >= first)}
-        stored = self.sessions.read(periods).join(reopened, "vault_id", "left")
-        settled = stored.where("since IS NULL OR first_at < since").drop("since")
-        recent = salted_join(self.failures.read_from(first), reopened, ["vault_id"])
-        renewed = incidents.sessions(recent.where("received_at >= since"))
-        self.sessions.replace(settled.unionByName(renewed), periods)
+        fresh, periods = self.failures.first_seen(batch, batch_id), self._within_reach(batch)
+        extended = materialize(incidents.extend_sessions(self.sessions.read(periods), fresh))
+        admitted = self._admit(materialize(incidents.session_disks(fresh, extended)), batch_id)
+        sessions = extended.drop("slot").distinct()
+        for counts in (admitted, self._recount(sessions.where("joined > 1"))):
+            sessions = join_on(sessions, counts, self.key, "left")
+        disks = F.expr("coalesce(recounted, disks + admitted, disks)")
+        self.sessions.replace(sessions.withColumn("disks", disks), periods)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

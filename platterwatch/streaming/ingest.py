@@ -10,6 +10,7 @@ from platterwatch import schemas
 from platterwatch.operators.cleaning import clean_strict
 from platterwatch.operators.corrections import HAS_DISK_AND_DAY, as_unreported, merge_reports
 from platterwatch.operators.csv_records import parse_lines
+from platterwatch.plans.ingest import CLEAN_TABLE, CORRECTED_TABLE
 from platterwatch.sources.csv_files import file_id
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
@@ -19,19 +20,26 @@ from platterwatch.streaming.job import JobWithHistory, MergingJob, StreamJob
 TIMELY_WITHIN_DAYS = 1
 
 
+def clean_lines(arriving: DataFrame) -> DataFrame:
+    """The clean rows of a stream of text files, each with its ``file_id``."""
+    return clean_strict(parse_lines(arriving.withColumn("file_id", file_id())), "file_id")
+
+
 class CsvIngestion(StreamJob):
-    """Cleans CSV files as they land, and appends their rows to a Parquet table exactly once."""
+    """Cleans CSV files as they land, and appends their rows to the clean table exactly once.
+
+    The job's folder is a data folder, from which the batch commands read that table.
+    """
 
     input_format = "text"
     input_schema = "line string"
 
     @property
     def table(self) -> str:
-        return f"{self.folder}/clean.parquet"
+        return f"{self.folder}/{CLEAN_TABLE}"
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        clean = clean_strict(parse_lines(arriving.withColumn("file_id", file_id())), "file_id")
-        return clean.writeStream.format("parquet").option("path", self.table)
+        return clean_lines(arriving).writeStream.format("parquet").option("path", self.table)
 
     def result(self) -> DataFrame:
         paths = [self.table] if Files(self.spark).exists(self.table) else []
@@ -42,14 +50,15 @@ class FeedMerge(JobWithHistory):
     """Merges new, late and corrected reports into the stored table of disk-days.
 
     The latest report of a disk and day replaces all stored rows for it. ``report_id`` is that
-    report's, and null on rows that no report has touched.
+    report's, and null on rows that no report has touched. The job's folder is a data folder, from
+    which the batch commands read the merged table.
     """
 
     caches_batch = False
 
     @cached_property
     def table(self) -> VersionedTable:
-        return self._table("disk_days", schemas.FEED_REPORT, by="date")
+        return self._table(CORRECTED_TABLE, schemas.FEED_REPORT, day="date", key="serial_number")
 
     def begin_with(self, disk_days: DataFrame) -> None:
         """Store the rows to merge into, unless an earlier run has done so."""
@@ -59,9 +68,9 @@ class FeedMerge(JobWithHistory):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(HAS_DISK_AND_DAY)
 
-    def absorb(self, batch: DataFrame) -> None:
-        periods = self.table.periods_of(batch)
-        self.table.replace(merge_reports(self.table.read(periods), batch), periods)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        parts = self.table.parts_of(batch)
+        self.table.replace(merge_reports(self.table.read(parts), batch).rows, parts)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*schemas.CORE_COLUMNS, "report_id")
@@ -75,7 +84,7 @@ class ReportRouting(MergingJob):
     @cached_property
     def routes(self) -> ReportLog:
         schema = f"{schemas.FEED_REPORT}, delay_days int, route string"
-        return self._log("routes", schema, by="received_at", split_by=["route"])
+        return self._log("routes", schema, day="received_at", split_by=["route"])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.selectExpr(
@@ -87,7 +96,7 @@ class ReportRouting(MergingJob):
                      ELSE 'late' END AS route""",
         )
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.routes.append(batch)
 
     def result(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Reports can be weeks late and still have to count, so no job uses a watermark. Whatever would
 otherwise pile up as stream state for every report is kept in Parquet tables instead, laid out by
-period, and a batch reads only the periods that it touches.
+period and by bucket of disks, and a batch reads only the parts that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -12,22 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platterwatch import schemas
-from platterwatch.functions.periods import DEFAULT_PERIOD, checked_period, period_start
+from platterwatch.functions.parts import Layout
 from platterwatch.session import shuffle_partitions
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
-from platterwatch.sources.versioned_table import TableIndex, VersionedTable
-
-
-def _settled_period(files: Files, folder: str, wanted: str | None) -> str:
-    """The period of a job's first run. With any other, it would overlook the rows it has stored."""
-    record = f"{folder}/_PERIOD"
-    if not files.exists(record):
-        files.publish_text(record, checked_period(wanted or DEFAULT_PERIOD))
-    period = files.read_text(record)
-    if wanted not in (None, period):
-        raise ValueError(f"The tables in {folder} are laid out by {period}, not by {wanted}")
-    return period
+from platterwatch.sources.versioned_table import TableIndex, VersionedTable, settled_layout
 
 
 def unused_folders(spark: SparkSession, folder: str, versions_kept: int = 2) -> list[str]:
@@ -41,31 +30,31 @@ def unused_folders(spark: SparkSession, folder: str, versions_kept: int = 2) ->
 class StreamJob(ABC):
     """Watches an inbox, and keeps its progress and all its tables below ``folder``.
 
-    A job started on the folder of a stopped one resumes it. ``period`` is the span of time that one
-    folder of a stored table covers. It is fixed on first use; a large fleet should choose ``day``.
+    A job started on the folder of a stopped one resumes it. The ``layout`` of its tables is fixed
+    on first use.
     """
 
     input_format = "parquet"
     input_schema = schemas.FEED_REPORT
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout | None = None):
         self.spark = spark
         self.folder = folder
-        self.period = _settled_period(Files(spark), folder, period)
+        self.layout = settled_layout(spark, folder, layout)
 
     @property
     def has_state(self) -> bool:
         """Whether Spark keeps aggregates for this job from one batch to the next."""
         return self.output_mode != "append"
 
-    def _table(self, name: str, schema: str, by: str | None = None) -> VersionedTable:
-        period = period_start(by, self.period) if by else None
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, period)
+    def _table(self, name: str, schema: str, **by: str) -> VersionedTable:
+        part = self.layout.part(**by) if by else None
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part)
 
-    def _log(self, name: str, schema: str, by: str, split_by: Sequence[str] = ()) -> ReportLog:
-        period = period_start(by, self.period)
-        return ReportLog(self.spark, f"{self.folder}/{name}", schema, period, split_by)
+    def _log(self, name: str, schema: str, split_by: Sequence[str] = (), **by: str) -> ReportLog:
+        part = self.layout.part(**by)
+        return ReportLog(self.spark, f"{self.folder}/{name}", schema, part, split_by)
 
     @abstractmethod
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
@@ -85,7 +74,7 @@ class StreamJob(ABC):
         """Look for new files in ``inbox`` at an interval such as ``5 minutes``, or else just once.
 
         A batch takes all waiting files, up to ``max_batch_bytes``. Small batches make a stop
-        cheaper, but rewrite a backlog's periods more often.
+        cheaper, but rewrite a backlog's parts more often.
 
         A job with stream state saves each partition of it in every batch. ``state_partitions``
         replaces the session's number of shuffle partitions for that, and counts on the first run.
@@ -125,15 +114,15 @@ class MergingJob(StreamJob):
         return arriving
 
     @abstractmethod
-    def absorb(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch of :meth:`prepare`'s output."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of :meth:`prepare`'s output. Batches are numbered from 0."""
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        def take_in(batch: DataFrame, _batch_id: int) -> None:
+        def take_in(batch: DataFrame, batch_id: int) -> None:
             if self.caches_batch:
                 batch.persist()
             try:
-                self.absorb(batch)
+                self.absorb(batch, batch_id)
             finally:
                 batch.unpersist()
 

@@ -1,80 +1,74 @@
 """Jobs that keep the published results, and variants of them, current."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import schemas
-from platterwatch.functions.periods import period_start
+from platterwatch.functions.parts import LONGEST_PERIOD_DAYS
 from platterwatch.operators import reports
-from platterwatch.operators.corrections import HAS_DISK_AND_DAY, latest_reports
+from platterwatch.operators.corrections import HAS_DISK_AND_DAY
 from platterwatch.operators.ordering import top_per_group
+from platterwatch.scratch import small_table
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
 from platterwatch.streaming.job import MergingJob
+from platterwatch.streaming.totals import FailureTotals, merge_and_count
 
 WINDOW_DAYS = 3
 
 
-def _failures_once(arriving: DataFrame) -> DataFrame:
-    """The reports that change a sum, without their copies. Only these few ids are kept as state."""
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    # On a stream, Spark drops no duplicates before its shuffle. Without the first step, a report
-    # that some collector replays endlessly would reach one task with all its copies.
-    failures = arriving.where("failure != 0").drop("received_at", "serial_number")
-    return failures.mapInArrow(distinct_per_batch, failures.schema).dropDuplicates(["report_id"])
-
-
 class LiveBursts(MergingJob):
-    """Keeps the vault-days with 2, 3 or 4 failures, and removes those that outgrow that."""
+    """Keeps the vault-days with 2, 3 or 4 failures, and removes those that outgrow that.
+
+    The few reports that change a sum are logged, and a batch sums up again the periods it touches.
+    """
 
-    output_mode = "update"
-    layout = reports.LAYOUTS[reports.VAULT_DAYS]
+    @cached_property
+    def failures(self) -> ReportLog:
+        return self._log("failures", schemas.FEED_REPORT, day="date")
 
     @cached_property
     def bursts(self) -> VersionedTable:
-        return self._table("bursts", self.layout.schema, by="date")
+        return self._table("bursts", reports.LAYOUTS[reports.VAULT_DAYS].schema, day="date")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        vault_days = _failures_once(arriving).groupBy(*self.layout.keys)
-        return vault_days.agg(F.sum("failure").alias("count"))
+        return arriving.where("failure != 0")
 
-    def absorb(self, batch: DataFrame) -> None:
-        self.bursts.upsert(batch, self.layout.keys, keep=F.col("count").isin(*reports.BURST_SIZES))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        periods = self.failures.append(batch)
+        self.bursts.replace(reports.bursts(self.failures.read(periods)), periods)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
 
 class LiveTopVaults(MergingJob):
-    """Keeps the ranking of vaults. Every vault has state, so one that enters late is complete."""
+    """Keeps the ranking of vaults. Every vault has totals, so one that enters late is complete."""
+
+    caches_batch = False
 
-    output_mode = "complete"
+    @cached_property
+    def failures(self) -> ReportLog:
+        return self._log("failures", schemas.BATCHED_REPORT, day="received_at")
+
+    @cached_property
+    def totals(self) -> FailureTotals:
+        keys = ["vault_id", reports.listed_model().alias("model")]
+        return FailureTotals(self.spark, f"{self.folder}/totals", keys)
 
     @cached_property
     def ranking(self) -> VersionedTable:
-        schema = reports.LAYOUTS[reports.TOP_VAULTS].schema
-        return self._table("ranking", schema)
+        return self._table("ranking", reports.LAYOUTS[reports.TOP_VAULTS].schema)
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self.failures.first_seen(batch.where("failure != 0"), batch_id)
         # A healthy report only shows that its vault exists, so its copies do no harm.
-        healthy = arriving.where("failure = 0 OR failure IS NULL")
-        return (
-            _failures_once(arriving)
-            .unionByName(healthy, allowMissingColumns=True)
-            .groupBy("vault_id", reports.listed_model().alias("model"))
-            .agg(F.sum("failure").alias("failure"))
-        )
-
-    def absorb(self, batch: DataFrame) -> None:
-        self.ranking.replace(reports.top_vaults(batch))
+        healthy = batch.where("failure = 0 OR failure IS NULL")
+        self.totals.change(batch_id, healthy.unionByName(fresh.drop("batch_id")))
+        self.ranking.replace(reports.top_vaults(self.totals.read()))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
@@ -84,44 +78,42 @@ class CorrectedTopModels(MergingJob):
     """Keeps the ranking of models where a report takes back earlier ones of its disk and day.
 
     The counting reports are as many as the feed is long, so they are kept in a table and not as
-    stream state. A batch sums up again only the periods that it touches.
+    stream state. The models' totals move by the reports that a batch adds and takes back.
     """
 
     caches_batch = False
 
     @cached_property
     def counting(self) -> VersionedTable:
-        return self._table("counting", schemas.FEED_REPORT, by="date")
+        return self._table("counting", schemas.FEED_REPORT, day="date", key="serial_number")
 
     @cached_property
-    def daily(self) -> VersionedTable:
-        schema = "date date, model string, failure bigint"
-        return self._table("daily", schema, by="date")
+    def totals(self) -> FailureTotals:
+        return FailureTotals(self.spark, f"{self.folder}/totals", ["model"])
 
     @cached_property
     def ranking(self) -> VersionedTable:
-        schema = "position int, model string, failures_count bigint"
-        return self._table("ranking", schema)
+        return self._table("ranking", "position int, model string, failures_count bigint")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return arriving.where(HAS_DISK_AND_DAY)
+        return arriving.where(HAS_DISK_AND_DAY).withColumn("failure", F.zeroifnull("failure"))
 
-    def absorb(self, batch: DataFrame) -> None:
-        periods = self.counting.periods_of(batch)
-        contenders = self.counting.read(periods).unionByName(batch)
-        self.counting.replace(latest_reports(contenders), periods)
-        model_days = self.counting.read(periods).groupBy("date", "model")
-        self.daily.replace(model_days.agg(F.expr("sum(coalesce(failure, 0)) AS failure")), periods)
-        self.ranking.replace(reports.model_positions(self.daily.read()))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        merge_and_count(self.counting, batch, self.totals, batch_id)
+        self.ranking.replace(reports.model_positions(self.totals.read()))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
 
 
+def _shifted(rows: DataFrame, name: str, days: Iterable[int]) -> DataFrame:
+    """Each row once per number of days, with its date moved by so many under ``name``."""
+    return rows.withColumn(name, F.explode(F.array(*(F.date_add("date", n) for n in days))))
+
+
 def _in_windows(rows: DataFrame) -> DataFrame:
     """Each row once for every window that covers its date."""
-    starts = (F.date_sub("date", days_back) for days_back in range(WINDOW_DAYS))
-    return rows.withColumn("window_start", F.explode(F.array(*starts)))
+    return _shifted(rows, "window_start", range(1 - WINDOW_DAYS, 1))
 
 
 class SlidingVaultRanking(MergingJob):
@@ -129,24 +121,31 @@ class SlidingVaultRanking(MergingJob):
 
     @cached_property
     def failures(self) -> ReportLog:
-        return self._log("failures", schemas.FEED_REPORT, by="date")
+        return self._log("failures", schemas.FEED_REPORT, day="date")
 
     @cached_property
     def rankings(self) -> VersionedTable:
         schema = "window_start date, position int, vault_id bigint, failures bigint, disks bigint"
-        return self._table("rankings", schema, by="window_start")
+        return self._table("rankings", schema, day="window_start")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where("failure > 0 AND date IS NOT NULL AND vault_id IS NOT NULL")
 
-    def absorb(self, batch: DataFrame) -> None:
+    def _covering(self, periods: list[str]) -> list[str]:
+        """The periods of the days in all windows that start in the given ones."""
+        starts = small_table(self.spark, zip(periods), "name string").selectExpr("date(name) AS date")
+        days = _shifted(starts, "date", range(LONGEST_PERIOD_DAYS))
+        inside = days.where(self.layout.part("date").isin(periods))
+        return self.failures.parts_of(_shifted(inside, "date", range(WINDOW_DAYS)))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.failures.append(batch)
-        revised = self.rankings.periods_of(_in_windows(batch))
+        revised = self.rankings.parts_of(_in_windows(batch))
         if not revised:
             return
         totals = (
-            _in_windows(self.failures.read_from(revised[0]))
-            .where(period_start("window_start", self.period).cast("string").isin(revised))
+            _in_windows(self.failures.read(self._covering(revised)))
+            .where(self.layout.part("window_start").isin(revised))
             .groupBy("window_start", "vault_id")
             .agg(
                 F.sum("failure").alias("failures"), F.count_distinct("serial_number").alias("disks")

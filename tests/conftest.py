@@ -1,5 +1,7 @@
 """The Spark session and the data sets that all tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import support
@@ -32,6 +34,24 @@ def any_tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs a check with a test's parameters, having started it for all its cases at the first call.
+
+    On small tables, one case alone would leave most cores idle.
+    """
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+
+    def run(test, check):
+        for case in request.session.items:
+            if case.function is test.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, **case.callspec.params)
+        started[test.node.nodeid].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch import schemas
@@ -75,7 +76,9 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
 
 def sample(name: str) -> str:
     """The folder of one of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(folder) / name)
 
 
 def day(number: int) -> datetime.date:
@@ -107,6 +110,17 @@ DELIVERY_ROWS = [
 ]
 
 
+def raw_row(**values: str | None) -> tuple:
+    """A healthy raw report from vault 1 on April 1, but for the given values."""
+    row = {"date": "2023-04-01", "model": "M", "failure": "0", "vault_id": "1", **values}
+    return tuple(row.get(name) for name in TABLES["raw_telemetry"].names)
+
+
+def report(report_id, disk, failure=1, date=1, vault=1, model="M", at=None) -> tuple:
+    """A row of the feed; by default a failure in vault 1 on April 1."""
+    return (report_id, at or moment(20, report_id), day(date), disk, model, failure, vault)
+
+
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of one of the fleet's tables; columns that a row leaves out at its end are null."""
     schema = TABLES[name]

@@ -2,15 +2,28 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from platterwatch.operators import reports
-from platterwatch.plans import analysis, check, flow, ingest, refresh, save
-from platterwatch.sources import formats, tables
+from platterwatch.plans import analysis, check, flow, ingest, refresh, retract, save
+from platterwatch.queries.catalog import QUERIES
+from platterwatch.session import run_together
+from platterwatch.sources import csv_files, formats, tables
 from platterwatch.sources.result_stores import FolderStore
-from tests.support import DELIVERY, DELIVERY_ROWS, assert_same_rows, day, frame, moment, rows_of
+from tests.support import (
+    DELIVERY,
+    DELIVERY_ROWS,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    moment,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -38,7 +51,7 @@ def test_ingesting_twice_leaves_the_same_rows_in_every_format(spark, input_dir,
     assert copies == ["filtered.avro", "filtered.csv", "filtered.parquet"]
     for name in copies:
         assert_same_rows(ingest.load_clean(spark, data_dir, name), DELIVERY_ROWS)
-    assert_same_rows(spark.read.text(f"{data_dir}/{raw}"), zip(DELIVERY.splitlines()))
+    assert_same_rows(spark.read.text(f"{data_dir}/{raw}").select("value"), zip(DELIVERY.splitlines()))
 
 
 @pytest.mark.parametrize("data", ["input", "input/data", "input/../input/", "."])
@@ -84,11 +97,49 @@ def test_quarantine_accounts_for_every_row(spark, data_dir):
     ]
     counts = ingest.quarantine(frame(spark, "raw_telemetry", rows), data_dir)
     assert counts == {"bad_date": 2, "bad_failure": 1, "header": 1, "no_model": 1}
-    assert_same_rows(ingest.load_quarantine(spark, data_dir).drop("reasons"), rows[1:])
+    assert_same_rows(ingest.load_quarantine(spark, data_dir).drop("reasons", "unparsed"), rows[1:])
     sound = ingest.load_clean(spark, data_dir, ingest.SOUND_TABLE)
     assert_same_rows(sound, [(day(1), "S1", "M", 1, 7)])
 
 
+def test_quarantine_accounts_for_every_line_after_a_files_opening_header(
+    spark, input_dir, data_dir, configure
+):
+    Path(input_dir, "long.csv").write_text(DELIVERY * 20)
+    Path(input_dir, "headless.csv").write_text(DELIVERY.partition("\n")[2])
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    configure("spark.sql.files.openCostInBytes", "1")
+    ingest.ingest(spark, input_dir, data_dir, copy_formats=())
+    counts = ingest.quarantine(ingest.load_records(spark, data_dir), data_dir)
+
+    lines, rejected = DELIVERY.splitlines(), ingest.load_quarantine(spark, data_dir)
+    sound = ingest.load_clean(spark, data_dir, ingest.SOUND_TABLE)
+    # Of the 22 deliveries' first headers, two open a file and one is missing.
+    assert sound.count() + rejected.count() == 22 * len(lines) - 3
+    assert counts["header"] == 22 * 2 - 3
+    assert_same_rows(rejected.select("unparsed").dropna(), [(lines[4],)] * 22)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_check_sees_a_recurring_header_however_the_file_is_read(spark, tmp_path, multiline):
+    header = "date,serial_number,model,failure,vault_id\n"
+    (tmp_path / ingest.RAW_CSV).write_text(f"{header}2023-04-01,S,M,1,7\n" * 2)
+    outcomes = check.check(ingest.load_raw(spark, str(tmp_path), multiline))
+    assert [row[1:5] for row in rows_of(outcomes)] == [(1, 1, 0, True), *[(1, 2, 1, False)] * 2]
+
+
+@pytest.mark.parametrize("lines_per_piece", [2, 10**12])
+def test_file_queries_do_not_depend_on_the_size_of_pieces(spark, tmp_path, monkeypatch, lines_per_piece):
+    def compare(name):
+        assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
+
+    lines = [(file_id, *line) for file_id in (1, 2) for line in enumerate(DELIVERY.splitlines(), 1)]
+    folder = write_tables(tmp_path, csv_lines=lines)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", lines_per_piece)
+    names = ("ingest_csv_files", "ingest_csv_stream", "csv_files_to_reports", "read_csv_by_header")
+    run_together(spark, (partial(compare, name) for name in names))
+
+
 def test_export_joins_many_parts_in_order(spark, tmp_path, awkward_tables, results, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     disk_days = tables.disk_days(spark, awkward_tables)
@@ -137,6 +188,44 @@ def test_check_reports_every_outcome(spark, caplog):
     ]
 
 
+def test_store_that_was_saved_twice_or_holds_conflicting_rows_fails_the_check(spark, tmp_path):
+    def store_of(name, *failures):
+        store = FolderStore(str(tmp_path / name), "json")
+        for count in failures:
+            save.save(frame(spark, "disk_days", [(day(1), "S", "M", 1, 7)] * count), store, "append")
+        return store
+
+    single = store_of("single", 3)
+    for other in (store_of("doubled", 3, 3), store_of("conflicting", 2, 3)):
+        outcomes = rows_of(check.check_saved(spark, other, single))
+        assert [row[1:5] for row in outcomes] == [(2, 1, 1, False)] * 3
+
+
+def test_redelivered_file_is_taken_back_once(spark, data_dir, results):
+    lines = DELIVERY.splitlines()
+    files = {1: enumerate(lines, 1), 2: enumerate(lines, 50), 3: enumerate(reversed(lines), 1)}
+    archive = frame(spark, "csv_lines", [(file_id, *line) for file_id in files for line in files[file_id]])
+    deliveries = retract.Deliveries(spark, data_dir)
+    deliveries.store(archive)
+
+    changes = [(day(1), 7, 6, 4, 6, 4, "insert"), (None, 8, 3, 2, None, None, "none")]
+    assert_same_rows(deliveries.retract(archive, results), changes)
+    updates = deliveries.table.updates()
+    assert_same_rows(deliveries.retract(archive, results).select("change"), [("none",)] * 2)
+    assert deliveries.table.updates() == updates
+    assert rows_of(deliveries.retracted.read()) == [(2, 1)]
+    assert_same_rows(ingest.load_clean(spark, data_dir), DELIVERY_ROWS * 2)
+    assert rows_of(save.load_saved(spark, results)[reports.VAULT_DAYS]) == [(day(1), 7, 4)]
+
+
+def test_analysis_times_each_query_on_its_source(spark, data_dir, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(analysis, "materialize", lambda rows: scanned.append(rows.inputFiles()) or rows)
+    ingest.store_clean(frame(spark, "disk_days", DELIVERY_ROWS), data_dir, ["csv"])
+    assert len(analysis.analyze(spark, data_dir, ["filtered.csv"]).timings) == len(scanned) == 3
+    assert all("filtered.csv" in files[0] for files in scanned)
+
+
 def test_analysis_notices_a_stale_copy(spark, data_dir):
     names = ingest.store_clean(frame(spark, "disk_days", DELIVERY_ROWS), data_dir, ["avro"])
     stale = frame(spark, "disk_days", DELIVERY_ROWS[1:])

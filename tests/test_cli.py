@@ -54,11 +54,11 @@ def test_unfinished_ingestion_does_not_wipe_the_saved_results(command, tmp_path,
     assert sorted((tmp_path / "results").rglob("part-*")) == saved
 
 
-def test_compare_ignores_the_order_of_listed_models(command, tmp_path):
-    def save_by_hand(name, models):
+def test_compare_minds_the_order_of_rows_but_not_of_listed_models(command, tmp_path):
+    def save_by_hand(name, models, ranking="A,1\nB,1"):
         saved = {
             "query_1": "date,vault_id,count\n2023-04-01,7,2\n",
-            "query_2_1": "model,failures_count\nA,1\nB,1\n",
+            "query_2_1": f"model,failures_count\n{ranking}\n",
             "query_2_2": f'vault_id,failures_count,list_of_models\n7,2,"{models}"\n',
         }
         for result, text in saved.items():
@@ -70,6 +70,8 @@ def test_compare_ignores_the_order_of_listed_models(command, tmp_path):
     save_by_hand("other", "A,C")
     assert command("compare ~/sorted ~/unsorted") == 0
     assert command("compare ~/sorted ~/other") == 1
+    save_by_hand("swapped", "A,B", "B,1\nA,1")
+    assert command("compare ~/sorted ~/swapped") == 1
 
 
 def test_run_saves_all_results(command, tmp_path):
@@ -95,7 +97,7 @@ def test_menus_and_panels_answer_from_the_saved_results(command, tmp_path):
 def test_quarantine_reports_its_reasons(command, caplog):
     command("ingest --input ~/in --data ~/data")
     assert command("quarantine --data ~/data") == 0
-    assert "Quarantined for bad_vault: 2 rows" in caplog.messages
+    assert "Quarantined for bad_vault: 4 rows" in caplog.messages
 
 
 def test_model_is_trained_and_applied_on_ingested_sensors(command, capsys):
@@ -115,8 +117,8 @@ def test_outdated_folders_of_a_stream_are_listed(command, tmp_path, capsys):
     capsys.readouterr()
 
     assert command("unused --state ~/state --keep 1") == 0
-    (outdated,) = capsys.readouterr().out.splitlines()
-    assert outdated.startswith(f"{tmp_path}/state/status/data/0000000001-")
+    outdated = [line.partition("/data/0000000001-")[0] for line in capsys.readouterr().out.split()]
+    assert outdated == [f"{tmp_path}/state/status", f"{tmp_path}/state/today"]
 
 
 def test_stream_catches_up_and_shows_its_table(command, capsys):
@@ -124,6 +126,25 @@ def test_stream_catches_up_and_shows_its_table(command, capsys):
     assert 'B, 3.5"' in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "steps",
+    [
+        ["stream ingest --input ~/in --state ~/state", "save json ~/results --data ~/state"],
+        ["stream publish-files --input ~/in --state ~/state --results json ~/results"],
+    ],
+)
+def test_panel_follows_the_files_that_land(command, tmp_path, capsys, steps):
+    def series():
+        assert [command(step) for step in steps] == [0] * len(steps)
+        capsys.readouterr()
+        assert command("panel json ~/results query_1 --vault 7") == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "|2023-04-0100:00:00|2|" in series()
+    (tmp_path / "in" / "second.csv").write_text(DELIVERY)
+    assert "|2023-04-0100:00:00|4|" in series()
+
+
 def test_query_stores_its_result(command, tmp_path, sample_tables):
     assert command(f"query top_models --tables {sample_tables} --output ~/top.json") == 0
     (part,) = Path(tmp_path, "top.json").glob("part-*")
@@ -148,6 +169,9 @@ def test_unknown_location_is_rejected(command):
         ("save mongo db.invalid --data ~/data", "MONGO_USERNAME"),
         ("save json ~/results --data ~/data --export ~/out", "--export needs"),
         ("stream merge --input ~/in --state ~/state", "--data is needed"),
+        ("stream bursts --input ~/in --state ~/state --results json ~/out", "--results is only"),
+        ("stream bursts --input ~/in --state ~/state --buckets 0", "some buckets"),
+        ("retract json ~/results --tables ~/nothing --data ~/data", "Path does not exist"),
         ("query top_models --tables ~ --output ~/top.xlsx", "Unknown format"),
         ("analysis --data ~/nothing", "Nothing to analyze"),
         ("check --data ~/nothing", "Path does not exist"),

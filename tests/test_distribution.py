@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -25,6 +26,16 @@ def plan_of(spark, sample_tables, capsys):
     return physical_plan
 
 
+def operators_above_scans(plans):
+    """For each scan of files in some printed plans, the operators above it, the nearest first."""
+    path = []
+    for line in plans.splitlines():
+        indent, name = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        path = [*(step for step in path if step[0] < len(indent)), (len(indent), name)]
+        if name == "FileScan":
+            yield [name for _, name in reversed(path)]
+
+
 @pytest.fixture
 def without_broadcasts(configure, monkeypatch):
     """Makes small tables take the paths that large ones do."""
@@ -44,13 +55,28 @@ def test_salted_join_spreads_copies_with_a_null_key_and_keeps_all_rows(spark):
     assert per_task.agg(F.max("count")).first()[0] < 10_000 / 3
 
 
+def test_only_hot_keys_get_salts_and_in_proportion_to_their_rows(spark, configure):
+    configure("spark.sql.shuffle.partitions", "100")
+    rows = spark.range(100_000).selectExpr("if(id < 33000, -1, if(id < 38000, -2, id)) AS key")
+    assert sorted(joins.hot_keys(rows, ["key"]).values()) == [5, 33]
+    assert joins.hot_keys(rows.where("key > 0"), ["key"]) == {}
+
+
+def test_pruning_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    kept = joins.prune(rows, rows.where("key IS NULL OR key % 4 = 0"), ["key"])
+    wanted, others = kept.selectExpr("count_if(key IS NULL OR key % 4 = 0)", "count_if(key % 4 > 0)").first()
+    assert wanted == 50_000 and others < 150
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_adaptive_execution_can_split_a_salted_join_further(spark, configure, capsys):
     configure("spark.sql.shuffle.partitions", "100")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     rows = spark.range(100_000, numPartitions=32).selectExpr("id", "least(id, 50) AS key")
-    joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
+    too_few_salts = dict.fromkeys(joins.hot_keys(rows, ["key"]), 16)
+    joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"], hot=too_few_salts)
     totals = joined.groupBy("key", "count").sum("id")
 
     assert len(totals.collect()) == 51
@@ -75,6 +101,7 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
         "overheating_disks",
         "read_csv_by_header",
         "refresh_vault_day_results",
+        "retract_redelivered_files",
         "stream_new_and_moved_disks",
         "upsert_feed_into_disk_days",
     ],
@@ -125,9 +152,21 @@ def test_cleaning_needs_no_shuffle_and_no_python(plan_of, name):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_salting_does_not_make_a_scan_read_unused_columns(plan_of):
-    plan = plan_of("error_counter_increases")
-    assert "salt" in plan and "temperature_c" not in plan
+@pytest.mark.parametrize(
+    "name",
+    ["burst_day_disks", "error_counter_increases", "overheating_disks", "predict_days_to_failure"],
+)
+def test_reports_are_aggregated_before_any_shuffle(spark, sample_tables, monkeypatch, capsys, name):
+    table_type = type(spark.range(0))
+    checkpoint = table_type.checkpoint
+    monkeypatch.setattr(table_type, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    QUERIES[name].run(spark, sample_tables).explain()
+    plans = capsys.readouterr().out
+
+    assert "FileScan" in plans and "capacity_bytes" not in plans
+    for above in operators_above_scans(plans):
+        nearest = next((node for node in above if "Exchange" in node or "Aggregate" in node), "")
+        assert "Aggregate" in nearest
 
 
 def test_views_are_matched_by_an_equi_join(plan_of):

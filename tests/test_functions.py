@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions import day_sets, parsing
 from platterwatch.functions.csv_fields import split_fields
-from platterwatch.functions.periods import UNDATED, period_start
+from platterwatch.functions.parts import UNDATED, Layout
 from tests.support import day, rows_of
 
 
@@ -103,6 +103,6 @@ def test_day_set_gives_back_its_days_and_stretches(spark, scattered):
     ("period", "name"), [("day", "2023-04-16"), ("week", "2023-04-10"), ("month", "2023-04-01")]
 )
 def test_period_is_named_by_its_first_day(spark, period, name):
-    start = period_start("value", period).cast("string")
+    start = Layout(period).part("value")
     names = applied(spark, lambda _: start, [day(16), None], "date32")
     assert names == {day(16): name, None: UNDATED}

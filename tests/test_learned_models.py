@@ -14,7 +14,7 @@ from platterwatch.queries import sql_parts as sql
 from platterwatch.queries.predictions import FORECAST_START, TRAINING_CUTOFF
 from platterwatch.schemas import ERROR_COUNTERS
 from platterwatch.sources import tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sample
+from tests.support import assert_same_rows, frame, raw_row, rows_of, run_sql, sample
 
 LAST_JUDGED_DAY = datetime.date(2023, 8, 25)
 DISK_DAYS_SQL = f"""(
@@ -96,6 +96,20 @@ def test_explanation_names_the_sensor_that_went_wrong(spark, risk_model):
     assert cause.risk / (1 - cause.risk) == pytest.approx(healthy_odds * cause.odds_factor)
 
 
+def test_disks_in_service_are_explained_before_those_that_are_gone(spark, risk_model):
+    last_days = {"failed": (9, "1", 9000), "silent": (6, "0", 7000), "in_service": (7, "0", 5000)}
+    rows = [
+        raw_row(serial_number=disk, date=f"2023-08-0{last - back}", **values)
+        for disk, (last, failure, sectors) in last_days.items()
+        for back, values in enumerate(
+            [{"failure": failure, "reallocated_sectors": str(sectors)}, {"reallocated_sectors": "0"}]
+        )
+    ]
+    causes = failure_risk.explain(frame(spark, "raw_telemetry", rows), TRAINING_CUTOFF, risk_model)
+    expected = [(status, status) for status in ("in_service", "failed", "silent")]
+    assert rows_of(causes.select("serial_number", "status")) == expected
+
+
 def test_explanations_are_for_risky_disks_and_worst_first(spark, any_tables):
     causes = predictions.explain_failure_risk(spark, any_tables).toArrow().to_pandas()
     assert (causes.risk >= failure_risk.HIGH_RISK).all()

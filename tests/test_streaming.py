@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from platterwatch.functions.parts import Layout
+from platterwatch.plans.ingest import load_clean
 from platterwatch.queries.catalog import QUERIES
 from platterwatch.session import DEFAULT_SETTINGS
 from platterwatch.sources import tables
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
 from platterwatch.sources.versioned_table import VersionedTable
-from platterwatch.streaming import fleet, incidents, ingest, rankings
+from platterwatch.streaming import fleet, incidents, ingest, publishing, rankings
 from platterwatch.streaming.job import JobWithHistory
 from tests.support import (
     DELIVERY,
@@ -24,6 +26,8 @@ from tests.support import (
     day,
     frame,
     moment,
+    raw_row,
+    report,
 )
 
 
@@ -58,10 +62,6 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
-def report(report_id, disk, failure=1, date=1, vault=1, model="M", at=None):
-    return (report_id, at or moment(20, report_id), day(date), disk, model, failure, vault)
-
-
 def test_each_csv_file_is_ingested_once_however_old_it_is(inbox):
     assert inbox.job(ingest.CsvIngestion).result().isEmpty()
     (inbox.path / "first.csv").write_text(DELIVERY)
@@ -75,13 +75,12 @@ def test_each_csv_file_is_ingested_once_however_old_it_is(inbox):
     assert table.select("file_id").distinct().count() == 2
 
 
-def test_burst_comes_and_goes_with_state_in_rocksdb(inbox, configure):
-    for key, value in DEFAULT_SETTINGS.items():
-        configure(key, value)
+def test_burst_comes_and_goes_without_any_stream_state(spark, inbox):
     job = rankings.LiveBursts
     assert_same_rows(inbox.feed(job, report(1, "a"), report(1, "a")), [])
     assert_same_rows(inbox.feed(job, report(1, "a"), report(2, "a")), [(day(1), 1, 2)])
     assert_same_rows(inbox.feed(job, *(report(n, "b") for n in (3, 4, 5))), [])
+    assert not Files(spark).exists(f"{inbox.state}/progress/state")
 
 
 def test_correction_takes_a_failure_back_from_another_model(inbox):
@@ -93,6 +92,7 @@ def test_correction_takes_a_failure_back_from_another_model(inbox):
 
 def test_late_report_revises_windows_in_two_weeks(inbox):
     job, monday = rankings.SlidingVaultRanking, 10
+    job(inbox.spark, inbox.state, Layout("week"))
     inbox.feed(job, report(1, "a", date=monday + 1, vault=2), report(2, "z", date=30))
     revised = inbox.feed(job, report(3, "b", date=monday - 1)).where("window_start < '2023-04-20'")
     places = [(7, 1, 1), (8, 1, 1), (9, 1, 1), (9, 2, 2), (10, 1, 2), (11, 1, 2)]
@@ -158,21 +158,39 @@ def test_running_job_works_off_a_backlog_in_bounded_batches_and_keeps_watching(i
     assert job.bursts.index.latest_version() == 3
 
 
-def test_state_keeps_its_own_number_of_partitions(spark, inbox):
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    inbox.deliver(arrow_table("disk_feed", [report(1, "a")]))
-    inbox.job(rankings.LiveBursts).catch_up(str(inbox.path), state_partitions=3)
+def test_state_in_rocksdb_keeps_its_own_number_of_partitions(spark, inbox, configure):
+    for key, value in DEFAULT_SETTINGS.items():
+        configure(key, value)
+    job, usual = fleet.VaultTemperatures, spark.conf.get("spark.sql.shuffle.partitions")
+    inbox.deliver(arrow_table("raw_telemetry", [raw_row(temperature_c="20")]))
+    inbox.job(job).catch_up(str(inbox.path), state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
-    assert_same_rows(inbox.feed(rankings.LiveBursts, report(2, "a")), [(day(1), 1, 2)])
+    inbox.deliver(arrow_table("raw_telemetry", [raw_row(temperature_c="30")]))
+    assert_same_rows(inbox.catch_up(job), [(day(1), 1, 2, 20, 30, 25.0, 5.0)])
     assert Files(spark).names(f"{inbox.state}/progress/state/0") == ["0", "1", "2"]
 
 
-def test_job_keeps_the_period_of_its_first_run(spark, inbox):
-    ingest.FeedMerge(spark, inbox.state, "day")
-    assert ingest.FeedMerge(spark, inbox.state).period == "day"
-    with pytest.raises(ValueError, match="laid out by day"):
-        ingest.FeedMerge(spark, inbox.state, "month")
+def test_job_keeps_the_layout_of_its_first_run(spark, inbox):
+    ingest.FeedMerge(spark, inbox.state, Layout("week", 5))
+    assert ingest.FeedMerge(spark, inbox.state).layout == ("week", 5)
+    with pytest.raises(ValueError, match="laid out by week in 5 buckets"):
+        ingest.FeedMerge(spark, inbox.state, Layout("week", 6))
+
+
+def test_stop_between_storing_files_and_saving_results_is_made_good(inbox, monkeypatch):
+    job = publishing.FilePublishing
+    assert inbox.catch_up(job).isEmpty()
+    (inbox.path / "first.csv").write_text(DELIVERY)
+    inbox.catch_up(job)
+    (inbox.path / "second.csv").write_text(DELIVERY)
+    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException, match="by zero"):
+        stop.setattr(job, "publish", lambda _: 1 / 0)
+        inbox.catch_up(job)
+
+    bursts = inbox.catch_up(job).where("result = 'query_1'")
+    assert_same_rows(bursts.select("date", "vault_id", "failures"), [(day(1), 7, 4)])
+    assert_same_rows(load_clean(inbox.spark, inbox.state), DELIVERY_ROWS * 2)
 
 
 @pytest.mark.parametrize(
@@ -196,6 +214,7 @@ def test_report_replayed_in_a_later_batch_counts_once(inbox, job_type, count):
     [
         (ingest.FeedMerge, "upsert_feed_into_disk_days"),
         (ingest.ReportRouting, "stream_route_late_reports"),
+        (publishing.CorrectionPublishing, "stream_corrections_to_reports"),
         (rankings.LiveBursts, "stream_vault_day_failures"),
         (rankings.LiveTopVaults, "stream_top_vaults"),
         (rankings.CorrectedTopModels, "stream_top_models_corrected"),

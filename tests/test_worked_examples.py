@@ -6,13 +6,7 @@ import numpy as np
 import pytest
 
 from platterwatch.operators import corrections, correlations, disks, drilldowns, sensors, vaults
-from tests.support import TABLES, assert_same_rows, day, frame, moment, rows_of
-
-
-def raw_row(**values):
-    """A healthy raw report from vault 1 on April 1, but for the given values."""
-    row = {"date": "2023-04-01", "model": "M", "failure": "0", "vault_id": "1", **values}
-    return tuple(row.get(name) for name in TABLES["raw_telemetry"].names)
+from tests.support import assert_same_rows, day, frame, moment, raw_row, rows_of
 
 
 def test_spellings_of_a_model_are_ranked_as_one(spark):
