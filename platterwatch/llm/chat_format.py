@@ -6,7 +6,8 @@ joined as they stream by. No task holds more of a conversation than one example.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -24,6 +25,7 @@ from platterwatch.llm.tokenizing import Encoder, read_tokenizer
 LEARNED_ROLE = "assistant"
 EXAMPLE_CHARS = 1 << 20
 _ROWS_AT_ONCE = 2048
+_BYTES_PER_ROW = 256
 _FORMATTED = (
     "text string, loss_spans array<struct<start bigint, end bigint>>, "
     "attachments array<struct<start bigint, kind string, uri string, n_tokens bigint>>, "
@@ -48,12 +50,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _filled(rows: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
+def _filled(rows: Iterable[dict], max_chars: int, per_row: int = 0) -> Iterator[list[dict]]:
     """Cut rows into lists, each of which ends with the row whose text brings it to the limit."""
     group, size = [], 0
     for row in rows:
         group.append(row)
-        size += len(row["text"]) if "text" in row else max_chars // _ROWS_AT_ONCE
+        size += len(row.get("text", "")) + per_row
         if size >= max_chars:
             yield group
             group, size = [], 0
@@ -61,12 +63,12 @@ def _filled(rows: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
         yield group
 
 
-def _map_rows(table: DataFrame, work, schema: str) -> DataFrame:
+def _map_rows(table: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """Stream each partition's rows, as dicts, through a generator of the result's rows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _filled(work(_rows(batches)), CHUNK_BYTES):
+        for rows in _filled(work(_rows(batches)), CHUNK_BYTES, _BYTES_PER_ROW):
             yield pa.RecordBatch.from_pylist(rows, fields)
 
     return table.mapInArrow(apply, schema)
@@ -84,7 +86,7 @@ def _turns(messages: Iterator[dict], tokenizer: str, expansion: Expansion) -> It
         }
 
     encoder = Encoder(tokenizer)
-    for turns in _filled(map(flatten, messages), CHUNK_BYTES):
+    for turns in _filled(map(flatten, messages), CHUNK_BYTES, _BYTES_PER_ROW):
         plain = pa.array([text for turn in turns for text in turn["plain"]], pa.large_string())
         counts = (n for part in text_chunks(plain) for n in encoder.encode(part).lengths.tolist())
         for turn in turns:
@@ -95,7 +97,7 @@ def _turns(messages: Iterator[dict], tokenizer: str, expansion: Expansion) -> It
 def format_turns(
     messages: DataFrame, tokenizer_path: str | None = None, expansion: Expansion = Expansion()
 ) -> DataFrame:
-    """``conv_id, turn, text, loss_spans, attachments, n_tokens`` per ``conv_id, turn, role, parts``.
+    """Turn each ``conv_id, turn, role, parts`` into ``text, loss_spans, attachments, n_tokens``.
 
     ``parts`` is an array of :data:`platterwatch.llm.chat_parts.PART`, of whose fields unused ones
     may be missing. The loss spans cover what the assistant wrote, without markers and attachments;
@@ -150,7 +152,7 @@ def assemble(
 def _digests(examples: Iterator[dict]) -> Iterator[dict]:
     for conv_id, pieces in groupby(examples, itemgetter("conv_id")):
         said, learned = hashlib.sha256(), hashlib.sha256()
-        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0)
+        sums = Counter(loss_chars=0)
         for number, example in enumerate(pieces):
             if (example["section"], example["piece"]) != (0, number):
                 raise ValueError(f"Conversation {conv_id} is not in one section and in order")
@@ -165,7 +167,7 @@ def _digests(examples: Iterator[dict]) -> Iterator[dict]:
             sums["n_attachments"] += len(example["attachments"])
             sums["n_tokens"] += example["n_tokens"]
         digests = {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
-        yield {"conv_id": conv_id} | digests | sums
+        yield {"conv_id": conv_id} | digests | dict(sums)
 
 
 def read_back(examples: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The chat template, and the visitor that flattens a message's typed parts into it.
 
 A turn is written as ``<turn>role<content>...</turn>`` and a line break. Text stands there itself,
-and each attachment as ``<image>``, ``<audio>`` or ``<document>``. Where a text or role spells one of
-these markers, a backslash is put after its ``<``, also if there are backslashes already. That is
+and each attachment as ``<image>``, ``<audio>`` or ``<document>``. Where a text or role spells one
+of these markers, a backslash is put after its ``<``, also if there are backslashes already. That is
 reversible and leaves all other text as it is.
 """
 

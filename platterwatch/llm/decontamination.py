@@ -11,7 +11,8 @@
    is the share of the item's shingle weight that the passage holds, repeats counted.
 
 Words are runs of letters and digits after NFKC and case folding, and single characters in Chinese
-and Japanese. Long words, which are the rare ones, weigh more, and a shingle weighs what its words do.
+and Japanese. Long words, which are the rare ones, weigh more, and a shingle weighs what its words
+do.
 
 Documents are never shuffled. The benchmark goes to the tasks in slices of a measured size, and each
 slice costs one pass over the documents.
@@ -32,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.batches import Ragged, split_words, text_chunks, whole_text
+from platterwatch.llm.batches import split_words, text_chunks, whole_text
 from platterwatch.llm.hamming_blocks import BlockIndex
 from platterwatch.operators.joins import unused_name
 from platterwatch.scratch import materialize
@@ -44,7 +45,7 @@ _LEAK_FIELDS = pa.struct(
 _PIECE = r"[^\x20\x09-\x0D]+"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}\n]+"
 # Kana and Han characters.
-_UNSPACED = "[぀-ヿ㐀-鿿]"
+_UNSPACED = r"[\u3040-\u30ff\u3400-\u9fff]"
 _MAX_WEIGHT = 3
 _MAX_WINDOW = 128
 _LONG_ITEM_STRIDE = 16
@@ -111,7 +112,7 @@ class _Texts:
         """
         votes, codes = self._votes(), self.words.values
         for first in range(0, len(codes), _WINDOWS_AT_ONCE):
-            stretch = codes[first : first + _WINDOWS_AT_ONCE + max(sizes) - 1]
+            stretch = codes[first : first + _WINDOWS_AT_ONCE + max(sizes, default=1) - 1]
             running = np.zeros((len(stretch) + 1, votes.shape[1]), np.uint64)
             np.cumsum(votes.take(stretch, axis=0), axis=0, out=running[1:])
             for size in sizes:
@@ -176,9 +177,9 @@ class _Benchmark:
         return found
 
     def _candidates(self, docs: _Texts) -> list[list[int]]:
-        """Sorted lines of a text, an item, their distance, and the word where the item would start."""
+        """Sorted lines of text, item, distance, and the word where the item would start."""
         found, offsets = [np.empty((4, 0), np.int64)], docs.words.offsets
-        for size, first, fingerprints in docs.windows(list(self._classes)) if self._classes else ():
+        for size, first, fingerprints in docs.windows(list(self._classes)):
             index, items, shifts = self._classes[size]
             windows, stretches, distances = index.search(fingerprints)
             starts = first + windows

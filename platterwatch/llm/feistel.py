@@ -38,7 +38,7 @@ class Permutation:
                 return value
 
     def step(self, value: int, direction: int) -> int:
-        """The next (1) or previous (-1) value in the secret order, which is never the value itself."""
+        """The next (1) or previous (-1) value in the secret order; never the value itself."""
         return self.decrypt((self.encrypt(value) + direction) % self._size)
 
     def _mix(self, number: int, half: int) -> int:

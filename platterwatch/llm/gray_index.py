@@ -61,13 +61,13 @@ class GrayIndex:
 
     def search(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each query and leaf that differ in at most ``radius`` known bits."""
-        found = [
-            self._descend(queries, np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries))), radius)
-            for start in range(0, len(queries), _QUERIES_AT_ONCE)
-        ]
+        numbers = np.arange(len(queries))
+        groups = np.split(numbers, numbers[_QUERIES_AT_ONCE::_QUERIES_AT_ONCE])
+        found = [self._descend(queries, group, radius) for group in groups]
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _descend(self, queries: np.ndarray, query: np.ndarray, radius: int):
+    def _descend(self, queries: np.ndarray, query: np.ndarray, radius: int) -> tuple:
+        """Follow all pairs of query and node level by level; ``spent`` counts their differences."""
         node = np.zeros(len(query), np.int64)
         spent = np.zeros(len(query), np.uint8)
         for patterns, masks in self.levels:
@@ -75,7 +75,8 @@ class GrayIndex:
             differing = patterns.take(child, mode="clip") ^ queries[query]
             spent = spent + np.bitwise_count(differing & masks.take(child, mode="clip"))
             alive = np.flatnonzero((spent <= radius) & (child < len(patterns)))
-            query, node, spent = query.take(alive, mode="wrap"), child.take(alive), spent.take(alive)
+            query = query.take(alive, mode="wrap")
+            node, spent = child.take(alive), spent.take(alive)
         return query, node
 
 
@@ -103,7 +104,8 @@ def _route(
         homes = batch["run"].to_numpy()
         rows, leaves = upper.search(_unsigned(batch["fingerprint"]), radius)
         source, target = homes[rows], runs[leaves]
-        sent = np.flatnonzero((source == target) | ((source < target) ^ ((source + target) % 2 > 0)))
+        visits = (source < target) ^ ((source + target) % 2 > 0)
+        sent = np.flatnonzero((source == target) | visits)
         sent = sent[np.lexsort([rows[sent], source[sent], target[sent]])]
         rows, source, target = rows[sent], source[sent], target[sent]
         starts = np.flatnonzero(np.diff(target, prepend=-1) | np.diff(source, prepend=-1))

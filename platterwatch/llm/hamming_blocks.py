@@ -35,7 +35,7 @@ class BlockIndex:
         self._occupied = counts > 0
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions of queries, positions of fingerprints and their distances, once per block hit."""
+        """Each near pair's positions and distance, once for every block that finds it."""
         places = _blocks(queries).ravel()
         probes = np.flatnonzero(self._occupied.take(places))
         places, offsets = places[probes], self._table.offsets

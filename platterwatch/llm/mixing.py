@@ -34,9 +34,10 @@ class Recipe(NamedTuple):
     """What to mix.
 
     ``weights`` maps sources to weights, or makes such a mapping from all sources in order (by code
-    point, null last). A source without a weight gives nothing. The mix aims at ``total_share`` times
-    the words of all documents that have a source, and takes none more than ``max_epochs`` times.
-    More than ``max_patterns`` patterns are refused, which bounds the plan that all tasks get.
+    point, null last). A source without a weight gives nothing. The mix aims at ``total_share``
+    times the words of all documents that have a source, and takes none more than ``max_epochs``
+    times. More than ``max_patterns`` patterns are refused, which bounds the plan that all tasks
+    get.
     """
 
     weights: Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]

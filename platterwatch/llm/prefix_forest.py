@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import ranges
@@ -81,7 +81,8 @@ class _Shard:
             if depth < self._safe_depth(bar / query.norm, recall):
                 return ids, scores
             rest = (1 << _STRING_BITS - depth) - 1
-            wider = np.searchsorted(self._strings, [query.strings & ~rest, (query.strings | rest) + 1])
+            prefixes = query.strings & ~rest
+            wider = np.searchsorted(self._strings, [prefixes, prefixes + rest + 1])
             added = ranges(np.append(wider[0], high), np.append(low - wider[0], wider[1] - high))
             (low, high), known = wider, seen.copy()
             seen[self._rows[added]] = True
@@ -93,7 +94,7 @@ class _Shard:
             ids, scores = ids[best], scores[best]
 
     def _safe_depth(self, bar: float, recall: float) -> int:
-        """The longest prefix that, in some tree, a vector which scores ``bar`` is likely to share."""
+        """The longest prefix that a vector which scores ``bar`` likely shares in some tree."""
         cosine = min(bar / norm for norm in self._norms)
         if not cosine > -1:
             return 0
@@ -152,7 +153,7 @@ def _n_parts(vectors: DataFrame, forest: Forest) -> int:
     return math.ceil((size or 1) / forest.shard_bytes)
 
 
-def _in_cells(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]):
+def _in_cells(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Deal vectors along one side of the grid of cells, and copy them along the other."""
     return vectors.selectExpr(
         "*",
@@ -166,11 +167,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found for each query.
 
-    Both tables have ``vec_id, embedding``; further columns are ignored. A query's candidates are all
-    vectors of its length but that with its own id, and it gets all of them if they are fewer than
-    ``k``. Scores are exact, in double precision, and ties go to the smaller id. Rows take no part if
-    their id is null, or their vector is null, empty or zero or has a null or non-finite component.
-    Of rows with one id, that with the greatest vector counts, once. Empty tables give no rows.
+    Both tables have ``vec_id, embedding``; further columns are ignored. A query's candidates are
+    all vectors of its length but that with its own id, and it gets all of them if they are fewer
+    than ``k``. Scores are exact, in double precision, and ties go to the smaller id. Rows take no
+    part if their id is null, or their vector is null, empty or zero or has a null or non-finite
+    component. Of rows with one id, that with the greatest vector counts, once. Empty tables give no
+    rows.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     n_shards = _n_parts(vectors, forest)
@@ -189,13 +191,12 @@ def nearest_neighbours(
         )
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    no_floor = F.lit(-math.inf)
     floors = (
-        best(queries.withColumn("floor", no_floor), recall=0)
+        best(queries.withColumn("floor", F.lit(-math.inf)), recall=0)
         .where(F.col("position") == k)
         .selectExpr("query_id AS vec_id", "score AS floor")
     )
-    floored = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    floored = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
     return best(materialize(floored), forest.recall).selectExpr(
         "query_id", "position AS rank", "vec_id", "score"
     )

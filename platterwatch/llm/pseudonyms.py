@@ -163,7 +163,7 @@ _HINT = r"@|[0-9][ ./()-]{0,2}[0-9]"
 
 
 def exchange_values(text: str, key: bytes, direction: int = 1) -> tuple[str, list[tuple]]:
-    """The text with its pseudonyms, or at direction -1 its values, and their ``start, end, kind``."""
+    """The text with pseudonyms, or at direction -1 with values, and their ``start, end, kind``."""
     spans = []
 
     def exchange(domain: str, choices: Sequence[Sequence], values: Sequence) -> list:
@@ -202,7 +202,8 @@ def _exchanged(docs: DataFrame, key: bytes, direction: int, column: str) -> Data
     changed = unused_name(f"{column}_changed", docs)
     return (
         docs.withColumn(changed, exchange_texts(whole_text("text")))
-        .withColumns({"text": F.coalesce(f"{changed}.text", "text"), column: F.col(changed)["spans"]})
+        .withColumn("text", F.coalesce(f"{changed}.text", "text"))
+        .withColumn(column, F.col(changed)["spans"])
         .drop(changed)
     )
 

@@ -2,9 +2,9 @@
 
 Words, pairs of words and the character n-grams inside words are hashed to rows of an embedding
 table. A word is the mean of its rows, a document is the mean of its words and pairs, and a softmax
-layer turns that into class probabilities. Table and layer are learned by stochastic gradient descent
-on a bounded sample of the labelled documents. Scoring reads each whole text once, in the task that
-scans it, and shuffles nothing.
+layer turns that into class probabilities. Table and layer are learned by stochastic gradient
+descent on a bounded sample of the labelled documents. Scoring reads each whole text once, in the
+task that scans it, and shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -166,7 +166,9 @@ def _examples(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.
             yield rows, (np.bincount(places, weights) / weights.sum()).astype(np.float32)
 
 
-def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training()) -> SubwordClassifier:
+def fit(
+    texts: pa.Array, labels: Sequence[int], training: Training = Training()
+) -> SubwordClassifier:
     """Descend the cross-entropy one text at a time, with rates that fall linearly to zero."""
     random = np.random.default_rng(training.seed)
     examples = list(_examples(texts, training.hash_bits))

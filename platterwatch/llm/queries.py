@@ -38,8 +38,8 @@ def held_out() -> Column:
 
 def quality_model(spark: SparkSession, folder: str) -> quality.SubwordClassifier:
     """The classifier learned from the folder's quality labels that are not held out."""
-    labels = tables.labels(spark, folder).where(~held_out()).selectExpr("doc_id", "quality AS label")
-    return quality.train(tables.documents(spark, folder), labels)
+    labels = tables.labels(spark, folder).selectExpr("doc_id", "quality AS label")
+    return quality.train(tables.documents(spark, folder), labels.where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "size(leaks) > 0 AS contaminated",
         "bigint(size(leaks)) AS n_leaks",
         "coalesce(array_max(leaks.similarity), 0) AS similarity",
-        "array_join(transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end)), ',') AS leaks",
+        "concat_ws(',', transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end))) AS leaks",
     )
 
 

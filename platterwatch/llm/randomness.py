@@ -76,7 +76,8 @@ def _encoding_of(token: Column) -> Column:
 def _uniformity(token: Column, alphabet: Column) -> Column:
     length, freedom = F.octet_length(token), F.length(alphabet) - 1
     squares = F.transform(
-        F.split(alphabet, ""), lambda symbol: (length - F.octet_length(F.replace(token, symbol))) ** 2
+        F.split(alphabet, ""),
+        lambda symbol: (length - F.octet_length(F.replace(token, symbol))) ** 2,
     )
     chi_squared = _total(squares) * (freedom + 1) / length - length
     variance = 2 / (9 * freedom)
@@ -87,7 +88,9 @@ def _standard_symbols(token: Column, alphabet: Column) -> Column:
     """Each symbol's place in the alphabet, scaled to mean 0 and variance 1."""
     size = F.octet_length(alphabet)
     middle, deviation = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
-    return F.transform(F.split(token, ""), lambda one: (F.instr(alphabet, one) - middle) / deviation)
+    return F.transform(
+        F.split(token, ""), lambda one: (F.instr(alphabet, one) - middle) / deviation
+    )
 
 
 def _statistics(token: Column, encoding: Column) -> Column:
@@ -98,15 +101,17 @@ def _statistics(token: Column, encoding: Column) -> Column:
             F.slice(symbols, 1, n_pairs), F.slice(symbols, 2, n_pairs), lambda a, b: a * b
         ),
     )
-    # A negative product is a step from one half of the alphabet to the other, and so a new run.
-    return let(
-        products,
-        lambda bound: F.struct(
+
+    def summed(products: Column) -> Column:
+        # A negative product is a step from one half of the alphabet to the other: a new run.
+        surplus_runs = _total(F.transform(products, lambda product: -F.signum(product)))
+        return F.struct(
             _uniformity(token, encoding["alphabet"]).alias("uniformity"),
-            (-_total(F.transform(bound, lambda one: F.signum(one))) / F.sqrt(n_pairs)).alias("runs"),
-            (_total(bound) / F.sqrt(n_pairs)).alias("serial"),
-        ),
-    )
+            (surplus_runs / F.sqrt(n_pairs)).alias("runs"),
+            (_total(products) / F.sqrt(n_pairs)).alias("serial"),
+        )
+
+    return let(products, summed)
 
 
 def battery(token: Column) -> Column:
@@ -135,7 +140,7 @@ def battery(token: Column) -> Column:
 
 
 def _normal_tail(z: Column) -> Column:
-    """Sampford's tight upper bound on the chance that a standard normal value exceeds ``z >= 0``."""
+    """Sampford's tight upper bound on the chance that a standard normal exceeds ``z >= 0``."""
     return 4 * F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (3 * z + F.sqrt(z * z + 8))
 
 

@@ -1,6 +1,6 @@
 """Finding secrets in texts, by rules and by tests of randomness, with Spark's own functions only.
 
-One pass reads the texts and keeps only positions and grades, so no secret is ever shuffled or
+One pass reads the texts and keeps only positions and statistics, so no secret is ever shuffled or
 stored. The grades of the whole corpus then decide which random-looking tokens are reported.
 """
 
@@ -42,7 +42,9 @@ _SUMS_PER_BLOCK = 128
 def _sums_from(start: Column, amounts: Column) -> Column:
     """``start``, and the sum after each amount. Every step copies the array."""
     return F.aggregate(
-        amounts, F.array(start), lambda sums, one: F.concat(sums, F.array(F.element_at(sums, -1) + one))
+        amounts,
+        F.array(start),
+        lambda sums, one: F.concat(sums, F.array(F.element_at(sums, -1) + one)),
     )
 
 
@@ -96,9 +98,8 @@ def _ruled_spans(text: Column, rule: Rule) -> Column:
 
 def _tested_tokens(text: Column) -> Column:
     def tested(match: Column) -> Column:
-        verdict = battery(match["value"])
-        span = _span(match, _CANDIDATES).alias("span")
-        return let(verdict, lambda of: F.struct(span, *(of[x].alias(x) for x in ("stratum", "grade"))))
+        verdict = battery(match["value"]).alias("verdict")
+        return F.struct(_span(match, _CANDIDATES).alias("span"), verdict)
 
     return F.transform(_matches(text, _CANDIDATES), tested)
 
@@ -120,9 +121,13 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
             _tested_tokens(text).alias("tested"),
         )
     )
-    grades = passing_grades(scanned.select(F.inline("tested")), false_discovery_rate)
+    grades = passing_grades(scanned.select(F.inline("tested.verdict")), false_discovery_rate)
     needed = F.create_map(*map(F.lit, chain(*grades.items()))).cast("map<string, bigint>")
-    random = F.filter("tested", lambda one: one["grade"] >= F.try_element_at(needed, one["stratum"]))
+
+    def passes(token: Column) -> Column:
+        return token["verdict"]["grade"] >= F.try_element_at(needed, token["verdict"]["stratum"])
+
+    random = F.filter("tested", passes)
     spans = F.sort_array(F.concat("ruled", random["span"]))
     secrets = F.transform(spans, lambda span: span.dropFields("precedence"))
     return scanned.select("doc_id", secrets.alias("secrets"))

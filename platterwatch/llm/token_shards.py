@@ -64,7 +64,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in text_chunks(batch["text"]):
             ids = encoder.encode(texts)
-            ended = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
+            values = np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = Ragged(values, offsets_of(ids.lengths + 1))
             yield from ((next(doc_ids), ended.row(row)) for row in range(len(texts)))
 
 
@@ -134,9 +135,8 @@ class TokenStore:
         text gives only the end id. No document is split, so a very long one makes its shard longer.
         Further columns are ignored, and an empty table gives a store without documents.
         """
-        records = partial(
-            _records, tokenizer=read_tokenizer(tokenizer_path), end_id=end_id, shard_tokens=shard_tokens
-        )
+        tokenizer = read_tokenizer(tokenizer_path)
+        records = partial(_records, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
         (
             texts.withColumn("tie", F.xxhash64("text"))
@@ -146,7 +146,7 @@ class TokenStore:
             .parquet(f"{path}/shards", compression="zstd")
         )
         store = cls(docs.sparkSession, path)
-        files = store._records().select(*_KEY, "n_tokens", F.col("_metadata.file_name").alias("file"))
+        files = store._records().selectExpr(*_KEY, "n_tokens", "_metadata.file_name AS file")
         _with_starts(files).write.parquet(f"{path}/manifest")
         return store
 
@@ -176,10 +176,12 @@ class TokenStore:
                 "ids_crc32": [zlib.crc32(ids.row(row)) for row in range(len(shard.doc_ids))],
             }
 
-        return self._per_shard(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+        return self._per_shard(
+            digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+        )
 
     def access(self, positions: Sequence[int]) -> DataFrame:
-        """``position, token_id`` for those of some positions that the store has."""
+        """``position, token_id`` for those positions that exist. Only their shards are read."""
         wanted = np.unique(np.array(positions, np.int64))
 
         def look_up(shard: Shard, start: int) -> Iterator[dict]:
@@ -187,7 +189,11 @@ class TokenStore:
             inside = wanted[first:last]
             yield {"position": inside, "token_id": shard.tokens.access(inside - start)}
 
-        return self._per_shard(look_up, "position bigint, token_id bigint")
+        asked = small_table(self._spark, [(wanted.tolist(),)], "positions array<bigint>").scalar()
+        holding = self.manifest().withColumn("asked", asked)
+        holding = holding.where("exists(asked, at -> start <= at AND at < start + n_tokens)")
+        files = [file for (file,) in holding.select("file").collect()]
+        return self._per_shard(look_up, "position bigint, token_id bigint", files)
 
     def count(self, token_ids: Sequence[int]) -> DataFrame:
         """``token_id, occurrences`` for some ids, from two ranks per plane of each shard."""
@@ -201,21 +207,30 @@ class TokenStore:
         return per_shard.groupBy("token_id").agg(F.sum("n").alias("occurrences"))
 
     def locate(self, token_id: int) -> DataFrame:
-        """``position, doc_id, offset`` for each occurrence of an id; the offset is in the document."""
+        """``position, doc_id`` and the ``offset`` in that document of each occurrence of an id."""
 
         def find(shard: Shard, start: int) -> Iterator[dict]:
             for first in range(0, shard.tokens.count(token_id), _OCCURRENCES_AT_ONCE):
                 found = shard.tokens.locate(token_id, slice(first, first + _OCCURRENCES_AT_ONCE))
                 rows = np.searchsorted(shard.offsets, found, side="right") - 1
                 offset = found - shard.offsets[rows]
-                yield {"position": start + found, "doc_id": shard.doc_ids.take(rows), "offset": offset}
+                yield {
+                    "position": start + found, "doc_id": shard.doc_ids.take(rows), "offset": offset
+                }
 
         return self._per_shard(find, "position bigint, doc_id bigint, offset bigint")
 
-    def _records(self) -> DataFrame:
-        return self._spark.read.schema(_RECORD).parquet(f"{self.path}/shards")
-
-    def _per_shard(self, work: Callable[[Shard, int], Iterator[dict]], schema: str) -> DataFrame:
+    def _records(self, files: Sequence[str] | None = None) -> DataFrame:
+        folder = f"{self.path}/shards"
+        paths = [folder] if files is None else [f"{folder}/{file}" for file in files]
+        return self._spark.read.schema(_RECORD).parquet(*paths)
+
+    def _per_shard(
+        self,
+        work: Callable[[Shard, int], Iterator[dict]],
+        schema: str,
+        files: Sequence[str] | None = None,
+    ) -> DataFrame:
         """Call ``work`` with each shard and its start, in the task that reads the shard's file."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,4 +239,4 @@ class TokenStore:
                     yield from map(pa.record_batch, work(Shard.of_record(batch, row), start))
 
         starts = self.manifest().select(*_KEY, "start")
-        return lookup_join(self._records(), starts, _KEY).mapInArrow(apply, schema)
+        return lookup_join(self._records(files), starts, _KEY).mapInArrow(apply, schema)

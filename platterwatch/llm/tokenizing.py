@@ -112,7 +112,7 @@ class Encoder:
         return Ragged(ids, offsets_of(list(map(len, encoded))))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        """Words that each start with their space are encoded as one text, which is twice as fast."""
+        """Words that start with their space are encoded as one text, which is twice as fast."""
         data = utf8_bytes(words)
         text = data.values.tobytes().decode()
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -7,9 +7,9 @@ subdomains, with an optional path, which covers everything below it.
 
 The as-of join is an equi-join. An interval is filed in the one or two cells that it touches, on the
 finest of a series of time grids whose cells are at least as long as it is. A capture looks into one
-cell per grid that its pattern uses. A list's intervals for a pattern do not overlap, so a cell holds
-at most 17 of them, and a host with many captures and a long history costs the sum of both and not
-their product.
+cell per grid that its pattern uses. A list's intervals for a pattern do not overlap, so a cell
+holds at most 17 of them, and a host with many captures and a long history costs the sum of both and
+not their product.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,7 +62,8 @@ def _segments(url: str) -> Column:
 
     segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
     resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
-    return F.when(F.col(url).rlike(r"(?i)(\.|%2e){2}"), resolved).otherwise(segments).alias("segments")
+    climbs = F.col(url).rlike(r"(?i)(\.|%2e){2}")
+    return F.when(climbs, resolved).otherwise(segments).alias("segments")
 
 
 def _pattern(n_labels: Column, n_segments: Column) -> Column:
@@ -81,9 +82,9 @@ def _with_next_date(events: DataFrame) -> DataFrame:
         .agg(F.min("valid_from").alias("first"))
         .select(*_LISTED, "period", F.lead("first", 1, _NEVER).over(across).alias("later"))
     )
-    return join_on(
-        events.withColumn("sooner", F.lead("valid_from").over(within)), following, [*_LISTED, "period"]
-    ).withColumn("next_at", F.coalesce("sooner", "later"))
+    events = events.withColumn("sooner", F.lead("valid_from").over(within))
+    joined = join_on(events, following, [*_LISTED, "period"])
+    return joined.withColumn("next_at", F.coalesce("sooner", "later"))
 
 
 def _intervals(entries: DataFrame) -> DataFrame:
@@ -124,9 +125,10 @@ def _intervals(entries: DataFrame) -> DataFrame:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list_name, pattern, action, valid_from, valid_to``; the end is excluded, and null is open.
 
-    An entry without a date holds from the beginning. Of a list's entries for one pattern and moment,
-    block beats allow and allow beats remove, and then the one that expires last. Repeats add nothing.
-    Entries without a host or a known action are skipped, and a null name is a list of its own.
+    An entry without a date holds from the beginning. Of a list's entries for one pattern and
+    moment, block beats allow and allow beats remove, and then the one that expires last. Repeats
+    add nothing. Entries without a host or a known action are skipped, and a null name is a list of
+    its own.
     """
     return _intervals(entries).select(*_LISTED, "action", _time("valid_from"), _time("valid_to"))
 
@@ -134,19 +136,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def _cells(intervals: DataFrame) -> DataFrame:
     """File the intervals. A grid's cells are 2^``grid`` long, 16 times those of the next finer."""
     ends = "array(shiftright(valid_from, grid), shiftright(valid_to - 1, grid))"
-    return intervals.selectExpr("*", "4 * length(hex(valid_to - 1 - valid_from)) AS grid").selectExpr(
-        "*", f"explode(array_distinct({ends})) AS cell"
-    )
+    gridded = intervals.selectExpr("*", "4 * length(hex(valid_to - 1 - valid_from)) AS grid")
+    return gridded.selectExpr("*", f"explode(array_distinct({ends})) AS cell")
 
 
 def _rulings(asked: DataFrame, cells: DataFrame) -> DataFrame:
-    """``url, at, ruling`` for those of the distinct ``url, at`` that some entry covers."""
-    fewest, most, deepest = cells.agg(F.min("n_labels"), F.max("n_labels"), F.max("n_segments")).first()
+    """``url, at, ruling`` for each distinct ``url, at`` that some entry covers.
+
+    A URL asks for its parent hosts and paths only as far as any pattern goes.
+    """
+    reach = cells.agg(F.min("n_labels"), F.max("n_labels"), F.max("n_segments"))
+    fewest, most, deepest = reach.fillna(1).first()
     probes = (
         asked.select("url", "at", _labels("url"), _segments("url"))
-        .where(F.size("labels") >= (fewest or 1))
-        .selectExpr("*", f"explode(sequence({fewest or 1}, least(size(labels), {most or 1}))) AS up")
-        .selectExpr("*", f"explode(sequence(0, least(size(segments), {deepest or 0}))) AS down")
+        .where(F.size("labels") >= fewest)
+        .selectExpr("*", f"explode(sequence({fewest}, least(size(labels), {most}))) AS up")
+        .selectExpr("*", f"explode(sequence(0, least(size(segments), {deepest}))) AS down")
         .select("url", "at", _pattern(F.col("up"), F.col("down")))
     )
     listed = lookup_join(probes, cells.select("pattern", "grid").distinct(), ["pattern"])

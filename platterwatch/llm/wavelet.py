@@ -16,7 +16,7 @@ _BLOCK_BITS = 64 * _BLOCK_WORDS
 
 
 class BitPlane:
-    """Bits with a count of the ones before every block of 512, which adds an eighth to their size."""
+    """Bits, and the number of ones before every block of 512, which takes an eighth as much."""
 
     def __init__(self, packed: bytes, length: int):
         self.packed, self.length = packed, length

@@ -30,7 +30,9 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit(name) for name in WORKING_NAMES if name not in table.columns})
+    return table.withColumns(
+        {name: F.lit(name) for name in WORKING_NAMES if name not in table.columns}
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:

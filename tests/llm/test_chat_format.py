@@ -13,7 +13,9 @@ from platterwatch.scratch import small_table
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.support import assert_same_rows
 
-FRAGMENTS = ["<", "\\", "/", ">", "turn", "content", "image", "<turn>", "</turn>\n", "<content>", "é\n"]
+FRAGMENTS = [
+    "<", "\\", "/", ">", "turn", "content", "image", "<turn>", "</turn>\n", "<content>", "é\n"
+]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -99,7 +101,9 @@ def test_long_conversation_is_cut_into_sections_and_pieces(spark):
     rows = [(1, turn, "user", str(turn)) for turn in range(7)]
     parts = messages(spark, rows).withColumn("parts", chat_format.text_parts("text"))
     examples = chat_format.assemble(chat_format.format_turns(parts), 50, section_turns=4).collect()
-    found = {(one.section, one.piece): [text for _, text in read_turns(one.text)] for one in examples}
+    found = {
+        (one.section, one.piece): [text for _, text in read_turns(one.text)] for one in examples
+    }
     assert found == {(0, 0): ["0", "1"], (0, 1): ["2", "3"], (1, 0): ["4", "5"], (1, 1): ["6"]}
 
 

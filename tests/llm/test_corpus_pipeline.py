@@ -18,17 +18,25 @@ def write_corpus(spark, folder, texts):
     sources = ["web", "web", "web", "books", None]
     rows = [(doc_id, text, sources[doc_id % 5]) for doc_id, text in texts]
     labels = [(doc_id, int(doc_id not in JUNK)) for doc_id, _ in texts]
-    documents(spark, rows, "source string").write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, [(0, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    corpus = {
+        "documents": documents(spark, rows, "source string"),
+        "labels": small_table(spark, labels, "doc_id bigint, quality int"),
+        "benchmark": small_table(spark, [(0, ITEM)], "item_id bigint, text string"),
+    }
+    for name, table in corpus.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 @pytest.fixture
 def planted(spark, tmp_path):
     texts = [(doc_id, prose(doc_id, 30_000 if doc_id == 1 else 200)) for doc_id in CLEAN]
-    texts += [(doc_id, prose(doc_id, 80).replace(" ", "### ") if doc_id % 8 else None) for doc_id in JUNK]
-    texts += [texts[5], (300, texts[0][1]), (301, f"{texts[1][1]} end"), (400, f"{prose(400, 90)} {ITEM}")]
+    texts += [
+        (doc_id, prose(doc_id, 80).replace(" ", "### ") if doc_id % 8 else None) for doc_id in JUNK
+    ]
+    texts += [
+        texts[5], (300, texts[0][1]), (301, f"{texts[1][1]} end"), (400, f"{prose(400, 90)} {ITEM}")
+    ]
     return write_corpus(spark, tmp_path, texts)
 
 
@@ -36,7 +44,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, planted, monk
     monkeypatch.setattr(corpus_pipeline, "new_folder", lambda _, purpose: f"{planted}/{purpose}")
     result = corpus_pipeline.run(spark, planted).orderBy("start").collect()
     source = tables.documents(spark, planted)
-    stored = (spark.read.parquet(f"{planted}/corpus/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    stored = (
+        spark.read.parquet(f"{planted}/corpus/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     good, unique, clean, mixed = (
         sorted(row.doc_id for row in assert_columns_carried(docs, source)) for docs in stored
     )
@@ -46,7 +56,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, planted, monk
     assert clean == [*CLEAN]
     assert set(mixed) <= set(clean) and set(Counter(mixed).values()) == {1, 2}
     assert [row.doc_id for row in result] == mixed
-    total = TokenStore(spark, result[0].store).manifest().groupBy().sum("n_tokens").first()[0]
+    total = sum(row.n_tokens for row in TokenStore(spark, f"{planted}/tokens").manifest().collect())
     assert total == result[-1].start + result[-1].n_tokens == sum(row.n_tokens for row in result)
 
 

@@ -31,7 +31,9 @@ def best_similarity(text, item):
         return totals
 
     words, wanted, length = text.split(), weights(item.split()), len(item.split())
-    shared = ((wanted & weights(words[start : start + length])).total() for start in range(len(words)))
+    shared = (
+        (wanted & weights(words[start : start + length])).total() for start in range(len(words))
+    )
     return max(shared) / wanted.total()
 
 
@@ -100,7 +102,9 @@ def test_odd_rows_and_disguised_copies(spark):
         (8, " ".join(reversed(item.split()))),
         (9, "?!"),
     ]
-    items = benchmark(spark, [(1, item), (1, item), (None, unspaced), (3, None), (4, "?!"), (5, item)])
+    items = benchmark(
+        spark, [(1, item), (1, item), (None, unspaced), (3, None), (4, "?!"), (5, item)]
+    )
     docs = documents(spark, rows).coalesce(1)
     kept = assert_columns_carried(decontamination.drop_contaminated(docs, items), docs)
     assert Counter(row.doc_id for row in kept) == Counter([None, 5, 5, 6, 7, 8, 9])

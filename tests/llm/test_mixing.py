@@ -33,7 +33,9 @@ def test_flow_is_the_cheapest_of_the_largest(seed):
 
 
 def test_excess_over_the_cap_is_shared_again_until_none_is_left():
-    sizes, weights = {"a": 10, "b": 100, "c": 1000, "d": 0, "e": 50}, {"a": 3, "b": 1, "c": 2, "d": 3}
+    sizes, weights = {
+        "a": 10, "b": 100, "c": 1000, "d": 0, "e": 50
+    }, {"a": 3, "b": 1, "c": 2, "d": 3}
     targets = mixing.capped_targets(sizes, weights, 900, 2)
     assert targets == {"a": 20, "b": 200, "c": 680, "d": 0, "e": 0}
 
@@ -45,7 +47,9 @@ def test_shared_documents_go_to_the_source_that_has_no_others():
 
 
 def test_shortfall_of_overlapping_sources_is_spread_evenly():
-    shares, _ = mixing.route_words({("a", "b"): 3200}, mixing.Recipe({"a": 1, "b": 1}, total_share=4))
+    shares, _ = mixing.route_words(
+        {("a", "b"): 3200}, mixing.Recipe({"a": 1, "b": 1}, total_share=4)
+    )
     assert [(share.target, share.routed) for share in shares] == [(6400, 3200)] * 2
 
 
@@ -82,10 +86,21 @@ def test_overlapping_sources_draw_what_a_walk_around_the_ring_draws(spark):
 
 def test_query_meets_its_targets_on_odd_rows_however_they_are_stored(spark, tmp_path):
     draw = random.Random(1)
-    rows = [(n, "w\t" * draw.randint(1, 40), draw.choice(["B", "a", "a", "a", None])) for n in range(600)]
-    rows += [(600, None, "é"), (601, " ", "é"), (602, "w\xa0w " * 100_000, "z"), rows[0], (None, "w", "a")]
+    rows = [
+        (n, "w\t" * draw.randint(1, 40), draw.choice(["B", "a", "a", "a", None]))
+        for n in range(600)
+    ]
+    rows += [
+        (600, None, "é"),
+        (601, " ", "é"),
+        (602, "w\xa0w " * 100_000, "z"),
+        rows[0],
+        (None, "w", "a"),
+    ]
     for folder, stored in (("one", rows), ("other", rows[::-1])):
-        documents(spark, stored, "source string").write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        documents(spark, stored, "source string").write.parquet(
+            f"{tmp_path}/{folder}/documents.parquet"
+        )
     result = queries.source_mix(spark, f"{tmp_path}/one").collect()
     assert Counter(result) == Counter(queries.source_mix(spark, f"{tmp_path}/other").collect())
 

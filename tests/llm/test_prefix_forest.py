@@ -40,10 +40,14 @@ def test_recall_on_the_sample(spark):
 def test_recall_over_many_shards_with_uneven_norms_and_a_crowd(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(30, 24))[np.maximum(random.integers(-15, 30, 3000), 0)]
-    vectors = (centres + 0.3 * random.normal(size=centres.shape)) * random.lognormal(0, 0.4, (3000, 1))
+    vectors = (
+        centres + 0.3 * random.normal(size=centres.shape)
+    ) * random.lognormal(0, 0.4, (3000, 1))
     vectors = vectors.astype(np.float32)
     table = vectors_of(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, Forest(shard_bytes=1 << 20))
+    found = nearest_neighbours(
+        table, table.where("vec_id % 20 = 0"), 10, Forest(shard_bytes=1 << 20)
+    )
     assert recall(found, vectors, 10) >= 0.9
 
 

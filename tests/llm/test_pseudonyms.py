@@ -35,7 +35,9 @@ def pseudonym(text, key=KEY):
 
 
 def shape(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return "".join(
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text
+    )
 
 
 @pytest.mark.parametrize("size", [2, 3, 10, 17, 256, 1000])
@@ -94,7 +96,9 @@ def test_documents_come_back_from_their_pseudonyms(spark, capsys):
     rows = [*[(1, personal)] * 2, (2, None), (None, ""), (4, clean), (5, long)]
     docs = documents(spark, rows)
     changed = pseudonyms.pseudonymize(docs, KEY)
-    texts = {row.doc_id: row.text for row in assert_columns_carried(changed.drop("pseudonyms"), docs)}
+    texts = {
+        row.doc_id: row.text for row in assert_columns_carried(changed.drop("pseudonyms"), docs)
+    }
 
     assert (texts[2], texts[None], texts[4]) == (None, "", clean)
     assert texts[5].endswith(texts[1]) and not [value for value in VALUES if value in texts[1]]

@@ -64,7 +64,9 @@ def test_training_does_not_depend_on_order_or_partitions(corpus, model):
 
 def test_sample_keeps_both_its_bounds_and_whole_texts(corpus):
     assert len(quality.training_sample(*corpus, SMALL._replace(max_documents=30))) == 30
-    texts = quality.training_sample(*corpus, SMALL._replace(max_text_bytes=9000))["text"].to_pylist()
+    texts = quality.training_sample(
+        *corpus, SMALL._replace(max_text_bytes=9000)
+    )["text"].to_pylist()
     assert 7000 < sum(len(text.encode()) for text in texts) <= 9000
     assert set(texts) <= {"", *map(text_of, range(400))}
 

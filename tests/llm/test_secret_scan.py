@@ -52,7 +52,9 @@ def ruled_spans(text):
 
 def test_rules_match_python_on_odd_rows(spark):
     draw = random.Random(1)
-    bits = ["Token", "api_key", "PASSWD", " = ", ":", '"', "AKIA", "ABCD1234", "0a" * 9, "😀", "é\n", "x"]
+    bits = [
+        "Token", "api_key", "PASSWD", " = ", ":", '"', "AKIA", "ABCD1234", "0a" * 9, "😀", "é\n", "x"
+    ]
     rows = [
         (1, None),
         (2, ""),
@@ -63,7 +65,9 @@ def test_rules_match_python_on_odd_rows(spark):
         *((10 + n, "".join(draw.choices(bits, k=60))) for n in range(200)),
     ]
     found = secret_scan.find_secrets(documents(spark, rows)).collect()
-    ruled = [(row.doc_id, [tuple(one) for one in row.secrets if one.kind != "random"]) for row in found]
+    ruled = [
+        (row.doc_id, [tuple(one) for one in row.secrets if one.kind != "random"]) for row in found
+    ]
     assert_same_rows(ruled, [(doc_id, ruled_spans(text)) for doc_id, text in rows])
 
 
@@ -98,7 +102,9 @@ def test_random_tokens_are_added_and_names_are_not(spark):
 
 
 def test_a_grade_passes_among_secrets_but_not_among_many_words(spark):
-    tested = [("rich", 45)] * 10 + [("poor", 45), ("poor", 100)] + [("poor", 0)] * 1000 + [("none", 0)]
+    tested = [("rich", 45)] * 10 + [
+        ("poor", 45), ("poor", 100)
+    ] + [("poor", 0)] * 1000 + [("none", 0)]
     table = small_table(spark, tested, "stratum string, grade bigint")
     assert randomness.passing_grades(table, 0.05) == {"rich": 45, "poor": 100}
 

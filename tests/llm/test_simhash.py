@@ -39,14 +39,18 @@ def wandering_prints(count):
     while len(prints) < count:
         step = sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3)))
         crowded = prints[1] ^ draw.getrandbits(64) & 0xA010_0301_0040_8205
-        prints.append(draw.choice([draw.getrandbits(64), prints[-1] ^ step, prints[-1] ^ step, crowded]))
+        prints.append(
+            draw.choice([draw.getrandbits(64), prints[-1] ^ step, prints[-1] ^ step, crowded])
+        )
     return prints
 
 
 def test_gray_rank_counts_through_the_gray_code(spark):
     ranks = [0, 1, 2, 3, 1000, (1 << 63) - 1, 1 << 63, (1 << 64) - 1]
     codes = np.array([rank ^ rank >> 1 for rank in ranks], np.uint64).view(np.int64).tolist()
-    found = small_table(spark, zip(codes), "code bigint").select(gray_index.gray_rank(F.col("code")))
+    found = small_table(spark, zip(codes), "code bigint").select(
+        gray_index.gray_rank(F.col("code"))
+    )
     assert [rank + (1 << 63) for (rank,) in found.collect()] == ranks
 
 
@@ -70,7 +74,18 @@ def test_no_link_is_lost_between_runs_and_a_third_may_be_copies(spark, monkeypat
 
 def test_query_on_odd_texts(spark, tmp_path):
     long = prose(1, 20_000)
-    texts = [None, "", " \x0b", "One", "one\ttwo", "ONE TWO", "É a b", "é a b", "a\xa0b c\x1fd", "a b c d"]
+    texts = [
+        None,
+        "",
+        " \x0b",
+        "One",
+        "one\ttwo",
+        "ONE TWO",
+        "É a b",
+        "é a b",
+        "a\xa0b c\x1fd",
+        "a b c d",
+    ]
     texts += [long, long.upper(), f"{long} end", "la la la la la di", prose(2, 300)]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     prints = list(map(plain_fingerprint, texts))
@@ -84,7 +99,9 @@ def test_query_on_odd_texts(spark, tmp_path):
 
 def test_one_row_of_each_group_stays(spark):
     one, other = prose(1, 100), prose(2, 100)
-    docs = documents(spark, [(3, one), (2, one), (2, one), (4, other), *[(None, other)] * 2, (6, None), (7, "")])
+    docs = documents(
+        spark, [(3, one), (2, one), (2, one), (4, other), *[(None, other)] * 2, (6, None), (7, "")]
+    )
     kept = assert_columns_carried(simhash.drop_near_duplicates(docs), docs)
     assert Counter(row.doc_id for row in kept) == Counter([2, 4, None, None, 6])
 

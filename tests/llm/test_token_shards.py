@@ -18,8 +18,12 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
 
 END = 2
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1f", "\0", "'s", "'", "word", "é", "42", ".", "😀"]
-tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join)
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\xa0", " ", "\x1f", "\0", "'s", "'", "word", "é", "42", ".", "😀"
+]
+tricky_texts = st.lists(
+    st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)
+).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -37,7 +41,9 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(encoders, texts):
     assert [found.row(row).tolist() for row in range(len(texts))] == expected
 
 
-@pytest.mark.parametrize(("length", "bound"), [(1, 1), (512, 2), (513, 256), (5000, 7), (3000, 200_000)])
+@pytest.mark.parametrize(
+    ("length", "bound"), [(1, 1), (512, 2), (513, 256), (5000, 7), (3000, 200_000)]
+)
 def test_matrix_reads_counts_and_finds_like_an_array(length, bound):
     values = np.random.default_rng(length).integers(bound, size=length)
     matrix = WaveletMatrix.of(values)
@@ -60,7 +66,9 @@ def written(spark, tmp_path_factory):
     spark.conf.set(coalescing, "false")
     try:
         path = str(tmp_path_factory.mktemp("tokens") / "store")
-        return TokenStore.write(documents(spark, rows[::-1]), path, END, shard_tokens=1500), expected
+        return TokenStore.write(
+            documents(spark, rows[::-1]), path, END, shard_tokens=1500
+        ), expected
     finally:
         spark.conf.unset(coalescing)
 
@@ -78,7 +86,9 @@ def test_store_is_read_counted_and_searched_in_place(written):
     store, expected = written
     stream = [(doc_id, offset, one) for doc_id, ids in expected for offset, one in enumerate(ids)]
     positions = [*range(0, len(stream), 997), len(stream) - 1]
-    assert_same_rows(store.access([-1, *positions, len(stream)]), [(at, stream[at][2]) for at in positions])
+    assert_same_rows(
+        store.access([-1, *positions, len(stream)]), [(at, stream[at][2]) for at in positions]
+    )
     ends = [(at, doc_id, offset) for at, (doc_id, offset, one) in enumerate(stream) if one == END]
     assert_same_rows(store.locate(END), ends)
     assert_same_rows(store.count([END, 50256, 99_999]), [(END, len(ends)), (50256, 2), (99_999, 0)])
@@ -87,7 +97,9 @@ def test_store_is_read_counted_and_searched_in_place(written):
 def test_each_shard_is_one_file_that_opens_without_spark(written):
     store, expected = written
     manifest = store.manifest().orderBy("start").collect()
-    assert len({shard.file for shard in manifest}) == len(manifest) > len({shard.part for shard in manifest}) > 1
+    assert len(
+        {shard.file for shard in manifest}
+    ) == len(manifest) > len({shard.part for shard in manifest}) > 1
     shards = [Shard.open(f"{store.path}/shards/{shard.file}") for shard in manifest]
     tokens = np.concatenate([shard.tokens.values() for shard in shards])
     assert tokens.tolist() == [one for _, ids in expected for one in ids]

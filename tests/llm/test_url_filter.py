@@ -17,14 +17,19 @@ def at(hours):
 
 
 def entries_of(spark, rows):
-    schema = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+    schema = (
+        "list_name string, pattern string, action string, "
+        "effective_at timestamp, expires_at timestamp"
+    )
     dated = [(*row[:3], at(row[3]), at(row[4])) for row in rows]
     return with_clashing_columns(small_table(spark, dated, schema))
 
 
 def captures_of(spark, rows):
     dated = [(number, url, at(hours)) for number, (url, hours, *_) in enumerate(rows)]
-    return with_clashing_columns(small_table(spark, dated, "n int, url string, fetched_at timestamp"))
+    return with_clashing_columns(
+        small_table(spark, dated, "n int, url string, fetched_at timestamp")
+    )
 
 
 def test_entries_become_intervals(spark):
@@ -81,7 +86,9 @@ def test_captures_are_judged_as_of_their_fetch(spark):
         (None, 15, False),
     ]
     captures = captures_of(spark, cases)
-    kept = assert_columns_carried(url_filter.drop_blocked(captures, entries_of(spark, history)), captures)
+    kept = assert_columns_carried(
+        url_filter.drop_blocked(captures, entries_of(spark, history)), captures
+    )
     assert sorted(row.n for row in kept) == [n for n, case in enumerate(cases) if not case[2]]
 
 
@@ -95,7 +102,10 @@ def test_hot_host_with_a_long_history_matches_a_replay(spark, monkeypatch):
         for hours in times
         for expiry in [draw.choice([None, None, hours * 1.01 + 0.0001])]
     ]
-    cases = [("http://www.hot.example/a/b/c", draw.choice(times) * draw.choice([1, 1.02])) for _ in range(900)]
+    cases = [
+        ("http://www.hot.example/a/b/c", draw.choice(times) * draw.choice([1, 1.02]))
+        for _ in range(900)
+    ]
 
     def replay(hours):
         latest = {entry[:2]: entry for entry in history if entry[3] <= hours}
