@@ -5,6 +5,8 @@ tables. Its result is stored as Parquet in the shared folder and read again, so
 costs at most part of one stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from platterwatch.llm import decontamination, mixing, quality, queries, simhash,
 from platterwatch.llm.token_shards import TokenStore
 from platterwatch.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learned from the folder's labels, rejects."""
@@ -34,9 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store; return each document's place and checksum in it, and the store's path."""
+    """Write a token store and log its path; return each document's place and checksum in it."""
     store = TokenStore.write(docs, new_folder(spark, "tokens"), queries.END_ID)
-    return store.checksums().withColumn("store", F.lit(store.path))
+    log.info("The token store is %s", store.path)
+    return store.checksums()
 
 
 STAGES = [
