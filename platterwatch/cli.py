@@ -24,6 +24,7 @@ _SHARED = {
     "--readings": {"required": True, "help": "Parquet table of raw or typed sensor readings"},
     "--model": {"required": True, "help": "path of the saved model"},
     "--tables": {"required": True, "help": "folder of the fleet's Parquet tables"},
+    "--period": {"choices": PERIODS, "help": f"of new tables; default {Layout().period}"},
     "--buckets": {"type": int, "help": f"of new tables; default {Layout().buckets}"},
     "--multiline": {"action": "store_true", "help": "values of the raw CSV may span lines"},
     "--output": {"help": "store all rows at this new path, whose extension names the format"},
@@ -61,7 +62,8 @@ def _add_batch_commands(add: AddCommand) -> None:
     run = add("run", commands.run_flow, "--input", "--data")
     run.add_argument("--results", required=True, help="folder of the CSV results")
 
-    add("retract", commands.retract_files, *_RESULT_STORE, "--tables", "--data", "--buckets", "--output")
+    folders = ("--tables", "--data", "--output")
+    add("retract", commands.retract_files, *_RESULT_STORE, *folders, "--buckets")
 
     add("check", commands.check_policies, "--data", "--multiline")
     add("compare", commands.compare_results).add_argument("folders", nargs=2, metavar="RESULTS")
@@ -83,10 +85,10 @@ def _add_dashboard_commands(add: AddCommand) -> None:
 
 
 def _add_stream_commands(add: AddCommand) -> None:
-    stream = add("stream", commands.run_stream, "--input", "--state", "--buckets", "--output", "--option")
+    folders = ("--input", "--state", "--output")
+    stream = add("stream", commands.run_stream, *folders, "--period", "--buckets", "--option")
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--data", help=_SHARED["--data"]["help"])
-    stream.add_argument("--period", choices=PERIODS, help=f"of a new job; default {Layout().period}")
     stream.add_argument("--results", nargs=2, metavar=("LOCATION", "TARGET"), help="as for save")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
     stream.add_argument("--max-batch-bytes", type=int, help="work off a backlog in such batches")

@@ -26,7 +26,7 @@ class Layout(NamedTuple):
 
     def checked(self) -> "Layout":
         if self.period not in PERIODS or self.buckets < 1:
-            raise ValueError(f"Expected a period of {', '.join(PERIODS)} and some buckets, not {self}")
+            raise ValueError(f"Expected a {' or '.join(PERIODS)} and some buckets, not {self}")
         return self
 
     def part(self, day: str | None = None, key: str | None = None) -> Column:

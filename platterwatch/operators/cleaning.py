@@ -79,5 +79,5 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = F.array_compact(F.array(*(F.when(test, reason) for reason, test in defects.items())))
     reasons = F.when(is_header(), F.lit(["header"])).otherwise(found)
     unparsed = F.col("unparsed") if "unparsed" in raw.columns else F.lit(None).cast("string")
-    rejected = raw.where(is_defective)
-    return sound, rejected.select(*CORE_COLUMNS, reasons.alias("reasons"), unparsed.alias("unparsed"))
+    rejected = raw.where(is_defective).withColumns({"reasons": reasons, "unparsed": unparsed})
+    return sound, rejected.select(*CORE_COLUMNS, "reasons", "unparsed")

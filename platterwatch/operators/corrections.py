@@ -61,9 +61,12 @@ class Merge(NamedTuple):
 
 
 def merge_by_key(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
 ) -> Merge:
-    """Let ``settle`` decide among a batch and the stored rows with its keys. No others are sorted."""
+    """Let ``settle`` decide among a batch and only those stored rows that have its keys."""
     in_batch = batch.select(*keys).distinct().withColumn("in_batch", F.lit(True))
     marked = lookup_join(stored, in_batch, keys, "left")
     untouched, contested = (

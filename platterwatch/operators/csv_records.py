@@ -125,7 +125,7 @@ def _find_copies(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
-    """``file_id, copy_of`` for each file whose lines, in order, are those of one with a lesser id."""
+    """``file_id, copy_of`` for each file that repeats, line by line, one with a lesser id."""
     checksum = F.expr("xxhash64(count(*), bit_xor(xxhash64(line))) AS checksum")
     return _find_copies(lines, materialize(lines.groupBy("file_id").agg(checksum)))
 

@@ -29,7 +29,8 @@ _IN_TIME_WINDOW = """(time_from IS NULL OR CAST(date AS timestamp_ntz) >= time_f
 _CONDITIONS = {
     VAULT_DAYS: _IN_TIME_WINDOW,
     TOP_MODELS: "true",
-    TOP_VAULTS: f"models IS NULL OR arrays_overlap(models, split(list_of_models, '{MODEL_SEPARATOR}'))",
+    TOP_VAULTS: f"""models IS NULL
+                 OR arrays_overlap(models, split(list_of_models, '{MODEL_SEPARATOR}'))""",
 }
 
 
@@ -94,8 +95,9 @@ def _chosen(rows: DataFrame, column: str, views: DataFrame, choices: str) -> Dat
 def _selected(saved: Mapping[str, DataFrame], views: DataFrame, dashboard: str) -> DataFrame:
     """The saved rows that each view of one dashboard selects, with its ``view_id``."""
     rows, views = saved[dashboard], views.where(F.col("dashboard") == dashboard)
-    choice = ("model", views, "models") if dashboard == TOP_MODELS else ("vault_id", views, "vaults")
-    return _chosen(rows, *choice).where(_CONDITIONS[dashboard]).select("view_id", *rows.columns)
+    column, choices = ("model", "models") if dashboard == TOP_MODELS else ("vault_id", "vaults")
+    selected = _chosen(rows, column, views, choices).where(_CONDITIONS[dashboard])
+    return selected.select("view_id", *rows.columns)
 
 
 def vault_series(saved: Mapping[str, DataFrame], views: DataFrame) -> DataFrame:

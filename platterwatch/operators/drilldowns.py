@@ -145,12 +145,10 @@ def model_cofailure_pairs(disk_days: DataFrame) -> DataFrame:
     )
     members = model_sets.select("*", F.posexplode("models").alias("place", "model"))
     pairs = (
-        members.repartition("model", "models")
-        .selectExpr(
-            "model AS model_a",
-            "explode(slice(models, place + 2, size(models))) AS model_b",
-            "incidents",
-        )
+        members.selectExpr("model", "slice(models, place + 2, size(models)) AS later", "incidents")
+        .where("size(later) > 0")
+        .repartition("model", "later")
+        .selectExpr("model AS model_a", "explode(later) AS model_b", "incidents")
         .groupBy("model_a", "model_b")
         .agg(F.sum("incidents").alias("together"))
     )

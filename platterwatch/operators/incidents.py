@@ -65,12 +65,13 @@ def extend_sessions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             F.count("*").alias("reports"),
         )
     )
+    in_time = Window.partitionBy("vault_id").orderBy("first_at")
     whole = Window.partitionBy("vault_id", "session")
     return (
         stored.unionByName(slots, allowMissingColumns=True)
         .withColumn("previous_at", F.max("last_at").over(rows_before(["vault_id"], "first_at")))
         .withColumn("opens", F.expr(f"first_at > previous_at + {QUIET_TIME}"))
-        .withColumn("session", F.count_if("opens").over(Window.partitionBy("vault_id").orderBy("first_at")))
+        .withColumn("session", F.count_if("opens").over(in_time))
         .select(
             "vault_id",
             "slot",
@@ -86,8 +87,9 @@ def extend_sessions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def session_disks(fresh: DataFrame, extended: DataFrame) -> DataFrame:
     """Per session of :func:`extend_sessions` and disk, the first of its new reports."""
     sessions = extended.where("slot IS NOT NULL").select("vault_id", "slot", "first_at", "last_at")
+    named = _slotted(fresh.where("serial_number IS NOT NULL"))
     return (
-        salted_join(_slotted(fresh.where("serial_number IS NOT NULL")), sessions, ["vault_id", "slot"])
+        salted_join(named, sessions, ["vault_id", "slot"])
         .groupBy("vault_id", "first_at", "last_at", "serial_number")
         .agg(F.min(F.struct("received_at", "report_id")).alias("first"))
         .select("vault_id", "first_at", "last_at", "serial_number", "first.*")

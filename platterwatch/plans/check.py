@@ -32,8 +32,8 @@ def _run_checks(
 ) -> DataFrame:
     """Compare each result by ``keys``, or else by its own."""
     checks = (
-        summarize(left[name], right[name], keys or layout.keys).selectExpr(f"'{name}' AS check", "*")
-        for name, layout in reports.LAYOUTS.items()
+        summarize(left[name], right[name], keys or own_keys).selectExpr(f"'{name}' AS check", "*")
+        for name, (_, own_keys) in reports.LAYOUTS.items()
     )
     outcomes = materialize(reduce(DataFrame.union, checks))
     for outcome in outcomes.collect():

@@ -20,7 +20,7 @@ from platterwatch.sources.versioned_table import VersionedTable, settled_layout
 
 
 def vault_day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each vault-day's reports and failures in two tables, and the ``change`` in what is published."""
+    """Each vault-day's reports and failures in two tables, and its ``change`` as a burst."""
     was, now = (F.col(f"failures_{side}").isin(*BURST_SIZES) for side in ("before", "after"))
     change = (
         F.when(was & now, F.expr("if(failures_before = failures_after, 'none', 'update')"))
@@ -52,7 +52,8 @@ class Deliveries:
         by_file = settled_layout(spark, data_dir, layout).part(key="file_id")
         schema = f"file_id bigint, {schemas.DISK_DAY}"
         self.table = VersionedTable(spark, f"{data_dir}/{CORRECTED_TABLE}", schema, by_file)
-        self.retracted = VersionedTable(spark, f"{data_dir}/retracted", "file_id bigint, copy_of bigint")
+        copies = "file_id bigint, copy_of bigint"
+        self.retracted = VersionedTable(spark, f"{data_dir}/retracted", copies)
 
     def store(self, lines: DataFrame) -> None:
         """Make the clean rows of all archived lines the table's content."""

@@ -90,7 +90,8 @@ def explain_failure_risk(
     """For each disk at high risk, the readings behind the prediction.
 
     An operator can confirm them on the disk before replacing it. There is one row per disk and
-    sensor, the weightiest first. Disks that are still in service come before failed and silent ones.
+    sensor, the weightiest first. Disks that are still in service come before failed and silent
+    ones.
 
     Columns: serial_number, date, risk, status, sensor, level, rise, odds_factor, position
     """

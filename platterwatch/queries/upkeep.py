@@ -55,7 +55,8 @@ UPSERT_FEED_INTO_DISK_DAYS_SQL = f"SELECT * FROM {sql.MERGED}"
 def retract_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Take files that were delivered twice out of the stored table, and correct the saved results.
 
-    ``change`` tells whether that deletes, inserts or updates the vault-day among the published ones.
+    ``change`` tells whether that deletes, inserts or updates the vault-day among the published
+    ones.
 
     Columns: date, vault_id, reports_before, reports_after, failures_before, failures_after, change
     """

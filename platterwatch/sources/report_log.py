@@ -22,7 +22,12 @@ class ReportLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, part: Column, split_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column,
+        split_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path

@@ -57,7 +57,8 @@ class DiskStatus(MergingJob):
             .otherwise("reporting")
         )
         disks = self.status.read().withColumnRenamed("date", "last_date")
-        return disks.select("serial_number", "last_date", "model", "vault_id", status.alias("status"))
+        disks = disks.withColumn("status", status)
+        return disks.select("serial_number", "last_date", "model", "vault_id", "status")
 
 
 class NewAndMovedDisks(JobWithHistory):
@@ -110,7 +111,9 @@ class NewAndMovedDisks(JobWithHistory):
             .withColumn("kind", F.expr("if(known_vault IS NULL, 'new', 'moved')"))
         )
         fresh = self.sightings.first_seen(lookup_join(batch, unexpected, self.pair), batch_id)
-        found = fresh.selectExpr(*self.pair, "known_vault", "kind", "date AS first_date", "1L AS reports")
+        found = fresh.selectExpr(
+            *self.pair, "known_vault", "kind", "date AS first_date", "1L AS reports"
+        )
         buckets = self.findings.parts_of(found)
         merge = merge_by_key(self.findings.read(buckets), found, self.pair, self._summed)
         self.findings.replace(merge.rows, buckets)

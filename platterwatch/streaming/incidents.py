@@ -90,12 +90,14 @@ class FailureSessions(MergingJob):
         times = f"array(received_at, received_at - {incidents.QUIET_TIME})"
         own = self.sessions.parts_of(batch.selectExpr(f"explode({times}) AS last_at"))
         first = min(map(calendar_order, own), default=None)
-        return {*own, *(name for name in self.sessions.parts() if own and calendar_order(name) > first)}
+        later = (name for name in self.sessions.parts() if own and calendar_order(name) > first)
+        return {*own, *later}
 
     def _admit(self, disks: DataFrame, batch_id: int) -> DataFrame:
         """Record the disks that are new to their session, and count them per session."""
-        earlier = self.members.read(self.members.parts_of(disks)).where(F.col("batch_id") < batch_id)
-        new = materialize(incidents.during(disks, earlier, ["vault_id", "serial_number"], "left_anti"))
+        members = self.members.read(self.members.parts_of(disks))
+        earlier, disk = members.where(F.col("batch_id") < batch_id), ["vault_id", "serial_number"]
+        new = materialize(incidents.during(disks, earlier, disk, "left_anti"))
         self.members.first_seen(new.drop("first_at", "last_at"), batch_id)
         return new.groupBy(*self.key).agg(F.count("*").alias("admitted"))
 

@@ -24,7 +24,7 @@ from platterwatch.streaming.totals import FailureTotals, merge_and_count
 
 
 class PublishingJob(MergingJob):
-    """Saves the results to ``results``, or else as JSON documents in ``results`` below its folder."""
+    """Saves to ``results``, or else as JSON documents in a folder of that name below its own."""
 
     caches_batch = False
 

@@ -133,8 +133,8 @@ class SlidingVaultRanking(MergingJob):
 
     def _covering(self, periods: list[str]) -> list[str]:
         """The periods of the days in all windows that start in the given ones."""
-        starts = small_table(self.spark, zip(periods), "name string").selectExpr("date(name) AS date")
-        days = _shifted(starts, "date", range(LONGEST_PERIOD_DAYS))
+        names = small_table(self.spark, zip(periods), "name string")
+        days = _shifted(names.selectExpr("date(name) AS date"), "date", range(LONGEST_PERIOD_DAYS))
         inside = days.where(self.layout.part("date").isin(periods))
         return self.failures.parts_of(_shifted(inside, "date", range(WINDOW_DAYS)))
 

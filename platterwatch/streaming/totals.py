@@ -37,7 +37,8 @@ class FailureTotals:
 
     def read(self) -> DataFrame:
         """The keys and ``failure``, which is null if it is null in all of a group's reports."""
-        return self._table.read().selectExpr(*self._names, "if(known > 0, failure, null) AS failure")
+        failure = "if(known > 0, failure, null) AS failure"
+        return self._table.read().selectExpr(*self._names, failure)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         amounts = ("1L", "bigint(failure IS NOT NULL)", "bigint(zeroifnull(failure))")

@@ -51,7 +51,9 @@ def test_ingesting_twice_leaves_the_same_rows_in_every_format(spark, input_dir,
     assert copies == ["filtered.avro", "filtered.csv", "filtered.parquet"]
     for name in copies:
         assert_same_rows(ingest.load_clean(spark, data_dir, name), DELIVERY_ROWS)
-    assert_same_rows(spark.read.text(f"{data_dir}/{raw}").select("value"), zip(DELIVERY.splitlines()))
+    assert_same_rows(
+        spark.read.text(f"{data_dir}/{raw}").select("value"), zip(DELIVERY.splitlines())
+    )
 
 
 @pytest.mark.parametrize("data", ["input", "input/data", "input/../input/", "."])
@@ -129,7 +131,9 @@ def test_check_sees_a_recurring_header_however_the_file_is_read(spark, tmp_path,
 
 
 @pytest.mark.parametrize("lines_per_piece", [2, 10**12])
-def test_file_queries_do_not_depend_on_the_size_of_pieces(spark, tmp_path, monkeypatch, lines_per_piece):
+def test_file_queries_do_not_depend_on_the_size_of_pieces(
+    spark, tmp_path, monkeypatch, lines_per_piece
+):
     def compare(name):
         assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
 
@@ -192,7 +196,9 @@ def test_store_that_was_saved_twice_or_holds_conflicting_rows_fails_the_check(sp
     def store_of(name, *failures):
         store = FolderStore(str(tmp_path / name), "json")
         for count in failures:
-            save.save(frame(spark, "disk_days", [(day(1), "S", "M", 1, 7)] * count), store, "append")
+            save.save(
+                frame(spark, "disk_days", [(day(1), "S", "M", 1, 7)] * count), store, "append"
+            )
         return store
 
     single = store_of("single", 3)
@@ -204,7 +210,9 @@ def test_store_that_was_saved_twice_or_holds_conflicting_rows_fails_the_check(sp
 def test_redelivered_file_is_taken_back_once(spark, data_dir, results):
     lines = DELIVERY.splitlines()
     files = {1: enumerate(lines, 1), 2: enumerate(lines, 50), 3: enumerate(reversed(lines), 1)}
-    archive = frame(spark, "csv_lines", [(file_id, *line) for file_id in files for line in files[file_id]])
+    archive = frame(
+        spark, "csv_lines", [(file_id, *line) for file_id in files for line in files[file_id]]
+    )
     deliveries = retract.Deliveries(spark, data_dir)
     deliveries.store(archive)
 
@@ -220,7 +228,9 @@ def test_redelivered_file_is_taken_back_once(spark, data_dir, results):
 
 def test_analysis_times_each_query_on_its_source(spark, data_dir, monkeypatch):
     scanned = []
-    monkeypatch.setattr(analysis, "materialize", lambda rows: scanned.append(rows.inputFiles()) or rows)
+    monkeypatch.setattr(
+        analysis, "materialize", lambda rows: scanned.append(rows.inputFiles()) or rows
+    )
     ingest.store_clean(frame(spark, "disk_days", DELIVERY_ROWS), data_dir, ["csv"])
     assert len(analysis.analyze(spark, data_dir, ["filtered.csv"]).timings) == len(scanned) == 3
     assert all("filtered.csv" in files[0] for files in scanned)

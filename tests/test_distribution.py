@@ -65,7 +65,9 @@ def test_only_hot_keys_get_salts_and_in_proportion_to_their_rows(spark, configur
 def test_pruning_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
     kept = joins.prune(rows, rows.where("key IS NULL OR key % 4 = 0"), ["key"])
-    wanted, others = kept.selectExpr("count_if(key IS NULL OR key % 4 = 0)", "count_if(key % 4 > 0)").first()
+    wanted, others = kept.selectExpr(
+        "count_if(key IS NULL OR key % 4 = 0)", "count_if(key % 4 > 0)"
+    ).first()
     assert wanted == 50_000 and others < 150
 
 

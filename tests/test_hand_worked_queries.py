@@ -1,4 +1,4 @@
-"""Queries on a few literal rows with ties, nulls and boundaries, their answers worked out by hand."""
+"""Queries on a few literal rows with ties, nulls and boundaries, worked out by hand."""
 
 import datetime
 import math
@@ -80,21 +80,39 @@ CASES = {
         ],
     ),
     "diff_model_rankings": (
-        {"raw_telemetry": failing_in(*"11") + failing_in("1", model="B") + failing_in("x", model=None)},
+        {
+            "raw_telemetry": failing_in(*"11") + failing_in("1", model="B") + failing_in(
+                "x", model=None
+            )
+        },
         [(1, "M", 2, "M", 2, True), (2, "B", 1, None, 1, False), (3, None, None, "B", 1, False)],
     ),
     "diff_vault_model_sets": (
-        {"raw_telemetry": [*failing_in(*"12x"), *failing_in("+2", model="B"), raw_row(vault_id="3")]},
-        [(2, "different", 1, 2, ["B"]), (3, "right_only", None, 0, []), (None, "right_only", None, 1, [])],
+        {
+            "raw_telemetry": [
+                *failing_in(*"12x"), *failing_in("+2", model="B"), raw_row(vault_id="3")
+            ]
+        },
+        [
+            (2, "different", 1, 2, ["B"]),
+            (3, "right_only", None, 0, []),
+            (None, "right_only", None, 1, []),
+        ],
     ),
     "dashboard_model_menus": (
-        {"disk_days": [failed(1, model="A, B"), failed(1, model="A"), seen(1, model=None, vault=2)]},
+        {
+            "disk_days": [
+                failed(1, model="A, B"), failed(1, model="A"), seen(1, model=None, vault=2)
+            ]
+        },
         [("query_2_1", model) for model in ("A, B", "A", None)]
         + [("query_2_2", piece) for piece in ("A", " B", "")],
     ),
     "dashboard_live_model_ranking": (
         {
-            "disk_days": [failed(1, model="B"), failed(2, model=None), failed(None, model="B", vault=None)],
+            "disk_days": [
+                failed(1, model="B"), failed(2, model=None), failed(None, model="B", vault=None)
+            ],
             "dashboard_views": [
                 (1, "query_1"),
                 (2, "query_1", [1, 1, None], None, moment(1), moment(2)),
@@ -106,10 +124,16 @@ CASES = {
     ),
     "burst_day_disks": (
         {
-            "disk_days": [*[failed(1, "a")] * 2, seen(1, "b"), seen(1, None), *[failed(2)] * 5, failed(3)]
+            "disk_days": [
+                *[failed(1, "a")] * 2, seen(1, "b"), seen(1, None), *[failed(2)] * 5, failed(3)
+            ]
             + [failed(None, disk, vault=None) for disk in ("a", None)]
         },
-        [(day(1), 1, "a", "M", 2, 2, 2), (None, None, "a", "M", 2, 1, 1), (None, None, None, "M", 2, 1, 1)],
+        [
+            (day(1), 1, "a", "M", 2, 2, 2),
+            (None, None, "a", "M", 2, 1, 1),
+            (None, None, None, "M", 2, 1, 1),
+        ],
     ),
     "top_models_per_vault": (
         {
@@ -124,7 +148,11 @@ CASES = {
             + [failed(10, model="K"), failed(16, model=None), failed(24, model="K"), failed(None)]
         },
         [(day(3), place, model, 1, None, None) for place, model in enumerate("ABCDEFGHIJ", 1)]
-        + [(day(10), 1, None, 1, None, None), (day(10), 2, "K", 1, 11, 1), (day(24), 1, "K", 1, None, None)],
+        + [
+            (day(10), 1, None, 1, None, None),
+            (day(10), 2, "K", 1, 11, 1),
+            (day(24), 1, "K", 1, None, None),
+        ],
     ),
     "failure_cube": (
         {"disk_days": [failed(1), failed(30), seen(30, failure=None, vault=None)]},
@@ -132,33 +160,51 @@ CASES = {
             (bool(month), by_vault, bool(model), month, vault, model, *totals)
             for month in (APRIL, None)
             for model in ("M", None)
-            for by_vault, vault, *totals in ((False, None, 3, 1, 2), (True, 1, 2, 1, 2), (True, None, 1, 1, None))
+            for by_vault, vault, *totals in (
+                (False, None, 3, 1, 2), (True, 1, 2, 1, 2), (True, None, 1, 1, None)
+            )
         ],
     ),
     "model_cofailure_pairs": (
         {
             "disk_days": [
                 failed(number, model=model)
-                for number, models in ((1, "aBB"), (2, "aB"), (3, ["a", None]), (4, "C"), (None, "aC"))
+                for number, models in (
+                    (1, "aBB"), (2, "aB"), (3, ["a", None]), (4, "C"), (None, "aC")
+                )
                 for model in models
             ]
         },
         [("B", "a", 2, 2, 3, 4 / 3)],
     ),
     "approx_failure_hot_spots": (
-        {"disk_days": [*[failed(1)] * 1496, *[failed(1, vault=2)] * 3, failed(1, vault=3), failed(1, model=None)]},
+        {
+            "disk_days": [
+                *[failed(1)] * 1496,
+                *[failed(1, vault=2)] * 3,
+                failed(1, vault=3),
+                failed(1, model=None),
+            ]
+        },
         [(1, "M", 1496, 1500), (2, "M", 3, 1500)],
     ),
     "dedupe_disk_days": (
         {
             "disk_days": [seen(1), failed(1, vault=None), *[failed(1, model="Z", vault=5)] * 2]
-            + [failed(1, model=None, vault=5), seen(1, "s", failure=None), seen(None), seen(1, None)]
+            + [
+                failed(1, model=None, vault=5),
+                seen(1, "s", failure=None),
+                seen(None),
+                seen(1, None),
+            ]
         },
         [(day(1), "S", "Z", 1, 5, 5, 4), (day(1), "s", "M", None, 1, 1, 1)],
     ),
     "disk_lifetimes": (
         {
-            "disk_days": [seen(1, "a", "b"), failed(2, "a", "B"), failed(1, "b"), *[failed(20, "b")] * 2]
+            "disk_days": [
+                seen(1, "a", "b"), failed(2, "a", "B"), failed(1, "b"), *[failed(20, "b")] * 2
+            ]
             + [seen(13, "c", None), seen(12, "d"), seen(None, "e")]
         },
         [
@@ -169,12 +215,23 @@ CASES = {
         ],
     ),
     "daily_fleet_summary": (
-        {"disk_days": [*[failed(1, "a")] * 2, failed(2, "a"), seen(1, "b"), seen(2, "b"), seen(5, "c"), failed(5, None)]},
+        {
+            "disk_days": [
+                *[failed(1, "a")] * 2,
+                failed(2, "a"),
+                seen(1, "b"),
+                seen(2, "b"),
+                seen(5, "c"),
+                failed(5, None),
+            ]
+        },
         [(day(1), 2, 2, 1, 0, 1), (day(2), 2, 0, 0, 1, 1), (day(5), 1, 1, 0, 0, 1)],
     ),
     "replacement_waits": (
         {
-            "disk_days": [failed(2, "a"), failed(3, "a"), seen(2, "same day"), seen(1, "moved", vault=2)]
+            "disk_days": [
+                failed(2, "a"), failed(3, "a"), seen(2, "same day"), seen(1, "moved", vault=2)
+            ]
             + [seen(5, "moved"), failed(5, "new")]
         },
         [(1, "a", day(2), "moved", 3), (1, "new", day(5), None, None)],
@@ -188,11 +245,24 @@ CASES = {
         [(1, day(7), 0, 4), (1, day(8), 1, 4)],
     ),
     "vault_rolling_failures": (
-        {"disk_days": [failed(1), failed(1), seen(7, failure=None), failed(8), failed(None), failed(8, vault=None)]},
+        {
+            "disk_days": [
+                failed(1),
+                failed(1),
+                seen(7, failure=None),
+                failed(8),
+                failed(None),
+                failed(8, vault=None),
+            ]
+        },
         [(1, day(1), 2, 2, 2, 2), (1, day(7), 0, 2, 3, 2), (1, day(8), 1, 1, 2, 3)],
     ),
     "vault_failure_streaks": (
-        {"disk_days": [failed(30, "a", "b"), *[failed(31, "a", "B")] * 2, seen(32), failed(33, None, None)]},
+        {
+            "disk_days": [
+                failed(30, "a", "b"), *[failed(31, "a", "B")] * 2, seen(32), failed(33, None, None)
+            ]
+        },
         [(1, day(30), day(31), 2, 3, 1, ["B", "b"]), (1, day(33), day(33), 1, 1, 0, [])],
     ),
     "vault_excess_failures": (
@@ -204,19 +274,35 @@ CASES = {
     ),
     "stream_vault_temperatures": (
         {
-            "raw_telemetry": [raw_row(temperature_c=text) for text in ("0", "100", "101", "-1", " 5", None)]
+            "raw_telemetry": [
+                raw_row(temperature_c=text) for text in ("0", "100", "101", "-1", " 5", None)
+            ]
             + [raw_row(vault_id=vault, temperature_c="33") for vault in ("2", "02", "2", "+2")]
         },
         [(day(1), 1, 2, 0, 100, 50.0, 50.0), (day(1), 2, 3, 33, 33, 33.0, 0.0)],
     ),
     "model_failure_rates": (
-        {"disk_days": [seen(1, "a"), *[failed(1, "a")] * 2, seen(2, "a"), seen(2, "a", None), failed(None)]},
-        [("M", 1, 2, 1, 18250.0, *afr_bounds(1, 2)), (None, 1, 1, 0, 0.0, 0.0, afr_bounds(0, 1)[1])],
+        {
+            "disk_days": [
+                seen(1, "a"), *[failed(1, "a")] * 2, seen(2, "a"), seen(2, "a", None), failed(None)
+            ]
+        },
+        [
+            ("M", 1, 2, 1, 18250.0, *afr_bounds(1, 2)),
+            (None, 1, 1, 0, 0.0, 0.0, afr_bounds(0, 1)[1]),
+        ],
     ),
     "model_survival_curves": (
         {
             "disk_days": [seen(1, disk) for disk in "abcd"]
-            + [failed(2, "a"), seen(9, "a"), seen(2, "b"), failed(3, "c"), failed(5, "d", "N"), failed(1, "e", None)]
+            + [
+                failed(2, "a"),
+                seen(9, "a"),
+                seen(2, "b"),
+                failed(3, "c"),
+                failed(5, "d", "N"),
+                failed(1, "e", None),
+            ]
         },
         [("M", 2, 4, 1, 1, 0.75), ("M", 3, 2, 1, 0, 0.375), ("M", 5, 1, 1, 0, 0.0)],
     ),
@@ -224,7 +310,9 @@ CASES = {
         {
             "raw_telemetry": [
                 raw_row(power_on_hours=hours, failure=failure, model=None)
-                for hours, failure in (("0", "0"), ("8759", " 1"), ("8760", "0"), ("8760", "1.0"), ("-1", "1"))
+                for hours, failure in (
+                    ("0", "0"), ("8759", " 1"), ("8760", "0"), ("8760", "1.0"), ("-1", "1")
+                )
             ]
         },
         [(None, 0, 2, 1, 18250.0), (None, 1, 1, 0, 0.0)],

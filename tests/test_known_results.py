@@ -78,7 +78,9 @@ def records(text):
 
 def exported(spark, folder, failures, name):
     """The records of an exported file, given the date, model and vault of every failure."""
-    reports = [(date, "S", model, flag, vault) for date, model, vault in failures for flag in (0, 1)]
+    reports = [
+        (date, "S", model, flag, vault) for date, model, vault in failures for flag in (0, 1)
+    ]
     header = ("date", "serial_number", "model", "failure", "vault_id")
     reports += [header] * 3
     random.Random(0).shuffle(reports)

@@ -102,7 +102,10 @@ def test_disks_in_service_are_explained_before_those_that_are_gone(spark, risk_m
         raw_row(serial_number=disk, date=f"2023-08-0{last - back}", **values)
         for disk, (last, failure, sectors) in last_days.items()
         for back, values in enumerate(
-            [{"failure": failure, "reallocated_sectors": str(sectors)}, {"reallocated_sectors": "0"}]
+            [
+                {"failure": failure, "reallocated_sectors": str(sectors)},
+                {"reallocated_sectors": "0"},
+            ]
         )
     ]
     causes = failure_risk.explain(frame(spark, "raw_telemetry", rows), TRAINING_CUTOFF, risk_model)

@@ -33,7 +33,7 @@ ALL_JOBS = JOBS | {"stream_corrections_to_reports": publishing.CorrectionPublish
 
 
 class Watch:
-    """The files that a job reads. With a set in ``stops``, it stops once after writing each table."""
+    """The files that a job reads. With a set in ``stops``, it stops once after each table."""
 
     def __init__(self):
         self.files, self.stops = set(), None
@@ -89,20 +89,26 @@ def count_rows(files):
 
 
 def as_numbers(table):
-    """The rows with dates and times as numbers, since Python has none beyond the years 1 to 9999."""
+    """The rows with dates and times as numbers, as Python has only the years 1 to 9999."""
     for place, field in enumerate(table.schema):
         if str(field.type).startswith(("date", "timestamp")):
-            table = table.set_column(place, field.name, table[place].cast(f"int{field.type.bit_width}"))
+            table = table.set_column(
+                place, field.name, table[place].cast(f"int{field.type.bit_width}")
+            )
     return rows_of(table)
 
 
 def assert_result_is_right(job, name, reports):
     folder = write_tables(Path(job.folder, "_tables"), disk_feed=reports)
-    assert_same_rows(as_numbers(job.result().toArrow()), as_numbers(run_sql(QUERIES[name].sql, folder)))
+    assert_same_rows(
+        as_numbers(job.result().toArrow()), as_numbers(run_sql(QUERIES[name].sql, folder))
+    )
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_small_batch_costs_the_same_after_a_short_and_a_long_history(request, side_by_side, new_job, name):
+def test_small_batch_costs_the_same_after_a_short_and_a_long_history(
+    request, side_by_side, new_job, name
+):
     def cost(name, n_days):
         """Ten disks of a vault fail every day until the 30th, so its one session never ends."""
         days = itertools.product(range(31 - n_days, 31), "abcdefghij")
@@ -113,7 +119,9 @@ def test_small_batch_costs_the_same_after_a_short_and_a_long_history(request, si
         stored = set(Path(job.folder).rglob("*.parquet"))
         watch.files.clear()
         take_in(job, batch, 1)
-        return count_rows(watch.files), count_rows(set(Path(job.folder).rglob("*.parquet")) - stored)
+        return count_rows(watch.files), count_rows(
+            set(Path(job.folder).rglob("*.parquet")) - stored
+        )
 
     def check(name):
         assert cost(name, 5) == cost(name, 20)
@@ -129,7 +137,9 @@ def test_report_of_one_disk_rewrites_only_its_bucket_of_the_fleet(new_job):
 
 
 @pytest.mark.parametrize("name", ALL_JOBS)
-def test_batch_with_extreme_dates_survives_a_stop_after_each_write(request, side_by_side, new_job, name):
+def test_batch_with_extreme_dates_survives_a_stop_after_each_write(
+    request, side_by_side, new_job, name
+):
     # The first day of year 1, the last of year 9999, and a day in year 12000.
     extremes = itertools.product((-719_162, 2_932_896, 3_663_500), "xy")
     dated = [(100 + n, moment(9), *pair, "M", 1, 3) for n, pair in enumerate(extremes)]
