@@ -65,6 +65,12 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.driver.memory", "6g")
+        # The tests run many small jobs over many small folders.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
