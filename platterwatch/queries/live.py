@@ -7,13 +7,13 @@ from platterwatch.scratch import new_folder
 from platterwatch.sources import tables
 from platterwatch.streaming import fleet, incidents, ingest, publishing, rankings
 from platterwatch.streaming.job import StreamJob
-from platterwatch.streaming.replay import replay_rows
+from platterwatch.streaming.replay import replay_feed, replay_rows
 
 _FAILURES = f"(SELECT * FROM {sql.REPORTS} WHERE failure > 0 AND vault_id IS NOT NULL)"
 
 
 def _over_feed(job_type: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    return replay_rows(job_type(spark, new_folder(spark, "job")), tables.disk_feed(spark, folder))
+    return replay_feed(job_type(spark, new_folder(spark, "job")), tables.disk_feed(spark, folder))
 
 
 def stream_vault_day_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_corrections_to_reports(spark: SparkSession, folder: str) -> DataFrame
     """
     job = publishing.CorrectionPublishing(spark, new_folder(spark, "job"))
     job.begin_with(tables.disk_days(spark, folder))
-    return replay_rows(job, tables.disk_feed(spark, folder))
+    return replay_feed(job, tables.disk_feed(spark, folder))
 
 
 STREAM_CORRECTIONS_TO_REPORTS_SQL = f"""
@@ -183,7 +183,7 @@ def stream_new_and_moved_disks(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = fleet.NewAndMovedDisks(spark, new_folder(spark, "job"))
     job.begin_with(tables.disk_days(spark, folder))
-    return replay_rows(job, tables.disk_feed(spark, folder))
+    return replay_feed(job, tables.disk_feed(spark, folder))
 
 
 STREAM_NEW_AND_MOVED_DISKS_SQL = f"""

@@ -11,7 +11,7 @@ from platterwatch.scratch import new_folder
 from platterwatch.sources import monthly_store, tables
 from platterwatch.sources.result_stores import FolderStore
 from platterwatch.streaming.ingest import FeedMerge
-from platterwatch.streaming.replay import replay_rows
+from platterwatch.streaming.replay import replay_feed
 
 # The first and last day that the series dashboard shows by default.
 DEFAULT_WINDOW = (datetime.date(2023, 4, 4), datetime.date(2023, 4, 20))
@@ -46,7 +46,7 @@ def upsert_feed_into_disk_days(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = FeedMerge(spark, new_folder(spark, "merge"))
     job.begin_with(tables.disk_days(spark, folder))
-    return replay_rows(job, tables.disk_feed(spark, folder), deliveries=3)
+    return replay_feed(job, tables.disk_feed(spark, folder), deliveries=3)
 
 
 UPSERT_FEED_INTO_DISK_DAYS_SQL = f"SELECT * FROM {sql.MERGED}"

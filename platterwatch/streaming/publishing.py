@@ -9,6 +9,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from platterwatch import schemas
 from platterwatch.functions.parts import Layout
@@ -59,9 +60,13 @@ class FilePublishing(PublishingJob):
     input_format = CsvIngestion.input_format
     input_schema = CsvIngestion.input_schema
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        # Until the first file lands, dashboards find empty results.
         if not Files(self.spark).exists(f"{self.folder}/{CLEAN_TABLE}"):
             self.publish()
+        return super().writer(arriving)
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
         return clean_lines(arriving)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +84,7 @@ class CorrectionPublishing(PublishingJob, FeedMerge):
 
     def begin_with(self, disk_days: DataFrame) -> None:
         super().begin_with(disk_days)
-        self.totals.change(0, disk_days)
+        self.totals.change(0, self.table.read())
         self.publish()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

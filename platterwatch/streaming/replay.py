@@ -1,13 +1,14 @@
 """Running a streaming job over stored rows, to build its tables from an archive.
 
-The rows reach the job's inbox in several deliveries and in no particular order. The job stops after
-each delivery and resumes from its saved progress for the next, as it does when run on a schedule.
+All rows reach the job's inbox, in several deliveries. The job stops after each delivery and resumes
+from its saved progress for the next, as it does when run on a schedule.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platterwatch.sources.csv_files import restore_files
 from platterwatch.streaming.job import StreamJob
@@ -15,26 +16,46 @@ from platterwatch.streaming.job import StreamJob
 DELIVERIES = 2
 
 
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
 def _replay(
-    job: StreamJob,
-    rows: DataFrame,
-    dealt_by: str,
-    deliveries: int,
-    write: Callable[[DataFrame, str], None],
+    job: StreamJob, deliveries: Iterable[DataFrame], write: Callable[[DataFrame, str], None]
 ) -> DataFrame:
     inbox = f"{job.folder}/inbox"
-    for number in range(deliveries):
-        delivery = rows.where(f"pmod({dealt_by}, {deliveries}) = {number}")
+    for delivery in deliveries:
         write(delivery, f"{inbox}/{uuid.uuid4().hex}")
         job.catch_up(inbox, state_partitions=job.spark.sparkContext.defaultParallelism)
     return job.result()
 
 
+def _dealt(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    return (rows.where(f"pmod({key}, {count}) = {number}") for number in range(count))
+
+
+def _in_order(feed: DataFrame, count: int) -> Iterator[DataFrame]:
+    shares = [number / count for number in range(1, count + 1)]
+    last_ids = feed.agg(F.percentile_approx("report_id", shares)).first()[0] or []
+    for last_id in last_ids[:-1]:
+        yield feed.where(F.col("report_id") <= last_id)
+        feed = feed.where(F.col("report_id") > last_id)
+    yield feed
+
+
+def replay_feed(job: StreamJob, feed: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deliver the feed to a job in the order of its ids, and return the job's result.
+
+    That is roughly the order of receipt, so each delivery touches few of the stored days.
+    """
+    return _replay(job, _in_order(feed, deliveries), _write_parquet)
+
+
 def replay_rows(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver all ``rows`` to a job as Parquet files, and return its result."""
-    return _replay(job, rows, "hash(*)", deliveries, lambda part, path: part.write.parquet(path))
+    """Deliver any rows to a job as Parquet files, in no order, and return its result."""
+    return _replay(job, _dealt(rows, "hash(*)", deliveries), _write_parquet)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver archived CSV lines to a job as the files they came from, and return its result."""
-    return _replay(job, lines, "file_id", deliveries, restore_files)
+    return _replay(job, _dealt(lines, "file_id", deliveries), restore_files)

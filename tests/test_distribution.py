@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from platterwatch.operators import joins
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.queries.catalog import QUERIES
+from platterwatch.session import run_together
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -93,9 +95,12 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables, monkeypatch):
+    def compare(name):
+        query = QUERIES[name]
+        assert_matches_sql(query.run(spark, awkward_tables), query.sql, awkward_tables)
+
+    names = [
         "audit_csv_files",
         "burst_day_disks",
         "dashboard_live_model_ranking",
@@ -106,10 +111,9 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark, monkeypatch):
         "retract_redelivered_files",
         "stream_new_and_moved_disks",
         "upsert_feed_into_disk_days",
-    ],
-)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name].run(spark, awkward_tables), QUERIES[name].sql, awkward_tables)
+    ]
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    run_together(spark, (partial(compare, name) for name in names))
 
 
 def test_running_total_carries_over_blocks(spark):

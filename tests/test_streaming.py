@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from platterwatch.functions.parts import Layout
 from platterwatch.plans.ingest import load_clean
 from platterwatch.queries.catalog import QUERIES
-from platterwatch.session import DEFAULT_SETTINGS
+from platterwatch.session import DEFAULT_SETTINGS, run_together
 from platterwatch.sources import tables
 from platterwatch.sources.files import Files
 from platterwatch.sources.report_log import ReportLog
@@ -36,7 +37,7 @@ class Inbox:
 
     def __init__(self, spark, folder):
         self.spark, self.state, self.path = spark, str(folder / "state"), folder / "inbox"
-        self.path.mkdir()
+        self.path.mkdir(parents=True)
         self.numbers = itertools.count()
 
     def job(self, job_type):
@@ -203,32 +204,40 @@ def test_stop_between_storing_files_and_saving_results_is_made_good(inbox, monke
         (fleet.NewAndMovedDisks, "reports"),
     ],
 )
-def test_report_replayed_in_a_later_batch_counts_once(inbox, job_type, count):
-    inbox.feed(job_type, report(1, "a"))
-    result = inbox.feed(job_type, report(1, "a"), report(2, "a"))
-    assert {row[count] for row in result.collect()} == {2}
-
-
-@pytest.mark.parametrize(
-    ("job_type", "name"),
-    [
-        (ingest.FeedMerge, "upsert_feed_into_disk_days"),
-        (ingest.ReportRouting, "stream_route_late_reports"),
-        (publishing.CorrectionPublishing, "stream_corrections_to_reports"),
-        (rankings.LiveBursts, "stream_vault_day_failures"),
-        (rankings.LiveTopVaults, "stream_top_vaults"),
-        (rankings.CorrectedTopModels, "stream_top_models_corrected"),
-        (rankings.SlidingVaultRanking, "stream_sliding_vault_ranking"),
-        (incidents.VaultAlerts, "stream_vault_alerts"),
-        (incidents.FailureSessions, "stream_failure_sessions"),
-        (fleet.DiskStatus, "stream_disk_status"),
-        (fleet.NewAndMovedDisks, "stream_new_and_moved_disks"),
-        (fleet.VaultTemperatures, "stream_vault_temperatures"),
-    ],
-)
-def test_stop_within_a_batch_loses_and_doubles_nothing(
-    spark, inbox, awkward_tables, monkeypatch, job_type, name
+def test_report_replayed_in_a_later_batch_counts_once(
+    request, side_by_side, spark, tmp_path, job_type, count
 ):
+    def check(job_type, count):
+        inbox = Inbox(spark, tmp_path / job_type.__name__)
+        inbox.feed(job_type, report(1, "a"))
+        result = inbox.feed(job_type, report(1, "a"), report(2, "a"))
+        assert {row[count] for row in result.collect()} == {2}
+
+    side_by_side(request, check)
+
+
+JOBS = {
+    "upsert_feed_into_disk_days": ingest.FeedMerge,
+    "stream_route_late_reports": ingest.ReportRouting,
+    "stream_corrections_to_reports": publishing.CorrectionPublishing,
+    "stream_vault_day_failures": rankings.LiveBursts,
+    "stream_top_vaults": rankings.LiveTopVaults,
+    "stream_top_models_corrected": rankings.CorrectedTopModels,
+    "stream_sliding_vault_ranking": rankings.SlidingVaultRanking,
+    "stream_vault_alerts": incidents.VaultAlerts,
+    "stream_failure_sessions": incidents.FailureSessions,
+    "stream_disk_status": fleet.DiskStatus,
+    "stream_new_and_moved_disks": fleet.NewAndMovedDisks,
+    "stream_vault_temperatures": fleet.VaultTemperatures,
+}
+
+
+@pytest.fixture(scope="module")
+def stopped(spark, awkward_tables, tmp_path_factory):
+    """The inbox of each job, after the job was stopped behind the first write of its batch."""
+    root = tmp_path_factory.mktemp("stopped")
+    inboxes = {name: Inbox(spark, root / name) for name in JOBS}
+
     def stopping_after(write):
         def write_and_stop(*arguments):
             write(*arguments)
@@ -236,13 +245,29 @@ def test_stop_within_a_batch_loses_and_doubles_nothing(
 
         return write_and_stop
 
-    if issubclass(job_type, JobWithHistory):
-        inbox.job(job_type).begin_with(tables.disk_days(spark, awkward_tables))
-    source = "raw_telemetry" if job_type is fleet.VaultTemperatures else "disk_feed"
-    inbox.deliver(pq.read_table(f"{awkward_tables}/{source}.parquet"))
+    def deliver(name):
+        if issubclass(JOBS[name], JobWithHistory):
+            inboxes[name].job(JOBS[name]).begin_with(tables.disk_days(spark, awkward_tables))
+        source = "raw_telemetry" if JOBS[name] is fleet.VaultTemperatures else "disk_feed"
+        inboxes[name].deliver(pq.read_table(f"{awkward_tables}/{source}.parquet"))
+
+    def run_until_stopped(name):
+        with pytest.raises(StreamingQueryException, match="stopped for"):
+            inboxes[name].catch_up(JOBS[name])
 
-    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException, match="stopped for"):
+    run_together(spark, (partial(deliver, name) for name in JOBS))
+    with pytest.MonkeyPatch.context() as stop:
         stop.setattr(VersionedTable, "replace", stopping_after(VersionedTable.replace))
         stop.setattr(ReportLog, "append", stopping_after(ReportLog.append))
-        inbox.catch_up(job_type)
-    assert_matches_sql(inbox.catch_up(job_type), QUERIES[name].sql, awkward_tables)
+        run_together(spark, (partial(run_until_stopped, name) for name in JOBS))
+    return inboxes
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stop_within_a_batch_loses_and_doubles_nothing(
+    request, side_by_side, stopped, awkward_tables, name
+):
+    def check(name):
+        assert_matches_sql(stopped[name].catch_up(JOBS[name]), QUERIES[name].sql, awkward_tables)
+
+    side_by_side(request, check)
