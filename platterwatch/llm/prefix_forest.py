@@ -14,7 +14,6 @@ in all shards together let the second pass stop early in those that have nothing
 """
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -179,24 +178,22 @@ def nearest_neighbours(
     idle_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)
     shards, blocks = ("shard", n_shards), ("block", max(_n_parts(queries, forest), idle_cores))
 
-    def best(asked: DataFrame, recall: float) -> DataFrame:
-        search = partial(_search_cell, k=k, forest=forest._replace(recall=recall))
-        found = (
-            _in_cells(vectors, shards, blocks)
-            .cogroup(_in_cells(asked, blocks, shards))
-            .applyInArrow(
-                lambda stored, block: search(stored, block),
-                "query_id bigint, vec_id bigint, score double",
-            )
+    def search(asked: DataFrame, recall: float) -> DataFrame:
+        settings = forest._replace(recall=recall)
+        cells = _in_cells(vectors, shards, blocks).cogroup(_in_cells(asked, blocks, shards))
+        return cells.applyInArrow(
+            lambda stored, block: _search_cell(stored, block, k, settings),
+            "query_id bigint, vec_id bigint, score double",
         )
+
+    def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    floors = (
-        best(queries.withColumn("floor", F.lit(-math.inf)), recall=0)
-        .where(F.col("position") == k)
-        .selectExpr("query_id AS vec_id", "score AS floor")
-    )
+    first = materialize(best(search(queries.withColumn("floor", F.lit(-math.inf)), recall=0)))
+    floors = first.where(F.col("position") == k).selectExpr("query_id AS vec_id", "score AS floor")
     floored = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
-    return best(materialize(floored), forest.recall).selectExpr(
+    # The second pass may stop above what the first has found, so both count.
+    both = first.union(best(search(floored, forest.recall))).groupBy("query_id", "vec_id")
+    return best(both.agg(F.max("score").alias("score"))).selectExpr(
         "query_id", "position AS rank", "vec_id", "score"
     )

@@ -51,6 +51,13 @@ def test_recall_over_many_shards_with_uneven_norms_and_a_crowd(spark):
     assert recall(found, vectors, 10) >= 0.9
 
 
+def test_every_query_gets_all_its_rows_however_early_the_ascent_ends(spark):
+    vectors = np.random.default_rng(1).normal(size=(400, 8)).astype(np.float32)
+    table = vectors_of(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, Forest(recall=0.01))
+    assert recall(found, vectors, 10) > 0.01
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [
