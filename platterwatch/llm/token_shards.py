@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import Ragged, offsets_of, text_chunks, whole_text
@@ -33,9 +33,9 @@ from platterwatch.scratch import small_table
 
 SHARD_TOKENS = 1 << 22
 _OCCURRENCES_AT_ONCE = 1 << 16
-_KEY = ["part", "sequence"]
+# ``part`` is the range of ids that one task wrote, and ``offset`` counts its earlier tokens.
 _RECORD = (
-    "part int, sequence int, n_tokens bigint, "
+    "part int, offset bigint, n_tokens bigint, "
     "doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
 )
 
@@ -83,23 +83,24 @@ def _filled(documents: Iterable[tuple], shard_tokens: int) -> Iterator[list[tupl
         yield shard
 
 
-def _records(
+def _shard_records(
     batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    documents = _encoded(batches, Encoder(tokenizer), end_id)
-    for sequence, shard in enumerate(_filled(documents, shard_tokens)):
+    offset = 0
+    for shard in _filled(_encoded(batches, Encoder(tokenizer), end_id), shard_tokens):
         doc_ids, tokens = zip(*shard)
         matrix = WaveletMatrix.of(np.concatenate(tokens))
         yield pa.record_batch(
             {
                 "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                "sequence": pa.array([sequence], pa.int32()),
+                "offset": [offset],
                 "n_tokens": [len(matrix)],
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "lengths": [list(map(len, tokens))],
                 "planes": [[plane.packed for plane in matrix.planes]],
             }
         )
+        offset += len(matrix)
 
 
 def _with_starts(shards: DataFrame) -> DataFrame:
@@ -109,8 +110,7 @@ def _with_starts(shards: DataFrame) -> DataFrame:
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .select("part", F.sum("n_tokens").over(rows_before([], "part")).alias("before"))
     )
-    through = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("sequence"))
-    start = F.coalesce("before", F.lit(0)) + through - F.col("n_tokens")
+    start = F.zeroifnull("before") + F.col("offset")
     return shards.join(parts, "part").withColumn("start", start).drop("before")
 
 
@@ -137,7 +137,9 @@ class TokenStore:
         Further columns are ignored, and an empty table gives a store without documents.
         """
         tokenizer = read_tokenizer(tokenizer_path)
-        records = partial(_records, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
+        records = partial(
+            _shard_records, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens
+        )
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
         (
             texts.withColumn("tie", F.xxhash64("text"))
@@ -147,12 +149,13 @@ class TokenStore:
             .parquet(f"{path}/shards", compression="zstd")
         )
         store = cls(docs.sparkSession, path)
-        files = store._records().selectExpr(*_KEY, "n_tokens", "_metadata.file_name AS file")
+        files = store._records().withColumn("file", F.col("_metadata.file_name"))
+        files = files.select("part", "offset", "n_tokens", "file")
         _with_starts(files).write.parquet(f"{path}/manifest")
         return store
 
     def manifest(self) -> DataFrame:
-        """``part, sequence, n_tokens, file, start`` for each shard."""
+        """``part, offset, n_tokens, file, start`` for each shard."""
         return self._spark.read.parquet(f"{self.path}/manifest")
 
     def documents(self) -> DataFrame:
@@ -239,5 +242,6 @@ class TokenStore:
                 for row, start in enumerate(batch["start"].to_pylist()):
                     yield from map(pa.record_batch, work(Shard.of_record(batch, row), start))
 
-        starts = self.manifest().select(*_KEY, "start")
-        return lookup_join(self._records(files), starts, _KEY).mapInArrow(apply, schema)
+        parts = self.manifest().where("offset = 0").select("part", "start")
+        shards = lookup_join(self._records(files), parts, ["part"])
+        return shards.withColumn("start", F.expr("start + offset")).mapInArrow(apply, schema)
