@@ -5,7 +5,7 @@ next plane holds their next bit. The planes take no more room than the values, a
 on them read, count and find values without unpacking the sequence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,6 +13,7 @@ from platterwatch.llm.batches import offsets_of
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+_MOVED_AT_ONCE = 1 << 14
 
 
 class BitPlane:
@@ -65,8 +66,18 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def _zeros_first(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.flatnonzero(~bits), np.flatnonzero(bits)
+def _moves(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """The reordering by some bits, in stretches that fit the processor's cache.
+
+    Gives a stretch's start, positions within it, and where the values at these positions go.
+    """
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _MOVED_AT_ONCE):
+        stretch = bits[start : start + _MOVED_AT_ONCE]
+        for bit, chosen in enumerate((~stretch, stretch)):
+            (positions,) = chosen.nonzero()
+            yield start, positions, slice(filled[bit], filled[bit] + len(positions))
+            filled[bit] += len(positions)
 
 
 class WaveletMatrix:
@@ -85,16 +96,20 @@ class WaveletMatrix:
         for shift in reversed(range(greatest.bit_length())):
             bits = (values & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.take(side) for side in _zeros_first(bits)])
+            below = np.empty_like(values)
+            for start, positions, target in _moves(bits):
+                below[target] = values[start:].take(positions)
+            values = below
         return cls(planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the reorderings, which is much faster than ``access``."""
         values = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            zeros, ones = _zeros_first(plane.bits())
+            values[plane.zeros :] |= 1 << shift
             above = np.empty_like(values)
-            above[zeros], above[ones] = values[: plane.zeros], values[plane.zeros :] | (1 << shift)
+            for start, positions, source in _moves(plane.bits()):
+                above[start:][positions] = values[source]
             values = above
         return values
 

@@ -42,7 +42,7 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(encoders, texts):
 
 
 @pytest.mark.parametrize(
-    ("length", "bound"), [(1, 1), (512, 2), (513, 256), (5000, 7), (3000, 200_000)]
+    ("length", "bound"), [(1, 1), (512, 2), (513, 256), (40_000, 7), (3000, 200_000)]
 )
 def test_matrix_reads_counts_and_finds_like_an_array(length, bound):
     values = np.random.default_rng(length).integers(bound, size=length)
