@@ -26,8 +26,6 @@ _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 # Times are microseconds between these bounds, some 18,000 years before and after 1970.
 _EVER, _NEVER = -(1 << 59), 1 << 59
-# A history is put in order by periods of 2^32 microseconds, a little over an hour.
-_PERIOD_BITS = 32
 _LISTED = ["list_name", "pattern"]
 
 
@@ -73,8 +71,15 @@ def _pattern(n_labels: Column, n_segments: Column) -> Column:
 
 
 def _with_next_date(events: DataFrame) -> DataFrame:
-    """Add ``next_at``. A task orders one period of a pattern's events, or one date per period."""
-    events = events.withColumn("period", F.shiftright("valid_from", _PERIOD_BITS))
+    """Add ``next_at``, without bringing a pattern's whole history into one task.
+
+    The time of n events is cut into about √n periods. A task orders one period of a pattern's
+    events, or one date per period.
+    """
+    middle_half = "percentile_approx(valid_from, 0.75) - percentile_approx(valid_from, 0.25)"
+    dated = events.where(F.col("valid_from") > _EVER)
+    length = dated.selectExpr(f"ceil(try_divide(2 * ({middle_half}), sqrt(count(*))))").first()[0]
+    events = events.withColumn("period", F.expr(f"valid_from div {length or 1}"))
     within = Window.partitionBy(*_LISTED, "period").orderBy("valid_from")
     across = Window.partitionBy(*_LISTED).orderBy("period")
     following = (
