@@ -45,7 +45,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        # The model's own cache outlives it, so a worker would grow with every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
