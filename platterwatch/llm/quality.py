@@ -20,6 +20,7 @@ from platterwatch.llm.batches import Ragged, offsets_of, split_words, text_chunk
 
 THRESHOLD = 0.7
 _N_CLASSES = 2
+_TRAINING_CHUNK_BYTES = 1 << 18
 _CHARACTER_NGRAMS = (3, 4, 5)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The row that pairs any last word with the end. Its share of the mean tells how short a text is.
@@ -156,7 +157,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> p
 
 def _examples(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct table rows, and their shares in its mean."""
-    for part in text_chunks(texts):
+    for part in text_chunks(texts, _TRAINING_CHUNK_BYTES):
         words, subwords, pairs = _features(part, hash_bits)
         for text in range(len(part)):
             codes, counts = np.unique(words.row(text), return_counts=True)
