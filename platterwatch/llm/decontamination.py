@@ -14,8 +14,9 @@ Words are runs of letters and digits after NFKC and case folding, and single cha
 and Japanese. Long words, which are the rare ones, weigh more, and a shingle weighs what its words
 do.
 
-Documents are never shuffled. The benchmark goes to the tasks in slices of a measured size, and each
-slice costs one pass over the documents.
+The benchmark goes to the tasks in slices of a measured size, and each slice costs one pass over the
+documents. With one slice nothing is shuffled. Of further slices only the passages found are stored,
+and the documents look them up by a digest of their text.
 """
 
 import math
@@ -23,6 +24,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import split_words, text_chunks, whole_text
 from platterwatch.llm.hamming_blocks import BlockIndex
-from platterwatch.operators.joins import unused_name
+from platterwatch.operators.joins import lookup_join, unused_name
 from platterwatch.scratch import materialize
 
 _LEAKS = "array<struct<start bigint, end bigint, item_id bigint, similarity double>>"
@@ -229,6 +231,17 @@ def _leaks_of(items: pa.Table, matching: Matching) -> Column:
     return benchmark_leaks(whole_text("text"))
 
 
+def _text_digest() -> Column:
+    return F.sha2(whole_text("text"), 256)
+
+
+def _stored_leaks(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+    """``digest, leak`` for each passage of each distinct text."""
+    texts = docs.select("text", _text_digest().alias("digest"))
+    found = texts.select("digest", F.explode(_leaks_of(items, matching)).alias("leak"))
+    return materialize(found.distinct())
+
+
 def mark_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), column: str = "leaks"
 ) -> DataFrame:
@@ -240,12 +253,16 @@ def mark_leaks(
     nothing, and so does an empty benchmark. An item shorter than a shingle is one shingle, so leave
     trivial ones out. Repeated items count once, and equal items with different ids are all named.
     """
-    for number, items in enumerate(_slices(benchmark, matching.slice_bytes)):
-        leaks = _leaks_of(items, matching)
-        if number:
-            docs, leaks = materialize(docs), F.concat(column, leaks)
-        docs = docs.withColumn(column, F.array_sort(leaks))
-    return docs
+    slices = _slices(benchmark, matching.slice_bytes)
+    leaks = _leaks_of(next(slices), matching)
+    digest, listed = (unused_name(f"{column}_{name}", docs) for name in ("digest", "listed"))
+    if stored := [_stored_leaks(docs, items, matching) for items in slices]:
+        # The lists travel as text, whose size the join can measure.
+        per_text = reduce(DataFrame.union, stored).groupBy("digest")
+        lists = per_text.agg(F.to_json(F.collect_list("leak"))).toDF(digest, listed)
+        docs = lookup_join(docs.withColumn(digest, _text_digest()), lists, [digest], "left")
+        leaks = F.concat(leaks, F.from_json(F.coalesce(listed, F.lit("[]")), _LEAKS))
+    return docs.withColumn(column, F.array_sort(leaks)).drop(digest, listed)
 
 
 def drop_contaminated(

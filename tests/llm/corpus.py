@@ -13,8 +13,9 @@ _FUNCTION_WORDS = "the of and a to in is".split()
 
 # Names that the operators use for columns of their own.
 WORKING_NAMES = (
-    "action at copies copy fingerprint id label leaks lot other_doc_id other_url part pattern "
-    "position pseudonyms_changed rank root ruling salt score section shard size start stretches tie"
+    "action at copies copy digest fingerprint id label leak leaks leaks_digest leaks_listed lot "
+    "other_doc_id other_url part pattern position pseudonyms_changed rank root ruling salt score "
+    "section shard size start stretches tie"
 ).split()
 
 

@@ -3,13 +3,16 @@
 import random
 import statistics
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from platterwatch.llm import decontamination
 from platterwatch.llm.hamming_blocks import BlockIndex
-from platterwatch.scratch import small_table
+from platterwatch.operators import joins
+from platterwatch.scratch import shared_folder, small_table
 from tests.llm.corpus import assert_columns_carried, documents, plan_of, prose
 
 
@@ -68,6 +71,30 @@ def test_copies_of_any_length_are_found_anywhere_with_their_spans(spark, capsys)
     assert "Exchange" not in plan_of(kept, capsys)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_many_slices_find_what_one_does_and_store_no_text(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = [(n or None, prose(3000 + n, 60)) for n in range(8)]
+    edited = " ".join(f"{text.rpartition(' ')[0]} changed" for _, text in items)
+    marker = "a sentence that stands only in these documents"
+    rows = [(n, f"{marker} {items[max(n - 292, 0)][1]}") for n in range(300)]
+    docs = documents(spark, [*rows, rows[0], (None, edited), (300, marker), (301, None)])
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+
+    def marked(**matching):
+        settings = decontamination.Matching(**matching)
+        found = decontamination.mark_leaks(docs, benchmark(spark, items), settings)
+        assert found.columns == docs.columns
+        return found.orderBy("doc_id").collect()
+
+    sliced = marked(slice_bytes=1200)
+    assert sliced == marked()
+    assert Counter(len(row.leaks) for row in sliced) == {1: 301, len(items): 1, 0: 2}
+    written = set(folder.rglob("part-*")) - before
+    assert written and not any(marker.encode() in file.read_bytes() for file in written)
+
+
 def test_edited_copies_are_mostly_found_and_nothing_below_the_threshold(spark):
     draw = random.Random(0)
     items = [(n, prose(2000 + n, draw.randint(20, 90))) for n in range(100)]
