@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import Ragged, offsets_of, split_words, text_chunks, whole_text
+from platterwatch.scratch import materialize
 
 THRESHOLD = 0.7
 _N_CLASSES = 2
@@ -131,7 +132,10 @@ class SubwordClassifier(NamedTuple):
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """``text, label`` of whole labelled documents, in seeded order until a bound is reached."""
+    """``text, label`` of whole labelled documents, in seeded order until a bound is reached.
+
+    The cut is found from sizes alone, so no more than ``max_text_bytes`` of text meet in one place.
+    """
     lot = F.xxhash64(F.lit(training.seed), "doc_id").alias("lot")
     drawn = (
         labels.where("label IN (0, 1)")
@@ -141,18 +145,21 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> p
         .orderBy("lot", "label")
         .limit(training.max_documents)
     )
-    order = Window.orderBy("lot", "label").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    texts = materialize(
         docs.select("doc_id", whole_text("text").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("lot", "label")
         .agg(F.max("text").alias("text"))
-        .where(F.octet_length("text") <= training.max_text_bytes)
-        .withColumn("so_far", F.sum(F.octet_length("text")).over(order))
+    )
+    order = Window.orderBy("lot", "label").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = (
+        texts.select("lot", "label", F.octet_length("text").alias("size"))
+        .where(F.col("size") <= training.max_text_bytes)
+        .withColumn("so_far", F.sum("size").over(order))
         .where(F.col("so_far") <= training.max_text_bytes)
-        .select("text", "label")
-        .toArrow()
     )
+    sample = texts.join(F.broadcast(fitting), ["lot", "label"], "left_semi").toArrow()
+    return sample.sort_by([("lot", "ascending"), ("label", "ascending")]).select(["text", "label"])
 
 
 def _examples(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
