@@ -2,7 +2,8 @@
 
 Each tree gives a vector a long string of bits, one per random hyperplane, and is nothing but the
 sorted array of those strings. A query descends to its longest prefix match, and then all trees
-ascend in step, each shorter prefix adding candidates, which are scored exactly.
+ascend in step, each shorter prefix adding candidates. Those are scored exactly, unless a bound in
+single precision proves that they cannot enter the result.
 
 The ascent ends at the depth where any vector that could still enter the result has been met with
 the wanted probability (Aumüller et al. 2019). Recall therefore needs no tuning to the data: close
@@ -27,7 +28,9 @@ from platterwatch.operators.ordering import top_per_group
 from platterwatch.scratch import materialize
 
 _STRING_BITS = 48
-_HASHED_AT_ONCE = 512
+_HASHED_AT_ONCE = 64
+# From the start and the exclusive end of a range to the places on either side of it.
+_TO_NEIGHBOURS = np.array([[1], [0]])
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -50,8 +53,10 @@ class _Shard:
         self._ids, self._vectors, self._trees = ids, vectors, forest.trees
         shape = (vectors.shape[1], forest.trees * _STRING_BITS)
         self._planes = np.random.default_rng(forest.seed).standard_normal(shape, np.float32)
-        norms = np.linalg.norm(vectors, axis=1)
-        self._norms = norms.min(), norms.max()
+        self._norms = np.linalg.norm(vectors, axis=1)
+        self._extreme_norms = self._norms.min(), self._norms.max()
+        self._directions = (vectors / self._norms[:, None]).astype(np.float32)
+        self._cosine_error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
         strings = self.hash_strings(vectors).T.copy()
         self._rows = np.argsort(strings, axis=1).astype(np.int32).ravel()
         strings.sort(axis=1)
@@ -72,29 +77,39 @@ class _Shard:
         """The ids and scores of the best ``k`` candidates that reach the query's floor."""
         seen = self._ids == query.id
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        low = high = np.searchsorted(self._strings, query.strings)
+        met = self._strings.searchsorted(query.strings)[None].repeat(2, axis=0)
         while True:
-            outside = self._strings[np.array([low - 1, high])] ^ query.strings
+            outside = self._strings.take(met - _TO_NEIGHBOURS) ^ query.strings
             depth = _STRING_BITS - int(outside.min()).bit_length()
             bar = scores[-1] if len(scores) == k else query.floor
-            if depth < self._safe_depth(bar / query.norm, recall):
+            safe_depth = self._safe_depth(bar / query.norm, recall)
+            if depth < safe_depth:
                 return ids, scores
+            # Each level about doubles the candidates, so the deep ones are taken several at a time.
+            skipped = (depth - safe_depth) * 3 // 4 if safe_depth else (k - len(ids)).bit_length()
+            depth = max(depth - skipped, 0)
             rest = (1 << _STRING_BITS - depth) - 1
             prefixes = query.strings & ~rest
-            wider = np.searchsorted(self._strings, [prefixes, prefixes + rest + 1])
-            added = ranges(np.append(wider[0], high), np.append(low - wider[0], wider[1] - high))
-            (low, high), known = wider, seen.copy()
-            seen[self._rows[added]] = True
-            rows = np.flatnonzero(seen & ~known)
+            wider = self._strings.searchsorted([prefixes, prefixes + (rest + 1)])
+            added = ranges(np.minimum(met, wider).ravel(), np.abs(wider - met).ravel())
+            met, known = wider, seen.copy()
+            seen.put(self._rows.take(added), True)
+            rows = self._in_reach(np.flatnonzero(seen ^ known), query, bar)
             fresh = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query.vector)
             ids = np.append(ids, self._ids[rows[fresh >= bar]])
             scores = np.append(scores, fresh[fresh >= bar])
             best = np.lexsort([ids, -scores])[:k]
             ids, scores = ids[best], scores[best]
 
+    def _in_reach(self, rows: np.ndarray, query: "_Query", bar: float) -> np.ndarray:
+        """The rows but those that stay below ``bar`` whatever was lost to rounding."""
+        direction = (query.vector / query.norm).astype(np.float32)
+        cosines = self._directions.take(rows, axis=0) @ direction + self._cosine_error
+        return rows[~(cosines * self._norms.take(rows) * query.norm < bar)]
+
     def _safe_depth(self, bar: float, recall: float) -> int:
         """The longest prefix that a vector which scores ``bar`` likely shares in some tree."""
-        cosine = min(bar / norm for norm in self._norms)
+        cosine = min(bar / norm for norm in self._extreme_norms)
         if not cosine > -1:
             return 0
         if not recall:
@@ -120,13 +135,22 @@ def _of_length(table: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
     return table, values.astype(np.float64).reshape(-1, length)
 
 
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct vector under its ``n`` least ids."""
+    _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort([ids, groups])
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return ids[order[places < n]], vectors[order[places < n]]
+
+
 def _search_cell(stored: pa.Table, asked: pa.Table, k: int, forest: Forest) -> pa.Table:
     found = [_FOUND.empty_table()]
     for length in pc.unique(pc.list_value_length(asked["embedding"])).to_pylist():
         rows, vectors = _of_length(stored, length)
         if not rows:
             continue
-        shard = _Shard(rows["vec_id"].to_numpy(), vectors, forest)
+        # Copies tie, so a result holds none but the first k that are not the query itself.
+        shard = _Shard(*_first_copies(rows["vec_id"].to_numpy(), vectors, k + 1), forest)
         rows, vectors = _of_length(asked, length)
         query_ids, floors = rows["vec_id"].to_numpy(), rows["floor"].to_pylist()
         norms = np.linalg.norm(vectors, axis=1)
@@ -148,7 +172,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _n_parts(vectors: DataFrame, forest: Forest) -> int:
     """Into how many parts of ``shard_bytes`` the vectors fall, together with their strings."""
-    size = vectors.selectExpr(f"sum(8 * size(embedding) + {12 * forest.trees})").first()[0]
+    size = vectors.selectExpr(f"sum(12 * size(embedding) + {12 * forest.trees})").first()[0]
     return math.ceil((size or 1) / forest.shard_bytes)
 
 
@@ -174,26 +198,30 @@ def nearest_neighbours(
     rows.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    n_shards = _n_parts(vectors, forest)
-    idle_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)
-    shards, blocks = ("shard", n_shards), ("block", max(_n_parts(queries, forest), idle_cores))
+    # A further block copies and indexes all vectors again, so idle cores get shards instead.
+    n_blocks = _n_parts(queries, forest)
+    per_block = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_blocks)
+    n_shards = max(_n_parts(vectors, forest), per_block)
+    shards, blocks = ("shard", n_shards), ("block", n_blocks)
 
-    def search(asked: DataFrame, recall: float) -> DataFrame:
+    def search(asked: DataFrame, per_shard: int, recall: float) -> DataFrame:
         settings = forest._replace(recall=recall)
         cells = _in_cells(vectors, shards, blocks).cogroup(_in_cells(asked, blocks, shards))
         return cells.applyInArrow(
-            lambda stored, block: _search_cell(stored, block, k, settings),
+            lambda stored, block: _search_cell(stored, block, per_shard, settings),
             "query_id bigint, vec_id bigint, score double",
         )
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    first = materialize(best(search(queries.withColumn("floor", F.lit(-math.inf)), recall=0)))
+    # A shard holds its share of the best k. Asking for twice that leaves room for chance.
+    share = min(math.ceil(2 * k / n_shards), k)
+    first = materialize(best(search(queries.withColumn("floor", F.lit(-math.inf)), share, 0)))
     floors = first.where(F.col("position") == k).selectExpr("query_id AS vec_id", "score AS floor")
     floored = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
     # The second pass may stop above what the first has found, so both count.
-    both = first.union(best(search(floored, forest.recall))).groupBy("query_id", "vec_id")
+    both = first.union(best(search(floored, k, forest.recall))).groupBy("query_id", "vec_id")
     return best(both.agg(F.max("score").alias("score"))).selectExpr(
         "query_id", "position AS rank", "vec_id", "score"
     )

@@ -77,5 +77,21 @@ def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     assert_same_rows(nearest_neighbours(table, asking, 2, Forest(shard_bytes=4000)), expected[:2])
 
 
+def test_a_crowd_of_copies_yields_its_least_ids_to_every_member(spark):
+    table = vectors_of(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(600)])
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 599)"), 3)
+    nearest = {1: (0, 2, 3), 599: (0, 1, 2)}
+    assert_same_rows(
+        found, [(query, *row, 5.0) for query, ids in nearest.items() for row in enumerate(ids, 1)]
+    )
+
+
+def test_scores_that_only_double_precision_tells_apart(spark):
+    rows = [(vec_id, [0.1, 0.7, 0.3 + vec_id * 1e-13]) for vec_id in range(300)]
+    table = small_table(spark, rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 3).orderBy("rank")
+    assert [row.vec_id for row in found.collect()] == [299, 298, 297]
+
+
 def test_empty_table(spark):
     assert nearest_neighbours(vectors_of(spark, []), vectors_of(spark, [(1, [1.0])]), 5).isEmpty()
