@@ -5,19 +5,28 @@
    pattern costs more, so a source repeats shared documents only when it has no fresher ones.
 3. A pattern's documents stand on a ring in seeded order, and its sources take consecutive stretches
    of that ring. A document goes to the stretch that holds its middle, once per lap.
+4. A long document at the end of a stretch leaves a gap to the quota. A few of its neighbours may
+   change sides to close it, so that no document has to be cut.
 
 A stretch is known by its laps and the lots at its two ends. So the plan has a row per pattern, and
 applying it moves no document. Finding the ends sums up about √n buckets of a pattern's n documents
 and sorts only the bucket in which an end falls, so a source of any size is spread over all tasks.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from platterwatch.llm.batches import offsets_of
 from platterwatch.llm.min_cost_flow import min_cost_flow
 from platterwatch.operators.joins import unused_name
 from platterwatch.scratch import materialize, small_table
@@ -26,8 +35,12 @@ Source = str | None
 Pattern = tuple[Source, ...]
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_STRETCHES = "array<struct<source string, laps bigint, after bigint, through bigint>>"
-_NO_LOT = -1
+_CUT = "struct<lot bigint, moved array<bigint>>"
+_MARKED_CUT = pa.schema(
+    {"ring": pa.int64(), "mark": pa.int64(), "lot": pa.int64(), "moved": pa.list_(pa.int64())}
+)
+_STRETCHES = f"array<struct<source string, laps bigint, after {_CUT}, through {_CUT}>>"
+_START_OF_RING = (-1, [])
 
 
 class Recipe(NamedTuple):
@@ -37,7 +50,7 @@ class Recipe(NamedTuple):
     point, null last). A source without a weight gives nothing. The mix aims at ``total_share``
     times the words of all documents that have a source, and takes none more than ``max_epochs``
     times. More than ``max_patterns`` patterns are refused, which bounds the plan that all tasks
-    get.
+    get. The ``neighbours`` documents nearest to each end of a stretch may change sides.
     """
 
     weights: Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -45,6 +58,7 @@ class Recipe(NamedTuple):
     max_epochs: int = 2
     seed: int = 0
     max_patterns: int = 100_000
+    neighbours: int = 0
 
 
 class SourceShare(NamedTuple):
@@ -101,47 +115,93 @@ def route_words(
     return [SourceShare(one, sizes[one], targets[one], quotas[one]) for one in sources], flows
 
 
-def _last_lots(sized: DataFrame, marks: list[tuple[Pattern, int, int]]) -> dict[tuple, int]:
-    """For each pattern and mark on its ring, the last lot whose document has its middle before it.
+def _closing_moves(gains: Mapping[int, int], gap: int, on_mark: int) -> list[int]:
+    """The documents that close a gap by changing sides, given what each would gain by that.
+
+    Each in turn moves if that narrows the gap. A second try starts by moving the document on the
+    mark, since the others may be too short to make up for it.
+    """
+
+    def close(moved: list[int]) -> tuple[int, list[int]]:
+        left = gap - sum(map(gains.get, moved))
+        for place, gain in gains.items():
+            if place not in moved and abs(left - gain) < abs(left):
+                moved, left = [*moved, place], left - gain
+        return abs(left), moved
+
+    starts = [[], [on_mark]] if on_mark in gains else [[]]
+    return min(map(close, starts), key=itemgetter(0))[1]
+
+
+def _cut_bucket(bucket: pa.Table, neighbours: int) -> pa.Table:
+    """The cut at each mark in a bucket.
+
+    A document may cross only the mark nearest to it, which keeps the stretches apart.
+    """
+    bucket = bucket.sort_by("lot")
+    ring, before, marks = (bucket[name][0].as_py() for name in ("ring", "before", "marks"))
+    lots, sizes = bucket["lot"].to_numpy(), bucket["size"].to_numpy()
+    bounds = before + offsets_of(sizes)
+    middles = bounds[:-1] + sizes / 2
+    nearest = np.searchsorted([sum(pair) / 2 for pair in pairwise(marks)], middles)
+    cuts = []
+    for number, mark in enumerate(marks):
+        n_before = np.searchsorted(middles, mark)
+        own = np.flatnonzero((nearest == number) & (sizes > 0))
+        own = own[np.argsort(abs(middles[own] - mark) - sizes[own] / 2, kind="stable")[:neighbours]]
+        gains = dict(zip(own, np.where(own < n_before, -sizes[own], sizes[own])))
+        moved = _closing_moves(gains, mark - bounds[n_before], np.searchsorted(bounds, mark) - 1)
+        last = lots[n_before - 1] if n_before else lots[0] - 1
+        cuts.append({"ring": ring, "mark": mark, "lot": last, "moved": lots[moved]})
+    return pa.Table.from_pylist(cuts, _MARKED_CUT)
+
+
+def _cuts(sized: DataFrame, marks: list[tuple[Pattern, int, int]], neighbours: int) -> dict:
+    """For each pattern and mark on its ring, the last lot before it and the lots that cross it.
 
     A mark comes with the number of documents in its pattern.
     """
     spark, asked = sized.sparkSession, {}
     for pattern, n_documents, mark in marks:
-        asked.setdefault((pattern, 63 - n_documents.bit_length() // 2), []).append(mark)
+        n_buckets = min(math.isqrt(n_documents), n_documents // (neighbours + 1))
+        asked.setdefault((pattern, 63 - (n_buckets // 2).bit_length()), []).append(mark)
     rings = small_table(
         spark,
-        [(*ring, of_ring) for ring, of_ring in asked.items()],
-        "pattern array<string>, shift int, marks array<bigint>",
+        [(number, *ring, sorted(own)) for number, (ring, own) in enumerate(asked.items())],
+        "ring bigint, pattern array<string>, shift int, marks array<bigint>",
     )
     bucketed = sized.join(F.broadcast(rings), "pattern").selectExpr(
-        "pattern", "marks", "shiftright(lot, shift) AS bucket", "lot", "size"
+        "ring", "marks", "shiftright(lot, shift) AS bucket", "lot", "size"
     )
     marked_buckets = (
-        bucketed.groupBy("pattern", "marks", "bucket")
+        bucketed.groupBy("ring", "marks", "bucket")
         .agg(F.sum("size").alias("size"))
-        .withColumn("through", F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket")))
+        .withColumn("through", F.sum("size").over(Window.partitionBy("ring").orderBy("bucket")))
         .selectExpr(
-            "pattern",
+            "ring",
             "bucket",
             "through - size AS before",
-            "explode(filter(marks, mark -> through - size < mark AND mark <= through)) AS mark",
+            "filter(marks, mark -> through - size < mark AND mark <= through) AS marks",
         )
+        .where("size(marks) > 0")
     )
-    through = F.sum("size").over(Window.partitionBy("pattern", "mark").orderBy("lot"))
-    ends = (
-        bucketed.join(F.broadcast(marked_buckets), ["pattern", "bucket"])
-        .groupBy("pattern", "mark", "before", "lot")
+    cuts = (
+        bucketed.drop("marks")
+        .join(F.broadcast(marked_buckets), ["ring", "bucket"])
+        .groupBy("ring", "bucket", "before", "marks", "lot")
         .agg(F.sum("size").alias("size"))
-        .withColumn("inside", 2 * (F.col("before") + through) - F.col("size") < 2 * F.col("mark"))
-        .groupBy("pattern", "mark")
-        .agg(F.expr("coalesce(max(if(inside, lot, NULL)), min(lot) - 1)"))
+        .groupBy("ring", "bucket")
+        .applyInArrow(lambda rows: _cut_bucket(rows, neighbours), from_arrow_schema(_MARKED_CUT))
     )
-    return {(tuple(pattern), mark): lot for pattern, mark, lot in ends.collect()}
+    patterns = [pattern for pattern, _ in asked]
+    return {(patterns[ring], mark): (lot, moved) for ring, mark, lot, moved in cuts.collect()}
 
 
 def _stretches(
-    sized: DataFrame, rings: Mapping[Pattern, tuple[int, int]], flows: Mapping[Source, Mapping]
+    sized: DataFrame,
+    rings: Mapping[Pattern, tuple[int, int]],
+    flows: Mapping[Source, Mapping],
+    neighbours: int,
 ) -> DataFrame:
     """Lay each pattern's flows end to end on its ring of so many documents and words."""
     laid, marks = {}, set()
@@ -151,10 +211,10 @@ def _stretches(
             start, position = position, position + flows[source][pattern]
             laid[pattern].append((source, divmod(start, length), divmod(position, length)))
             marks.add((pattern, n_documents, position % length))
-    lots = _last_lots(sized, list(marks))
+    cuts = _cuts(sized, list(marks), neighbours)
 
     def stretch(pattern: Pattern, source: Source, start: tuple, end: tuple) -> tuple:
-        after, through = (lots.get((pattern, mark), _NO_LOT) for _, mark in (start, end))
+        after, through = (cuts.get((pattern, mark), _START_OF_RING) for _, mark in (start, end))
         return source, end[0] - start[0], after, through
 
     rows = [(pattern, [stretch(pattern, *one) for one in own]) for pattern, own in laid.items()]
@@ -164,9 +224,11 @@ def _stretches(
 def _draws(stretches: Column, lot: Column) -> Column:
     """``source, copies`` for each source that draws the document with this lot."""
 
+    def is_before(cut: Column) -> Column:
+        return ((lot <= cut["lot"]) != F.array_contains(cut["moved"], lot)).cast("int")
+
     def draw(stretch: Column) -> Column:
-        at_ends = (lot <= stretch["through"]).cast("int") - (lot <= stretch["after"]).cast("int")
-        copies = stretch["laps"] + at_ends
+        copies = stretch["laps"] + is_before(stretch["through"]) - is_before(stretch["after"])
         return F.struct(stretch["source"].alias("source"), copies.alias("copies"))
 
     drawn = F.filter(F.transform(stretches, draw), lambda one: one["copies"] > 0)
@@ -183,7 +245,8 @@ class Mix:
     A document's size is its number of words between ASCII white space, and zero for a null text.
     Null is a source like any other, but a document with a null or empty array is never drawn.
     Documents are taken whole, so a source misses what is routed to it by at most half a document
-    per end of a stretch. Every row counts, and rows with one id (or none) are drawn together.
+    per end of a stretch, and with ``neighbours`` mostly by less than the shortest of those.
+    Every row counts, and rows with one id (or none) are drawn together.
     Further columns are carried along by :meth:`documents`, and an empty table gives an empty mix.
     The mix depends only on the rows and the recipe, and not on their order or partitions.
     """
@@ -200,7 +263,7 @@ class Mix:
         )
         rings = self._rings(recipe.max_patterns)
         self.shares, flows = route_words({one: words for one, (_, words) in rings.items()}, recipe)
-        self._plan = F.broadcast(_stretches(self._sized, rings, flows))
+        self._plan = F.broadcast(_stretches(self._sized, rings, flows, recipe.neighbours))
 
     def _rings(self, max_patterns: int) -> dict[Pattern, tuple[int, int]]:
         """The number of documents and of words in each pattern."""

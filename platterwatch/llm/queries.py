@@ -27,7 +27,10 @@ NEIGHBOURS = 20
 END_ID = 2
 # Sources in order weigh 3, 1, 2, 3 and so on.
 RECIPE = mixing.Recipe(
-    lambda sources: dict(zip(sources, cycle((3, 1, 2)))), total_share=1.5, max_epochs=2
+    lambda sources: dict(zip(sources, cycle((3, 1, 2)))),
+    total_share=1.5,
+    max_epochs=2,
+    neighbours=64,
 )
 
 

@@ -84,6 +84,32 @@ def test_overlapping_sources_draw_what_a_walk_around_the_ring_draws(spark):
     assert max(repeated.values()) <= recipe.max_epochs
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_neighbours_close_the_gaps_that_long_documents_leave(spark, seed):
+    draw = random.Random(seed)
+    memberships = [["a"], ["b"], ["c", "d", "e"]]
+    rows = [
+        (n, "w " * (draw.randint(0, 300) if n % 20 else 2000), memberships[n % 3])
+        for n in range(360)
+    ]
+    docs = documents(spark, rows, "tags array<string>")
+
+    def worst_miss(neighbours):
+        recipe = mixing.Recipe(dict.fromkeys("abcde", 1), 1.05, seed=seed, neighbours=neighbours)
+        mix, taken = mixing.Mix(docs, F.col("tags"), recipe), Counter()
+        for row in mix.selection().collect():
+            assert row.copies <= recipe.max_epochs
+            taken.update({source: copies * row.size for source, copies in row.draws})
+        return max(abs(taken[share.source] - share.routed) for share in mix.shares)
+
+    assert worst_miss(64) < 100 < worst_miss(0)
+
+
+def test_every_source_of_the_sample_comes_within_a_percent_of_its_target(spark, sample_tables):
+    taken = queries.source_mix(spark, sample_tables).groupBy("source", "target").sum("taken")
+    assert all(words == pytest.approx(target, rel=0.01) for _, target, words in taken.collect())
+
+
 def test_query_meets_its_targets_on_odd_rows_however_they_are_stored(spark, tmp_path):
     draw = random.Random(1)
     rows = [
