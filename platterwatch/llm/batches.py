@@ -31,6 +31,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into stretches that exceed ``limit`` in size by their last element at most."""
+    if len(sizes) and sizes.sum() < limit:
+        return iter([(0, len(sizes))])
     chunk = offsets_of(sizes)[:-1] // limit
     starts = np.flatnonzero(np.diff(chunk, prepend=-1))
     return pairwise([*starts.tolist(), len(sizes)])

@@ -83,16 +83,21 @@ def _shingle_weights(words: list[str], size: int) -> Counter:
     return totals
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """Like ``to_pylist``, without making an Arrow scalar of each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Texts:
     """Some texts as sequences of normalized words."""
 
     def __init__(self, texts: pa.Array):
         self._texts = texts
         self._pieces, distinct = split_words(texts)
-        folded = unicodedata.normalize("NFKC", "\n".join(distinct.to_pylist())).casefold()
+        folded = unicodedata.normalize("NFKC", "\n".join(_strings(distinct))).casefold()
         spaced = re.sub(_UNSPACED, r" \g<0> ", regex.sub(_BETWEEN_WORDS, " ", folded))
         self._words_of_piece, vocabulary = split_words(pa.array(spaced.split("\n")))
-        self._vocabulary = vocabulary.to_pylist()
+        self._vocabulary = _strings(vocabulary)
         self.words = self._pieces.substitute(self._words_of_piece)
 
     def spell(self, start: int, stop: int) -> list[str]:

@@ -7,11 +7,11 @@ table lookups find every fingerprint within the radius.
 
 import numpy as np
 
-from platterwatch.llm.batches import Ragged, chunk_bounds, offsets_of
+from platterwatch.llm.batches import chunk_bounds, offsets_of, ranges
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-_TABLE_STARTS = np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES
+_TABLE_STARTS = np.arange(_BLOCKS) * _BLOCK_VALUES
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
@@ -30,20 +30,22 @@ class BlockIndex:
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         places = (_blocks(fingerprints).ravel() ^ flips[:, None]).ravel()
         counts = np.bincount(places, minlength=_BLOCKS * _BLOCK_VALUES)
-        filed = (np.argsort(places) % len(fingerprints)).astype(np.int32)
-        self._table = Ragged(filed, offsets_of(counts).astype(np.int32))
+        self._filed = (np.argsort(places) % len(fingerprints)).astype(np.int32)
+        self._offsets = offsets_of(counts).astype(np.int32)
         self._occupied = counts > 0
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each near pair's positions and distance, once for every block that finds it."""
         places = _blocks(queries).ravel()
         probes = np.flatnonzero(self._occupied.take(places))
-        places, offsets = places[probes], self._table.offsets
+        places, askers = places.take(probes), probes % len(queries)
+        firsts = self._offsets.take(places)
+        counts = self._offsets[1:].take(places) - firsts
         found = [np.empty((3, 0), np.int64)]
-        for start, stop in chunk_bounds(offsets[places + 1] - offsets[places], _CANDIDATES_AT_ONCE):
-            filed = self._table.take(places[start:stop])
-            asking = np.repeat(probes[start:stop] % len(queries), filed.lengths)
-            distance = np.bitwise_count(queries[asking] ^ self._fingerprints[filed.values])
+        for start, stop in chunk_bounds(counts, _CANDIDATES_AT_ONCE):
+            filed = self._filed.take(ranges(firsts[start:stop], counts[start:stop]))
+            asking = askers[start:stop].repeat(counts[start:stop])
+            distance = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(filed))
             near = np.flatnonzero(distance <= self._radius)
-            found.append([asking[near], filed.values[near], distance[near]])
+            found.append([asking[near], filed[near], distance[near]])
         return tuple(np.concatenate(found, axis=1))
