@@ -1,12 +1,8 @@
 """Finding benchmark items inside documents, also where case, punctuation or a few words differ.
 
-1. A window of each item's size slides over a document word by word, and gets the SimHash of its
-   weighted words from running sums. Sizes are rounded down, by less than a fifth, so that a few
-   serve all items, and each stretch of an item that has the rounded size is fingerprinted. An
-   item of more than 128 words is covered by overlapping stretches of that size, because common
-   words would give all longer windows much the same fingerprint.
-2. Multi-index blocks return every such fingerprint within the Hamming radius of a window. A copy
-   with the same words is at distance zero and is always found; an edited one is found most times.
+1. Every shingle of a document is looked up, by its hash, among all shingles of the items.
+2. An item is a candidate if the shingles found make up enough of its weight. No passage holds more
+   than its document does, so this misses no copy, however it was shortened or edited.
 3. The passage that the item would cover there is compared with the item exactly. Their similarity
    is the share of the item's shingle weight that the passage holds, repeats counted.
 
@@ -22,10 +18,9 @@ and the documents look them up by a digest of their text.
 import math
 import re
 import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.batches import split_words, text_chunks, whole_text
-from platterwatch.llm.hamming_blocks import BlockIndex
+from platterwatch.llm.batches import Ragged, offsets_of, split_words, text_chunks, whole_text
 from platterwatch.operators.joins import lookup_join, unused_name
 from platterwatch.scratch import materialize
 
@@ -49,9 +43,8 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}\n]+"
 # Kana and Han characters.
 _UNSPACED = r"[\u3040-\u30ff\u3400-\u9fff]"
 _MAX_WEIGHT = 3
-_MAX_WINDOW = 128
-_LONG_ITEM_STRIDE = 16
-_WINDOWS_AT_ONCE = 4096
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 22
 _CHUNK_BYTES = 4 << 20
 
 
@@ -60,16 +53,9 @@ class Matching(NamedTuple):
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     slice_bytes: int = 2 << 20
 
 
-def window_size(n_words: int) -> int:
-    """A length cut to its three leading binary digits."""
-    dropped = max(n_words.bit_length() - 3, 0)
-    return min(n_words >> dropped << dropped, _MAX_WINDOW)
-
-
 def _weights(words: list[str]) -> np.ndarray:
     return np.clip(np.fromiter(map(len, words), np.int64) - 2, 1, _MAX_WEIGHT)
 
@@ -109,38 +95,58 @@ class _Texts:
         spans = np.array([piece.span() for piece in re.finditer(_PIECE, self._texts[row].as_py())])
         return spans[self._words_of_piece.take(self._pieces.row(row)).owners]
 
+    def weights(self) -> np.ndarray:
+        return _weights(self._vocabulary).take(self.words.values)
+
     def rows_of(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words.offsets, positions, side="right") - 1
 
-    def windows(self, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """A size, a position, and the fingerprints of the windows that start there and further on.
-
-        Every window comes once, including those that run from one text into the next.
-        """
-        votes, codes = self._votes(), self.words.values
-        for first in range(0, len(codes), _WINDOWS_AT_ONCE):
-            stretch = codes[first : first + _WINDOWS_AT_ONCE + max(sizes, default=1) - 1]
-            running = np.zeros((len(stretch) + 1, votes.shape[1]), np.uint64)
-            np.cumsum(votes.take(stretch, axis=0), axis=0, out=running[1:])
-            for size in sizes:
-                ends = running[size : size + _WINDOWS_AT_ONCE]
-                sums = (ends - running[: len(ends)]).view(np.uint16)
-                yield size, first, np.packbits(sums > _MAX_WEIGHT * size).view(np.uint64)
-
-    def _votes(self) -> np.ndarray:
-        """Each word's 64 votes, raised to be unsigned and packed four to a machine word."""
-        hashes = map(xxhash.xxh64_intdigest, map(str.encode, self._vocabulary))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        weights = _weights(self._vocabulary).astype(np.uint8)[:, None]
-        return (bits * (2 * weights) + (_MAX_WEIGHT - weights)).astype(np.uint16).view(np.uint64)
+    def within_one_text(self, starts: np.ndarray, size: int) -> np.ndarray:
+        return starts + size <= self.words.offsets[self.rows_of(starts) + 1]
 
+    def shingle_hashes(self, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size, and the hash of the shingle that starts at each word.
 
-class _SizeClass(NamedTuple):
-    """The items' stretches of one size: their item, and how far into it each starts."""
-
-    index: BlockIndex
-    items: np.ndarray
-    shifts: np.ndarray
+        This includes the shingles that run from one text into the next.
+        """
+        distinct = map(xxhash.xxh64_intdigest, map(str.encode, self._vocabulary))
+        hashes = of_words = np.fromiter(distinct, np.uint64).take(self.words.values)
+        for size in range(1, max(sizes, default=0) + 1):
+            if size > 1:
+                hashes = hashes[:-1] * _HASH_FACTOR + of_words[size - 1 :]
+            if size in sizes:
+                yield size, hashes
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+class _ShingleIndex:
+    """The items' shingles of one size. Unequal ones with equal hashes can only add candidates."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray, weights: np.ndarray):
+        self._items, self._weights, self._totals = items, weights, np.bincount(items, weights)
+        self._hashes, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        self._entries = Ragged(np.argsort(numbers), offsets_of(counts))
+        self._of_item = Ragged(numbers, offsets_of(np.bincount(items)))
+        self._occupied = np.zeros(1 << _SLOT_BITS, bool)
+        self._occupied[_slots(hashes)] = True
+
+    def search(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the hashes that some item has."""
+        likely = np.flatnonzero(self._occupied.take(_slots(hashes)))
+        nearest = self._hashes.take(self._hashes.searchsorted(hashes[likely]), mode="clip")
+        return likely[nearest == hashes[likely]]
+
+    def covered(self, hashes: np.ndarray, share: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item with ``share`` of its weight among these known hashes, and which are its."""
+        numbers = self._hashes.searchsorted(hashes)
+        entries = self._entries.take(np.unique(numbers)).values
+        items, owners = np.unique(self._items[entries], return_inverse=True)
+        shares = np.bincount(owners, self._weights[entries]) / self._totals[items]
+        for item in items[shares >= share].tolist():
+            yield item, np.isin(numbers, self._of_item.row(item))
 
 
 class _Benchmark:
@@ -149,60 +155,46 @@ class _Benchmark:
     def __init__(self, items: pa.Table, matching: Matching):
         self._ids, self._matching = items["item_id"].to_pylist(), matching
         self._items = _Texts(items["text"].combine_chunks())
-        words = self._items.words
-        self._lengths = words.lengths
-        sizes = np.fromiter(map(window_size, self._lengths.tolist()), np.int64)
-        stretches = defaultdict(list)
-        for size, first, fingerprints in self._items.windows(np.unique(sizes[sizes > 0]).tolist()):
-            starts = first + np.arange(len(fingerprints))
-            rows = self._items.rows_of(starts)
-            shifts = starts - words.offsets[rows]
-            spare = self._lengths[rows] - size - shifts
-            on_stride = (size < _MAX_WINDOW) | (shifts % _LONG_ITEM_STRIDE == 0) | (spare == 0)
-            own = (sizes[rows] == size) & (spare >= 0) & on_stride
-            stretches[size].append([fingerprints[own].view(np.int64), rows[own], shifts[own]])
-        self._classes = {}
-        for size, parts in stretches.items():
-            lines = np.concatenate(parts, axis=1)
-            _, distinct = np.unique(lines[:2], axis=1, return_index=True)
-            fingerprints, rows, shifts = lines.take(distinct, axis=1)
-            index = BlockIndex(fingerprints.view(np.uint64), matching.radius)
-            self._classes[size] = _SizeClass(index, rows, shifts)
+        sizes = np.minimum(self._items.words.lengths, matching.shingle_words)
+        rows, running = self._items.words.owners, offsets_of(self._items.weights())
+        self._indexes = {}
+        for size, hashes in self._items.shingle_hashes(set(sizes.tolist())):
+            starts = np.flatnonzero(sizes[rows] == size)
+            starts = starts[self._items.within_one_text(starts, size)]
+            weights = running[starts + size] - running[starts]
+            self._indexes[size] = _ShingleIndex(hashes[starts], rows[starts], weights)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The verified passages of each text."""
         docs, found = _Texts(texts), [[] for _ in range(len(texts))]
-        for row, of_row in groupby(self._candidates(docs), lambda candidate: candidate[0]):
-            passages = [
-                passage
-                for item, of_item in groupby(of_row, lambda candidate: candidate[1])
-                for passage in self._verify(docs, row, item, [start for *_, start in of_item])
-            ]
+        for row, item, starts in self._candidates(docs):
+            found[row] += self._verify(docs, row, item, starts)
+        for row, passages in enumerate(found):
             if passages:
                 spans = docs.character_spans(row)
                 found[row] = [(spans[a, 0], spans[b - 1, 1], *rest) for a, b, *rest in passages]
         return found
 
-    def _candidates(self, docs: _Texts) -> list[list[int]]:
-        """Sorted lines of text, item, distance, and the word where the item would start."""
-        found, offsets = [np.empty((4, 0), np.int64)], docs.words.offsets
-        for size, first, fingerprints in docs.windows(list(self._classes)):
-            index, items, shifts = self._classes[size]
-            windows, stretches, distances = index.search(fingerprints)
-            starts = first + windows
-            rows = docs.rows_of(starts)
-            lines = np.array([rows, items[stretches], distances, starts - shifts[stretches]])
-            found.append(lines[:, starts + size <= offsets[rows + 1]])
-        return np.unique(np.concatenate(found, axis=1).T, axis=0).tolist()
+    def _candidates(self, docs: _Texts) -> Iterator[tuple[int, int, list[int]]]:
+        """A text, an item that it may hold, and the words at which shingles of that item start."""
+        for size, hashes in docs.shingle_hashes(self._indexes):
+            index = self._indexes[size]
+            known = index.search(hashes)
+            known = known[docs.within_one_text(known, size)]
+            by_row = Ragged(known, known.searchsorted(docs.words.offsets))
+            for row in np.flatnonzero(by_row.lengths).tolist():
+                starts = by_row.row(row)
+                for item, own in index.covered(hashes[starts], self._matching.min_similarity):
+                    yield row, item, starts[own].tolist()
 
     def _verify(self, docs: _Texts, row: int, item: int, starts: list[int]) -> Iterator[tuple]:
         """The item's copies in a text, as word spans. Of overlapping ones the most similar wins."""
-        length, opening = int(self._lengths[item]), int(self._items.words.offsets[item])
+        length, opening = len(self._items.words.row(item)), int(self._items.words.offsets[item])
         size = min(self._matching.shingle_words, length)
         wanted = _shingle_weights(self._items.spell(opening, opening + length), size)
         first, end = docs.words.offsets[row : row + 2].tolist()
         passages, settled = [], set()
-        for start in dict.fromkeys(starts):
+        for start in starts:
             if start + length // 2 not in settled:
                 span = range(max(start, first), min(start + length, end))
                 shared = wanted & _shingle_weights(docs.spell(span.start, span.stop), size)

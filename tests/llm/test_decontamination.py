@@ -1,7 +1,6 @@
 """Decontamination against brute force. Items and documents are made up, and edited on purpose."""
 
 import random
-import statistics
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -95,7 +94,7 @@ def test_many_slices_find_what_one_does_and_store_no_text(spark, monkeypatch, br
     assert written and not any(marker.encode() in file.read_bytes() for file in written)
 
 
-def test_edited_copies_are_mostly_found_and_nothing_below_the_threshold(spark):
+def test_edited_copies_are_all_found_and_nothing_below_the_threshold(spark):
     draw = random.Random(0)
     items = [(n, prose(2000 + n, draw.randint(20, 90))) for n in range(100)]
     rows = []
@@ -111,7 +110,24 @@ def test_edited_copies_are_mostly_found_and_nothing_below_the_threshold(spark):
     for doc_id, leaks in found.items():
         assert all(one.item_id == doc_id % 100 for one in leaks)
         assert all(0.8 <= one.similarity <= best[doc_id] + 1e-12 for one in leaks)
-    assert statistics.mean(bool(found[doc_id]) for doc_id in best if best[doc_id] >= 0.8) >= 0.9
+    assert all(found[doc_id] for doc_id in best if best[doc_id] >= 0.8)
+
+
+def test_every_shortened_or_reworded_copy_at_the_threshold_is_found(spark):
+    items = [(n, prose(4000 + n, 30 + 3 * n)) for n in range(50)]
+    rows, expected = [], {}
+    for item_id, item in items:
+        words = item.split()
+        cut, middle = len(words) * 15 // 100, len(words) // 2
+        reworded = [*words[:middle], *["changed"] * 3, *words[middle + 3 :]]
+        for copy in (words[:-cut], words[cut:], words[: -2 * cut], reworded):
+            for margin in (0, 20):
+                text = " ".join([prose(1, margin), *copy, prose(2, margin)])
+                best = best_similarity(text, item)
+                expected[len(rows)] = [(item_id, best)] if best >= 0.8 else []
+                rows.append((len(rows), text))
+    found = leaks_by_id(documents(spark, rows), benchmark(spark, items))
+    assert {n: [(one.item_id, one.similarity) for one in found[n]] for n in found} == expected
 
 
 def test_odd_rows_and_disguised_copies(spark):
