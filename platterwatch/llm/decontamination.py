@@ -3,8 +3,9 @@
 1. Every shingle of a document is looked up, by its hash, among all shingles of the items.
 2. An item is a candidate if the shingles found make up enough of its weight. No passage holds more
    than its document does, so this misses no copy, however it was shortened or edited.
-3. The passage that the item would cover there is compared with the item exactly. Their similarity
-   is the share of the item's shingle weight that the passage holds, repeats counted.
+3. The shingles found are compared with the item's word for word, and divided into passages of any
+   length (see :mod:`platterwatch.llm.passages`). A passage's similarity is the share of the item's
+   shingle weight that it holds, repeats counted.
 
 Words are runs of letters and digits after NFKC and case folding, and single characters in Chinese
 and Japanese. Long words, which are the rare ones, weigh more, and a shingle weighs what its words
@@ -18,7 +19,6 @@ and the documents look them up by a digest of their text.
 import math
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Collection, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import Ragged, offsets_of, split_words, text_chunks, whole_text
+from platterwatch.llm.passages import Overlap, Shingle
 from platterwatch.operators.joins import lookup_join, unused_name
 from platterwatch.scratch import materialize
 
@@ -60,13 +61,9 @@ def _weights(words: list[str]) -> np.ndarray:
     return np.clip(np.fromiter(map(len, words), np.int64) - 2, 1, _MAX_WEIGHT)
 
 
-def _shingle_weights(words: list[str], size: int) -> Counter:
-    """The total weight of each distinct shingle."""
-    totals = Counter()
+def _weighted_shingles(words: list[str], size: int) -> list[tuple[Shingle, int]]:
     weights = np.convolve(_weights(words), np.ones(size, np.int64), "valid").tolist()
-    for shingle, weight in zip(zip(*(words[start:] for start in range(size))), weights):
-        totals[shingle] += weight
-    return totals
+    return list(zip(zip(*(words[start:] for start in range(size))), weights))
 
 
 def _strings(values: pa.Array) -> list[str]:
@@ -188,23 +185,13 @@ class _Benchmark:
                     yield row, item, starts[own].tolist()
 
     def _verify(self, docs: _Texts, row: int, item: int, starts: list[int]) -> Iterator[tuple]:
-        """The item's copies in a text, as word spans. Of overlapping ones the most similar wins."""
-        length, opening = len(self._items.words.row(item)), int(self._items.words.offsets[item])
-        size = min(self._matching.shingle_words, length)
-        wanted = _shingle_weights(self._items.spell(opening, opening + length), size)
-        first, end = docs.words.offsets[row : row + 2].tolist()
-        passages, settled = [], set()
-        for start in starts:
-            if start + length // 2 not in settled:
-                span = range(max(start, first), min(start + length, end))
-                shared = wanted & _shingle_weights(docs.spell(span.start, span.stop), size)
-                passages.append((shared.total() / wanted.total(), span))
-                settled.update(span if shared == wanted else ())
-        taken = set()
-        for similarity, span in sorted(passages, key=lambda one: (-one[0], one[1].start)):
-            if similarity >= self._matching.min_similarity and span[len(span) // 2] not in taken:
-                taken.update(span)
-                yield span.start - first, span.stop - first, self._ids[item], similarity
+        """The item's copies in a text, as word spans that begin and end with a shared shingle."""
+        words = self._items.spell(*self._items.words.offsets[item : item + 2])
+        size, opening = min(self._matching.shingle_words, len(words)), int(docs.words.offsets[row])
+        found = {start - opening: tuple(docs.spell(start, start + size)) for start in starts}
+        overlap = Overlap(_weighted_shingles(words, size), found)
+        for first, last, similarity in overlap.passages(self._matching.min_similarity):
+            yield first, last + size, self._ids[item], similarity
 
 
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
@@ -246,6 +233,7 @@ def mark_leaks(
 
     ``column``, which replaces any of that name, is a sorted array of ``start, end, item_id,
     similarity``. Spans count code points, exclude their end, and reach to the nearest white space.
+    A passage runs from its first shingle of the item to its last, however much stands between them.
     Every row is returned, repeated or not. Texts and items that are null or have no words match
     nothing, and so does an empty benchmark. An item shorter than a shingle is one shingle, so leave
     trivial ones out. Repeated items count once, and equal items with different ids are all named.

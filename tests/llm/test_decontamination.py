@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -32,11 +33,8 @@ def best_similarity(text, item):
             totals[shingle] += sum(min(max(len(word) - 2, 1), 3) for word in shingle)
         return totals
 
-    words, wanted, length = text.split(), weights(item.split()), len(item.split())
-    shared = (
-        (wanted & weights(words[start : start + length])).total() for start in range(len(words))
-    )
-    return max(shared) / wanted.total()
+    wanted = weights(item.split())
+    return (wanted & weights(text.split())).total() / wanted.total()
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
@@ -130,6 +128,32 @@ def test_every_shortened_or_reworded_copy_at_the_threshold_is_found(spark):
     assert {n: [(one.item_id, one.similarity) for one in found[n]] for n in found} == expected
 
 
+def test_a_passage_spans_any_insertion_and_ends_with_the_matching_words(spark):
+    words = prose(5000, 60).split()
+    item, lead = " ".join(words), f"{prose(1, 20)} Question: "
+    copies = [[*words[:30], *["aside"] * n, *words[30:]] for n in (1, 3, 5, 40, 5000)]
+    copies += [words[6:], words[:-6], words[-6:] + words[:-6]]
+    rows, expected = [], {}
+    for doc_id, copy in enumerate(map(" ".join, copies)):
+        rows.append((doc_id, f"{lead}{copy} {prose(2, 20)}"))
+        expected[doc_id] = [(len(lead), len(lead) + len(copy), 1, best_similarity(copy, item))]
+    assert leaks_by_id(documents(spark, rows), benchmark(spark, [(1, item)])) == expected
+
+
+def test_neighbouring_copies_keep_their_own_spans(spark):
+    words = prose(5001, 100).split()
+    forms = (words, words[10:], words[:-10], [*words[:50], *["aside"] * 70, *words[50:]])
+    item, rows, expected = " ".join(words), [], {}
+    for doc_id, (one, other) in enumerate(product(map(" ".join, forms), repeat=2)):
+        text = f"{one} then {other}"
+        rows.append((doc_id, text))
+        expected[doc_id] = [
+            (0, len(one), 1, best_similarity(one, item)),
+            (len(text) - len(other), len(text), 1, best_similarity(other, item)),
+        ]
+    assert leaks_by_id(documents(spark, rows), benchmark(spark, [(1, item)])) == expected
+
+
 def test_odd_rows_and_disguised_copies(spark):
     item = "Die große Straße führt über den Fluss, dann weiter bis zum alten Markt."
     unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
