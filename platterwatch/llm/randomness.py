@@ -11,6 +11,20 @@ Together they give a *distance*, whose square is chi-squared with three degrees
 random token of any length. Ordinary text moves away as the root of its length. So a short token
 that passes proves little, and a long one much. The *evidence* for randomness is by how many
 standard deviations a token is nearer than ordinary text of its length would be.
+
+The evidence is at most ``drift * sqrt(length)``, and a false-discovery rate of 5% demands 1.65 or
+more. So below a least length a token is never reported, however random it is. The second length is
+one at which about nine random tokens in ten, or more, are found where all tokens are random.
+Ordinary tokens of the same encoding and length lower that share.
+
+    least   nine in ten   encodings
+       31           200   decimal, lower, upper
+       20            64   base32
+       20            40   base36, upper_base36
+       20            30   hex, upper_hex, letters, base62, base64, base64url, mixed
+
+Tokens under 20 symbols are not scanned. In practice, those of only digits or only letters of one
+case go unreported up to 100 symbols, so only a rule can find such secrets.
 """
 
 import math

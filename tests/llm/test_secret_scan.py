@@ -101,6 +101,19 @@ def test_random_tokens_are_added_and_names_are_not(spark):
     assert not [one for n in range(300, len(rows)) for one in found[n] if one.kind == "random"]
 
 
+def test_each_encoding_is_found_from_its_documented_length(spark):
+    lines = re.findall(r"^ +(\d+) +(\d+) +(\w.*)$", randomness.__doc__, re.MULTILINE)
+    lengths = {name: (int(a), int(b)) for a, b, names in lines for name in names.split(", ")}
+    assert lengths.keys() == ALPHABETS.keys()
+    cases = [(name, n) for name, (least, usual) in lengths.items() for n in (least - 1, usual)]
+    rows = [(n, token(seed, *case)) for n, case in enumerate(cases) for seed in range(200)]
+    found = secret_scan.find_secrets(documents(spark, rows)).collect()
+    caught = Counter(cases[n] for n, secrets in found for one in secrets if one.kind == "random")
+    for name, (least, usual) in lengths.items():
+        assert caught[name, least - 1] == 0
+        assert caught[name, usual] / 200 >= 0.85
+
+
 def test_a_grade_passes_among_secrets_but_not_among_many_words(spark):
     tested = [("rich", 45)] * 10 + [
         ("poor", 45), ("poor", 100)
