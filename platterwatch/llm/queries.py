@@ -115,6 +115,8 @@ def _listed(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List every document's secrets, and count and digest those that the rules found.
 
+    A rule's span is its whole match, so that of an assignment starts at the name.
+
     Columns: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_random
     """
 
@@ -123,7 +125,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(own).cast("bigint").alias(f"n_{kind}")
 
     ruled = F.filter("secrets", lambda secret: secret["kind"] != secret_scan.RANDOM)
-    return secret_scan.find_secrets(tables.documents(spark, folder)).select(
+    return secret_scan.find_secrets(tables.documents(spark, folder), whole_matches=True).select(
         "doc_id",
         *(count(rule.kind) for rule in secret_scan.RULES),
         F.sha2(_listed(ruled), 256).alias("base_sha256"),

@@ -68,32 +68,33 @@ def _running_totals(amounts: Column) -> Column:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """``value, end`` of each match. Positions follow from the lengths of matches and of gaps."""
+    """``whole, value, end`` of each match. Ends follow from the lengths of matches and of gaps."""
     pattern = F.lit(rule.pattern)
 
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(whole))
         ends = _running_totals(F.zip_with(gaps, whole, lambda a, b: F.length(a) + F.length(b)))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole
-        located = F.zip_with(values, ends, lambda a, b: F.struct(a.alias("value"), b.alias("end")))
+        texts = F.zip_with(whole, values, lambda a, b: F.struct(a.alias("whole"), b.alias("value")))
+        located = F.zip_with(texts, ends, lambda match, end: match.withField("end", end))
         return F.when(F.size(whole) > 0, located).otherwise(F.array())
 
     found = let(F.regexp_extract_all(text, pattern, 0), locate)
     return F.filter(found, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
-def _span(match: Column, rule: Rule) -> Column:
+def _span(match: Column, rule: Rule, whole: bool = False) -> Column:
     """Fields in the order by which spans are sorted."""
     return F.struct(
-        (match["end"] - F.length(match["value"])).alias("start"),
+        (match["end"] - F.length(match["whole" if whole else "value"])).alias("start"),
         F.lit((*RULES, _CANDIDATES).index(rule)).alias("precedence"),
         match["end"].alias("end"),
         F.lit(rule.kind).alias("kind"),
     )
 
 
-def _ruled_spans(text: Column, rule: Rule) -> Column:
-    return F.transform(_matches(text, rule), lambda match: _span(match, rule))
+def _ruled_spans(text: Column, rule: Rule, whole: bool) -> Column:
+    return F.transform(_matches(text, rule), lambda match: _span(match, rule, whole))
 
 
 def _tested_tokens(text: Column) -> Column:
@@ -104,7 +105,9 @@ def _tested_tokens(text: Column) -> Column:
     return F.transform(_matches(text, _CANDIDATES), tested)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id, secrets`` for each row of ``doc_id, text``; a secret is ``start, end, kind``.
 
     Each of :data:`RULES` finds its own matches, which may overlap those of another. Tokens of 20 or
@@ -112,12 +115,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     kind ``random``. Spans count code points and exclude their end. They are sorted by start, then
     in the order of the rules. A null or empty text has none, a repeated row is returned and counted
     as often as it came, further columns are ignored, and an empty table gives an empty result.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name instead.
     """
     text = F.col("text")
     scanned = materialize(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
             "doc_id",
-            F.concat(*(_ruled_spans(text, rule) for rule in RULES)).alias("ruled"),
+            F.concat(*(_ruled_spans(text, rule, whole_matches) for rule in RULES)).alias("ruled"),
             _tested_tokens(text).alias("tested"),
         )
     )

@@ -125,7 +125,7 @@ def test_a_grade_passes_among_secrets_but_not_among_many_words(spark):
 def test_query_digests_the_ruled_spans(spark, tmp_path):
     rows = [(1, f'token = "{token(0, "hex", 40)}"'), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    base, nothing = "assign:9:49,hex:9:49", hashlib.sha256().hexdigest()
+    base, nothing = "assign:0:49,hex:9:49", hashlib.sha256().hexdigest()
     assert_same_rows(
         queries.secret_spans(spark, str(tmp_path)),
         [
@@ -135,5 +135,20 @@ def test_query_digests_the_ruled_spans(spark, tmp_path):
     )
 
 
+def test_query_spans_whole_matches_and_judges_assignments_by_their_values(spark, tmp_path):
+    cases = {
+        "😀 Api_Key' : 'abcd1234' x": (1, 0, 0, "assign:2:22"),
+        "password     =     1234567": (0, 0, 0, ""),
+        "é\0\r\nSECRET=AKIAEXAMPLE12345": (1, 1, 0, "assign:4:27,access:11:27"),
+        "f" * 31 + "apikey=12345678": (1, 0, 1, "hex:0:32,assign:31:46"),
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest())
+        for doc_id, (*counts, base) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans", "n_random"), expected)
+
+
 def test_empty_table(spark):
     assert secret_scan.find_secrets(documents(spark, [])).isEmpty()
