@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.operators.joins import lookup_join
+from platterwatch.operators.joins import lookup_join, prune
 from platterwatch.schemas import CORE_COLUMNS
 
 # Spark sorts fastest when the first key tells most rows apart.
@@ -60,14 +60,30 @@ class Merge(NamedTuple):
         return self.untouched.unionByName(self.winners)
 
 
+def _shared_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that is on both sides, once. Most other stored keys never leave their scan."""
+    suspects = prune(stored.select(*keys), batch, keys).withColumn("is_stored", F.lit(True))
+    return (
+        suspects.union(batch.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.expr("min(is_stored) != max(is_stored) AS is_shared"))
+        .where("is_shared")
+        .select(*keys)
+    )
+
+
 def merge_by_key(
     stored: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     settle: Callable[[DataFrame], DataFrame],
 ) -> Merge:
-    """Let ``settle`` decide among a batch and only those stored rows that have its keys."""
-    in_batch = batch.select(*keys).distinct().withColumn("in_batch", F.lit(True))
+    """Let ``settle`` decide among a batch and only those stored rows that have its keys.
+
+    Stored rows are looked up among the keys that both sides have, so no number of new keys makes
+    the lookup shuffle them. The keys must have the same types on both sides.
+    """
+    in_batch = _shared_keys(stored, batch, keys).withColumn("in_batch", F.lit(True))
     marked = lookup_join(stored, in_batch, keys, "left")
     untouched, contested = (
         marked.where(side).drop("in_batch") for side in ("in_batch IS NULL", "in_batch")

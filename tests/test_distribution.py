@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterwatch import scratch
-from platterwatch.operators import joins
+from platterwatch.operators import corrections, joins
 from platterwatch.operators.components import connected_components
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.queries.catalog import QUERIES
@@ -116,6 +116,23 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_table
     run_together(spark, (partial(compare, name) for name in names))
 
 
+def test_batch_of_many_new_keys_is_merged_without_shuffling_stored_rows(
+    spark, configure, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = spark.range(1000).selectExpr("nullif(id, 999) AS key", "1 AS n")
+    batch = spark.range(997, 2000).selectExpr("nullif(id, 999) AS key", "2 AS n")
+    merge = corrections.merge_by_key(
+        stored, batch, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
+
+    assert_same_rows(merge.contested, [(997, 1), (998, 1), (None, 1)])
+    assert_same_rows(merge.rows.groupBy("n").count(), [(1, 997), (2, 1000), (3, 3)])
+    merge.untouched.union(merge.contested).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_running_total_carries_over_blocks(spark):
     rows = spark.range(-20, 50).selectExpr("id", "id % 2 = 0 AS even")
     totals = with_running_total(rows, "total", F.col("id"), ["even"], F.expr("id div 7"), "id")
