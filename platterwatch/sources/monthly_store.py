@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from platterwatch import schemas
 
+# Spark never divides the rows that one task sends under one key, and a task may read a single month.
+_SLICES_PER_MONTH = 64
+
 
 def write_months(disk_days: DataFrame, path: str) -> None:
     """Replace the months that occur in ``disk_days`` and leave all others untouched.
 
-    Rows without a date have a folder of their own. Telemetry comes roughly in date order, so each
-    task writes to few months and no shuffle is needed.
+    Rows without a date have a folder of their own. A task sorts all that it writes, and a piece of
+    a compressed file can unpack to gigabytes, so the rows are first shuffled into even portions.
     """
     (
         disk_days.withColumn("month", F.trunc("date", "month"))
+        .withColumn("month_slice", F.pmod(F.xxhash64("serial_number"), F.lit(_SLICES_PER_MONTH)))
+        .hint("rebalance", "month", "month_slice")
+        .drop("month_slice")
         .write.partitionBy("month")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
