@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import Ragged, offsets_of, text_chunks, whole_text
-from platterwatch.llm.tokenizing import Encoder, read_tokenizer
+from platterwatch.llm.tokenizing import Encoder, read_tokenizer, worker_encoder
 from platterwatch.llm.wavelet import BitPlane, WaveletMatrix
 from platterwatch.operators.joins import lookup_join
 from platterwatch.operators.ordering import rows_before
@@ -87,7 +87,7 @@ def _shard_records(
     batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
-    for shard in _filled(_encoded(batches, Encoder(tokenizer), end_id), shard_tokens):
+    for shard in _filled(_encoded(batches, worker_encoder(tokenizer), end_id), shard_tokens):
         doc_ids, tokens = zip(*shard)
         matrix = WaveletMatrix.of(np.concatenate(tokens))
         yield pa.record_batch(

@@ -2,19 +2,27 @@
 
 import os
 import string
-from itertools import chain
+from functools import lru_cache, partial
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from platterwatch.llm.batches import Ragged, offsets_of, text_chunks, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MAX_REMEMBERED_BYTES = 8 << 20
+_MAX_REMEMBERED_BYTES = 80 << 20
+# What remembering a piece takes beside its text and its ids.
+_BYTES_PER_PIECE = 128
 _ENCODED_BYTES_AT_ONCE = 1 << 11
+# Latin, Greek and Cyrillic letters that every version of Unicode has. No run of them is split.
+_LETTER_RUN = r"^ ?[A-Za-zÀ-ÖØ-öø-ſ\x{3B1}-\x{3C9}\x{410}-\x{44F}]+$"
+_RUNS_AT_ONCE = 64
+# A control character, and its spelling in a byte-level vocabulary.
+_FENCE, _FENCE_TOKEN = "\x01", "\u0101"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -36,6 +44,18 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def _run_tokenizer(model: models.Model, vocabulary: dict[str, int]) -> Tokenizer | None:
+    """A byte-level tokenizer that seeks no words, if fences keep them apart just as well."""
+    only_merges = isinstance(model, models.BPE) and not (
+        model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+    )
+    if not only_merges or [one for one in vocabulary if _FENCE_TOKEN in one] != [_FENCE_TOKEN]:
+        return None
+    tokenizer = Tokenizer(model)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return tokenizer
+
+
 class Encoder:
     """Encodes whole texts as the tokenizer does, without adding special tokens.
 
@@ -65,22 +85,21 @@ class Encoder:
         )
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        self._for_runs = _run_tokenizer(tokenizer.model, vocabulary)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit numbers. No text may be null."""
-        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._known_bytes + self._ids.values.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         data = utf8_bytes(texts)
         cuts = self._cuts(texts, data)
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values)
         )
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._learn(coded.dictionary[n_known:])
-        codes = Ragged(coded.indices.to_numpy()[n_known:], np.searchsorted(cuts, data.offsets))
-        return codes.substitute(self._ids)
+        coded = pieces.dictionary_encode()
+        codes = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
+        return codes.substitute(self._ids_of(coded.dictionary))
 
     def _cuts(self, texts: pa.Array, data: Ragged) -> np.ndarray:
         cut = np.zeros(len(data.values) + 1, bool)
@@ -99,17 +118,43 @@ class Encoder:
             found |= np.asarray(pc.match_substring(texts, special))
         return found
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _ids_of(self, pieces: pa.Array) -> Ragged:
+        """The ids of distinct pieces. Those that are new are encoded and remembered."""
+        keys = pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
+        if len(new := np.flatnonzero(rows < 0)):
+            unknown = pieces.take(new)
+            rows[new] = len(self._ids.offsets) - 1 + np.arange(len(new))
+            self._ids = Ragged.stack([self._ids, self._encode_pieces(unknown)])
+            self._known.update(zip(keys[new], rows[new].tolist()))
+            self._known_bytes += unknown.nbytes + _BYTES_PER_PIECE * len(new)
+        return self._ids.take(rows)
+
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
+        """Encode each of one or more pieces in the quickest way that is exact for it."""
         values, offsets = data = utf8_bytes(pieces)
         first, second = (values.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
+        is_plain = self._cuts_words & ~self._spell_specials(pieces)
+        is_run = np.asarray(pc.match_substring_regex(pieces, _LETTER_RUN)) & bool(self._for_runs)
         is_word = (data.lengths > 1) & (first == ord(" ")) & ~_MAY_START_SPACE[second]
-        is_word &= self._cuts_words & ~self._spell_specials(pieces)
-        words = text_chunks(pieces.filter(is_word), _ENCODED_BYTES_AT_ONCE)
-        others = text_chunks(pieces.filter(~is_word), _ENCODED_BYTES_AT_ONCE)
-        if parts := [*map(self._encode_words, words), *map(self._encode_each, others)]:
-            places = np.argsort(np.argsort(~is_word, kind="stable"))
-            self._ids = Ragged.stack([self._ids, Ragged.stack(parts).take(places)])
-            self._known = pa.concat_arrays([self._known, pieces])
+        ways = np.select([is_plain & is_run, is_plain & is_word], [0, 1], 2)
+        runs, words, others = (pieces.filter(ways == way) for way in range(3))
+        parts = [
+            *map(self._encode_runs, text_chunks(runs)),
+            *map(self._encode_words, text_chunks(words, _ENCODED_BYTES_AT_ONCE)),
+            *map(self._encode_each, text_chunks(others, _ENCODED_BYTES_AT_ONCE)),
+        ]
+        return Ragged.stack(parts).take(np.argsort(np.argsort(ways, kind="stable")))
+
+    def _encode_runs(self, runs: pa.Array) -> Ragged:
+        """A run of letters is one word. Skipping the search for words halves the time."""
+        words = runs.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(words), _RUNS_AT_ONCE)
+        texts = (_FENCE.join(words[start : start + _RUNS_AT_ONCE]) + _FENCE for start in starts)
+        encode = partial(self._for_runs.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in texts), np.uint32)
+        is_fence = ids == self._for_runs.token_to_id(_FENCE_TOKEN)
+        return Ragged(ids[~is_fence], offsets_of(np.diff(np.flatnonzero(is_fence), prepend=-1) - 1))
 
     def _encode_each(self, pieces: pa.Array) -> Ragged:
         encoded = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
@@ -125,5 +170,12 @@ class Encoder:
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
+        self._known: dict[bytes, int] = {}
+        self._known_bytes = 0
         self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """One encoder for the successive tasks of a Python worker, with the pieces that it knows."""
+    return Encoder(definition)

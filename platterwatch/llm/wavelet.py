@@ -93,24 +93,26 @@ class WaveletMatrix:
     def of(cls, values: np.ndarray) -> "WaveletMatrix":
         greatest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(greatest)), []
+        below, bits = np.empty_like(values), np.empty(len(values), bool)
         for shift in reversed(range(greatest.bit_length())):
-            bits = (values & (1 << shift)) != 0
+            np.not_equal(np.bitwise_and(values, 1 << shift, out=below), 0, out=bits)
             planes.append(BitPlane.of(bits))
-            below = np.empty_like(values)
-            for start, positions, target in _moves(bits):
-                below[target] = values[start:].take(positions)
-            values = below
+            if shift:
+                for start, positions, target in _moves(bits):
+                    # In its default mode, ``take`` fills a copy of ``out`` first.
+                    values[start:].take(positions, out=below[target], mode="wrap")
+                values, below = below, values
         return cls(planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the reorderings, which is much faster than ``access``."""
-        values = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
+        values = self.planes[-1].bits().astype(np.min_scalar_type((1 << len(self.planes)) - 1))
+        above = np.empty_like(values)
+        for shift, plane in enumerate(reversed(self.planes[:-1]), 1):
             values[plane.zeros :] |= 1 << shift
-            above = np.empty_like(values)
             for start, positions, source in _moves(plane.bits()):
                 above[start:][positions] = values[source]
-            values = above
+            values, above = above, values
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from platterwatch.llm import tokenizing
 from platterwatch.llm.token_shards import Shard, TokenStore
@@ -41,6 +41,47 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(encoders, texts):
     assert [found.row(row).tolist() for row in range(len(texts))] == expected
 
 
+def assert_encodes_like(tokenizer, encoder, texts):
+    found = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [found.row(row).tolist() for row in range(len(texts))] == expected
+
+
+def test_runs_of_letters_are_encoded_without_the_search_for_words(monkeypatch):
+    definition = tokenizing.read_tokenizer()
+    encoder = tokenizing.Encoder(definition)
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    codes = [*range(0x80), *range(0xC0, 0x180), *range(0x3B1, 0x3CA), *range(0x410, 0x450)]
+    texts = [f"{one} the{one} {one}ing {one * 9}" for one in filter(str.isalpha, map(chr, codes))]
+    assert_encodes_like(Tokenizer.from_str(definition), encoder, texts)
+
+
+@pytest.mark.parametrize(
+    ("token", "merges", "ignore_merges"), [("aā", [("a", "ā")], False), ("Ġsea", [], True)]
+)
+def test_model_that_needs_its_words_apart_gets_them_so(token, merges, ignore_merges):
+    vocabulary = {one: n for n, one in enumerate([*pre_tokenizers.ByteLevel.alphabet(), token])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=ignore_merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert_encodes_like(tokenizer, tokenizing.Encoder(tokenizer.to_str()), ["a sea a\x01"])
+
+
+def test_next_task_of_a_worker_does_not_encode_known_pieces_again(monkeypatch):
+    definition, texts = tokenizing.read_tokenizer(), [prose(1, 200), "", "it's 42."]
+    tokenizing.worker_encoder(definition).encode(pa.array(texts))
+    monkeypatch.delattr(tokenizing.Encoder, "_encode_pieces")
+    encoder = tokenizing.worker_encoder(tokenizing.read_tokenizer())
+    assert_encodes_like(Tokenizer.from_str(definition), encoder, texts[::-1])
+
+
+def test_encoder_that_is_full_starts_afresh(encoders, monkeypatch):
+    encoder, tokenizer = encoders
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 100)
+    for text in (prose(1, 200), prose(2, 200), "word"):
+        assert_encodes_like(tokenizer, encoder, [text])
+    assert list(encoder._known) == [b"word"]
+
+
 @pytest.mark.parametrize(
     ("length", "bound"), [(1, 1), (512, 2), (513, 256), (40_000, 7), (3000, 200_000)]
 )
