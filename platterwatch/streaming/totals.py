@@ -50,9 +50,15 @@ def merge_and_count(
 ) -> None:
     """Merge a batch of reports into a table, and move its totals by what came and went.
 
-    The totals go first, while the table still shows what the batch replaces.
+    The totals go first, while the table still shows what the batch replaces. The batch is settled
+    only once for both.
     """
     parts = table.parts_of(batch)
     merge = merge_reports(table.read(parts), batch)
-    totals.change(number, merge.winners, merge.contested)
-    table.replace(merge.rows, parts)
+    contested, winners = merge.contested.persist(), merge.winners.persist()
+    try:
+        totals.change(number, winners, contested)
+        table.replace(merge.rows, parts)
+    finally:
+        winners.unpersist()
+        contested.unpersist()

@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from platterwatch.functions.parts import Layout
 from platterwatch.queries.catalog import QUERIES
@@ -136,6 +137,18 @@ def test_report_of_one_disk_rewrites_only_its_bucket_of_the_fleet(new_job):
     assert count_rows(watch.files) < 800 / 8
 
 
+def test_batch_is_settled_once_for_the_table_and_its_totals(spark, new_job):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda model: reads.add(1) or model)
+    reports = [report(n, f"disk {n % 7}") for n in range(20)]
+    job, _ = new_job("stream_corrections_to_reports")
+    batch = job.prepare(frame(spark, "disk_feed", reports))
+    job.absorb(batch.withColumn("model", counted("model")), 0)
+
+    assert reads.value == len(reports)
+    assert_result_is_right(job, "stream_corrections_to_reports", reports)
+
+
 @pytest.mark.parametrize("name", ALL_JOBS)
 def test_batch_with_extreme_dates_survives_a_stop_after_each_write(
     request, side_by_side, new_job, name
